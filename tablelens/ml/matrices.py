@@ -1,7 +1,11 @@
-"""Moving between Arrow list columns and numpy matrices inside a task."""
+"""Array columns as numpy matrices inside a task."""
+
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -19,3 +23,23 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
 def gather_lists(owners: np.ndarray, values: pa.Array, rows: int) -> pa.ListArray:
     """One list per row from values that are sorted by the row that owns them."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(rows + 1)).astype(np.int32), values)
+
+
+def sum_over_rows(rows: DataFrame, statistic: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Add up a small matrix over all batches of rows with ``features`` and ``label``; empty without rows.
+
+    ``statistic`` gets a batch's features behind a column of ones, and its labels.
+    """
+
+    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            part = statistic(np.insert(to_matrix(batch["features"]), 0, 1, axis=1), batch["label"].to_numpy())
+            total = part if total is None else total + part
+        if total is not None:
+            row, column = np.indices(total.shape).reshape(2, -1)
+            yield pa.record_batch({"row": row, "column": column, "value": total.ravel()})
+
+    partial = rows.select("features", "label").mapInArrow(partial_sum, "row bigint, column bigint, value double")
+    cells = sorted(partial.groupBy("row", "column").sum("value").collect())
+    return np.reshape([value for _, _, value in cells], (cells[-1].row + 1, -1)) if cells else np.empty((0, 0))

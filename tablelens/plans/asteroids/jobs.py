@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from itertools import product
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,16 +74,19 @@ def compare_hazard_models(
 def search_forests(
     approaches: Input,
     output: Store,
-    settings: Sequence[ForestSetting] = FOREST_GRID,
+    grid: Sequence[ForestSetting] = FOREST_GRID,
+    draws: int | None = None,
     folds: int = 5,
-    metric: str = "f1",
+    metric: Literal["f1", "accuracy", "precision", "recall"] = "f1",
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Rank forest settings by a metric over stratified folds, then refit the best and test it on a held-out fifth.
 
-    Each fold oversamples its own fitting rows, so no validation row has a synthetic relative among
-    them. Publishes the best forest's confusion matrix and class report, and returns the ranking.
+    The whole grid is tried, or ``draws`` random settings from it. Each fold oversamples its own
+    fitting rows, so no validation row has a synthetic relative among them. Publishes the best
+    forest's confusion matrix and class report, and returns the ranking.
     """
+    settings = search.draw_settings(grid, draws or len(grid), seed)
     holdout = Holdout.of(approaches.read(NEO_APPROACHES, output), seed)
     training = materialize(with_folds(holdout.training, "row_id", folds, ["label"], seed))
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.ml import classifiers, search
+from tablelens.ml import classifiers
 from tablelens.ml.forests import ForestSetting
 from tablelens.ml.neighbours import with_neighbours
 from tablelens.ml.oversampling import balanced, smote
@@ -132,7 +132,7 @@ def hazard_forest_grid_search(
     spark: SparkSession, data_dir: str, grid: Sequence[ForestSetting] = jobs.FOREST_GRID, folds: int = 5
 ) -> DataFrame:
     """Rank all forest settings of a grid by the cross-validated F1 of the hazardous class."""
-    ranking = jobs.search_forests(Input(NEO_APPROACHES.path_in(data_dir)), Store(spark), grid, folds, "f1")
+    ranking = jobs.search_forests(Input(NEO_APPROACHES.path_in(data_dir)), Store(spark), grid, folds=folds)
     return ranking.select("n_trees", "max_depth", "min_split", "min_leaf", "mean_f1", "rank", "test_f1")
 
 
@@ -144,5 +144,4 @@ def hazard_forest_random_search(
     folds: int = 3,
 ) -> DataFrame:
     """Rank randomly drawn forest settings by cross-validated accuracy."""
-    settings = search.draw_settings(grid, draws)
-    return jobs.search_forests(Input(NEO_APPROACHES.path_in(data_dir)), Store(spark), settings, folds, "accuracy")
+    return jobs.search_forests(Input(NEO_APPROACHES.path_in(data_dir)), Store(spark), grid, draws, folds, "accuracy")

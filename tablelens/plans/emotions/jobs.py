@@ -1,6 +1,6 @@
 """The emotion studies from input to published tables."""
 
-from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tablelens.functions.arrays import one_hot
 from tablelens.functions.randomness import DEFAULT_SEED
 from tablelens.imaging import pictures
-from tablelens.imaging.layers import Layer
-from tablelens.imaging.network import Network, compact_layers
+from tablelens.imaging.network import ARCHITECTURES, Network
 from tablelens.imaging.scoring import LinearPictureModel, PictureModel
 from tablelens.imaging.training import Schedule, train
 from tablelens.ml.encoding import class_table
@@ -18,6 +17,7 @@ from tablelens.operators.sampling import sample_per_group
 from tablelens.plans.emotions import faces
 from tablelens.runtime import spread
 from tablelens.sources.datasets import EMOTION_MODEL, FACE_BOXES, FACE_IMAGES, FACE_UPLOADS
+from tablelens.sources.files import read_files
 from tablelens.sources.inputs import Input
 from tablelens.sources.store import Store
 from tablelens.sources.tables import read_parquet
@@ -33,6 +33,11 @@ def load_model(spark: SparkSession, location: str) -> PictureModel:
     return LinearPictureModel.from_table(read_parquet(spark, location, EMOTION_MODEL))
 
 
+def index_folder(folder: str, output: Store) -> DataFrame:
+    """Publish, and return, the files of a tree ``<set>/<label>/<file>`` with their labels, sizes and digests."""
+    return output.write("files", faces.index_files(read_files(output.spark, folder)))
+
+
 def prepare_pictures(images: Input, output: Store) -> DataFrame:
     """Publish every readable picture as 75 x 75 RGB, and list the others with their defect. Returns the former."""
     rows = images.read(FACE_IMAGES, output)
@@ -66,7 +71,7 @@ def augment_pictures(images: Input, output: Store, epoch: int = 1, seed: int = D
 
 
 def train_network(
-    images: Input, output: Store, hidden_layers: Sequence[Layer] | None = None, schedule: Schedule = Schedule()
+    images: Input, output: Store, architecture: Literal["compact", "full"] = "compact", schedule: Schedule = Schedule()
 ) -> DataFrame:
     """Train a network on the training folders, publish it, and test the published copy on the test folders.
 
@@ -75,7 +80,7 @@ def train_network(
     """
     rows = images.read(FACE_IMAGES, output)
     test = faces.held_out_pictures(rows)
-    trained, curve = train(faces.training_pictures(rows), spread(test), hidden_layers or compact_layers(), schedule)
+    trained, curve = train(faces.training_pictures(rows), spread(test), ARCHITECTURES[architecture], schedule)
     output.write_all({NETWORK_TABLE: trained.to_table(output.spark), "training_curve": curve})
 
     network = load_model(output.spark, output.root)

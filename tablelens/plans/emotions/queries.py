@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.arrays import name_at
 from tablelens.functions.numbers import percent_text
-from tablelens.imaging.network import compact_layers, convolutional_layers
+from tablelens.imaging.network import compact_layers
 from tablelens.imaging.scoring import PictureModel, explain
 from tablelens.imaging.training import Schedule, train
 from tablelens.ml import metrics
@@ -89,7 +89,7 @@ def emotion_convnet_training(
 ) -> DataFrame:
     """Train and publish the full network of three double convolutions, and return its training curve."""
     store = Store(spark, output)
-    jobs.train_network(_images_input(data_dir), store, convolutional_layers(), schedule)
+    jobs.train_network(_images_input(data_dir), store, "full", schedule)
     return store.read("training_curve")
 
 

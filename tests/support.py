@@ -3,6 +3,7 @@
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -66,3 +67,12 @@ def assert_matches_sql(df: DataFrame, data_dir: str, statement: str) -> None:
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def nearest_by_brute_force(queries, query_ids, points, point_ids, k: int) -> list[list[int]]:
+    nearest = []
+    for query, own_id in zip(queries, query_ids):
+        distances = np.sqrt(sum((column - value) ** 2 for column, value in zip(points.T, query)))
+        ordered = point_ids[np.lexsort((point_ids, distances))]
+        nearest.append(ordered[ordered != own_id][:k].tolist())
+    return nearest
