@@ -58,8 +58,8 @@ def _add_value(parser: argparse.ArgumentParser, name: str, annotation, default)
 
 def _add_job(commands, job: Callable[..., DataFrame]) -> None:
     """A command whose options are the job's parameters; a group of settings gives one option per field."""
-    description = inspect.getdoc(job)
-    parser = commands.add_parser(job.__name__.replace("_", "-"), help=description.split("\n")[0], description=description)
+    command, description = job.__name__.replace("_", "-"), inspect.getdoc(job)
+    parser = commands.add_parser(command, help=description.splitlines()[0], description=description)
     parser.set_defaults(job=job)
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.annotation in (Input, Store):

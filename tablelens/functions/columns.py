@@ -19,6 +19,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
 
+def all_present(*columns: str) -> Column:
+    """True where no column is null. Unlike ``dropna``, this is pushed into the scan."""
+    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
+
+
 def named(expressions: Mapping[str, Column]) -> list[Column]:
     """Each expression under its key, for ``select``, ``agg`` or ``struct``."""
     return [expression.alias(name) for name, expression in expressions.items()]

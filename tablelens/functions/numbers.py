@@ -15,14 +15,14 @@ EDGE_TOLERANCE = 1e-9
 
 
 def is_finite(column: ColumnOrName) -> Column:
-    """False for NaN, which Spark orders above infinity, and for both infinities."""
-    return F.abs(as_column(column).cast("double")) < math.inf
+    """False for both infinities and for NaN, which Spark orders above them."""
+    value = as_column(column)
+    return (value > -math.inf) & (value < math.inf)
 
 
 def finite(column: ColumnOrName) -> Column:
-    """The value as a double, or null if it is NaN or infinite, so that aggregates skip it."""
-    value = as_column(column).cast("double")
-    return F.when(F.abs(value) < math.inf, value)
+    """The value, or null if it is NaN or infinite, so that aggregates skip it."""
+    return F.when(is_finite(column), as_column(column))
 
 
 def round_half_up(column: ColumnOrName, places: int, exact_places: int = 10) -> Column:

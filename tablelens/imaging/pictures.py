@@ -5,6 +5,8 @@ drawn. Only the resampling itself runs in Python, and no operator here shuffles
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -52,9 +54,10 @@ def readable(pictures: DataFrame) -> DataFrame:
 
 def labelled(files: DataFrame, image_sets: Sequence[str] = (TRAINING_SET, TEST_SET)) -> DataFrame:
     """The rows whose ``file_path`` is ``<image_set>/<label>/<file>``, with those two columns added."""
-    in_label_folder = files.where(F.col("file_path").rlike(r"^[^/]+/[^/]+/[^/]+\z"))
-    folders = {name: F.split_part("file_path", F.lit("/"), F.lit(n)) for n, name in enumerate(("image_set", "label"), 1)}
-    return in_label_folder.withColumns(folders).where(F.col("image_set").isin(*image_sets))
+    path = F.col("file_path")
+    in_a_set = reduce(or_, (path.startswith(f"{image_set}/") for image_set in image_sets))
+    folders = {"image_set": F.get(F.split(path, "/"), 0), "label": F.get(F.split(path, "/"), 1)}
+    return files.where(in_a_set & path.rlike(r"^[^/]+/[^/]+/[^/]+\z")).withColumns(folders)
 
 
 def clip_box(box: ColumnOrName) -> Column:
@@ -77,7 +80,9 @@ def decode_batch(batch: pa.RecordBatch) -> Iterator[np.ndarray | None]:
         yield picture
 
 
-def map_pictures(pictures: DataFrame, compute: Callable[..., tuple], added: str, arguments: Sequence[str] = ()) -> DataFrame:
+def map_pictures(
+    pictures: DataFrame, compute: Callable[..., tuple], added: str, arguments: Sequence[str] = ()
+) -> DataFrame:
     """Replace the picture columns by the ``added`` fields that ``compute`` returns for each picture.
 
     ``compute`` also gets the row's values of the ``arguments`` columns. Pictures must be readable
@@ -129,7 +134,8 @@ def crop_to_tensor(pictures: DataFrame) -> DataFrame:
 def draw_augmentation(key: str, epoch: ColumnOrName, seed: int = DEFAULT_SEED) -> Column:
     """A struct of independent, uniform arguments for `warp`, fixed by seed, epoch and key."""
     draws = {
-        name: low + (high - low) * random_fraction(seed, name, epoch, key) for name, (low, high) in AUGMENTATION_RANGES.items()
+        name: low + (high - low) * random_fraction(seed, name, epoch, key)
+        for name, (low, high) in AUGMENTATION_RANGES.items()
     }
     return F.struct(*named(draws), (random_fraction(seed, "flipped", epoch, key) < 0.5).alias("flipped"))
 

@@ -42,7 +42,8 @@ def warp(
     """Zoom, shear, shift and rotate a model-sized picture about its centre, then mirror it. Angles are degrees."""
     angle, shear = np.radians([angle, shear])
     rotation = np.array([[np.cos(angle), -np.sin(angle)], [np.sin(angle), np.cos(angle)]])
-    placement = np.array([[zoom_rows, -np.sin(shear) * zoom_cols, shift_rows], [0, np.cos(shear) * zoom_cols, shift_cols]])
+    slant = np.array([[1, -np.sin(shear)], [0, np.cos(shear)]])
+    placement = np.column_stack([slant * [zoom_rows, zoom_cols], [shift_rows, shift_cols]])
     centre = (SIDE - 1) / 2
     offsets = np.arange(SIDE, dtype=np.float32) - centre
     down, across = offsets[:, None], offsets[None, ::-1] if flipped else offsets[None, :]

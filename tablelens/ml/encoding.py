@@ -1,82 +1,103 @@
 """Turning categories and class labels into numbers."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from itertools import batched, starmap
+from math import sqrt
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import constant_array, number
-from tablelens.operators.aggregates import MAX_CATEGORIES, categories
-from tablelens.operators.joins import join_lookup
-from tablelens.runtime import materialize
+from tablelens.operators.aggregates import MAX_CATEGORIES, category_shares
+from tablelens.operators.joins import Lookup
 from tablelens.sources.tables import constant_table
 
+RUN_LENGTH = 32
+
 
 @dataclass(frozen=True)
 class OneHotEncoding:
     """One indicator per category, in sorted order and with none dropped.
 
-    A null or an unseen value sets none of its column's indicators.
+    ``shares`` holds each column's categories with their share of the fitted rows. A null or an
+    unseen value sets none of its column's indicators.
     """
 
-    categories: dict[str, list[str]]
+    shares: dict[str, dict[str, float]]
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> Self:
-        return cls(categories(df, columns))
+        return cls(category_shares(df, columns))
 
     @property
     def names(self) -> list[str]:
-        return [f"{column}={value}" for column, values in self.categories.items() for value in values]
+        return [f"{column}={value}" for column, values in self.shares.items() for value in values]
 
     def indicators(self) -> Column:
-        def block(column: str) -> Column:
-            known = constant_array(self.categories[column], "string")
-            return F.transform(known, lambda category: category.eqNullSafe(F.col(column).cast("string")).cast("int"))
+        return self._encode("int", lambda indicator, _: indicator)
+
+    def standardised(self) -> Column:
+        """The indicators minus their mean, over their deviation. Both follow from the category's share."""
+        return self._encode("double", lambda indicator, share: (indicator - share) / (sqrt(share * (1 - share)) or 1))
+
+    def _encode(self, element_type: str, entry: Callable[[int, float], float]) -> Column:
+        """For each run of a few categories, pick the row's entries from a small constant table.
 
-        return F.concat(*map(block, self.categories))
+        That compiles to far less code than a comparison per category, and to more speed than a lambda.
+        """
+
+        def entries(column: str, run: Sequence[tuple[str, float]]) -> Column:
+            names = [name for name, _ in run]
+            table = [[entry(int(name == own), share) for name, share in run] for own in (None, *names)]
+            position = F.array_position(constant_array(names, "string"), F.col(column).cast("string"))
+            return constant_array(table, f"array<{element_type}>")[F.zeroifnull(position).cast("int")]
+
+        runs = [(column, run) for column, own in self.shares.items() for run in batched(own.items(), RUN_LENGTH)]
+        return F.concat(constant_array([], element_type), *starmap(entries, runs))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        rows = [(position, column, values) for position, (column, values) in enumerate(self.categories.items())]
-        return constant_table(spark, rows, "position int, column_name string, categories array<string>")
+        rows = [(position, *entry) for position, entry in enumerate(self.shares.items())]
+        return constant_table(spark, rows, "position int, column_name string, shares map<string, double>")
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:
-        rows = sorted(table.select("position", "column_name", "categories").collect())
-        return cls({column: values for _, column, values in rows})
+        return cls({row.column_name: dict(sorted(row.shares.items())) for row in table.orderBy("position").collect()})
 
 
 @dataclass(frozen=True)
 class TargetEncoding:
     """Replaces a many-valued category by its mean target, pulled towards the overall mean if rare.
 
-    The encoding stays a distributed ``table``, so the number of categories is not limited. Null
-    is a category; an unseen one gets the ``prior``.
+    The ``codes`` stay a distributed table, so the number of categories is not limited. Null is a
+    category; an unseen one gets the ``prior``.
     """
 
     column: str
-    table: DataFrame
+    codes: Lookup
     prior: float | None
 
     @classmethod
     def fit(cls, df: DataFrame, column: str, target: str, midpoint: int = 20, smoothing: float = 10.0) -> Self:
         """A category with ``midpoint`` targets lies halfway between its own mean and the prior."""
-        totals = materialize(df.groupBy(column).agg(F.count(target).alias("n"), F.sum(target).alias("total")))
-        prior = totals.agg(F.try_divide(F.sum("total"), F.sum("n"))).first()[0]
+        totals = Lookup.of(df.groupBy(column).agg(F.count(target).alias("n"), F.sum(target).alias("total")))
+        prior = totals.rows.agg(F.try_divide(F.sum("total"), F.sum("n"))).first()[0]
         trust = 1 / (1 + F.exp((midpoint - F.col("n")) / smoothing))
-        encoded = F.coalesce(trust * F.try_divide("total", "n") + (1 - trust) * number(prior), number(prior))
-        return cls(column, totals.select(column, encoded.alias("encoded"), number(prior).alias("prior")), prior)
+        code = F.coalesce(trust * F.try_divide("total", "n") + (1 - trust) * number(prior), number(prior))
+        return cls(column, replace(totals, rows=totals.rows.select(column, code.alias("target_code"))), prior)
 
     def transform(self, df: DataFrame, output: str) -> DataFrame:
-        joined = join_lookup(df, self.table.select(self.column, F.col("encoded").alias(output)), [self.column])
-        return joined.withColumn(output, F.coalesce(output, number(self.prior)))
+        joined = self.codes.join_to(df, [self.column])
+        return joined.withColumn(output, F.coalesce("target_code", number(self.prior))).drop("target_code")
+
+    def to_table(self) -> DataFrame:
+        return self.codes.rows.withColumn("prior", number(self.prior))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:
         any_row = table.first()
-        return cls(table.columns[0], table, any_row and any_row.prior)
+        return cls(table.columns[0], Lookup.of(table.drop("prior")), any_row and any_row.prior)
 
 
 def class_table(df: DataFrame, label: str, within: Sequence[str] = ()) -> DataFrame:
@@ -97,4 +118,5 @@ def class_table(df: DataFrame, label: str, within: Sequence[str] = ()) -> DataFr
         even_size = sum(sizes.values()) / len(sizes)
         rows += [(*group, name, index, len(sizes), n, even_size / n) for index, (name, n) in enumerate(sizes.items())]
     keys = ", ".join(f"{name} {data_type}" for name, data_type in counts.dtypes[:-1])
-    return constant_table(df.sparkSession, rows, f"{keys}, class_index int, n_classes int, n_rows bigint, weight double")
+    schema = f"{keys}, class_index int, n_classes int, n_rows bigint, weight double"
+    return constant_table(df.sparkSession, rows, schema)

@@ -5,7 +5,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -4,12 +4,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import ColumnOrName, as_column, constant_array, number
+from tablelens.functions.columns import ColumnOrName, as_column, number
 from tablelens.sources.tables import constant_table
 
 
@@ -25,25 +23,11 @@ class StandardScaler:
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> Self:
         """Fit each column on its own non-null values."""
         summaries = df.agg(*(F.struct(F.avg(name), F.stddev_pop(name), F.min(name), F.max(name)) for name in columns))
-        return cls._from_summaries(columns, summaries.first())
-
-    @classmethod
-    def fit_array(cls, df: DataFrame, values: ColumnOrName, names: Sequence[str]) -> Self:
-        """Fit each position of an array column that holds no nulls."""
-        metrics = Summarizer.metrics("count", "mean", "std", "min", "max")
-        vectors = df.select(array_to_vector(as_column(values)).alias("vector"))
-        # Grouping by a constant yields no row for an empty table, on which the summary would fail.
-        found = vectors.groupBy(F.lit(True)).agg(metrics.summary(F.col("vector")).alias("summary")).first()
-        if found is None:
-            return cls._from_summaries(names, [(None,) * 4] * len(names))
-        n, *vectors = found.summary
-        mean, sample_deviation, low, high = (vector.toArray() for vector in vectors)
-        return cls._from_summaries(names, zip(mean, sample_deviation * ((n - 1) / n) ** 0.5, low, high))
-
-    @classmethod
-    def _from_summaries(cls, names: Sequence[str], summaries) -> Self:
-        fitted = [(low or 0, 1) if low == high else (mean, deviation or 1) for mean, deviation, low, high in summaries]
-        return cls(tuple(names), tuple(float(mean) for mean, _ in fitted), tuple(float(scale) for _, scale in fitted))
+        fitted = [
+            (low or 0, 1) if low == high else (mean, deviation or 1) for mean, deviation, low, high in summaries.first()
+        ]
+        means, deviations = (tuple(map(float, figures)) for figures in zip(*fitted))
+        return cls(tuple(columns), means, deviations)
 
     def scale(self, name: str) -> Column:
         index = self.names.index(name)
@@ -53,10 +37,6 @@ class StandardScaler:
         """All fitted columns, scaled, as one array."""
         return F.array(*map(self.scale, self.names))
 
-    def scale_array(self, values: ColumnOrName) -> Column:
-        means, deviations = constant_array(self.means, "double"), constant_array(self.deviations, "double")
-        return F.transform(values, lambda value, index: (value - means[index]) / deviations[index])
-
     def to_table(self, spark: SparkSession) -> DataFrame:
         rows = zip(range(len(self.names)), self.names, self.means, self.deviations)
         return constant_table(spark, list(rows), "position int, feature string, mean double, deviation double")

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import ColumnOrName, constant_array, named
+from tablelens.functions.columns import all_present, ColumnOrName, constant_array, named
 from tablelens.operators.joins import union_tagged
 from tablelens.operators.ranking import top_n
 from tablelens.runtime import materialize
@@ -95,18 +95,22 @@ def domain_sizes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _as_text_values(df, columns).distinct().groupBy("column_name").agg(F.count("*").alias("distinct_values"))
 
 
-def categories(df: DataFrame, columns: Sequence[str], limit: int = MAX_CATEGORIES) -> dict[str, list[str]]:
-    """The distinct non-null values of each column as sorted text; an error if they exceed ``limit``."""
-    rows = _as_text_values(df, columns).dropna().distinct().orderBy("value").take(limit + 1)
-    if len(rows) > limit:
+def category_shares(df: DataFrame, columns: Sequence[str], limit: int = MAX_CATEGORIES) -> dict[str, dict[str, float]]:
+    """Each column's non-null values as sorted text, with their share of all rows; an error beyond ``limit``."""
+    counts = _as_text_values(df, columns).groupBy("column_name", "value").count().orderBy("value").take(limit + 1)
+    if len(counts) > limit:
         raise ValueError(f"more than {limit} categories in {', '.join(columns)}")
-    return {column: [row.value for row in rows if row.column_name == column] for column in columns}
+    shares, total = {column: {} for column in columns}, sum(n for _, _, n in counts) / len(columns)
+    for column, value, n in counts:
+        if value is not None:
+            shares[column][value] = n / total
+    return shares
 
 
 def crosstab(df: DataFrame, rows: str, columns: str) -> DataFrame:
     """``n_rows`` for every combination of two text columns, zeros included, and its ``share`` of the row."""
-    counts = materialize(df.dropna(subset=[rows, columns]).groupBy(rows, columns).agg(F.count("*").alias("n")))
-    domain = constant_array(categories(counts, [columns])[columns], "string")
+    counts = materialize(df.where(all_present(rows, columns)).groupBy(rows, columns).agg(F.count("*").alias("n")))
+    domain = constant_array(category_shares(counts, [columns])[columns], "string")
     table_rows = counts.groupBy(rows).agg(
         F.map_from_entries(F.collect_list(F.struct(columns, "n"))).alias("cells"), F.sum("n").alias("total")
     )
@@ -126,7 +130,7 @@ def counts_over_domain(df: DataFrame, column: str, domain: Sequence[str]) -> Dat
 
 def keep_top_categories(df: DataFrame, column: str, n: int) -> DataFrame:
     """The rows that hold one of the ``n`` most frequent non-null values; ties go by value."""
-    counts = df.dropna(subset=[column]).groupBy(column).count()
+    counts = df.where(F.isnotnull(column)).groupBy(column).count()
     top = top_n(counts, [F.desc("count"), column], n).select(column)
     return df.join(F.broadcast(top), column, "left_semi")
 

@@ -5,16 +5,18 @@ Each result has a size set by its bins or grid, so it can be drawn however large
 
 import math
 from collections.abc import Mapping, Sequence
-from itertools import combinations
+from itertools import combinations, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import constant_array, named
+from tablelens.functions.columns import all_present, constant_array, named
 from tablelens.functions.numbers import equal_width_bin
 from tablelens.operators.joins import join_lookup
 from tablelens.operators.profiling import varies
 
+CELL_TYPE = "struct<feature_x: string, feature_y: string, bin_x: int, bin_y: int>"
+
 # All three are in units of the bandwidth. Merging the values of a cell 1/32 wide changes a curve by
 # about a thousandth of its height at most, and a kernel is below 1e-13 of its peak beyond 8.
 GRID_OVERHANG = 3
@@ -76,12 +78,12 @@ def pair_density(df: DataFrame, columns: Sequence[str], bins: int = 30, hue: Seq
 
     All values of ``hue`` share the same axes.
     """
-    binned = with_bins(df.dropna(subset=list(columns)), columns, bins)
-    cells = [
-        F.struct(*named({"feature_x": F.lit(x), "feature_y": F.lit(y), "bin_x": F.col(f"{x}_bin"), "bin_y": F.col(f"{y}_bin")}))
-        for x, y in combinations(columns, 2)
-    ]
-    pairs = binned.select(*hue, F.inline(F.array(*cells)))
+
+    def cell(x: str, y: str) -> Column:
+        return F.struct(F.lit(x), F.lit(y), f"{x}_bin", f"{y}_bin").cast(CELL_TYPE)
+
+    binned = with_bins(df.where(all_present(*columns)), columns, bins)
+    pairs = binned.select(*hue, F.inline(F.array(*starmap(cell, combinations(columns, 2)))))
     return pairs.groupBy("feature_x", "feature_y", *hue, "bin_x", "bin_y").agg(F.count("*").alias("n_rows"))
 
 

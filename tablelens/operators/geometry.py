@@ -38,5 +38,6 @@ def with_centroid(shapes: DataFrame, rings: str = "rings") -> DataFrame:
     signed = F.transform(rings, lambda ring: _signed_moments(ring.points))
     shapes = shapes.withColumn("_moments", _add_up(F.zip_with(rings, signed, _oriented)))
     area, x_moment, y_moment = (F.col("_moments")[index] for index in range(3))
-    centre = {"latitude": F.when(area >= MIN_AREA, y_moment / area), "longitude": F.when(area >= MIN_AREA, x_moment / area)}
+    area = F.when(area >= MIN_AREA, area)
+    centre = {"latitude": y_moment / area, "longitude": x_moment / area}
     return shapes.withColumns(centre).drop(rings, "_moments")

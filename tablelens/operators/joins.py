@@ -1,7 +1,9 @@
 """Joins of a large, possibly skewed table with a lookup table of unknown size."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,30 +29,38 @@ def join_null_safe(
     return left.join(F.broadcast(right) if broadcast else right, condition, how).drop(*aliases.values())
 
 
-def measure_bytes(df: DataFrame) -> int:
-    """About how much memory the rows take, with text and nested values counted at their length."""
-    lengths = [
-        F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
-        for name, data_type in df.dtypes
-        if data_type.startswith(("string", "binary", "array", "map", "struct"))
-    ]
-    row_bytes = sum(lengths, F.lit(BYTES_PER_FIELD * (len(df.columns) + 1)).cast("bigint"))
-    return df.agg(F.sum(row_bytes)).first()[0] or 0
+@dataclass(frozen=True)
+class Lookup:
+    """A table that has been computed once and measured, so that it can be joined to facts many times."""
 
+    rows: DataFrame
+    n_bytes: int
 
-def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
-    """Join facts to a lookup that has one row per key; null keys match each other.
-
-    The lookup is computed once and measured. If it fits ``broadcast_bytes`` the facts are not
-    shuffled at all. Otherwise both sides are, with the facts' most frequent keys split up.
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
-    """
-    lookup = materialize(lookup)
-    if measure_bytes(lookup) <= broadcast_bytes:
-        return join_null_safe(facts, lookup, keys, how, broadcast=True)
-    return _join_salted(facts, lookup, keys, how)
+    @classmethod
+    def of(cls, df: DataFrame) -> Self:
+        """The size is about what the rows take in memory, with text and nested values at their length."""
+        lengths = [
+            f" + coalesce(octet_length(CAST(`{name}` AS string)), 0)"
+            for name, data_type in df.dtypes
+            if data_type.startswith(("string", "binary", "array", "map", "struct"))
+        ]
+        rows, row_bytes = materialize(df), f"{BYTES_PER_FIELD * (len(df.columns) + 1)}L{''.join(lengths)}"
+        return cls(rows, rows.selectExpr(f"sum({row_bytes})").first()[0] or 0)
+
+    def join_to(self, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+        """Join with null keys matching each other; ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+
+        If the lookup fits `BROADCAST_BYTES` the facts are not shuffled at all. Otherwise both sides
+        are, with the facts' most frequent keys split up.
+        """
+        if self.n_bytes <= BROADCAST_BYTES:
+            return join_null_safe(facts, self.rows, keys, how, broadcast=True)
+        return _join_salted(facts, self.rows, keys, how)
+
+
+def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """`Lookup.join_to` for a lookup that is needed once."""
+    return Lookup.of(lookup).join_to(facts, keys, how)
 
 
 def _join_salted(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

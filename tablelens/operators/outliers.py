@@ -11,7 +11,7 @@ from tablelens.functions.numbers import EDGE_TOLERANCE
 from tablelens.operators.aggregates import summarize_columns
 from tablelens.operators.joins import join_lookup
 from tablelens.operators.quantiles import QUARTILES, column_quantiles, grouped_quantiles
-from tablelens.runtime import materialize
+from tablelens.operators.ranking import slice_groups
 
 FENCE_FACTOR = 1.5
 
@@ -89,7 +89,7 @@ def column_box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def grouped_box_stats(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Box-plot figures of one column for every group that has a value, each with its own fences."""
     values = df.select(*keys, F.col(column).cast("double").alias("value")).where(F.isnotnull("value"))
-    counts = materialize(values.groupBy(*keys, "value").count())
+    counts = slice_groups(values.groupBy(*keys, "value").count(), keys, "value")
     quartiles = grouped_quantiles(counts, keys, QUARTILES).drop("n")
     box = Box(*(F.col("quantiles")[index] for index in range(3)))
     groups = join_lookup(counts, quartiles, keys).groupBy(*keys, "quantiles")

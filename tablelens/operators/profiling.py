@@ -1,14 +1,13 @@
 """What a table holds: types, gaps, summary statistics and correlations."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from tablelens.functions.arrays import index_of, name_at
-from tablelens.functions.columns import constant_array, number
+from tablelens.functions.arrays import name_at
+from tablelens.functions.columns import number
 from tablelens.functions.numbers import finite
 from tablelens.operators.aggregates import summarize_columns
 from tablelens.operators.quantiles import column_quantiles
@@ -33,7 +32,7 @@ def column_profile(df: DataFrame) -> DataFrame:
     """Type and missing share of every column, ranked worst first. Null and NaN are missing."""
     types = dict(df.dtypes)
     kinds = dict.fromkeys(numeric_columns(df), "numeric") | dict.fromkeys(text_columns(df), "text")
-    present = [F.count_if(~F.isnan(name) & F.isnotnull(name)) if types[name] in FLOATING_TYPES else F.count(name) for name in types]
+    present = [F.count(F.nanvl(name, number(None)) if types[name] in FLOATING_TYPES else name) for name in types]
     counts = df.agg(F.count("*").alias("total_rows"), F.array(*present).alias("present"))
     missing = F.col("total_rows") - F.col("present_rows")
     profile = counts.select("total_rows", F.posexplode("present").alias("index", "present_rows")).select(
@@ -76,43 +75,3 @@ def varies(value: Column | str) -> Column:
     A variance cannot tell: merging partial results can leave it a hair above 0 for a constant.
     """
     return F.min(value) < F.max(value)
-
-
-def correlations(
-    df: DataFrame,
-    columns: Sequence[str],
-    group: str | None = None,
-    groups: Sequence[str] = (),
-    involving: str | None = None,
-) -> DataFrame:
-    """Pearson's ``correlation`` for every ordered pair of columns, over the ``n`` rows that have both.
-
-    With ``group`` there is one whole matrix for each of the listed ``groups``, even an empty one.
-    ``involving`` keeps only the pairs with that column. The correlation is null where either
-    column is constant. Each unordered pair is computed once, in a single scan, and only one
-    partial result per pair and task is shuffled.
-    """
-    pairs = combinations_with_replacement(range(len(columns)), 2)
-    pairs = [{"i": i, "j": j} for i, j in pairs if involving in (None, columns[i], columns[j])]
-    pairs = F.inline(constant_array(pairs, "struct<i:int,j:int>"))
-    matrix = (index_of(group, groups) if group else F.lit(0)).alias("matrix")
-
-    values = df.select(matrix, F.array(*columns).cast("array<double>").alias("values")).select("*", pairs)
-    a, b = F.get("values", F.col("i")), F.get("values", F.col("j"))
-    complete = values.select("matrix", "i", "j", a.alias("a"), b.alias("b")).dropna()
-    every_cell = df.sparkSession.range(0, len(groups) if group else 1, 1, 1).select(F.col("id").cast("int").alias("matrix"), pairs)
-
-    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    triangle = (
-        complete.unionByName(every_cell, allowMissingColumns=True)
-        .groupBy("matrix", "i", "j")
-        .agg(F.count("a").alias("n"), F.when(varies("a") & varies("b"), pearson).alias("r"))
-    )
-    mirrored = triangle.withColumn("cell", F.explode(F.array_distinct(F.array(F.array("i", "j"), F.array("j", "i")))))
-    return mirrored.select(
-        *([name_at("matrix", groups).alias(group)] if group else []),
-        name_at(F.col("cell")[0], columns).alias("column_a"),
-        name_at(F.col("cell")[1], columns).alias("column_b"),
-        "n",
-        F.when(F.abs("r") > 1, F.signum("r")).otherwise(F.col("r")).alias("correlation"),
-    )

@@ -1,36 +1,34 @@
-"""Exact, linearly interpolated quantiles.
+"""Exact, linearly interpolated quantiles of finite values.
 
 Spark's ``percentile`` is exact too, but gathers every distinct value of a group in one buffer.
 Nothing here does.
 """
 
 import math
-from bisect import bisect_right
 from collections.abc import Sequence
-from itertools import accumulate
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.functions.columns import constant_array
 from tablelens.operators.ranking import with_running_total
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-# A sketched quantile is off by at most n / SKETCH_ACCURACY ranks.
-SKETCH_ACCURACY = 10_000
-# Half-widths of the brackets read from the sketch. Short columns need the wider ones.
-BRACKET_MARGINS = (0.0003, 0.003, 0.03, 1.0)
-MAX_COLLECTED_VALUES = 200_000
-
-Bracket = tuple[float, float]
+# The first buckets span 1/256 of a value's magnitude, so even the whole range of doubles has under a million.
+BUCKETS_PER_LOG_UNIT = 256
+BUCKETS_PER_REFINEMENT = 16_384
 
 
 def grouped_quantiles(counts: DataFrame, keys: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
     """``n`` and the array ``quantiles`` for any number of groups of any size.
 
-    ``counts`` has one row per group and non-null ``value``, with its frequency in ``count``.
+    ``counts`` has one row per group and non-null ``value``, with its frequency in ``count``, and
+    has been through `slice_groups`.
     """
-    ranked = with_running_total(counts, keys, "value", "count")
+    ranked = with_running_total(counts, keys, "value", F.col("count"))
 
     def value_at(rank: Column) -> Column:
         return F.min(F.when(F.col("running_total") > rank, F.col("value")))
@@ -44,75 +42,84 @@ def grouped_quantiles(counts: DataFrame, keys: Sequence[str], probabilities: Seq
     return ranked.groupBy(*keys, "group_total").agg(quantiles).withColumnRenamed("group_total", "n")
 
 
+class _Bucket(NamedTuple):
+    """The values from ``low`` to ``high``, which hold ``size`` ranks from ``first_rank`` on."""
+
+    low: float
+    high: float
+    first_rank: int
+    size: int
+
+    def value_at(self, rank: int) -> float | None:
+        """None if the bucket is too coarse to tell."""
+        if rank == self.first_rank or self.low == self.high:
+            return self.low
+        return self.high if rank == self.first_rank + self.size - 1 else None
+
+
 def column_quantiles(
     df: DataFrame,
     columns: Sequence[str],
     probabilities: Sequence[float] = QUARTILES,
-    max_collected: int = MAX_COLLECTED_VALUES,
+    fan_out: int = BUCKETS_PER_REFINEMENT,
 ) -> dict[str, list[float | None]]:
-    """The quantiles of each column's non-null values, in two scans and without a sort.
+    """The quantiles of each column's non-null values, without sorting or shuffling any rows.
 
-    The first scan sketches a narrow bracket that is certain to hold each quantile. The second
-    counts values after moving those outside all brackets to a bracket's edge. That keeps their
-    order, and so the quantiles, but leaves only a sliver of distinct values. If even the sliver
-    could exceed ``max_collected``, it is ranked on the executors instead of being collected.
+    The first scan counts values in buckets on a logarithmic scale. Every further scan cuts the few
+    buckets that hold a wanted rank into ``fan_out`` finer ones. Two scans settle a few million
+    values, three some tens of billions and four a thousand times more; ties only speed this up.
     """
-    sketches = _sketch_brackets(df, columns, sorted(probabilities))
-    quantiles = {column: [None] * len(probabilities) for column in columns}
-    if not sketches:
-        return quantiles
-
-    snapped = df.select(*(_snap(column, brackets).alias(column) for column, (brackets, _) in sketches.items()))
-    counts = snapped.unpivot([], None, "column", "value").dropna().groupBy("column", "value").count()
-    if sum(sliver for _, sliver in sketches.values()) > max_collected:
-        rows = grouped_quantiles(counts, ["column"], probabilities).collect()
-        return quantiles | {row.column: row.quantiles for row in rows}
-
-    rows = sorted(counts.collect())
-    for column in sketches:
-        frequencies = [(value, count) for name, value, count in rows if name == column]
-        quantiles[column] = [_interpolate(frequencies, probability) for probability in probabilities]
-    return quantiles
-
-
-def _sketch_brackets(
-    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
-) -> dict[str, tuple[list[Bracket], float]]:
-    """For each non-empty column, its brackets and a bound on the distinct values inside them."""
-
-    def ends(probability: float, margin: float) -> Bracket:
-        return max(0.0, probability - margin), min(1.0, probability + margin)
-
-    probes = sorted({end for p in probabilities for margin in BRACKET_MARGINS for end in ends(p, margin)})
-    probe_array = F.expr(f"array({', '.join(f'{probe!r}D' for probe in probes)})")
-    summaries = [
-        F.struct(F.count(column), F.percentile_approx(F.col(column).cast("double"), probe_array, SKETCH_ACCURACY))
-        for column in columns
-    ]
-    error = 1 / SKETCH_ACCURACY
-    sketches = {}
-    for column, (n, estimates) in zip(columns, df.agg(*summaries).first()):
-        if n == 0:
-            continue
-        # Interpolation needs the values up to two ranks away from probability * n.
-        margin = next((margin for margin in BRACKET_MARGINS if margin >= 2 * error + 3 / n), 1.0)
-        estimate = dict(zip(probes, estimates))
-        brackets = [tuple(estimate[end] for end in ends(probability, margin)) for probability in probabilities]
-        sketches[column] = brackets, len(brackets) * (2 * (margin + error) * n + 2)
-    return sketches
-
-
-def _snap(column: str, brackets: Sequence[Bracket]) -> Column:
-    value = F.col(column).cast("double")
-    last_edge = brackets[-1][1]
-    snapped = F.when(value > last_edge, last_edge)
-    for low, high in brackets:
-        snapped = snapped.when(value <= high, F.greatest(value, F.lit(low)))
-    return snapped
-
-
-def _interpolate(frequencies: Sequence[tuple[float, int]], probability: float) -> float:
-    totals = list(accumulate(count for _, count in frequencies))
-    rank = (totals[-1] - 1) * probability
-    below, above = (frequencies[bisect_right(totals, index)][0] for index in (math.floor(rank), math.ceil(rank)))
-    return below + (above - below) * (rank - math.floor(rank))
+    values = df.select(F.posexplode(F.array(*columns).cast("array<double>")).alias("column", "value"))
+    values = values.where(F.isnotnull("value"))
+    magnitude = F.floor(F.log(F.abs("value")) * BUCKETS_PER_LOG_UNIT)
+    histograms = _histograms(values, "column", F.signum("value"), magnitude)
+
+    last_ranks = {column: sizes.sum().item() - 1 for column, (_, _, sizes) in histograms.items()}
+    places = {column: [probability * last for probability in probabilities] for column, last in last_ranks.items()}
+    holders = {
+        (column, rank): _bucket_of(histograms[column], 0, rank)
+        for column, own in places.items()
+        for rank in (*map(math.floor, own), *map(math.ceil, own))
+    }
+    while coarse := {key: bucket for key, bucket in holders.items() if bucket.value_at(key[1]) is None}:
+        holders |= _refine(values, coarse, fan_out)
+
+    def interpolate(column: int, place: float) -> float:
+        below, above = (holders[column, rank].value_at(rank) for rank in (math.floor(place), math.ceil(place)))
+        return below + (above - below) * (place - math.floor(place))
+
+    found = {columns[column]: [interpolate(column, place) for place in own] for column, own in places.items()}
+    return {column: found.get(column, [None] * len(probabilities)) for column in columns}
+
+
+def _histograms(values: DataFrame, series: str, *bucket: Column) -> dict[int, list[np.ndarray]]:
+    """For each series, the minimum, maximum and size of its non-empty buckets in ascending order."""
+    figures = [F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size")]
+    buckets = values.groupBy(series, *bucket).agg(*figures).select(series, "low", "high", "size").toArrow()
+    owners, *figures = (column.to_numpy() for column in buckets.sort_by("low").columns)
+    return {owner: [figure[owners == owner] for figure in figures] for owner in np.unique(owners).tolist()}
+
+
+def _bucket_of(histogram: Sequence[np.ndarray], first_rank: int, rank: int) -> _Bucket:
+    lows, highs, sizes = histogram
+    first_ranks = first_rank + sizes.cumsum() - sizes
+    index = first_ranks.searchsorted(rank, side="right") - 1
+    return _Bucket(*(figure[index].item() for figure in (lows, highs, first_ranks, sizes)))
+
+
+def _refine(values: DataFrame, holders: dict[tuple[int, int], _Bucket], fan_out: int) -> dict[tuple[int, int], _Bucket]:
+    """In one scan, a finer bucket for each pair of a column and a rank."""
+    distinct = sorted({(column, bucket) for (column, _), bucket in holders.items()})
+    by_column = [[] for _ in range(distinct[-1][0] + 1)]
+    for number, (column, bucket) in enumerate(distinct):
+        by_column[column].append({"number": number, "start": bucket.low, "end": bucket.high, "rows": bucket.size})
+    ranges = constant_array(by_column, "array<struct<number: int, start: double, end: double, rows: bigint>>")
+
+    value, start, end = map(F.col, ("value", "start", "end"))
+    inside = values.select(value, F.inline(F.get(ranges, F.col("column")))).where(value.between(start, end))
+    part = F.when(F.col("rows") <= fan_out, value).otherwise(F.floor((value - start) / (end - start) * fan_out))
+    histograms = _histograms(inside, "number", part)
+    return {
+        (column, rank): _bucket_of(histograms[distinct.index((column, bucket))], bucket.first_rank, rank)
+        for (column, rank), bucket in holders.items()
+    }

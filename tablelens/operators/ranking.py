@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import ColumnOrName, constant_array, nulls_last_key
-from tablelens.operators.joins import join_lookup, join_null_safe, union_tagged
+from tablelens.operators.joins import join_lookup, union_tagged
 from tablelens.runtime import materialize
 
 # monotonically_increasing_id keeps the row's number within its partition in this many low bits.
@@ -53,25 +53,30 @@ def with_position(df: DataFrame, order: Sequence[ColumnOrName], position: str =
     return ordered.withColumn(position, starts[F.col("_partition")] + F.col("_row")).drop("_partition", "_row")
 
 
-def with_running_total(df: DataFrame, keys: Sequence[str], order: str, weight: str) -> DataFrame:
-    """Add the ``running_total`` of ``weight`` within each group, and the ``group_total``.
+def slice_groups(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add ``slice``, which cuts every group into runs of consecutive rows that each fit a task.
 
-    Rows are range-partitioned by group and order together, which cuts a large group into
-    slices. Only one subtotal per slice is brought together for the whole group.
+    Rows are range-partitioned by group and order together, so only large groups are cut.
     """
-    sliced = materialize(df.repartitionByRange(*keys, order).withColumn("_slice", F.spark_partition_id()))
-    slice_keys = [*keys, "_slice"]
-    group = Window.partitionBy(*keys)
-    subtotals = sliced.groupBy(*slice_keys).agg(F.sum(weight).alias("_subtotal"))
-    offsets = subtotals.select(
-        *slice_keys,
-        (F.sum("_subtotal").over(group.orderBy("_slice")) - F.col("_subtotal")).alias("_offset"),
-        F.sum("_subtotal").over(group).alias("group_total"),
-    )
-    so_far = Window.partitionBy(*slice_keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running_total = F.col("_offset") + F.sum(weight).over(so_far)
-    joined = join_null_safe(sliced, offsets, slice_keys)
-    return joined.withColumn("running_total", running_total).drop("_slice", "_offset")
+    return materialize(df.repartitionByRange(*keys, order).withColumn("slice", F.spark_partition_id()))
+
+
+def with_running_total(sliced: DataFrame, keys: Sequence[str], order: ColumnOrName, weight: Column) -> DataFrame:
+    """Replace ``slice`` by the ``running_total`` of ``weight`` within each group, and the ``group_total``.
+
+    Within a group, ``slice`` must rise with ``order``. Only one subtotal per slice is brought
+    together for the whole group; it goes back to its slice as an opening balance.
+    """
+    weighted, group = sliced.withColumn("_weight", weight), Window.partitionBy(*keys)
+    subtotals = weighted.groupBy(*keys, "slice").agg(F.sum("_weight").alias("_weight"))
+    carried_over = F.sum("_weight").over(group.orderBy("slice")) - F.col("_weight")
+    openings = subtotals.withColumns({"_weight": carried_over, "_total": F.sum("_weight").over(group)})
+
+    is_row = F.isnull("_total")
+    so_far = Window.partitionBy(*keys, "slice").orderBy(is_row, order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {"running_total": F.sum("_weight").over(so_far), "group_total": F.max("_total").over(so_far)}
+    totalled = weighted.unionByName(openings, allowMissingColumns=True).withColumns(totals)
+    return totalled.where(is_row).drop("slice", "_weight", "_total")
 
 
 def peak_periods(periods: DataFrame, keys: Sequence[str], order: Sequence[str], score: str) -> DataFrame:

@@ -8,15 +8,16 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.randomness import DEFAULT_SEED, random_bits, random_fraction, random_index
-from tablelens.operators.ranking import top_n_per_group
+from tablelens.operators.ranking import top_n_per_group, with_running_total
+from tablelens.runtime import materialize
 
 BITS_PER_REFINEMENT = 12
 MAX_SORTED_HASHES = 100_000
-BUCKETS_PER_PARTITION = 4
+SLICES_PER_PARTITION = 4
 
 
 def sample_rows(df: DataFrame, key: str, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -34,21 +35,15 @@ def with_shuffled_position(
 ) -> DataFrame:
     """Number each group's rows from 0, without gaps, in an order that is random and the group's own.
 
-    The leading bits of the hash cut every group into buckets of even size. Rows are sorted only
-    within a bucket, and the sizes of the earlier buckets are added.
+    The leading bits of the hash cut every group into slices of even size. Rows are sorted only
+    within a slice, and the sizes of the earlier slices are added.
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket_bits = math.ceil(math.log2(partitions * BUCKETS_PER_PARTITION))
+    slice_bits = math.ceil(math.log2(partitions * SLICES_PER_PARTITION))
     bits = random_bits(seed, "shuffle", *groups, key)
-
-    hashed = df.withColumn("_bucket", F.struct(*groups, F.shiftright(bits, 64 - bucket_bits).alias("_prefix")))
-    sizes = hashed.groupBy("_bucket").agg(F.count("*").alias("_size"))
-    buckets_of_group = Window.partitionBy(*(f"_bucket.{group}" for group in groups)).orderBy("_bucket._prefix")
-    offsets = sizes.select("_bucket", (F.sum("_size").over(buckets_of_group) - F.col("_size")).alias("_offset"))
-
-    in_bucket = F.row_number().over(Window.partitionBy("_bucket").orderBy(bits, key))
-    numbered = hashed.join(offsets, "_bucket").withColumn(position, F.col("_offset") + in_bucket - 1)
-    return numbered.drop("_bucket", "_offset")
+    sliced = df.withColumn("slice", F.shiftright(bits, 64 - slice_bits))
+    numbered = with_running_total(sliced, groups, bits, F.lit(1))
+    return numbered.select(*df.columns, (F.col("running_total") - 1).alias(position))
 
 
 def draw_with_replacement(df: DataFrame, key: str, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -56,7 +51,7 @@ def draw_with_replacement(df: DataFrame, key: str, n: int, seed: int = DEFAULT_S
 
     Only keys are shuffled. Join the result to the table for the columns that are needed.
     """
-    keys = df.select(key)
+    keys = materialize(df.select(key))
     size = keys.count()
     draws = df.sparkSession.range(1, n + 1 if size else 1).toDF("draw_no")
     draws = draws.withColumn("_position", random_index(max(size, 1), seed, "draw", "draw_no"))
@@ -66,8 +61,9 @@ def draw_with_replacement(df: DataFrame, key: str, n: int, seed: int = DEFAULT_S
 
 def shuffled_batches(df: DataFrame, key: str, epochs: int, batch_size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each key's ``position`` and ``batch`` in every ``epoch`` (from 1), shuffled anew each time."""
-    visits = df.select(F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"), key)
-    return with_shuffled_position(visits, key, ["epoch"], seed).withColumn("batch", F.expr(f"position div {batch_size:d}"))
+    visits = materialize(df.select(key)).select(F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"), key)
+    shuffled = with_shuffled_position(visits, key, ["epoch"], seed)
+    return shuffled.withColumn("batch", F.expr(f"position div {batch_size:d}"))
 
 
 def with_folds(df: DataFrame, key: str, folds: int, strata: Sequence[str] = (), seed: int = DEFAULT_SEED) -> DataFrame:

@@ -11,6 +11,7 @@ from tablelens.ml.neighbours import with_neighbours
 from tablelens.ml.oversampling import balanced, smote
 from tablelens.ml.scaling import StandardScaler
 from tablelens.operators import distributions, profiling
+from tablelens.operators.correlation import correlations
 from tablelens.plans.asteroids import jobs
 from tablelens.plans.asteroids.approaches import (
     FEATURES,
@@ -55,7 +56,7 @@ def neo_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 def neo_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features repeat each other, and which go with the hazard label."""
     numbers = _numbers(spark, data_dir)
-    return profiling.correlations(numbers, numbers.columns)
+    return correlations(numbers, numbers.columns)
 
 
 def neo_class_density(spark: SparkSession, data_dir: str) -> DataFrame:

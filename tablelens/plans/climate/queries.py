@@ -28,7 +28,6 @@ from tablelens.plans.climate.observations import (
     with_geography,
     with_map_names,
 )
-from tablelens.runtime import spread
 from tablelens.sources.datasets import COUNTRY_SHAPES, CROP_CLIMATE
 from tablelens.sources.inputs import Input
 from tablelens.sources.store import Store
@@ -95,7 +94,7 @@ def latitude_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crops_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crops that each country grows."""
-    countries = with_map_names(_raw(spark, data_dir)).dropna(subset=["country"]).groupBy("country")
+    countries = with_map_names(_raw(spark, data_dir)).where(F.isnotnull("country")).groupBy("country")
     crops = aggregates.sorted_distinct("crop_type")
     return countries.agg(crops.alias("crops"), F.size(crops).alias("crop_count"))
 
@@ -121,7 +120,7 @@ def region_emission_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def climate_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which measures move together, worldwide and among countries of similar latitude."""
-    return reports.correlations_by_scope(with_geography(spread(_cleaned(spark, data_dir)), _shapes(spark, data_dir)))
+    return reports.correlations_by_scope(with_geography(_cleaned(spark, data_dir), _shapes(spark, data_dir)))
 
 
 def climate_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +173,7 @@ def region_target_encoding(spark: SparkSession, data_dir: str, output: str | Non
     """Each observation's region as a smoothed mean impact. The encoding is published for reuse."""
     observations = _cleaned(spark, data_dir)
     encoding = TargetEncoding.fit(observations, "region", IMPACT)
-    Store(spark, output).write("region_encoding", encoding.table)
+    Store(spark, output).write("region_encoding", encoding.to_table())
     return encoding.transform(observations.select("row_id", "region"), REGION_FEATURE)
 
 
@@ -235,3 +234,8 @@ def impact_boosting_search(
 ) -> DataFrame:
     """Rank randomly drawn boosting settings by cross-validated error, and test the best."""
     return jobs.search_boosting(*_inputs(data_dir), Store(spark), grid, draws, folds)
+
+
+def impact_boosting_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boosting search over six small settings, to see what boosting gains before paying for the full search."""
+    return impact_boosting_search(spark, data_dir, jobs.BOOSTING_SHORTLIST)

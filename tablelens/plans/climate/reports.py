@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import named, number
+from tablelens.functions.columns import all_present, named, number
 from tablelens.functions.numbers import right_closed_bin, round_half_even
 from tablelens.ml.metrics import regression_metrics
 from tablelens.operators.aggregates import sorted_distinct, sum_or_zero, with_cohorts
+from tablelens.operators.correlation import correlations
 from tablelens.operators.joins import join_lookup, union_tagged
-from tablelens.operators.profiling import correlations, describe, varies
+from tablelens.operators.profiling import describe, varies
 from tablelens.operators.ranking import with_position
 from tablelens.plans.climate.observations import (
     COORDINATES,
@@ -95,7 +96,7 @@ def latitude_bands(observations: DataFrame, shapes: DataFrame, widths: Sequence[
 def emission_ranking(observations: DataFrame) -> DataFrame:
     """Every region of every country, from the lowest mean CO2 emissions to the highest."""
     region = ["country", "region"]
-    regions = observations.dropna(subset=region).groupBy(*region)
+    regions = observations.where(all_present(*region)).groupBy(*region)
     means = regions.agg(round_half_even(F.avg(EMISSIONS), 2).alias("mean_co2"))
     return with_position(means, [F.asc_nulls_last("mean_co2"), *region])
 

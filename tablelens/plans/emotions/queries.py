@@ -18,9 +18,9 @@ from tablelens.sources.inputs import Input
 from tablelens.sources.store import Store
 from tablelens.sources.tables import load
 
-# The full network costs a core about a fifth of a second per picture and epoch. Small batches and a
-# brisk learning rate let it learn in few epochs.
-CONVNET_SCHEDULE = Schedule(epochs=5, batch_size=8, learning_rate=1e-3)
+# The full network costs a core about 0.15 seconds per picture and epoch. Small batches let it learn in a
+# few epochs; pass a longer schedule for the best accuracy.
+CONVNET_SCHEDULE = Schedule(epochs=6, batch_size=8, learning_rate=2e-4)
 
 
 def _images(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from tablelens.functions.columns import number
 from tablelens.operators.profiling import column_profile
 from tablelens.plans.music import reports
-from tablelens.plans.music.tracks import Cohorts, clean
-from tablelens.runtime import map_concurrently, spread
+from tablelens.plans.music.tracks import Cohorts
+from tablelens.runtime import map_concurrently, run_concurrently
 from tablelens.sources.datasets import CHART_TRACKS
 from tablelens.sources.inputs import Input
 from tablelens.sources.store import Store
@@ -26,9 +26,17 @@ def analyse_hits(tracks: Input, output: Store) -> DataFrame:
     The reports read the published hits, not the whole input again. Returns every row's cohort.
     """
     raw = tracks.read(CHART_TRACKS, output)
-    cohorts = Cohorts.fit(clean(spread(raw)))
-    tables = {"column_profile": column_profile(raw), "hits": cohorts.hits, "non_hits": cohorts.non_hits}
-    hits = output.write_all(tables)["hits"]
-    map_concurrently(output.spark, lambda name: output.write(name, HIT_REPORTS[name](hits)), HIT_REPORTS)
+    cohorts = Cohorts.fit(raw)
+
+    def report_on_hits() -> None:
+        hits = output.write("hits", cohorts.hits)
+        map_concurrently(output.spark, lambda name: output.write(name, HIT_REPORTS[name](hits)), HIT_REPORTS)
+
+    run_concurrently(
+        output.spark,
+        report_on_hits,
+        lambda: output.write("non_hits", cohorts.non_hits),
+        lambda: output.write("column_profile", column_profile(raw)),
+    )
     threshold = number(cohorts.threshold).alias("threshold")
     return cohorts.labelled.select("row_id", "title", "popularity", threshold, "cohort", "release_season")

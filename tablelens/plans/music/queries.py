@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tablelens.ml.scaling import StandardScaler
 from tablelens.operators import aggregates, distributions, outliers, profiling
-from tablelens.operators.quantiles import QUARTILES, SKETCH_ACCURACY
+from tablelens.operators.correlation import correlations
+from tablelens.operators.quantiles import QUARTILES
 from tablelens.plans.music import jobs, reports
 from tablelens.plans.music.tracks import Cohorts, clean
 from tablelens.runtime import materialize
@@ -20,7 +21,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cohorts(spark: SparkSession, data_dir: str) -> Cohorts:
-    return Cohorts.fit(tracks_clean(spark, data_dir))
+    return Cohorts.fit(_raw(spark, data_dir))
 
 
 def _hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def genre_domain_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tracks_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Popularity quartiles per market and overall, from sketches that are right to a ten-thousandth of the rows."""
-    quartiles = F.percentile_approx("popularity", list(QUARTILES), SKETCH_ACCURACY)
+    quartiles = F.percentile_approx("popularity", list(QUARTILES), accuracy=10_000)
     figures = {
         "n": F.count("*"),
         "min": F.min("popularity"),
@@ -53,7 +54,7 @@ def tracks_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         "q3": quartiles[2],
         "max": F.max("popularity"),
     }
-    return aggregates.with_overall(tracks_clean(spark, data_dir).dropna(subset=["popularity"]), "country", figures)
+    return aggregates.with_overall(tracks_clean(spark, data_dir).where(F.isnotnull("popularity")), "country", figures)
 
 
 def tracks_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,8 @@ def followers_popularity_density(spark: SparkSession, data_dir: str) -> DataFram
 
 def artist_popularity_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures for a box plot of every artist's popularity."""
-    return outliers.grouped_box_stats(tracks_clean(spark, data_dir).dropna(subset=["artist"]), ["artist"], "popularity")
+    credited = tracks_clean(spark, data_dir).where(F.isnotnull("artist"))
+    return outliers.grouped_box_stats(credited, ["artist"], "popularity")
 
 
 def top_ten_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +137,7 @@ def hit_format_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def theme_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the emotions in the lyrics go with popularity, among hits and among other songs."""
     labelled = _cohorts(spark, data_dir).labelled
-    return profiling.correlations(labelled, ["popularity", *LYRIC_THEMES], "cohort", ["hit", "non_hit"])
+    return correlations(labelled, ["popularity", *LYRIC_THEMES], "cohort", ["hit", "non_hit"])
 
 
 def duration_popularity_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +174,7 @@ def star_song_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_song_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which qualities go with popularity among the songs of the two leading artists."""
-    return profiling.correlations(star_song_profiles(spark, data_dir), reports.SONG_MEASURES)
+    return correlations(star_song_profiles(spark, data_dir), reports.SONG_MEASURES)
 
 
 def star_genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import is_one_of, named, number
+from tablelens.functions.columns import all_present, is_one_of, named, number
 from tablelens.functions.dates import SEASONS
 from tablelens.functions.numbers import round_half_even
 from tablelens.operators import aggregates
@@ -80,7 +80,7 @@ ARTIST_RANKINGS = {
 
 
 def _hit_rows(hits: DataFrame, *keys: str) -> DataFrame:
-    return hits.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("hit_rows"))
+    return hits.where(all_present(*keys)).groupBy(*keys).agg(F.count("*").alias("hit_rows"))
 
 
 def release_dates(hits: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def release_seasons(hits: DataFrame) -> DataFrame:
 def genre_ranking(hits: DataFrame) -> DataFrame:
     """All genres by their hits. The largest also get their mean popularity, and its share among them."""
     figures = {"hit_rows": F.count("*"), "mean_popularity": F.avg("popularity")}
-    genres = hits.dropna(subset=["genre"]).groupBy("genre").agg(*named(figures))
+    genres = hits.where(F.isnotnull("genre")).groupBy("genre").agg(*named(figures))
     ranked = with_position(genres, [F.desc("hit_rows"), "genre"], "rank")
     popularity = F.when(F.col("rank") <= TOP_GENRES, F.col("mean_popularity"))
     total = number(ranked.agg(F.sum(popularity)).first()[0])
@@ -132,7 +132,7 @@ def market_cohorts(hits: DataFrame) -> DataFrame:
 def format_shares(cohorts: Cohorts) -> DataFrame:
     """The percentage of hits that are singles, album tracks and collaborations, and of collaborations overall."""
     form, is_collaboration = F.col("album_single"), F.col("artist").contains(ARTIST_SEPARATOR)
-    return cohorts.tracks.agg(
+    return cohorts.raw.agg(
         aggregates.percent_where(form.contains("single"), among=cohorts.is_hit).alias("single_pct"),
         aggregates.percent_where(form.contains("album"), among=cohorts.is_hit).alias("album_pct"),
         aggregates.percent_where(is_collaboration, among=cohorts.is_hit).alias("hit_collab_pct"),
@@ -158,7 +158,7 @@ def against_control_group(cohorts: Cohorts) -> DataFrame:
 def duration_against_popularity(cohorts: Cohorts, bins: int = 30) -> DataFrame:
     """A binned scatter plot of song length against popularity, with axes of its own for each cohort."""
     axes = ["popularity", "duration_min"]
-    rows = cohorts.labelled.where(F.col("cohort") != "hit_title").dropna(subset=axes)
+    rows = cohorts.labelled.where(F.col("cohort") != "hit_title").where(all_present(*axes))
     binned = with_bins(rows, axes, bins, ["cohort"]).withColumnRenamed("duration_min_bin", "duration_bin")
     cells = binned.groupBy("cohort", "popularity_bin", "duration_bin")
     return cells.agg(F.count("*").alias("n_rows"), F.avg("duration_min").alias("mean_duration_min"))
@@ -170,7 +170,7 @@ def _artists(hits: DataFrame) -> DataFrame:
         "unique_hits": F.count_distinct("title"),
         "followers": aggregates.first_present("artist_followers", "row_id"),
     }
-    return hits.dropna(subset=["artist"]).groupBy("artist").agg(*named(figures))
+    return hits.where(F.isnotnull("artist")).groupBy("artist").agg(*named(figures))
 
 
 def artist_rankings(hits: DataFrame) -> DataFrame:
@@ -198,7 +198,7 @@ def stars(hits: DataFrame) -> list[str]:
 
 def song_profiles(hits: DataFrame, artists: Sequence[str]) -> DataFrame:
     """One row per song of the given artists, with its means over all markets."""
-    songs = hits.where(F.col("artist").isin(list(artists))).dropna(subset=list(SONG_KEY)).groupBy("artist", *SONG_KEY)
+    songs = hits.where(F.col("artist").isin(list(artists))).where(all_present(*SONG_KEY)).groupBy("artist", *SONG_KEY)
     return songs.agg(*(F.avg(measure).alias(measure) for measure in SONG_MEASURES))
 
 

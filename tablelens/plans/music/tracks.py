@@ -1,5 +1,6 @@
 """Cleaning chart rows and dividing them into hits and other songs."""
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.columns import number
 from tablelens.functions.dates import season_of
-from tablelens.functions.numbers import finite
+from tablelens.functions.numbers import finite, is_finite
 from tablelens.functions.parsing import parse_date, parse_double
 from tablelens.functions.randomness import DEFAULT_SEED
 from tablelens.operators.joins import join_lookup
@@ -21,11 +22,11 @@ HIT_QUANTILE = 0.75
 MILLISECONDS_PER_MINUTE = 60_000
 
 
-def clean(raw: DataFrame) -> DataFrame:
+def clean(raw: DataFrame, *extra: str) -> DataFrame:
     """Chart rows with real dates, seasons and numbers, and with the broad genre as ``genre``."""
     release_date = parse_date("release_date")
     return raw.select(
-        *("row_id", "country", "title", "artist", "album_single", "album"),
+        *(*extra, "row_id", "country", "title", "artist", "album_single", "album"),
         F.col("genre_new").alias("genre"),
         release_date.alias("release_date"),
         season_of(release_date).alias("release_season"),
@@ -40,24 +41,26 @@ def clean(raw: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Cohorts:
-    """Cleaned chart rows and the popularity from which a top-ten row counts as a hit."""
+    """Raw chart rows and the popularity from which a top-ten row counts as a hit. All results are cleaned."""
 
-    tracks: DataFrame
+    raw: DataFrame
     threshold: float | None
 
     @classmethod
-    def fit(cls, tracks: DataFrame, quantile: float = HIT_QUANTILE) -> Self:
+    def fit(cls, raw: DataFrame, quantile: float = HIT_QUANTILE) -> Self:
         """By default, the hits are the most popular quarter of the top-ten rows."""
-        top_ten = tracks.where(F.col("top10_dummy") == 1)
-        return cls(tracks, column_quantiles(top_ten, ["popularity"], [quantile])["popularity"][0])
+        top_ten = raw.where((F.col("top10_dummy") == 1) & is_finite("popularity"))
+        return cls(raw, column_quantiles(top_ten, ["popularity"], [quantile])["popularity"][0])
 
     @property
     def is_hit(self) -> Column:
-        return (F.col("top10_dummy") == 1) & (F.col("popularity") >= number(self.threshold))
+        """Plain comparisons with constants, which Spark pushes into the scan."""
+        popularity = F.col("popularity")
+        return (F.col("top10_dummy") == 1) & (popularity >= number(self.threshold)) & (popularity < math.inf)
 
-    @property
+    @cached_property
     def hits(self) -> DataFrame:
-        return self.tracks.where(self.is_hit)
+        return clean(self.raw.where(self.is_hit))
 
     @cached_property
     def labelled(self) -> DataFrame:
@@ -68,7 +71,7 @@ class Cohorts:
         """
         hit_titles = self.hits.select("title").distinct().withColumn("_hit_title", F.lit(True))
         cohort = F.when(self.is_hit, "hit").when(F.col("_hit_title"), "hit_title").otherwise("non_hit")
-        return join_lookup(self.tracks, hit_titles, ["title"]).withColumn("cohort", cohort).drop("_hit_title")
+        return join_lookup(clean(self.raw), hit_titles, ["title"]).withColumn("cohort", cohort).drop("_hit_title")
 
     @property
     def non_hits(self) -> DataFrame:
@@ -77,4 +80,4 @@ class Cohorts:
     def control_group(self, seed: int = DEFAULT_SEED) -> DataFrame:
         """As many non-hits as there are hits, drawn with replacement and numbered by ``draw_no``."""
         draws = draw_with_replacement(self.non_hits, "row_id", self.hits.count(), seed)
-        return draws.join(self.tracks, "row_id").select("draw_no", *self.tracks.columns)
+        return clean(join_lookup(self.raw, draws, ["row_id"], "inner"), "draw_no")

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
+from operator import call
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -76,13 +77,14 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan ahead of costly per-row work.
 
-    A scan that already has more splits than there are cores is left alone, so large inputs are
-    never shuffled for this.
+    A scan with more splits than there are cores is left alone, so large inputs are never shuffled
+    for this. Below that, files are counted too: the splits of one row group keep only one core busy.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() > cores:
+    if scan.isStreaming:
         return scan
-    return scan.repartition(cores)
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    is_parallel = splits > cores or min(splits, len(scan.inputFiles())) > cores / 2
+    return scan if is_parallel else scan.repartition(cores)
 
 
 def map_concurrently(
@@ -99,3 +101,8 @@ def map_concurrently(
         finally:
             pool.shutdown(cancel_futures=True)
         return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """`map_concurrently` for a few actions that have nothing in common."""
+    return map_concurrently(spark, call, actions)

@@ -13,7 +13,7 @@ from tablelens.functions.columns import named
 from tablelens.functions.parsing import parse_as, parse_boolean, parse_double, parse_integer, split_csv_record
 from tablelens.operators.joins import join_lookup
 from tablelens.operators.ranking import with_row_in_partition
-from tablelens.runtime import cached, materialize
+from tablelens.runtime import cached, materialize, spread
 from tablelens.sources.datasets import Dataset
 from tablelens.sources.files import relative_path
 from tablelens.sources.store import Store
@@ -129,7 +129,8 @@ def infer_types(lines: DataFrame, feed: Column, null_words: Sequence[str] = NULL
     headers = lines.where(F.col("line_no") == 1).groupBy("feed").agg(F.min("line_text").alias("header"))
     headers = headers.withColumn("names", split_csv_record("header"))
 
-    records = join_lookup(lines, headers.select("feed", "header", F.array_size("names").alias("width")), ["feed"])
+    shapes = headers.select("feed", "header", F.array_size("names").alias("width"))
+    records = join_lookup(spread(lines), shapes, ["feed"])
     records = records.where((F.col("line_no") > 1) & ~F.col("line_text").isin("", F.col("header")))
     records = records.select("feed", "width", _values("line_text", null_words).alias("texts"))
     well_shaped = F.when(F.array_size("texts") == F.col("width"), F.col("texts"))

@@ -155,7 +155,9 @@ NEO_APPROACHES = Dataset(
     numbered=True,
 )
 
-CSV_LINES = Dataset("csv_lines", (Field("file_name", "string"), Field("line_no", "bigint"), Field("line_text", "string")))
+CSV_LINES = Dataset(
+    "csv_lines", (Field("file_name", "string"), Field("line_no", "bigint"), Field("line_text", "string"))
+)
 
 FACE_IMAGES = Dataset("face_images", (Field("image_id", "bigint"), Field("file_path", "string"), *PICTURE_FIELDS))
 

@@ -66,5 +66,6 @@ def upload_faces(data_dir: str) -> dict[int, tuple[dict, str, np.ndarray | None]
     for row in table(data_dir, "face_uploads").to_pylist():
         picture = rgb(row)
         face = None if picture is None else cropped(picture, (row["faces"] or [None])[0])
-        found[row["upload_id"]] = row, "unreadable" if picture is None else "no_face" if face is None else "scored", face
+        status = "unreadable" if picture is None else "no_face" if face is None else "scored"
+        found[row["upload_id"]] = row, status, face
     return found

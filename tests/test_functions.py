@@ -97,6 +97,5 @@ def test_only_whole_values_are_replaced(check):
 
 def test_draws_are_uniform_and_independent_between_purposes(spark):
     draws = spark.range(40_000).select("id", *(randomness.random_fraction(1, name, "id").alias(name) for name in "ab"))
-    mean, variance, between, with_key = draws.agg(F.avg("a"), F.var_pop("a"), F.corr("a", "b"), F.corr("a", "id")).first()
-    assert (mean, variance) == pytest.approx((1 / 2, 1 / 12), rel=0.02)
-    assert max(abs(between), abs(with_key)) < 0.02
+    assert draws.agg(F.avg("a"), F.var_pop("a")).first() == pytest.approx((1 / 2, 1 / 12), rel=0.02)
+    assert draws.agg(F.corr("a", "b"), F.corr("a", "id")).first() == pytest.approx((0, 0), abs=0.02)

@@ -52,7 +52,8 @@ def test_climate_analysis_of_a_csv_file_equals_that_of_the_table(store, tiny_dir
 
 
 def test_hit_analysis_publishes_its_cohorts_and_reports(store, awkward_dir):
-    sizes = dict(run(store, "analyse-hits", "--tracks", CHART_TRACKS.path_in(awkward_dir)).groupBy("cohort").count().collect())
+    cohorts = run(store, "analyse-hits", "--tracks", CHART_TRACKS.path_in(awkward_dir))
+    sizes = dict(cohorts.groupBy("cohort").count().collect())
     assert (store.read("hits").count(), store.read("non_hits").count()) == (sizes["hit"], sizes["non_hit"])
     assert_matches_sql(store.read("column_profile"), awkward_dir, music.TRACKS_COLUMN_PROFILE)
     for name in HIT_REPORTS:
@@ -64,6 +65,7 @@ def test_a_folder_of_deliveries_loads_like_the_table_of_their_lines(store, sampl
     for name, texts in lines.groupby("file_name").line_text:
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text("\n".join(texts), encoding="utf-8")
-    loaded = run(store, "ingest-feed", "--feed", "tracks", "--deliveries", tmp_path / "tracks", "--deliveries-format", "csv")
+    folder = ["--deliveries", tmp_path / "tracks", "--deliveries-format", "csv"]
+    loaded = run(store, "ingest-feed", "--feed", "tracks", *folder)
     loaded = loaded.selectExpr("'tracks/' || file_name AS file_name", *loaded.columns[1:])
     assert_matches_sql(loaded, sample_dir, deliveries.TRACKS_CSV_INGEST)

@@ -22,7 +22,8 @@ from tests.support import assert_rows, frame, nearest_by_brute_force
 
 
 def feature_table(spark, points, labels):
-    return spark.createDataFrame(pa.table({"row_id": np.arange(len(points)), "label": labels, "features": to_lists(points)}))
+    columns = {"row_id": np.arange(len(points)), "label": labels, "features": to_lists(points)}
+    return spark.createDataFrame(pa.table(columns))
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +46,7 @@ def test_standard_scaler_uses_the_population_deviation(spark, store):
 def test_encodings_survive_saving_and_handle_unseen_values(spark, store):
     training = constant_table(spark, [("a", 4.0)] * 20 + [(None, 0.0)] * 20 + [("b", None)], "name string, y double")
     others = constant_table(spark, [("a",), ("b",), ("new",), (None,)], "name string")
-    target = TargetEncoding.from_table(store.write("target", TargetEncoding.fit(training, "name", "y").table))
+    target = TargetEncoding.from_table(store.write("target", TargetEncoding.fit(training, "name", "y").to_table()))
     one_hot = OneHotEncoding.from_table(store.write("hot", OneHotEncoding.fit(training, ["name"]).to_table(spark)))
     encoded = target.transform(others, "code").select("name", "code", one_hot.indicators())
     assert_rows(encoded, [("a", 3.0, [1, 0]), ("b", 2.0, [0, 1]), ("new", 2.0, [0, 0]), (None, 1.0, [0, 0])])
@@ -62,7 +63,8 @@ def test_block_search_equals_brute_force_despite_ties(n, width, k, levels):
     rng = np.random.default_rng(n)
     points, ids = rng.integers(levels, size=(n, width)) / 10, rng.permutation(n)
     owners, found, _ = nearest_in_block(points, ids, points, ids, k, np.full(n, np.inf))
-    assert [ids[found[owners == row]].tolist() for row in range(n)] == nearest_by_brute_force(points, ids, points, ids, k)
+    expected = nearest_by_brute_force(points, ids, points, ids, k)
+    assert [ids[found[owners == row]].tolist() for row in range(n)] == expected
 
 
 @pytest.mark.parametrize(("block_rows", "n_candidates"), [(100_000, 2400), (120, 2400), (120, 4), (120, 0)])
@@ -138,7 +140,8 @@ def test_shorter_boosted_models_are_scored_from_the_longest_and_survive_saving(r
     errors = search.score_boosting(training, test, [short, long])
     fit_boosted_regressor(training, short).save(store, "model")
     predicted = BoostedRegressor.load(store, "model").transform(test)
-    assert errors[short] == pytest.approx(metrics.regression_metrics(predicted, "label", {"m": "prediction"}).first().rmse)
+    refitted = metrics.regression_metrics(predicted, "label", {"short": "prediction"}).first()
+    assert errors[short] == pytest.approx(refitted.rmse)
     assert search.best_first(errors, lower_is_better=True) == [long, short]
 
 

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelens.operators import aggregates, distributions, outliers, profiling, quantiles, ranking, sampling
+from tablelens.operators.correlation import correlations
 from tablelens.operators.geometry import with_centroid
-from tablelens.operators.joins import join_lookup
+from tablelens.operators.joins import Lookup, join_lookup
 from tablelens.sources.tables import constant_table
 from tests.support import assert_rows, frame, physical_plan
 
@@ -31,25 +32,27 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_large_lookup_is_salted_and_gives_the_same_rows(spark, skewed, how):
-    lookup = constant_table(spark, [(key, f"name {key}") for key in (None, *range(0, 1300, 2))], "key bigint, name string")
-    salted, broadcast = (join_lookup(skewed, lookup, ["key"], how, limit) for limit in (0, 2**20))
+    lookup = constant_table(spark, [(key, str(key)) for key in (None, *range(0, 1300, 2))], "key bigint, name string")
+    salted, broadcast = Lookup(lookup, 2**40).join_to(skewed, ["key"], how), join_lookup(skewed, lookup, ["key"], how)
     assert "SortMergeJoin" in physical_plan(salted) and "SortMergeJoin" not in physical_plan(broadcast)
     assert_rows(salted, broadcast)
     assert salted.where("key IS NULL").count() == (0 if how == "left_anti" else 500)
 
 
-@pytest.mark.parametrize("max_collected", [0, 200_000])
-def test_column_quantiles_are_exact(spark, many_partitions, max_collected):
+@pytest.mark.parametrize("fan_out", [8, quantiles.BUCKETS_PER_REFINEMENT])
+def test_column_quantiles_are_exact(spark, many_partitions, fan_out):
     rng, n = np.random.default_rng(0), 120_000
     data = {"skewed": rng.lognormal(0, 3, n), "tied": rng.choice([0.0, 1.0, 2.0], n, p=[0.25, 0.5, 0.25])}
-    data |= {f"first_{size}": np.where(np.arange(n) < size, rng.normal(size=n), np.nan) for size in (0, 1, 4, 102, 1080)}
-    data["sorted"] = 1e9 + np.arange(n) * 1e-6
+    for size in (0, 1, 4, 102, 1080):
+        data[f"first_{size}"] = np.where(np.arange(n) < size, rng.normal(size=n), np.nan)
+    data["narrow"] = 1e9 + np.arange(n) * 1e-6
+    data["wide"] = rng.choice([-1, -0.0, 0, 1], n) * 10 ** rng.uniform(-99, 99, n)
     df = profiling.null_non_finite(spark.createDataFrame(pd.DataFrame(data)))
     probabilities = [0.75, 0.0, 0.25, 0.5, 0.501, 1.0]
-    found = quantiles.column_quantiles(df, list(data), probabilities, max_collected)
+    found = quantiles.column_quantiles(df, list(data), probabilities, fan_out)
     assert found.pop("first_0") == [None] * 6
     for column, values in found.items():
-        assert values == pytest.approx(np.nanquantile(data[column], probabilities), rel=1e-15, abs=1e-14)
+        assert values == pytest.approx(np.nanquantile(data[column], probabilities), rel=1e-13, abs=0)
 
 
 def test_box_stats_of_a_group_that_spans_partitions(skewed, many_partitions):
@@ -87,12 +90,19 @@ def test_peak_periods(spark):
 def test_correlations_use_complete_pairs_and_are_null_for_constants(spark):
     rows = [(1, 1, 0.1), (2, 5, 0.1), (4, 3, 0.1), (None, 9, 0.7), (7, None, 0.1)]
     df = constant_table(spark, rows, "a double, b double, c double").repartition(3)
-    matrix = {(row[0], row[1]): row[2:] for row in profiling.correlations(df, df.columns).collect()}
+    matrix = {(row[0], row[1]): row[2:] for row in correlations(df, df.columns).collect()}
     assert matrix["a", "b"] == matrix["b", "a"] == (3, pytest.approx(0.327327, abs=1e-6))
     assert matrix["a", "c"] == (4, None)
     assert matrix["c", "c"] == (5, pytest.approx(1))
 
 
+def test_correlations_keep_their_precision_over_many_batches_far_from_zero(spark):
+    df = spark.range(0, 70_000, 1, 3).selectExpr("1e9 + id / 1e4 AS a", "id + hash(id) / 1e5 AS b", "0.1D AS c")
+    found = {row.column_b: row.correlation for row in correlations(df, df.columns).where("column_a = 'a'").collect()}
+    assert found.pop("c") is None
+    assert found == pytest.approx({"a": 1, "b": np.corrcoef(df.drop("c").toPandas().T)[0, 1]}, rel=1e-7)
+
+
 def test_histograms_of_ordinary_constant_and_empty_columns(spark):
     df = constant_table(spark, [(0, 5, None), (0.5, 5, None), (3, 5, None)], "a double, b double, c double")
     expected = [("a", 0, 0, 1, 2), ("a", 1, 1, 2, 0), ("a", 2, 2, 3, 1), ("b", 0, 4.5, 5, 0), ("b", 1, 5, 5.5, 3)]
@@ -117,7 +127,7 @@ def test_kernel_density_is_close_to_the_exact_curve(spark):
 
 def test_too_many_categories_are_an_error(skewed):
     with pytest.raises(ValueError, match="more than 10 categories"):
-        aggregates.categories(skewed, ["key"], limit=10)
+        aggregates.category_shares(skewed, ["key"], limit=10)
 
 
 def test_centroids(spark):

@@ -30,8 +30,8 @@ def test_prepared_pictures(store, data_dir):
             unreadable.append((row["image_id"],))
             continue
         resized = pictures.nearest(picture)
-        content = bytes(resized.ravel().tolist())
-        expected.append((row["image_id"], *resized.mean(axis=(0, 1)) / 255, hashlib.sha256(content).hexdigest(), content))
+        content, means = bytes(resized.ravel().tolist()), resized.mean(axis=(0, 1)) / 255
+        expected.append((row["image_id"], *means, hashlib.sha256(content).hexdigest(), content))
     prepared = jobs.prepare_pictures(Input(FACE_IMAGES.path_in(data_dir)), store)
     assert_rows(prepared.select("image_id", "mean_r", "mean_g", "mean_b", "pixels_sha256", "pixels"), expected)
     assert_rows(store.read("unreadable").select("image_id"), unreadable)
@@ -117,7 +117,8 @@ def test_uploads_are_scored_once_each(spark, data_dir):
             continue
         probabilities, winner = model.probabilities(face), model.predict(face)
         results.append((upload_id, status, winner, probabilities.argmax(), probabilities.max()))
-        shown += [(upload_id, name, p, f"{100 * p:.1f}%", name == winner) for name, p in zip(model.classes, probabilities)]
+        for name, probability in zip(model.classes, probabilities):
+            shown.append((upload_id, name, probability, f"{100 * probability:.1f}%", name == winner))
     assert_rows(queries.upload_scoring_job(spark, data_dir), results)
     assert_rows(queries.upload_probability_table(spark, data_dir), shown)
 

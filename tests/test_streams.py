@@ -50,7 +50,8 @@ def interrupted(store, awkward_dir, tmp_path):
 
 
 def test_leaderboard(interrupted, store, awkward_dir):
-    assert_matches_sql(interrupted(PLAYER_SEASONS, jobs.refresh_leaderboard), awkward_dir, sql.LEADERBOARD_REFRESH_STREAM)
+    scores = interrupted(PLAYER_SEASONS, jobs.refresh_leaderboard)
+    assert_matches_sql(scores, awkward_dir, sql.LEADERBOARD_REFRESH_STREAM)
     assert_matches_sql(store.read("player_leaderboard"), awkward_dir, PLAYER_LEADERBOARD)
 
 
