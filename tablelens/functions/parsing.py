@@ -53,6 +53,8 @@ def parse_as(text: ColumnOrName, data_type: str) -> Column:
     if data_type in ("int", "bigint"):
         return parse_integer(text, data_type)
     parsers = {"string": as_column, "double": parse_double, "boolean": parse_boolean, "date": parse_date}
+    if data_type not in parsers:
+        raise ValueError(f"text cannot be read as {data_type}")
     return parsers[data_type](text)
 
 

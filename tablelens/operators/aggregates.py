@@ -92,7 +92,8 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def domain_sizes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact number of ``distinct_values`` of each column, null being one of them."""
-    return _as_text_values(df, columns).distinct().groupBy("column_name").agg(F.count("*").alias("distinct_values"))
+    values = _as_text_values(df, columns).distinct()
+    return summarize_columns(values, columns, lambda name: {"distinct_values": F.count_if(values.column_name == name)})
 
 
 def category_shares(df: DataFrame, columns: Sequence[str], limit: int = MAX_CATEGORIES) -> dict[str, dict[str, float]]:

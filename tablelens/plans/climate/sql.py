@@ -130,7 +130,10 @@ IMPACT_OUTLIER_PROFILE = f"WITH flagged AS MATERIALIZED {_IMPACTS} " + " UNION A
     for cohort, rows in (("all", "flagged"), ("outliers", "flagged WHERE outlier"))
 )
 
-CLIMATE_BOX_STATS = boxes(stacked(_CLEANED, MEASURES, "measure"), "measure")
+# The row of nulls gives every measure its line even if the table is empty.
+CLIMATE_BOX_STATS = boxes(
+    stacked(f"({_CLEANED} UNION ALL BY NAME SELECT NULL AS row_id)", MEASURES, "measure"), "measure"
+)
 
 CLIMATE_HISTOGRAMS = f"""
     WITH observed AS (FROM {stacked(_CLEANED, (YIELD, IMPACT), "measure")} WHERE value IS NOT NULL),

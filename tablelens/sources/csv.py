@@ -4,7 +4,10 @@ All functions work on a table of lines: ``file_name``, ``line_no`` (from 1) and
 A record may not span lines.
 """
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +17,7 @@ from tablelens.functions.parsing import parse_as, parse_boolean, parse_double, p
 from tablelens.operators.joins import join_lookup
 from tablelens.operators.ranking import with_row_in_partition
 from tablelens.runtime import cached, materialize, spread
-from tablelens.sources.datasets import Dataset
+from tablelens.sources.datasets import Dataset, Field
 from tablelens.sources.files import relative_path
 from tablelens.sources.store import Store
 from tablelens.sources.tables import SchemaError
@@ -47,20 +50,46 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return shifted.select("file_name", (F.col("row") + F.col("shift")).alias("line_no"), "line_text")
 
 
-def checked_headers(lines: DataFrame, dataset: Dataset) -> list[str]:
-    """The distinct first lines of the files, after checking that each names the declared fields."""
-    first_lines = lines.where(F.col("line_no") == 1).groupBy("line_text").agg(F.min("file_name").alias("file_name"))
-    headers = first_lines.withColumn("names", split_csv_record("line_text")).take(MAX_HEADER_SPELLINGS + 1)
-    for header in headers:
-        names = header.names or []
-        if len(names) != len(dataset.fields):
-            raise SchemaError(f"{header.file_name}: header has {len(names)} fields, expected {len(dataset.fields)}")
-        for field, name in zip(dataset.fields, names):
-            if not field.is_spelled(name):
-                raise SchemaError(f"{header.file_name}: header has {name!r} in place of {field.name!r}")
-    if len(headers) > MAX_HEADER_SPELLINGS:
+@dataclass(frozen=True)
+class Header:
+    """How a feed's lines are laid out: their ``width``, and the position of each declared field.
+
+    ``texts`` are the spellings of the header line, by which its repeats are recognised.
+    """
+
+    texts: frozenset[str]
+    width: int
+    positions: tuple[int, ...]
+
+    @classmethod
+    def declared(cls, dataset: Dataset) -> Self:
+        names = [field.header or field.name for field in dataset.fields]
+        return cls.matching(dataset, names, ",".join(names), dataset.name)
+
+    @classmethod
+    def matching(cls, dataset: Dataset, names: Sequence[str], text: str, file_name: str) -> Self:
+        """Fields are found by name, so a file may order them freely and have others besides."""
+        positions = []
+        for field in dataset.fields:
+            found = [position for position, name in enumerate(names) if field.is_spelled(name)]
+            if len(found) != 1:
+                raise SchemaError(f"{file_name}: header names {field.header or field.name!r} {len(found)} times")
+            positions += found
+        return cls(frozenset([text]), len(names), tuple(positions))
+
+
+def check_headers(lines: DataFrame, dataset: Dataset, known: Header | None = None) -> Header | None:
+    """The layout that the files' first lines share with each other and with ``known``; None if there is none yet."""
+    first_lines = lines.where(F.col("line_no") == 1).groupBy("line_text").agg(F.min("file_name"))
+    spellings = first_lines.select("*", split_csv_record("line_text")).take(MAX_HEADER_SPELLINGS + 1)
+    if len(spellings) > MAX_HEADER_SPELLINGS:
         raise SchemaError(f"{dataset.name}: more than {MAX_HEADER_SPELLINGS} different headers")
-    return [header.line_text for header in headers]
+    for text, file_name, names in spellings:
+        header = Header.matching(dataset, names or [], text, file_name)
+        if known and (header.width, header.positions) != (known.width, known.positions):
+            raise SchemaError(f"{file_name}: header has another layout than the other files")
+        known = replace(header, texts=header.texts | known.texts) if known else header
+    return known
 
 
 def _values(line: str, null_words: Sequence[str]) -> Column:
@@ -68,16 +97,17 @@ def _values(line: str, null_words: Sequence[str]) -> Column:
 
 
 def parse_records(
-    lines: DataFrame, dataset: Dataset, headers: Sequence[str], null_words: Sequence[str] = NULL_WORDS
+    lines: DataFrame, dataset: Dataset, header: Header | None, null_words: Sequence[str] = NULL_WORDS
 ) -> DataFrame:
     """Add ``status``, ``reason`` and the typed fields to each line that is not empty or a header.
 
     The status is ``bad_shape`` for broken quoting or a wrong number of fields, ``bad_value`` if a
-    field does not fit its column, and otherwise ``ok``.
+    field does not fit its column, and otherwise ``ok``. Without a header, the declared one is assumed.
     """
-    records = lines.where((F.col("line_no") > 1) & ~F.col("line_text").isin("", *headers))
+    header = header or Header.declared(dataset)
+    records = lines.where((F.col("line_no") > 1) & ~F.col("line_text").isin("", *header.texts))
     records = records.withColumn("texts", _values("line_text", null_words))
-    texts = {field: F.get("texts", position) for position, field in enumerate(dataset.fields)}
+    texts = {field: F.get("texts", position) for field, position in zip(dataset.fields, header.positions)}
     records = records.withColumns({field.name: parse_as(text, field.data_type) for field, text in texts.items()})
 
     misfits = [
@@ -86,12 +116,12 @@ def parse_records(
         if field.required or field.data_type != "string"
     ]
     records = records.withColumns({"misfits": F.concat_ws(", ", *misfits), "width": F.array_size("texts")})
-    wrong_width = ~F.col("width").eqNullSafe(len(dataset.fields))
+    wrong_width = ~F.col("width").eqNullSafe(header.width)
     has_misfit = F.col("misfits") != ""
     status = F.when(wrong_width, "bad_shape").when(has_misfit, "bad_value").otherwise("ok")
     reason = (
         F.when(F.isnull("width"), "broken quoting")
-        .when(wrong_width, F.format_string(f"%d fields instead of {len(dataset.fields)}", "width"))
+        .when(wrong_width, F.format_string(f"%d fields instead of {header.width}", "width"))
         .when(has_misfit, F.format_string("no valid value for %s", "misfits"))
     )
     return records.withColumns({"status": status, "reason": reason}).drop("texts", "misfits", "width")
@@ -155,3 +185,16 @@ def infer_types(lines: DataFrame, feed: Column, null_words: Sequence[str] = NULL
     columns = columns.join(counted, ["feed", "index"], "left").fillna(0, list(counts))
     position = (F.col("index") + 1).alias("position")
     return columns.select("feed", position, "column_name", inferred_type.alias("inferred_type"), *counts)
+
+
+def infer_dataset(lines: DataFrame, name: str) -> Dataset:
+    """A declaration for CSV files that have none, by which they can then be read like any other input.
+
+    Columns are named after their headers, in lower case and with underscores for other signs.
+    """
+    fields = [
+        Field(re.sub(r"[^a-z0-9]+", "_", column.column_name.lower()), column.inferred_type, column.column_name.strip())
+        for column in infer_types(lines, F.lit(name)).orderBy("position").collect()
+        if column.column_name.strip()
+    ]
+    return Dataset(name, tuple(fields), numbered=True)

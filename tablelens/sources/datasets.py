@@ -37,10 +37,6 @@ class Dataset:
     def ddl(self) -> str:
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
-    @property
-    def header(self) -> str:
-        return ",".join(field.header or field.name for field in self.fields)
-
     def path_in(self, data_dir: str) -> str:
         """Where the dataset lies in a folder that holds one Parquet table per dataset."""
         return f"{data_dir.rstrip('/')}/{self.name}.parquet"

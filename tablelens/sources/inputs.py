@@ -36,6 +36,6 @@ class Input:
         if self.format == "table":
             return conform(spark.table(self.location), dataset)
         lines = csv.read_lines(spark, self.location)
-        records = csv.parse_records(lines, dataset, csv.checked_headers(lines, dataset))
+        records = csv.parse_records(lines, dataset, csv.check_headers(lines, dataset))
         accepted, _ = csv.publish_records(records, dataset, store)
         return conform(with_position(accepted, csv.LINE_KEY, "row_id"), dataset)

@@ -64,10 +64,28 @@ def test_csv_input_numbers_good_records_and_sets_the_others_aside(store, tmp_pat
     assert_rows(store.read("rejected"), [("day.csv", *row, lines[row[0] - 1]) for row in rejected])
 
 
-@pytest.mark.parametrize(("header", "problem"), [("station,level,note", "in place of"), ("station,note", "2 fields")])
+def test_csv_columns_are_found_by_name(store, tmp_path):
+    path = write_file(tmp_path / "day.csv", "level,other,note,station\n1.5,x,n,7\n1.5,n,7")
+    assert_rows(Input(path, "csv").read(READINGS, store), [(1, 7, "n", 1.5)])
+
+
+@pytest.mark.parametrize(
+    ("header", "problem"),
+    [("station,note", "'level' 0 times"), ("station,note,Note,level", "2 times"), ("station,level,note", "layout")],
+)
 def test_a_wrong_header_stops_the_load(store, tmp_path, header, problem):
-    with pytest.raises(SchemaError, match=f"day.csv: .*{problem}"):
-        Input(write_file(tmp_path / "day.csv", f"{header}\n1,2,3"), "csv").read(READINGS, store)
+    write_file(tmp_path / "days" / "good.csv", "station,note,level\n1,2,3")
+    write_file(tmp_path / "days" / "wrong.csv", f"{header}\n1,2,3")
+    with pytest.raises(SchemaError, match=problem):
+        Input(str(tmp_path / "days"), "csv").read(READINGS, store)
+
+
+def test_undeclared_files_are_read_by_their_inferred_types(spark, store, tmp_path):
+    lines = [",Year,Share %,Album/Single,Flag,Junk", "0,1990,1,a,TRUE,1", "1,NA,.5,,false,1d"]
+    path = write_file(tmp_path / "day.csv", "\n".join(lines))
+    rows = Input(path, "csv").read(csv.infer_dataset(csv.read_lines(spark, path), "day"), store)
+    assert rows.columns == ["row_id", "year", "share_", "album_single", "flag", "junk"]
+    assert_rows(rows, [(1, 1990, 1.0, "a", True, "1"), (2, None, 0.5, None, False, "1d")])
 
 
 def test_a_failed_write_leaves_the_previous_table(spark, store):
