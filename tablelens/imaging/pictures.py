@@ -81,12 +81,19 @@ def decode_batch(batch: pa.RecordBatch) -> Iterator[np.ndarray | None]:
 
 
 def map_pictures(
-    pictures: DataFrame, compute: Callable[..., tuple], added: str, arguments: Sequence[str] = ()
+    pictures: DataFrame,
+    compute: Callable[..., tuple],
+    added: str,
+    arguments: Sequence[str] = (),
+    once_per: str | None = None,
 ) -> DataFrame:
     """Replace the picture columns by the ``added`` fields that ``compute`` returns for each picture.
 
     ``compute`` also gets the row's values of the ``arguments`` columns. Pictures must be readable
     or have null pixels, which give nulls. Results leave in small batches to bound a task's memory.
+
+    Rows that agree in ``once_per`` are copies and give one result. Those within a batch are dropped
+    at once, and the rest afterwards, when a row is a few numbers instead of a picture.
     """
     added_schema = StructType.fromDDL(added)
     added_fields = to_arrow_schema(added_schema)
@@ -94,6 +101,8 @@ def map_pictures(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
+            if once_per:
+                whole = whole.take(np.unique(whole[once_per], return_index=True)[1])
             for start in range(0, whole.num_rows, PICTURES_PER_BATCH):
                 batch = whole.slice(start, PICTURES_PER_BATCH)
                 rows = zip(decode_batch(batch), *(batch[name].to_pylist() for name in arguments))
@@ -101,7 +110,8 @@ def map_pictures(
                 columns = [pa.array(values, field.type) for field, values in zip(added_fields, zip(*results))]
                 yield pa.record_batch([*batch.select(kept.names).columns, *columns], kept.names + added_fields.names)
 
-    return pictures.mapInArrow(run, StructType(kept.fields + added_schema.fields))
+    mapped = pictures.mapInArrow(run, StructType(kept.fields + added_schema.fields))
+    return mapped.dropDuplicates([once_per]) if once_per else mapped
 
 
 def prepare(pictures: DataFrame) -> DataFrame:

@@ -14,9 +14,10 @@ from tablelens.runtime import materialize
 BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_FIELD = 16
 
-# A key outside the most frequent HOT_KEYS holds under a thousandth of the rows.
+# A key outside the most frequent HOT_KEYS holds under a thousandth of the rows. The sample only
+# decides which keys are split; every row is joined either way.
 HOT_KEYS = 1000
-HOT_KEY_SPLITS = 512
+HOT_KEY_SAMPLE = 0.01
 
 
 def join_null_safe(
@@ -64,13 +65,16 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 
 def _join_salted(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    frequent = facts.groupBy(*keys).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows")).limit(HOT_KEYS)
-    hot = materialize(frequent.select(*keys, F.least("_rows", F.lit(HOT_KEY_SPLITS)).alias("_splits")))
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = facts.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    frequent = materialize(counts.orderBy(F.desc("_rows")).limit(HOT_KEYS))
+    share = F.col("_rows") / (frequent.agg(F.sum("_rows")).first()[0] or 1)
+    hot = frequent.select(*keys, F.ceil(share * partitions).cast("int").alias("_splits"))
     splits = F.coalesce("_splits", F.lit(1))
 
-    # The salt comes from the row's content, so a retried task sends each row the same way.
-    salt = F.pmod(F.xxhash64(*facts.columns), splits)
-    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), splits - 1))
+    # A retried task has the same partition number, so it sends each row the same way. Unlike a hash
+    # of the row, this also parts identical rows, and does not make the scan read every column.
+    salt, every_salt = F.spark_partition_id() % splits, F.explode(F.sequence(F.lit(0), splits - 1))
     facts = join_null_safe(facts, hot, keys, "left", broadcast=True).withColumn("_salt", salt).drop("_splits")
     lookup = join_null_safe(lookup, hot, keys, "left", broadcast=True).withColumn("_salt", every_salt).drop("_splits")
     return join_null_safe(facts, lookup.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -54,9 +54,6 @@ def triage(uploads: DataFrame) -> DataFrame:
 
 
 def score_uploads(uploads: DataFrame, model: PictureModel) -> DataFrame:
-    """One scored row per upload, from a table or a stream.
-
-    Repeated deliveries are dropped after scoring, when a row is a few numbers instead of a picture.
-    """
-    scored = score(triage(spread(uploads)), model).withColumnRenamed("prediction", "emotion")
-    return scored.drop("crop").dropDuplicates(["upload_id"])
+    """One scored row per upload, however often it was delivered, from a table or a stream."""
+    scored = score(triage(spread(uploads)), model, once_per="upload_id")
+    return scored.withColumnRenamed("prediction", "emotion").drop("crop")

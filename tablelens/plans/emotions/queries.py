@@ -137,5 +137,5 @@ def upload_probability_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten parts of each scored face that speak most for or against its predicted emotion."""
     uploads = faces.triage(spread(load(spark, data_dir, FACE_UPLOADS)))
-    explained = explain(uploads, "upload_id", _model(spark, data_dir)).dropDuplicates(["upload_id", "rank"])
+    explained = explain(uploads, "upload_id", _model(spark, data_dir))
     return explained.selectExpr("upload_id", "rank", "prediction AS emotion", "segment", "weight")

@@ -39,6 +39,13 @@ def test_a_large_lookup_is_salted_and_gives_the_same_rows(spark, skewed, how):
     assert salted.where("key IS NULL").count() == (0 if how == "left_anti" else 500)
 
 
+def test_salting_spreads_a_hot_key_of_identical_rows(spark, many_partitions):
+    facts = spark.range(0, 90_000, 1, 32).select(F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("key"))
+    joined = Lookup(spark.range(1000).toDF("key"), 2**40).join_to(facts, ["key"], "left_semi")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_334 and max(sizes) < 60_000 * 0.6
+
+
 @pytest.mark.parametrize("fan_out", [8, quantiles.BUCKETS_PER_REFINEMENT])
 def test_column_quantiles_are_exact(spark, many_partitions, fan_out):
     rng, n = np.random.default_rng(0), 120_000
