@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import all_present, ColumnOrName, constant_array, named
-from tablelens.operators.joins import union_tagged
 from tablelens.operators.ranking import top_n
 from tablelens.runtime import materialize
 
@@ -156,11 +155,14 @@ def first_and_last_period(df: DataFrame, key: str, period: str, measures: Mappin
 def with_overall(df: DataFrame, key: str, figures: Mapping[str, Column]) -> DataFrame:
     """Aggregates per non-null key (``scope`` is the key's name) and over all rows (``scope`` is ``all``).
 
-    Unlike a rollup, this has an overall row for an empty table too.
+    Both come from one scan. An empty table still has its overall row, which a rollup would omit.
     """
-    per_key = df.where(F.isnotnull(key)).groupBy(key).agg(*named(figures))
-    overall = df.agg(F.lit(None).cast(df.schema[key].dataType).alias(key), *named(figures))
-    return union_tagged({"all": overall, key: per_key}, "scope")
+    if df.isEmpty():
+        no_key = F.lit(None).cast(df.schema[key].dataType)
+        return df.agg(F.lit("all").alias("scope"), no_key.alias(key), *named(figures))
+    scope = F.when(F.grouping(key) == 1, "all").when(F.isnotnull(key), key)
+    groups = df.rollup(key).agg(scope.alias("scope"), *named(figures))
+    return groups.where(F.isnotnull("scope")).select("scope", key, *figures)
 
 
 def across_ranking(aggregate: Column) -> Column:

@@ -90,7 +90,8 @@ def grouped_box_stats(df: DataFrame, keys: Sequence[str], column: str) -> DataFr
     """Box-plot figures of one column for every group that has a value, each with its own fences."""
     values = df.select(*keys, F.col(column).cast("double").alias("value")).where(F.isnotnull("value"))
     counts = slice_groups(values.groupBy(*keys, "value").count(), keys, "value")
-    quartiles = grouped_quantiles(counts, keys, QUARTILES).drop("n")
-    box = Box(*(F.col("quantiles")[index] for index in range(3)))
-    groups = join_lookup(counts, quartiles, keys).groupBy(*keys, "quantiles")
-    return groups.agg(*named(box.figures("value", F.col("count")))).drop("quantiles")
+    names = ["_q1", "_median", "_q3"]
+    quartiles = {name: F.col("quantiles")[index] for index, name in enumerate(names)}
+    boxes = grouped_quantiles(counts, keys, QUARTILES).select(*keys, *named(quartiles))
+    figures = Box(*map(F.col, names)).figures("value", F.col("count"))
+    return join_lookup(counts, boxes, keys).groupBy(*keys, *names).agg(*named(figures)).drop(*names)

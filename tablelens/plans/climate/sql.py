@@ -13,7 +13,7 @@ from tablelens.plans.climate.observations import (
     TEMPERATURE,
     YIELD,
 )
-from tablelens.plans.sql import boxes, correlated, described, fenced, finite, half_even, stacked
+from tablelens.plans.sql import boxes, correlated, described, fenced, finite, half_even, histogram, stacked
 
 _CLEANED = f"""(
     SELECT * REPLACE (
@@ -135,20 +135,7 @@ CLIMATE_BOX_STATS = boxes(
     stacked(f"({_CLEANED} UNION ALL BY NAME SELECT NULL AS row_id)", MEASURES, "measure"), "measure"
 )
 
-CLIMATE_HISTOGRAMS = f"""
-    WITH observed AS (FROM {stacked(_CLEANED, (YIELD, IMPACT), "measure")} WHERE value IS NOT NULL),
-    axes AS (
-        SELECT measure, CASE measure WHEN '{YIELD}' THEN 30 ELSE 50 END AS bins,
-               CASE WHEN min(value) = max(value) THEN 0.5 ELSE 0 END AS margin,
-               min(value) - margin AS lo, max(value) + margin AS hi
-        FROM observed GROUP BY measure
-    ), binned AS (
-        SELECT measure, value, least(bins - 1, floor(bins * (value - lo) / (hi - lo) + 1e-9)) AS bin
-        FROM observed JOIN axes USING (measure)
-    )
-    SELECT measure, bin::INTEGER AS bin, lo + bin * (hi - lo) / bins AS bin_low,
-           lo + (bin + 1) * (hi - lo) / bins AS bin_high, count(value) AS n_rows
-    FROM (SELECT *, unnest(range(bins)) AS bin FROM axes) LEFT JOIN binned USING (measure, bin) GROUP BY ALL"""
+CLIMATE_HISTOGRAMS = f"{histogram(_CLEANED, YIELD, 30)} UNION ALL {histogram(_CLEANED, IMPACT, 50)}"
 
 _INDICATORS = " || ".join(
     f"list_transform({column}_values, lambda v: (v IS NOT DISTINCT FROM {column})::INTEGER)"

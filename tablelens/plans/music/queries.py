@@ -177,6 +177,16 @@ def star_song_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlations(star_song_profiles(spark, data_dir), reports.SONG_MEASURES)
 
 
+def star_popularity_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures for a box plot of each leading artist's songs, to show who is the more consistent."""
+    return outliers.grouped_box_stats(star_song_profiles(spark, data_dir), ["artist"], "popularity")
+
+
+def star_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the songs of the two leading artists are, in 30 bins."""
+    return distributions.histograms(materialize(star_song_profiles(spark, data_dir)), {"duration_min": 30})
+
+
 def star_genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean popularity of the two leading artists' songs in each genre."""
     genres = star_song_profiles(spark, data_dir).groupBy("genre")

@@ -1,7 +1,7 @@
 """The deterministic hit-song results in DuckDB's SQL."""
 
 from tablelens.plans.music.reports import EUROPE, SONG_MEASURES
-from tablelens.plans.sql import bin_of, boxes, correlated, decimal_text, described, finite, half_even, quoted
+from tablelens.plans.sql import bin_of, boxes, correlated, decimal_text, described, finite, half_even, histogram, quoted
 from tablelens.sources.datasets import AUDIO_FEATURES, CHART_TRACKS, LYRIC_THEMES
 
 TRACKS_CLEAN = f"""
@@ -166,6 +166,10 @@ STAR_SONG_SUMMARY = f"{_COHORTS} {described('songs', SONG_MEASURES)}"
 
 STAR_SONG_CORRELATIONS = f"{_COHORTS} FROM ({correlated('songs', SONG_MEASURES)})"
 
+STAR_POPULARITY_BOXES = _COHORTS + boxes("(SELECT artist, popularity AS value FROM songs)", "artist")
+
+STAR_DURATION_HISTOGRAM = f"{_COHORTS} {histogram('songs', 'duration_min', 30)}"
+
 STAR_GENRE_POPULARITY = f"""{_COHORTS}
     SELECT genre, count(*) AS n_songs, avg(popularity) AS mean_popularity FROM songs GROUP BY genre"""
 

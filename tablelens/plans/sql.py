@@ -82,6 +82,21 @@ def boxes(table: str, key: str) -> str:
         FROM {fenced(table, key)} GROUP BY ALL"""
 
 
+def histogram(table: str, column: str, bins: int) -> str:
+    return f"""FROM (
+        WITH observed AS (
+            SELECT {column} AS value,
+                   CASE WHEN min({column}) OVER () = max({column}) OVER () THEN 0.5 ELSE 0 END AS pad,
+                   min({column}) OVER () - pad AS lo, max({column}) OVER () + pad AS hi,
+                   least({bins} - 1, floor({bins} * (value - lo) / (hi - lo) + 1e-9)) AS bin
+            FROM {table} WHERE {column} IS NOT NULL
+        )
+        SELECT '{column}' AS measure, bin::INTEGER AS bin, lo + bin * (hi - lo) / {bins} AS bin_low,
+               lo + (bin + 1) * (hi - lo) / {bins} AS bin_high, count(value) AS n_rows
+        FROM (SELECT *, unnest(range({bins})) AS bin FROM (SELECT DISTINCT lo, hi FROM observed))
+        LEFT JOIN observed USING (lo, hi, bin) GROUP BY ALL)"""
+
+
 def bin_of(column: str) -> str:
     """The column's index among 30 equal bins between its extremes."""
     low, high = f"min({column}) OVER ()", f"max({column}) OVER ()"
