@@ -1,5 +1,6 @@
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from tablelens.runtime import build_session
@@ -38,6 +39,14 @@ def awkward_dir(tiny_dir, tmp_path_factory):
     return awkward.write_tables(tiny_dir, tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tiny_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in awkward.SPOILERS:
+        pq.write_table(pq.read_table(f"{tiny_dir}/{name}.parquet").slice(0, 0), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     """Both the sample tables and a smaller copy full of awkward rows."""

@@ -1,5 +1,6 @@
 """Every query that has a statement in SQL gives the same rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -15,9 +16,25 @@ def stated_queries():
         queries, statements = import_module(f"{package}.queries"), import_module(f"{package}.sql")
         for name, statement in vars(statements).items():
             if name.isupper() and hasattr(queries, name.lower()) and not name.startswith("_"):
-                yield pytest.param(getattr(queries, name.lower()), statement, id=name.lower())
+                yield name.lower(), (getattr(queries, name.lower()), statement)
 
 
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_matches_its_statement(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+STATED = dict(stated_queries())
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(request, spark):
+    """Starts the selected comparisons side by side, since a single small query leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def compare(query, statement):
+        assert_matches_sql(query(spark, data_dir), data_dir, statement)
+
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compare, *STATED[name]) for name in STATED if name in selected}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
