@@ -1,18 +1,21 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from tablelens.ml import classifiers, metrics, search
+from tablelens.ml.binning import BINS
 from tablelens.ml.encoding import OneHotEncoding, TargetEncoding, class_table
 from tablelens.ml.forests import ForestSetting, with_forest_scores
 from tablelens.ml.kdtree import nearest_in_block
 from tablelens.ml.matrices import to_lists
-from tablelens.ml.mllib import tree_nodes
+from tablelens.ml.mllib import VECTOR, tree_nodes, with_vector
 from tablelens.ml.neighbours import with_neighbours
 from tablelens.ml.oversampling import smote
 from tablelens.ml.regressors import BoostedRegressor, BoostingSetting, fit_boosted_regressor, fit_least_squares
@@ -111,6 +114,26 @@ def test_classifiers_learn_a_curved_border_and_survive_one_class(rings, fit):
     assert_rows(fit(training.where("label = 1")).transform(test).select("prediction").distinct(), [(1,)])
 
 
+def test_boosting_on_merged_rows_equals_boosting_on_all_rows(spark):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(20_000, 2))
+    points[::3] = points[0]
+    rows = feature_table(spark, points, (points.prod(axis=1) > rng.normal(size=20_000)).astype(np.int32))
+    merged = classifiers.fit_boosted_trees(rows, n_trees=4, max_depth=3)
+    cells = merged.binning.merge(rows, copies=2)
+    assert cells.count() <= 2 * 2 * BINS**2 and cells.agg(F.sum("weight")).first()[0] == 20_000
+
+    every_row = with_vector(merged.binning.transform(rows), "bins")
+    estimator = GBTClassifier(featuresCol=VECTOR, maxIter=4, maxDepth=3, stepSize=0.3)
+    unmerged = replace(merged, model=estimator.fit(every_row))
+    np.testing.assert_allclose(*(frame(model.transform(rows), "row_id").score for model in (merged, unmerged)))
+
+
+def test_no_leaf_of_a_forest_is_smaller_than_asked(spark, rings):
+    forest = classifiers.fit_random_forest(rings[0], n_trees=5, min_leaf=4)
+    assert tree_nodes(spark, forest.model).selectExpr("min(stats[0] + stats[1])").first()[0] == 4
+
+
 def test_one_forest_scores_all_its_smaller_settings(spark, rings):
     training, test = rings
     family = search.grid(ForestSetting, n_trees=(4, 9), max_depth=(3, 30), min_split=(2, 25), min_leaf=(2,))
@@ -125,12 +148,13 @@ def test_one_forest_scores_all_its_smaller_settings(spark, rings):
     def vote(tree, point, setting):
         node = nodes[tree, 0]
         for _ in range(setting.max_depth):
-            if node.left >= 0 and node.n_rows >= setting.min_split:
+            if node.left >= 0 and sum(node.stats) >= setting.min_split:
                 node = nodes[tree, node.left if point[node.feature] <= node.threshold else node.right]
         return node.stats[1] / sum(node.stats)
 
+    points = frame(forest.binning.transform(test), "row_id").bins
     for setting, found in scores.items():
-        votes = [[vote(tree, point, setting) for tree in range(setting.n_trees)] for point in scored.features]
+        votes = [[vote(tree, point, setting) for tree in range(setting.n_trees)] for point in points]
         np.testing.assert_allclose(found, np.mean(votes, axis=1))
 
 
