@@ -15,7 +15,7 @@ from tablelens.ml.encoding import class_table
 from tablelens.ml.metrics import accuracy_and_loss, classification_tables
 from tablelens.operators.sampling import sample_per_group
 from tablelens.plans.emotions import faces
-from tablelens.runtime import spread
+from tablelens.runtime import materialize, spread
 from tablelens.sources.datasets import EMOTION_MODEL, FACE_BOXES, FACE_IMAGES, FACE_UPLOADS
 from tablelens.sources.files import read_files
 from tablelens.sources.inputs import Input
@@ -100,7 +100,7 @@ def evaluate_on_sample(
     classifier = load_model(output.spark, model)
     test = faces.held_out_pictures(images.read(FACE_IMAGES, output), classifier.classes)
     drawn = sample_per_group(test.select("image_id", "label"), "image_id", ["label"], per_class, seed)
-    sample = test.join(F.broadcast(drawn), "image_id", "left_semi")
+    sample = test.join(F.broadcast(materialize(drawn)), "image_id", "left_semi")
     predictions = output.write("sample_predictions", faces.score_labelled(sample, classifier))
     output.write_all(classification_tables(predictions, classifier.classes))
     return predictions
