@@ -4,11 +4,12 @@ Spark's own casts are more forgiving than an analysis can afford: they read ``1d
 ``2019`` as a date and ``y`` as true. Each parser therefore checks the form before it casts.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import ColumnOrName, as_column
-from tablelens.functions.numbers import is_finite
 
 INTEGER = r"^ *[+-]?[0-9]++ *\z"
 DECIMAL = r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
@@ -26,7 +27,8 @@ def parse_double(text: ColumnOrName) -> Column:
     """A finite ASCII decimal with optional sign, exponent and surrounding spaces."""
     text = as_column(text)
     value = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL) & is_finite(value), value)
+    # Named twice in the condition, the cast would be hoisted above the check, and failing casts are slow.
+    return F.when(text.rlike(DECIMAL) & (F.abs(value) < math.inf), value)
 
 
 def parse_integer(text: ColumnOrName, data_type: str = "bigint") -> Column:

@@ -45,7 +45,7 @@ class OneHotEncoding:
     def _encode(self, element_type: str, entry: Callable[[int, float], float]) -> Column:
         """For each run of a few categories, pick the row's entries from a small constant table.
 
-        That compiles to far less code than a comparison per category, and to more speed than a lambda.
+        That compiles to far less code than a comparison per category, and runs faster than a lambda.
         """
 
         def entries(column: str, run: Sequence[tuple[str, float]]) -> Column:

@@ -12,6 +12,7 @@ from tablelens.runtime import materialize
 
 # monotonically_increasing_id keeps the row's number within its partition in this many low bits.
 ROW_NUMBER_BITS = 33
+SLICE = "_slice"
 
 
 def top_n(df: DataFrame, order: Sequence[ColumnOrName], n: int, rank: str = "rank") -> DataFrame:
@@ -54,29 +55,29 @@ def with_position(df: DataFrame, order: Sequence[ColumnOrName], position: str =
 
 
 def slice_groups(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Add ``slice``, which cuts every group into runs of consecutive rows that each fit a task.
+    """Add `SLICE`, which cuts every group into runs of consecutive rows that each fit a task.
 
     Rows are range-partitioned by group and order together, so only large groups are cut.
     """
-    return materialize(df.repartitionByRange(*keys, order).withColumn("slice", F.spark_partition_id()))
+    return materialize(df.repartitionByRange(*keys, order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def with_running_total(sliced: DataFrame, keys: Sequence[str], order: ColumnOrName, weight: Column) -> DataFrame:
-    """Replace ``slice`` by the ``running_total`` of ``weight`` within each group, and the ``group_total``.
+    """Replace `SLICE` by the ``running_total`` of ``weight`` within each group, and the ``group_total``.
 
-    Within a group, ``slice`` must rise with ``order``. Only one subtotal per slice is brought
+    Within a group, `SLICE` must rise with ``order``. Only one subtotal per slice is brought
     together for the whole group; it goes back to its slice as an opening balance.
     """
     weighted, group = sliced.withColumn("_weight", weight), Window.partitionBy(*keys)
-    subtotals = weighted.groupBy(*keys, "slice").agg(F.sum("_weight").alias("_weight"))
-    carried_over = F.sum("_weight").over(group.orderBy("slice")) - F.col("_weight")
+    subtotals = weighted.groupBy(*keys, SLICE).agg(F.sum("_weight").alias("_weight"))
+    carried_over = F.sum("_weight").over(group.orderBy(SLICE)) - F.col("_weight")
     openings = subtotals.withColumns({"_weight": carried_over, "_total": F.sum("_weight").over(group)})
 
     is_row = F.isnull("_total")
-    so_far = Window.partitionBy(*keys, "slice").orderBy(is_row, order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys, SLICE).orderBy(is_row, order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {"running_total": F.sum("_weight").over(so_far), "group_total": F.max("_total").over(so_far)}
     totalled = weighted.unionByName(openings, allowMissingColumns=True).withColumns(totals)
-    return totalled.where(is_row).drop("slice", "_weight", "_total")
+    return totalled.where(is_row).drop(SLICE, "_weight", "_total")
 
 
 def peak_periods(periods: DataFrame, keys: Sequence[str], order: Sequence[str], score: str) -> DataFrame:

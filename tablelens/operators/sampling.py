@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.randomness import DEFAULT_SEED, random_bits, random_fraction, random_index
-from tablelens.operators.ranking import top_n_per_group, with_running_total
+from tablelens.operators.ranking import SLICE, top_n_per_group, with_running_total
 from tablelens.runtime import materialize
 
 BITS_PER_REFINEMENT = 12
@@ -41,7 +41,7 @@ def with_shuffled_position(
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slice_bits = math.ceil(math.log2(partitions * SLICES_PER_PARTITION))
     bits = random_bits(seed, "shuffle", *groups, key)
-    sliced = df.withColumn("slice", F.shiftright(bits, 64 - slice_bits))
+    sliced = df.withColumn(SLICE, F.shiftright(bits, 64 - slice_bits))
     numbered = with_running_total(sliced, groups, bits, F.lit(1))
     return numbered.select(*df.columns, (F.col("running_total") - 1).alias(position))
 

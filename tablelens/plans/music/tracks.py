@@ -24,9 +24,11 @@ MILLISECONDS_PER_MINUTE = 60_000
 
 def clean(raw: DataFrame, *extra: str) -> DataFrame:
     """Chart rows with real dates, seasons and numbers, and with the broad genre as ``genre``."""
+    unchanged = ["row_id", "country", "title", "artist", "album_single", "album"]
     release_date = parse_date("release_date")
     return raw.select(
-        *(*extra, "row_id", "country", "title", "artist", "album_single", "album"),
+        *extra,
+        *unchanged,
         F.col("genre_new").alias("genre"),
         release_date.alias("release_date"),
         season_of(release_date).alias("release_season"),

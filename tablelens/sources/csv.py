@@ -27,6 +27,7 @@ NULL_WORDS = ("", "NA", "N/A", "NULL", "NaN", "None")
 
 MAX_HEADER_SPELLINGS = 100
 LINE_KEY = ("file_name", "line_no")
+RESERVED_NAMES = (*LINE_KEY, "line_text", "status", "reason", "row_id")
 REJECTED_SCHEMA = "file_name string, line_no bigint, status string, reason string, line_text string"
 
 
@@ -106,8 +107,8 @@ def parse_records(
     """
     header = header or Header.declared(dataset)
     records = lines.where((F.col("line_no") > 1) & ~F.col("line_text").isin("", *header.texts))
-    records = records.withColumn("texts", _values("line_text", null_words))
-    texts = {field: F.get("texts", position) for field, position in zip(dataset.fields, header.positions)}
+    records = records.withColumn("_texts", _values("line_text", null_words))
+    texts = {field: F.get("_texts", position) for field, position in zip(dataset.fields, header.positions)}
     records = records.withColumns({field.name: parse_as(text, field.data_type) for field, text in texts.items()})
 
     misfits = [
@@ -115,16 +116,16 @@ def parse_records(
         for field, text in texts.items()
         if field.required or field.data_type != "string"
     ]
-    records = records.withColumns({"misfits": F.concat_ws(", ", *misfits), "width": F.array_size("texts")})
-    wrong_width = ~F.col("width").eqNullSafe(header.width)
-    has_misfit = F.col("misfits") != ""
+    records = records.withColumns({"_misfits": F.concat_ws(", ", *misfits), "_width": F.array_size("_texts")})
+    wrong_width = ~F.col("_width").eqNullSafe(header.width)
+    has_misfit = F.col("_misfits") != ""
     status = F.when(wrong_width, "bad_shape").when(has_misfit, "bad_value").otherwise("ok")
     reason = (
-        F.when(F.isnull("width"), "broken quoting")
-        .when(wrong_width, F.format_string(f"%d fields instead of {header.width}", "width"))
-        .when(has_misfit, F.format_string("no valid value for %s", "misfits"))
+        F.when(F.isnull("_width"), "broken quoting")
+        .when(wrong_width, F.format_string(f"%d fields instead of {header.width}", "_width"))
+        .when(has_misfit, F.format_string("no valid value for %s", "_misfits"))
     )
-    return records.withColumns({"status": status, "reason": reason}).drop("texts", "misfits", "width")
+    return records.withColumns({"status": status, "reason": reason}).drop("_texts", "_misfits", "_width")
 
 
 def accepted_schema(dataset: Dataset) -> str:
@@ -190,11 +191,12 @@ def infer_types(lines: DataFrame, feed: Column, null_words: Sequence[str] = NULL
 def infer_dataset(lines: DataFrame, name: str) -> Dataset:
     """A declaration for CSV files that have none, by which they can then be read like any other input.
 
-    Columns are named after their headers, in lower case and with underscores for other signs.
+    Columns are named after their headers, in lower case and with underscores for other signs. A
+    name that loading itself uses gets an underscore added, and unnamed columns are left out.
     """
-    fields = [
-        Field(re.sub(r"[^a-z0-9]+", "_", column.column_name.lower()), column.inferred_type, column.column_name.strip())
-        for column in infer_types(lines, F.lit(name)).orderBy("position").collect()
-        if column.column_name.strip()
-    ]
+    fields = []
+    for column in infer_types(lines, F.lit(name)).orderBy("position").collect():
+        if plain := "_".join(re.findall(r"[a-z0-9]+", column.column_name.lower())):
+            suffix = "_" if plain in RESERVED_NAMES else ""
+            fields.append(Field(plain + suffix, column.inferred_type, column.column_name.strip()))
     return Dataset(name, tuple(fields), numbered=True)

@@ -34,6 +34,15 @@ def test_results_with_a_row_per_input_row_need_neither_a_shuffle_nor_python(plan
     assert not re.search(r"\bExchange\b|Python|Arrow|NestedLoop|Cartesian", plan_of(query))
 
 
+@pytest.mark.parametrize("query", [music.tracks_clean, climate.climate_one_hot, climate.climate_feature_matrix])
+def test_wide_projections_stay_small_enough_for_the_jit_compiler(spark, tiny_dir, query):
+    """The JVM only interprets a method of more than 8,000 bytes, which makes the whole scan several times slower."""
+    result = query(spark, tiny_dir)
+    result.collect()
+    stages = result._jdf.queryExecution().debug().codegenToSeq()
+    assert 0 < max(stages.apply(index)._3().maxMethodCodeSize() for index in range(stages.size())) <= 8000
+
+
 def test_the_hit_condition_and_the_few_needed_columns_reach_the_scan(plan_of):
     plan = plan_of(music.artist_top_titles)
     assert "EqualTo(top10_dummy,1)" in plan and "GreaterThanOrEqual(popularity," in plan

@@ -81,10 +81,10 @@ def test_a_wrong_header_stops_the_load(store, tmp_path, header, problem):
 
 
 def test_undeclared_files_are_read_by_their_inferred_types(spark, store, tmp_path):
-    lines = [",Year,Share %,Album/Single,Flag,Junk", "0,1990,1,a,TRUE,1", "1,NA,.5,,false,1d"]
+    lines = [",Year,Share %,Album/Single,Status,Width", "0,1990,1,a,TRUE,1", "1,NA,.5,,false,1d"]
     path = write_file(tmp_path / "day.csv", "\n".join(lines))
     rows = Input(path, "csv").read(csv.infer_dataset(csv.read_lines(spark, path), "day"), store)
-    assert rows.columns == ["row_id", "year", "share_", "album_single", "flag", "junk"]
+    assert rows.columns == ["row_id", "year", "share", "album_single", "status_", "width"]
     assert_rows(rows, [(1, 1990, 1.0, "a", True, "1"), (2, None, 0.5, None, False, "1d")])
 
 
