@@ -13,7 +13,7 @@ from tablelens.functions.dates import season_of
 from tablelens.functions.numbers import finite, is_finite
 from tablelens.functions.parsing import parse_date, parse_double
 from tablelens.functions.randomness import DEFAULT_SEED
-from tablelens.operators.joins import join_lookup
+from tablelens.operators.joins import Lookup, join_lookup
 from tablelens.operators.quantiles import column_quantiles
 from tablelens.operators.sampling import draw_with_replacement
 from tablelens.sources.datasets import AUDIO_FEATURES, LYRIC_THEMES
@@ -65,19 +65,22 @@ class Cohorts:
         return clean(self.raw.where(self.is_hit))
 
     @cached_property
+    def _hit_titles(self) -> Lookup:
+        return Lookup.of(self.raw.where(self.is_hit).select("title", F.lit(True).alias("_hit_title")).distinct())
+
+    @property
     def labelled(self) -> DataFrame:
         """All rows with their ``cohort``: ``hit``, ``hit_title`` or ``non_hit``.
 
         A row that merely shares its title with a hit is most often the same song in another
         market. It is kept apart so that it does not blur the comparison.
         """
-        hit_titles = self.hits.select("title").distinct().withColumn("_hit_title", F.lit(True))
         cohort = F.when(self.is_hit, "hit").when(F.col("_hit_title"), "hit_title").otherwise("non_hit")
-        return join_lookup(clean(self.raw), hit_titles, ["title"]).withColumn("cohort", cohort).drop("_hit_title")
+        return clean(self._hit_titles.join_to(self.raw, ["title"]).withColumn("cohort", cohort), "cohort")
 
     @property
     def non_hits(self) -> DataFrame:
-        return self.labelled.where(F.col("cohort") == "non_hit").drop("cohort")
+        return clean(self._hit_titles.join_to(self.raw, ["title"], "left_anti"))
 
     def control_group(self, seed: int = DEFAULT_SEED) -> DataFrame:
         """As many non-hits as there are hits, drawn with replacement and numbered by ``draw_no``."""
