@@ -25,6 +25,18 @@ def sample_rows(df: DataFrame, key: str, n: int, seed: int = DEFAULT_SEED) -> Da
     return df.orderBy(random_bits(seed, "sample", key)).limit(n)
 
 
+def at_most(df: DataFrame, n: int, keys: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
+    """All rows, or a uniform sample of ``n`` if there are more. Rows with equal ``keys`` are drawn together.
+
+    The scan keeps only the lowest draws, so what is ranked does not grow with the number of partitions.
+    """
+    size = df.count()
+    if size <= n:
+        return df
+    draw = random_fraction(seed, "bound", *keys)
+    return df.where(draw < (n + 10 * math.sqrt(n) + 50) / size).orderBy(draw).limit(n)
+
+
 def sample_per_group(df: DataFrame, key: str, groups: Sequence[str], n: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``n`` rows of each group without replacement, or all if it has fewer."""
     return top_n_per_group(df, groups, [random_bits(seed, "sample", key)], n, "_draw").drop("_draw")
