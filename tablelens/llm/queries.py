@@ -3,13 +3,29 @@
 Texts and spans are reduced to digests, so that two runs can be compared without keeping either's output.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.llm import warc
+from tablelens.llm.decontamination import flag_contamination
+from tablelens.llm.frames import join_salted
 from tablelens.llm.jaccard_join import JaccardJoin
+from tablelens.llm.language_id import LanguageModel
+from tablelens.llm.pieces import Vocabulary
+from tablelens.llm.pii import PATTERNS, find_personal_data
+from tablelens.llm.quality import assess_quality
 from tablelens.llm.substring_dedup import remove_repeated_passages
 from tablelens.llm.suffix_dedup import remove_seen_strings
-from tablelens.runtime import spread
+from tablelens.llm.url_filter import filter_urls
+from tablelens.runtime import materialize, scratch_folder, spread
+
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,3 +57,78 @@ def seen_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group and number of near copies, at 80% Jaccard similarity of five-word shingles."""
     return JaccardJoin(width=5, threshold=0.8).link(_documents(spark, data_dir))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed: by `URL_RULES`, or else by its likeness to the URLs that they judge."""
+    judged = filter_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "log_ratio", "block_probability")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, from a model that has not seen the ``held_out`` quarter."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    docs = _documents(spark, data_dir, "lang").withColumn("held_out", held_out)
+    model = LanguageModel.fit(docs.where("NOT held_out"))
+    return model.predict(docs).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's four best segmentations, and whether the best decodes to the text again."""
+    return Vocabulary.load().encode_and_check(_documents(spark, data_dir), n_best=4).drop("text")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document comes from 13-word passages of the benchmark, and from which items."""
+    flagged = flag_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), window=13)
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return flagged.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, read the captures back, and tell for each page where its payload is stored."""
+    folder = scratch_folder(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder, revisit_from_bytes=0)
+    records = warc.read_records(spark, folder).drop("payload", "headers", "http_head", "target_uri")
+    page_id = F.get("metadata", 0)["fields"]["page-id"].cast("long").alias("page_id")
+    pages = warc.assemble_captures(records).select(page_id, "response.*")
+    pages = pages.select("page_id", "record_id", "record_type", "refers_to", "payload_bytes", "payload_digest")
+    pages = materialize(pages)
+
+    stored = pages.where("refers_to IS NULL")
+    originals = stored.selectExpr("record_id AS refers_to", "page_id AS original", "payload_bytes", "payload_digest")
+    revisits = pages.where("refers_to IS NOT NULL").drop("payload_bytes", "payload_digest")
+    resolved = join_salted(revisits, originals, "refers_to", "record_id").unionByName(stored, allowMissingColumns=True)
+    return resolved.selectExpr("page_id", "payload_bytes", "payload_digest", "record_type", "original AS refers_to")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality counts, and whether it is normal for its language and source."""
+    judged = assess_quality(_documents(spark, data_dir, "lang", "source"), keep_text=False)
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("violations", ",").alias("violations"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the patterns find, and all spans."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
+
+    return find_personal_data(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
