@@ -7,9 +7,10 @@ is broadcast, and only the leaders' rows are ever shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import named
+from tablelens.functions.columns import named, nulls_last_key
 from tablelens.functions.numbers import finite, ratio_or_zero, round_half_even, round_half_up, weighted_sum
 from tablelens.operators.aggregates import across_ranking, joined_distinct
+from tablelens.operators.joins import join_null_safe
 from tablelens.operators.ranking import peak_periods, top_n
 from tablelens.runtime import materialize
 
@@ -41,6 +42,17 @@ def top_players(scores: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
     return top_n(scores, order, size).select("rank", "player_name", "weighted_score")
 
 
+def still_on_top(top: DataFrame, changed: DataFrame, size: int) -> DataFrame:
+    """Bring `top_players` up to date from the changed scores alone.
+
+    Nothing is known of the players below the old last place, so the list ends there and may get shorter.
+    """
+    top, changed = (scores.select("player_name", "weighted_score") for scores in (top, changed))
+    place = nulls_last_key(-F.col("weighted_score"), "player_name")
+    known = join_null_safe(top, changed.select("player_name"), ["player_name"], "left_anti").union(changed)
+    return top_players(known.where(place <= top.agg(F.max(place)).scalar()), size)
+
+
 def leaderboard(seasons: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
     """Rank the players once, and keep the result as a view that SQL in this session can query."""
     leaders = materialize(top_players(seasons.groupBy("player_name").agg(weighted_score()), size))

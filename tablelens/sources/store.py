@@ -2,20 +2,31 @@
 
 Every write goes to a new folder ``<root>/<table>/v<version>-<attempt>``, and readers see only
 folders that Spark has marked complete. A failed job therefore leaves the previous result in
-place, and a rerun or a replayed streaming batch replaces its rows instead of doubling them.
+place, and a rerun or a replayed streaming batch replaces its rows instead of doubling them. A
+small pointer file names the newest folder, so a stream does not list its whole history in every batch.
 """
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from contextlib import closing, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.ml.util import MLReadable, MLWritable
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tablelens.runtime import map_concurrently, scratch_folder
 from tablelens.sources.tables import constant_table
 
 VERSION_FOLDER = re.compile(r"/v(\d+)-\w+$")
+POINTER = "_newest"
+BATCHES_PER_COMPACTION = 20
+
+
+def literally(path: str) -> str:
+    """A path for Spark's readers, which would take some of its characters for a pattern."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
 
 
 class Store:
@@ -28,20 +39,33 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def versions(self, name: str) -> dict[int, str]:
-        """One complete folder for each version of a table."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/v*/_SUCCESS")
-        file_system = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def versions(self, name: str, among: Iterable[int] | None = None) -> dict[int, str]:
+        """One complete folder for each version of a table, or for each of the given ones that exists."""
+        numbers = "*" if among is None else "{" + ",".join(f"{version:08d}" for version in among) + "}"
+        file_system, pattern = self._locate(f"{literally(self.path(name))}/v{numbers}-*/_SUCCESS")
         folders = sorted(marker.getPath().getParent().toString() for marker in file_system.globStatus(pattern) or ())
         return {int(match[1]): folder for folder in folders if (match := VERSION_FOLDER.search(folder))}
 
+    def newest(self, name: str) -> tuple[int, str | None]:
+        """The highest version and its folder, or -1 and None. A missing or torn pointer only costs a listing."""
+        file_system, pointer = self._locate(f"{self.path(name)}/{POINTER}")
+        if file_system.exists(pointer):
+            with suppress(Py4JJavaError), closing(file_system.open(pointer)) as stream:
+                folder = f"{self.path(name)}/{stream.readUTF()}"
+                return int(VERSION_FOLDER.search(folder)[1]), folder
+        return max(self.versions(name).items(), default=(-1, None))
+
     def write(self, name: str, df: DataFrame, version: int | None = None) -> DataFrame:
         """Publish ``df`` as the next, or the given, version of a table and return the stored rows."""
-        if version is None:
-            version = max(self.versions(name), default=0) + 1
-        folder = f"{self.path(name)}/v{version:08d}-{uuid.uuid4().hex[:12]}"
-        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        return self.spark.read.schema(df.schema).parquet(folder)
+        highest, _ = self.newest(name)
+        version = max(highest, 0) + 1 if version is None else version
+        leaf = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
+        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path(name)}/{leaf}")
+        if version >= highest:
+            file_system, pointer = self._locate(f"{self.path(name)}/{POINTER}")
+            with closing(file_system.create(pointer, True)) as stream:
+                stream.writeUTF(leaf)
+        return self._read(df.schema, [f"{self.path(name)}/{leaf}"])
 
     def write_all(self, tables: Mapping[str, DataFrame], version: int | None = None) -> dict[str, DataFrame]:
         """Publish several independent tables at the same time."""
@@ -50,19 +74,31 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The newest version of a table."""
-        versions = self.versions(name)
-        if not versions:
+        _, folder = self.newest(name)
+        if folder is None:
             raise FileNotFoundError(f"no complete table at {self.path(name)}")
-        return self.spark.read.parquet(versions[max(versions)])
+        return self.spark.read.parquet(literally(folder))
 
     def read_version(self, name: str, schema: str, version: int) -> DataFrame:
         """One version of a table; no rows for a version below 0, which stands for "not written yet"."""
-        return self.spark.read.schema(schema).parquet(*([self.versions(name)[version]] if version >= 0 else []))
+        if version < 0:
+            return self._read(schema, [])
+        highest, folder = self.newest(name)
+        return self._read(schema, [folder if version == highest else self.versions(name, [version])[version]])
+
+    def read_appended(self, name: str, schema: str) -> DataFrame:
+        """All rows of a table to which each streaming batch adds a version: those compacted, and those since."""
+        compacted = self.versions(f"{name}/compacted")
+        return self._read(schema, compacted.values()).union(self.read_after(name, schema, max(compacted, default=-1)))
 
-    def read_appended(self, name: str, schema: str, after: int = -1) -> DataFrame:
-        """All versions above ``after`` of a table to which each streaming batch adds one."""
-        folders = [folder for version, folder in self.versions(name).items() if version > after]
-        return self.spark.read.schema(schema).parquet(*folders)
+    def read_after(self, name: str, schema: str, version: int) -> DataFrame:
+        return self._read(schema, self.versions(name, range(version + 1, self.newest(name)[0] + 1)).values())
+
+    def compact(self, name: str, schema: str, batch: int, every: int = BATCHES_PER_COMPACTION) -> None:
+        """After every so many batches, rewrite their many small files as a few for `read_appended`."""
+        done, _ = self.newest(f"{name}/compacted")
+        if batch - done >= every:
+            self.write(f"{name}/compacted", self.read_after(name, schema, done).hint("rebalance"), batch)
 
     def write_model(self, name: str, model: MLWritable | None) -> None:
         """Save an MLlib model in a new folder, then publish a one-row table that points to it."""
@@ -74,4 +110,12 @@ class Store:
 
     def read_model(self, name: str, model_type: type[MLReadable]):
         folder = self.read(name).first().folder
-        return folder and model_type.load(f"{self.path(name)}/{folder}")
+        return folder and model_type.load(literally(f"{self.path(name)}/{folder}"))
+
+    def _read(self, schema: StructType | str, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(literally, folders))
+
+    def _locate(self, path: str) -> tuple:
+        """A path's Hadoop file system, and the path as that takes it."""
+        located = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return located.getFileSystem(self.spark._jsc.hadoopConfiguration()), located

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablelens.plans.asteroids.approaches import HazardModel
 from tablelens.plans.asteroids.queries import hazard_logistic_regression
+from tablelens.plans.basketball.reports import still_on_top
 from tablelens.plans.basketball.sql import PLAYER_LEADERBOARD
 from tablelens.sources.datasets import CSV_LINES, EMOTION_MODEL, FACE_UPLOADS, NEO_APPROACHES, PLAYER_SEASONS
 from tablelens.sources.store import Store
@@ -93,3 +94,18 @@ def test_a_keyed_table_reads_only_its_last_snapshot_and_later_changes(spark, sto
         table.upsert(batches[batch], batch)
     assert_rows(table.read(), [("a", None), ("b", 1), ("c", 3), (None, 3)])
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
+def test_the_top_list_follows_changes_down_to_its_old_last_place(spark):
+    top, changed = [("a", 9.0), ("b", 8.0), ("d", 5.0)], [("a", 1.0), ("c", 5.0), ("e", 5.0), (None, 7.0), ("f", None)]
+    top, changed = (constant_table(spark, rows, "player_name string, weighted_score double") for rows in (top, changed))
+    assert_rows(still_on_top(top, changed, 9), [(1, "b", 8.0), (2, None, 7.0), (3, "c", 5.0), (4, "d", 5.0)])
+
+
+def test_an_appended_table_is_read_from_its_compacted_parts_and_the_batches_since(spark, store):
+    for batch in (0, 1, 2, 2, 3, 4, 5, 6):
+        store.write("log", spark.range(batch, batch + 1), batch)
+        store.compact("log", "id bigint", batch, every=3)
+    rows = store.read_appended("log", "id bigint")
+    assert_rows(rows, [(batch,) for batch in range(7)])
+    assert len({Path(file).parent for file in rows.inputFiles()}) == 3
