@@ -1,6 +1,6 @@
 """Turning asteroid approaches into labelled, standardised feature rows."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, astuple, dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tablelens.functions.columns import all_of, number
 from tablelens.functions.numbers import is_finite
 from tablelens.functions.randomness import DEFAULT_SEED
-from tablelens.ml.classifiers import LogisticClassifier, fit_logistic
+from tablelens.ml.classifiers import Classifier, LogisticClassifier, fit_logistic, with_decision
+from tablelens.ml.forests import ForestSetting, with_forest_scores
+from tablelens.ml.saving import load_classifier, save_classifier
 from tablelens.ml.scaling import StandardScaler
 from tablelens.operators.aggregates import value_counts
 from tablelens.operators.sampling import with_exact_split
@@ -111,3 +113,33 @@ class HazardModel:
         row = store.read("hazard_coefficients").first()
         classifier = row and LogisticClassifier(tuple(row.weights), row.intercept)
         return cls(StandardScaler.from_table(store.read("hazard_scaling")), classifier)
+
+
+@dataclass(frozen=True)
+class TunedForest:
+    """A forest together with the setting that won a search and the scaling of its features."""
+
+    scaler: StandardScaler
+    setting: ForestSetting
+    forest: Classifier
+
+    def score(self, approaches: DataFrame) -> DataFrame:
+        """Every raw approach with the setting and a ``status``: ``scored``, or ``incomplete`` and without a score."""
+        scored = with_forest_scores(self.forest, feature_rows(measured(approaches), self.scaler), [self.setting])
+        scored = with_decision(scored, F.least(F.col("scores")[0], F.lit(1.0))).withColumn("status", F.lit("scored"))
+        others = approaches.where(~is_measured())
+        others = others.selectExpr("row_id", "int(hazardous) AS label", "'incomplete' AS status")
+        setting = [F.lit(value).alias(name) for name, value in asdict(self.setting).items()]
+        both = scored.unionByName(others, allowMissingColumns=True)
+        return both.select("row_id", "label", "status", *setting, "score", "prediction")
+
+    def save(self, store: Store) -> None:
+        store.write("forest_scaling", self.scaler.to_table(store.spark))
+        schema = ", ".join(f"{name} int" for name in asdict(self.setting))
+        store.write("forest_setting", constant_table(store.spark, [astuple(self.setting)], schema))
+        save_classifier(self.forest, store, "forest")
+
+    @classmethod
+    def load(cls, store: Store) -> Self:
+        scaler = StandardScaler.from_table(store.read("forest_scaling"))
+        return cls(scaler, ForestSetting(*store.read("forest_setting").first()), load_classifier(store, "forest"))

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.randomness import DEFAULT_SEED
 from tablelens.ml import classifiers, search
-from tablelens.ml.forests import ForestSetting, with_forest_scores
+from tablelens.ml.classifiers import MAX_FIT_ROWS
+from tablelens.ml.forests import ForestSetting, fit_covering_forest, with_forest_scores
 from tablelens.ml.metrics import binary_metrics, classification_tables
-from tablelens.ml.oversampling import balanced
+from tablelens.ml.oversampling import balanced, balanced_sample
+from tablelens.ml.saving import save_classifier
 from tablelens.operators.sampling import with_folds
-from tablelens.plans.asteroids.approaches import CLASSES, Holdout, class_shares
+from tablelens.plans.asteroids.approaches import CLASSES, Holdout, TunedForest, class_shares
 from tablelens.runtime import map_concurrently, materialize
 from tablelens.sources.datasets import NEO_APPROACHES
 from tablelens.sources.inputs import Input
@@ -33,6 +35,7 @@ MODELS = {
 FOREST_GRID = search.grid(
     ForestSetting, n_trees=(100, 200), max_depth=(10, 20, 30), min_split=(2, 5), min_leaf=(1, 2, 4)
 )
+SEARCHES = {"grid": {"folds": 5, "metric": "f1"}, "random": {"draws": 30, "folds": 3, "metric": "accuracy"}}
 
 
 def compare_hazard_models(
@@ -43,8 +46,8 @@ def compare_hazard_models(
 ) -> DataFrame:
     """Fit each kind of classifier with and without oversampling, and test all on the same held-out fifth.
 
-    Publishes the class shares, the test predictions, and each fit's confusion matrix and class
-    report. Returns the published comparison, one row per fit.
+    Publishes the class shares, the test predictions, and each fit with its confusion matrix and
+    class report. Returns the published comparison, one row per fit.
     """
     spark, raw = output.spark, approaches.read(NEO_APPROACHES, output)
     holdout = Holdout.of(raw, seed)
@@ -54,7 +57,9 @@ def compare_hazard_models(
 
     def fit_and_test(fit: tuple[str, bool]) -> DataFrame:
         name, oversampled = fit
-        scored = models[name](training[oversampled]).transform(test).withColumns(dict(zip(fit_key, map(F.lit, fit))))
+        classifier = models[name](training[oversampled])
+        save_classifier(classifier, output, f"models/{name}{'_oversampled' * oversampled}")
+        scored = classifier.transform(test).withColumns(dict(zip(fit_key, map(F.lit, fit))))
         return materialize(scored.select(*fit_key, "row_id", "label", "score", "prediction"))
 
     scored = map_concurrently(spark, fit_and_test, fits, at_once=len(fits))
@@ -78,25 +83,55 @@ def search_forests(
     draws: int | None = None,
     folds: int = 5,
     metric: Literal["f1", "accuracy", "precision", "recall"] = "f1",
+    max_fit_rows: int = MAX_FIT_ROWS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Rank forest settings by a metric over stratified folds, then refit the best and test it on a held-out fifth.
 
     The whole grid is tried, or ``draws`` random settings from it. Each fold oversamples its own
-    fitting rows, so no validation row has a synthetic relative among them. Publishes the best
-    forest's confusion matrix and class report, and returns the ranking.
+    fitting rows, so no validation row has a synthetic relative among them. No forest learns from
+    more than ``max_fit_rows`` rows, half of them at most real, but all rows are scored. Publishes
+    the best forest with its confusion matrix and class report, and returns the ranking.
     """
     settings = search.draw_settings(grid, draws or len(grid), seed)
     holdout = Holdout.of(approaches.read(NEO_APPROACHES, output), seed)
     training = materialize(with_folds(holdout.training, "row_id", folds, ["label"], seed))
 
     def evaluate(fitting: DataFrame, validation: DataFrame) -> search.Scores:
-        return search.score_forests(balanced(fitting, seed=seed), validation, settings, metric, seed)
+        fitting = balanced_sample(fitting, max_fit_rows, seed)
+        return search.score_forests(fitting, validation, settings, metric, seed, max_fit_rows)
 
     scores = search.cross_validate(training, folds, evaluate)
     ranked = search.best_first(scores)
-    tested = with_forest_scores(balanced(training, seed=seed), holdout.test, ranked[:1], seed)
-    tested = classifiers.with_decision(tested, F.col("scores")[0])
+    forest = fit_covering_forest(balanced_sample(training, max_fit_rows, seed), ranked[:1], seed, max_fit_rows)
+    TunedForest(holdout.scaler, ranked[0], forest).save(output)
+    tested = classifiers.with_decision(with_forest_scores(forest, holdout.test, ranked[:1]), F.col("scores")[0])
     winner = {f"test_{metric}": binary_metrics(tested).first()[metric]}
     ranking = search.ranking_table(output.spark, ranked, scores, f"mean_{metric}", winner)
     return output.write_all({"ranking": ranking} | classification_tables(tested, CLASSES))["ranking"]
+
+
+def score_hazards(approaches: Input, model: Store, output: Store) -> DataFrame:
+    """Score any approaches, labelled or not, with the forest that a search published at the model location."""
+    return output.write("scored_records", TunedForest.load(model).score(approaches.read(NEO_APPROACHES, output)))
+
+
+def tune_and_score_hazards(
+    approaches: Input,
+    model: Store,
+    output: Store,
+    method: Literal["grid", "random"] = "random",
+    grid: Sequence[ForestSetting] = FOREST_GRID,
+    max_fit_rows: int = MAX_FIT_ROWS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Search for the best forest, publish it, and score every record with the published copy.
+
+    The ranking and the held-out reports go to the model location. Each scored record that has a
+    label also says whether the search trained on it or held it out.
+    """
+    search_forests(approaches, model, grid, **SEARCHES[method], max_fit_rows=max_fit_rows, seed=seed)
+    raw = approaches.read(NEO_APPROACHES, output)
+    scored = TunedForest.load(model).score(raw)
+    sided = scored.join(Holdout.of(raw, seed).rows.select("row_id", "split"), "row_id", "left")
+    return output.write("scored_records", sided.select(*scored.columns[:3], "split", *scored.columns[3:]))

@@ -1,14 +1,16 @@
 """The asteroid studies over a data folder."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.ml import classifiers
+from tablelens.ml.classifiers import MAX_FIT_ROWS
 from tablelens.ml.forests import ForestSetting
 from tablelens.ml.neighbours import with_neighbours
-from tablelens.ml.oversampling import balanced, smote
+from tablelens.ml.oversampling import balanced_sample, smote
 from tablelens.ml.scaling import StandardScaler
 from tablelens.operators import distributions, profiling
 from tablelens.operators.correlation import correlations
@@ -109,9 +111,9 @@ def hazard_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored if model.classifier else scored.limit(0)
 
 
-def hazard_rbf_svm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and test records scored by a Gaussian-kernel margin classifier."""
-    return _fit_and_score(_raw(spark, data_dir), classifiers.fit_rbf_svm)
+def hazard_rbf_svm(spark: SparkSession, data_dir: str, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
+    """All usable records scored by a Gaussian-kernel margin classifier, fitted to up to ``max_fit_rows`` rows."""
+    return _fit_and_score(_raw(spark, data_dir), partial(classifiers.fit_rbf_svm, max_fit_rows=max_fit_rows))
 
 
 def hazard_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,9 +121,13 @@ def hazard_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_and_score(_raw(spark, data_dir), classifiers.fit_boosted_trees)
 
 
-def hazard_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and test records scored by a random forest that learned from oversampled rows."""
-    return _fit_and_score(_raw(spark, data_dir), lambda training: classifiers.fit_random_forest(balanced(training)))
+def hazard_random_forest(spark: SparkSession, data_dir: str, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
+    """All usable records scored by a random forest that learned from up to ``max_fit_rows`` oversampled rows."""
+
+    def fit(training: DataFrame) -> classifiers.Classifier:
+        return classifiers.fit_random_forest(balanced_sample(training, max_fit_rows), max_fit_rows=max_fit_rows)
+
+    return _fit_and_score(_raw(spark, data_dir), fit)
 
 
 def hazard_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,3 +152,8 @@ def hazard_forest_random_search(
 ) -> DataFrame:
     """Rank randomly drawn forest settings by cross-validated accuracy."""
     return jobs.search_forests(Input(NEO_APPROACHES.path_in(data_dir)), Store(spark), grid, draws, folds, "accuracy")
+
+
+def hazard_tuned_forest_job(spark: SparkSession, data_dir: str, method: str = "random") -> DataFrame:
+    """Every record, labelled or not, scored by the saved winner of the ``grid`` or the ``random`` search."""
+    return jobs.tune_and_score_hazards(Input(NEO_APPROACHES.path_in(data_dir)), Store(spark), Store(spark), method)

@@ -24,14 +24,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def tables_at(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return tables_at("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return tables_at("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +62,18 @@ def data_dir(request):
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def on_a_larger_cluster(spark, monkeypatch):
+    """Call it to make the rest of the test see 64 cores."""
+    settings = ("spark.sql.leafNodeDefaultParallelism", "spark.sql.files.minPartitionNum")
+
+    def pretend():
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 64)
+        for setting in settings:
+            spark.conf.set(setting, 64)
+
+    yield pretend
+    for setting in settings:
+        spark.conf.unset(setting)

@@ -9,7 +9,8 @@ from tablelens.plans.asteroids import jobs, queries
 from tablelens.plans.asteroids.approaches import FEATURES
 from tablelens.sources.datasets import NEO_APPROACHES
 from tablelens.sources.inputs import Input
-from tests.support import frame, nearest_by_brute_force, table
+from tablelens.sources.store import Store
+from tests.support import assert_rows, frame, nearest_by_brute_force, table
 
 
 def measured_rows(data_dir):
@@ -25,6 +26,13 @@ def standardised_rows(data_dir):
     return ids, labels, (points - points[known].mean(axis=0)) / points[known].std(axis=0), known
 
 
+def held_out_roc_area_and_f1(scored):
+    test = scored[scored.split == "test"]
+    positives = test.label.sum()
+    roc_area = (test.score.rank()[test.label == 1].mean() - (positives + 1) / 2) / (len(test) - positives)
+    return roc_area, 2 * (test.label * test.prediction).sum() / (positives + test.prediction.sum())
+
+
 def test_the_split_is_scaled_by_its_training_rows(spark, data_dir):
     ids, labels, points = measured_rows(data_dir)
     known = ~np.isnan(labels)
@@ -89,10 +97,7 @@ def test_class_densities_cover_both_classes(spark, awkward_dir):
 @pytest.mark.parametrize("query", [queries.hazard_rbf_svm, queries.hazard_random_forest, queries.hazard_boosted_trees])
 def test_models_tell_hazards_apart_on_held_out_rows(spark, sample_dir, query):
     scored = frame(query(spark, sample_dir), "row_id")
-    test = scored[scored.split == "test"]
-    positives = test.label.sum()
-    roc_area = (test.score.rank()[test.label == 1].mean() - (positives + 1) / 2) / (len(test) - positives)
-    f1 = 2 * (test.label * test.prediction).sum() / (positives + test.prediction.sum())
+    roc_area, f1 = held_out_roc_area_and_f1(scored)
     assert roc_area > 0.95 and f1 > 0.65
 
     _, labels, points = measured_rows(sample_dir)
@@ -122,3 +127,25 @@ def test_the_forest_search_ranks_its_draws_and_tests_the_best(store, sample_dir)
     assert ranking["rank"].tolist() == list(range(1, 13)) and ranking.mean_f1.is_monotonic_decreasing
     assert ranking.max_depth[0] == 8 and ranking.test_f1[1:].isna().all()
     assert ranking.test_f1[0] == pytest.approx(store.read("class_report").where("label = '1'").first().f1)
+
+
+@pytest.mark.parametrize(("method", "n_settings", "metric", "floor"), [("random", 30, "accuracy", 0.91), ("grid", 36, "f1", 0.55)])
+def test_the_whole_searches_find_a_good_forest_that_scores_any_table(
+    spark, store, sample_dir, awkward_dir, method, n_settings, metric, floor
+):
+    approaches = Input(NEO_APPROACHES.path_in(sample_dir))
+    records = jobs.tune_and_score_hazards(approaches, store, Store(spark), method)
+    scored, ranking = frame(records, "row_id"), frame(store.read("ranking"), "rank")
+    assert len(ranking) == n_settings and min(ranking[f"mean_{metric}"].min(), ranking[f"test_{metric}"][0]) >= floor
+
+    roc_area, f1 = held_out_roc_area_and_f1(scored)
+    assert roc_area >= 0.92 and 0.5 <= f1 == pytest.approx(store.read("class_report").where("label = '1'").first().f1)
+    setting = ["n_trees", "max_depth", "min_split", "min_leaf"]
+    assert (scored[setting] == ranking[setting].iloc[0]).all(axis=None)
+    assert scored.split.notna().equals((scored.status == "scored") & scored.label.notna())
+    assert_rows(jobs.score_hazards(approaches, store, Store(spark)), records.drop("split"))
+
+    others = frame(jobs.score_hazards(Input(NEO_APPROACHES.path_in(awkward_dir)), store, Store(spark)), "row_id")
+    assert len(others) == table(awkward_dir, "neo_approaches").num_rows
+    assert others.row_id[others.score.notna()].tolist() == measured_rows(awkward_dir)[0].tolist()
+    assert others.score.isna().equals(others.status == "incomplete")

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from tablelens.ml import classifiers, metrics, search
 from tablelens.ml.binning import BINS
 from tablelens.ml.encoding import OneHotEncoding, TargetEncoding, class_table
-from tablelens.ml.forests import ForestSetting, with_forest_scores
+from tablelens.ml.forests import ForestSetting, fit_covering_forest, with_forest_scores
 from tablelens.ml.kdtree import nearest_in_block
 from tablelens.ml.matrices import to_lists
-from tablelens.ml.mllib import VECTOR, tree_nodes, with_vector
+from tablelens.ml.mllib import VECTOR, training_layout, tree_nodes, with_vector
 from tablelens.ml.neighbours import with_neighbours
 from tablelens.ml.oversampling import smote
 from tablelens.ml.regressors import BoostedRegressor, BoostingSetting, fit_boosted_regressor, fit_least_squares
+from tablelens.ml.saving import load_classifier, save_classifier
 from tablelens.ml.scaling import StandardScaler
 from tablelens.sources.tables import constant_table
 from tests.support import assert_rows, frame, nearest_by_brute_force
@@ -108,9 +109,12 @@ def test_smote_with_tiny_classes(spark, labels, added):
     ],
     ids=["svm", "knn", "boosting", "forest"],
 )
-def test_classifiers_learn_a_curved_border_and_survive_one_class(rings, fit):
+def test_classifiers_learn_a_curved_border_and_survive_saving_and_one_class(rings, store, fit):
     training, test = rings
-    assert metrics.binary_metrics(fit(training).transform(test)).first().accuracy > 0.87
+    classifier = fit(training)
+    assert metrics.binary_metrics(classifier.transform(test)).first().accuracy > 0.87
+    save_classifier(classifier, store, "model")
+    assert_rows(load_classifier(store, "model").transform(test), classifier.transform(test))
     assert_rows(fit(training.where("label = 1")).transform(test).select("prediction").distinct(), [(1,)])
 
 
@@ -120,8 +124,8 @@ def test_boosting_on_merged_rows_equals_boosting_on_all_rows(spark):
     points[::3] = points[0]
     rows = feature_table(spark, points, (points.prod(axis=1) > rng.normal(size=20_000)).astype(np.int32))
     merged = classifiers.fit_boosted_trees(rows, n_trees=4, max_depth=3)
-    cells = merged.binning.merge(rows, copies=2)
-    assert cells.count() <= 2 * 2 * BINS**2 and cells.agg(F.sum("weight")).first()[0] == 20_000
+    cells = merged.binning.merge(rows)
+    assert cells.count() <= 2 * BINS**2 and cells.agg(F.sum("weight")).first()[0] == 20_000
 
     every_row = with_vector(merged.binning.transform(rows), "bins")
     estimator = GBTClassifier(featuresCol=VECTOR, maxIter=4, maxDepth=3, stepSize=0.3)
@@ -129,6 +133,47 @@ def test_boosting_on_merged_rows_equals_boosting_on_all_rows(spark):
     np.testing.assert_allclose(*(frame(model.transform(rows), "row_id").score for model in (merged, unmerged)))
 
 
+def test_a_bootstrap_draws_equal_rows_one_by_one(spark):
+    labels = np.arange(4000, dtype=np.int32) % 2
+    forest = classifiers.fit_random_forest(feature_table(spark, labels[:, None].astype(float), labels), n_trees=40)
+    drawn = [root.stats[0] for root in tree_nodes(spark, forest.model).where("node = 0").collect()]
+    assert np.mean(drawn) == pytest.approx(2000, abs=30) and np.std(drawn) == pytest.approx(math.sqrt(2000), rel=0.4)
+
+
+def test_a_bounded_forest_learns_from_a_repeatable_sample_and_scores_all_rows(spark, rings, on_a_larger_cluster):
+    training, test = rings
+    sample = classifiers.fit_sample(training, 200)
+    assert sample.count() == sample.intersect(training.select(sample.columns)).count() == 200
+    of_sample = classifiers.fit_random_forest(sample, n_trees=5).transform(test).toArrow()
+    on_a_larger_cluster()
+    bounded = classifiers.fit_random_forest(training.repartition(5), n_trees=5, max_fit_rows=200)
+    assert_rows(bounded.transform(test), of_sample)
+    assert len(of_sample) == test.count()
+
+
+def test_the_layout_of_a_fit_does_not_depend_on_the_cores(spark, on_a_larger_cluster):
+    rows = spark.range(500).selectExpr("id AS row_id", "id AS label")
+    here = training_layout(rows, 500, break_even_rows=2).rdd.glom().collect()
+    on_a_larger_cluster()
+    assert training_layout(rows.repartition(3), 500, break_even_rows=2).rdd.glom().collect() == here
+
+
+def test_the_kernel_classifier_reaches_the_least_hinge_loss(rings):
+    model, rows = classifiers.fit_rbf_svm(rings[0], n_frequencies=32), frame(rings[0], "row_id")
+    lifted, signs = classifiers.fourier_features(np.stack(rows.features), model.frequencies), 2 * rows.label.to_numpy() - 1
+
+    def objective(weights, intercept):
+        return np.maximum(0, 1 - signs * (lifted @ weights + intercept)).sum() + weights @ weights / 2
+
+    # Iteratively reweighted least squares: each step minimises a quadratic that lies above the hinge loss.
+    design, solution = np.c_[lifted, np.ones(len(lifted))] * signs[:, None], np.zeros(65)
+    for _ in range(500):
+        distance = np.maximum(np.abs(1 - design @ solution), 1e-7)
+        curvature = design.T / (2 * distance) @ design + np.diag([1] * 64 + [0])
+        solution = np.linalg.solve(curvature, design.T @ ((1 + distance) / (2 * distance)))
+    assert objective(model.weights, model.intercept) == pytest.approx(objective(solution[:-1], solution[-1]), rel=2e-3)
+
+
 def test_no_leaf_of_a_forest_is_smaller_than_asked(spark, rings):
     forest = classifiers.fit_random_forest(rings[0], n_trees=5, min_leaf=4)
     assert tree_nodes(spark, forest.model).selectExpr("min(stats[0] + stats[1])").first()[0] == 4
@@ -137,7 +182,8 @@ def test_no_leaf_of_a_forest_is_smaller_than_asked(spark, rings):
 def test_one_forest_scores_all_its_smaller_settings(spark, rings):
     training, test = rings
     family = search.grid(ForestSetting, n_trees=(4, 9), max_depth=(3, 30), min_split=(2, 25), min_leaf=(2,))
-    scored = frame(with_forest_scores(training.repartition(3), test, family, max_shipped_nodes=300), "row_id")
+    covering = fit_covering_forest(training.repartition(3), family)
+    scored = frame(with_forest_scores(covering, test, family, max_shipped_nodes=300), "row_id")
     scores = dict(zip(family, np.stack(scored.scores).T))
 
     forest = classifiers.fit_random_forest(training, n_trees=9, min_leaf=2)
