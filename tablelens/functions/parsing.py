@@ -19,9 +19,14 @@ YEAR_MONTH_DAY = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
-CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+CSV_QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+CSV_FIELD = rf'(?:"{CSV_QUOTED}"|[^,"]*+)'
 CSV_RECORD = rf"^{CSV_FIELD}(?:,{CSV_FIELD})*+\z"
 
+# The first and the last line of a record that has a line break between quotes.
+CSV_FIRST_LINE = rf'^(?:{CSV_FIELD},)*+"{CSV_QUOTED}\z'
+CSV_LAST_LINE = rf'^{CSV_QUOTED}"(?:,{CSV_FIELD})*+\r?\z'
+
 
 def parse_double(text: ColumnOrName) -> Column:
     """A finite ASCII decimal with optional sign, exponent and surrounding spaces."""

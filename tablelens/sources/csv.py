@@ -1,43 +1,51 @@
 """Loading CSV deliveries line by line, so that every bad line can be named and set aside.
 
 All functions work on a table of lines: ``file_name``, ``line_no`` (from 1) and ``line_text``.
-A record may not span lines.
+`read_records` gives the same table for files whose records may span lines.
 """
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import named
-from tablelens.functions.parsing import parse_as, parse_boolean, parse_double, parse_integer, split_csv_record
-from tablelens.operators.joins import join_lookup
-from tablelens.operators.ranking import with_row_in_partition
+from tablelens.functions.columns import constant_array, named
+from tablelens.functions.parsing import (
+    CSV_FIRST_LINE,
+    CSV_LAST_LINE,
+    parse_as,
+    parse_boolean,
+    parse_double,
+    parse_integer,
+    split_csv_record,
+)
+from tablelens.operators.joins import Lookup, join_lookup
+from tablelens.operators.ranking import with_position, with_row_in_partition
 from tablelens.runtime import cached, materialize, spread
 from tablelens.sources.datasets import Dataset, Field
 from tablelens.sources.files import relative_path
 from tablelens.sources.store import Store
-from tablelens.sources.tables import SchemaError
+from tablelens.sources.tables import SchemaError, constant_table
 
 # The words that deliveries use for a missing value.
 NULL_WORDS = ("", "NA", "N/A", "NULL", "NaN", "None")
 
-MAX_HEADER_SPELLINGS = 100
+LINES_PER_STRETCH = 100_000
 LINE_KEY = ("file_name", "line_no")
 RESERVED_NAMES = (*LINE_KEY, "line_text", "status", "reason", "row_id")
 REJECTED_SCHEMA = "file_name string, line_no bigint, status string, reason string, line_text string"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """The numbered lines of a text file, or of all files under a folder.
 
     Large files are still read in parallel splits: lines are counted per split, and the counts of
     a file's earlier splits give each line its number.
     """
-    text = spark.read.option("recursiveFileLookup", True).text(path)
+    text = spark.read.option("recursiveFileLookup", True).text(path, lineSep=line_end)
     lines = text.select(
         relative_path(spark, path, "_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -51,6 +59,47 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return shifted.select("file_name", (F.col("row") + F.col("shift")).alias("line_no"), "line_text")
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_lines`, but a record with line breaks between quotes is one row, numbered by its first line.
+
+    Such a record begins and ends on a line with an odd number of quotes. Only those lines are sorted
+    to pair them up, so files are still read in parallel splits. A line that finds no partner stays
+    as it is, to be rejected, and does not swallow the records after it. Lines end in LF or CRLF.
+    """
+    lines, text = read_lines(spark, path, "\n"), F.col("line_text")
+    roles = {"may_open": text.rlike(CSV_FIRST_LINE), "may_close": text.rlike(CSV_LAST_LINE)}
+    odd = lines.where((F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1)
+    odd = materialize(odd.select(*LINE_KEY, *named(roles))).where("may_open OR may_close")
+    if not odd.isEmpty():
+        members = Lookup.of(_lines_of_long_records(odd))
+        parts = members.join_to(lines, LINE_KEY, "inner").groupBy("file_name", "first_line")
+        whole = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"], "\n")
+        lines = members.join_to(lines, LINE_KEY, "left_anti").union(materialize(parts.agg(whole)))
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return lines.withColumn("line_text", without_return)
+
+
+def _lines_of_long_records(odd: DataFrame) -> DataFrame:
+    """Each line of a record that has several, with its ``first_line``.
+
+    A line that could open a record as well as close one alternates with those before it, counted
+    from the last ``certain`` place outside quotes. That is looked up within stretches of bounded size.
+    """
+    certain = F.expr("CASE WHEN NOT may_close THEN position WHEN NOT may_open THEN position + 1 END")
+    stretch, in_file = F.expr(f"position DIV {LINES_PER_STRETCH}"), Window.partitionBy("file_name").orderBy("stretch")
+    odd = with_position(odd, LINE_KEY).withColumns({"certain": certain, "stretch": stretch})
+    stretches = odd.groupBy("file_name", "stretch").agg(F.min("position").alias("low"), F.max("certain").alias("high"))
+    carried = F.max("high").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    stretches = stretches.select("file_name", "stretch", F.greatest(F.min("low").over(in_file), carried).alias("base"))
+
+    outside = F.greatest("base", F.max("certain").over(Window.partitionBy("file_name", "stretch").orderBy("position")))
+    opens = F.col("may_open") & ((F.col("position") - outside) % 2 == 0)
+    odd = join_lookup(odd, stretches, ["file_name", "stretch"]).withColumn("opens", opens)
+    firsts = odd.where("opens").selectExpr("file_name", "position + 1 AS position", "line_no AS first_line")
+    pairs = firsts.join(odd.where("NOT opens"), ["file_name", "position"])
+    return pairs.select("file_name", F.explode(F.sequence("first_line", "line_no")).alias("line_no"), "first_line")
+
+
 @dataclass(frozen=True)
 class Header:
     """How a feed's lines are laid out: their ``width``, and the position of each declared field.
@@ -58,39 +107,50 @@ class Header:
     ``texts`` are the spellings of the header line, by which its repeats are recognised.
     """
 
-    texts: frozenset[str]
+    texts: Lookup
     width: int
     positions: tuple[int, ...]
 
     @classmethod
-    def declared(cls, dataset: Dataset) -> Self:
+    def declared(cls, spark: SparkSession, dataset: Dataset) -> Self:
         names = [field.header or field.name for field in dataset.fields]
-        return cls.matching(dataset, names, ",".join(names), dataset.name)
+        texts = Lookup.of(constant_table(spark, [(",".join(names),)], "line_text string"))
+        return cls(texts, len(names), tuple(range(len(names))))
+
+
+def _plain(name: Column) -> Column:
+    return F.lower(F.regexp_replace(name, r"(?U)^\s+|\s+\z", ""))
 
-    @classmethod
-    def matching(cls, dataset: Dataset, names: Sequence[str], text: str, file_name: str) -> Self:
-        """Fields are found by name, so a file may order them freely and have others besides."""
-        positions = []
-        for field in dataset.fields:
-            found = [position for position, name in enumerate(names) if field.is_spelled(name)]
-            if len(found) != 1:
-                raise SchemaError(f"{file_name}: header names {field.header or field.name!r} {len(found)} times")
-            positions += found
-        return cls(frozenset([text]), len(names), tuple(positions))
+
+def has_column(lines: DataFrame, field: Field) -> bool:
+    """Whether any file's header names the field."""
+    is_named = F.exists(split_csv_record("line_text"), lambda name: _plain(name).isin(*field.spellings))
+    return lines.where((F.col("line_no") == 1) & is_named).count() > 0
 
 
 def check_headers(lines: DataFrame, dataset: Dataset, known: Header | None = None) -> Header | None:
-    """The layout that the files' first lines share with each other and with ``known``; None if there is none yet."""
-    first_lines = lines.where(F.col("line_no") == 1).groupBy("line_text").agg(F.min("file_name"))
-    spellings = first_lines.select("*", split_csv_record("line_text")).take(MAX_HEADER_SPELLINGS + 1)
-    if len(spellings) > MAX_HEADER_SPELLINGS:
-        raise SchemaError(f"{dataset.name}: more than {MAX_HEADER_SPELLINGS} different headers")
-    for text, file_name, names in spellings:
-        header = Header.matching(dataset, names or [], text, file_name)
-        if known and (header.width, header.positions) != (known.width, known.positions):
+    """The layout that the files' first lines share with each other and with ``known``; None if there is none yet.
+
+    Fields are found by name, so a file may order them freely and have others besides. However many
+    spellings there are, two different layouts are enough to stop the load, and no more are fetched.
+    """
+    first_lines = lines.where(F.col("line_no") == 1).select("line_text", "file_name")
+    first_lines = first_lines.union(known.texts.rows) if known else first_lines
+    texts = Lookup.of(first_lines.groupBy("line_text").agg(F.min("file_name").alias("first_file")))
+
+    numbers = {spelling: number for number, field in enumerate(dataset.fields) for spelling in field.spellings}
+    numbers = F.map_from_arrays(constant_array(numbers, "string"), constant_array(numbers.values(), "int"))
+    layout = F.transform(split_csv_record("line_text"), lambda name: F.try_element_at(numbers, _plain(name)))
+    layouts = texts.rows.select("first_file", layout.alias("layout")).groupBy("layout")
+    header = None
+    for layout, file_name in layouts.agg(F.min("first_file").alias("file")).orderBy("file").take(2):
+        for number, field in enumerate(dataset.fields):
+            if (times := (layout or []).count(number)) != 1:
+                raise SchemaError(f"{file_name}: header names {field.header or field.name!r} {times} times")
+        if header:
             raise SchemaError(f"{file_name}: header has another layout than the other files")
-        known = replace(header, texts=header.texts | known.texts) if known else header
-    return known
+        header = Header(texts, len(layout), tuple(map(layout.index, range(len(dataset.fields)))))
+    return header
 
 
 def _values(line: str, null_words: Sequence[str]) -> Column:
@@ -105,8 +165,8 @@ def parse_records(
     The status is ``bad_shape`` for broken quoting or a wrong number of fields, ``bad_value`` if a
     field does not fit its column, and otherwise ``ok``. Without a header, the declared one is assumed.
     """
-    header = header or Header.declared(dataset)
-    records = lines.where((F.col("line_no") > 1) & ~F.col("line_text").isin("", *header.texts))
+    header = header or Header.declared(lines.sparkSession, dataset)
+    records = header.texts.join_to(lines.where("line_no > 1 AND line_text != ''"), ["line_text"], "left_anti")
     records = records.withColumn("_texts", _values("line_text", null_words))
     texts = {field: F.get("_texts", position) for field, position in zip(dataset.fields, header.positions)}
     records = records.withColumns({field.name: parse_as(text, field.data_type) for field, text in texts.items()})

@@ -16,8 +16,10 @@ class Field:
     header: str | None = None
     required: bool = False
 
-    def is_spelled(self, header: str) -> bool:
-        return header.strip().lower() in (self.name, (self.header or self.name).lower())
+    @property
+    def spellings(self) -> tuple[str, str]:
+        """What a header may call the column, in lower case."""
+        return self.name, (self.header or self.name).lower()
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,18 @@
 """Reading a folder tree with one row per file."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import ColumnOrName
+from tablelens.runtime import materialize
+from tablelens.sources.tables import constant_table
+
+ENTRIES = "path string, is_folder boolean, n_bytes bigint"
+BYTES_PER_BATCH = 16 * 2**20
 
 
 def percent_decode(text: ColumnOrName) -> Column:
@@ -23,9 +32,43 @@ def relative_path(spark: SparkSession, root: str, file_uri: ColumnOrName) -> Col
 def read_files(spark: SparkSession, root: str) -> DataFrame:
     """``file_path`` (relative), ``n_bytes`` and ``content`` of every file under ``root``.
 
-    As with any Spark source, empty files and names that start with ``.`` or ``_`` are passed
-    over. A file is opened only if the query uses its content.
+    Spark's own sources pass over names that start with ``.`` or ``_``, such as a camera's
+    ``_DSC0001.jpg``. The executors therefore list the tree themselves, one level at a time, through
+    PyArrow's file systems. A file is opened only if the query uses its content.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    file_path = relative_path(spark, root, "_metadata.file_path")
-    return files.select(file_path.alias("file_path"), F.col("length").alias("n_bytes"), "content")
+    location = spark._jvm.org.apache.hadoop.fs.Path(root)
+    location = location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location)
+    file_system, base = FileSystem.from_uri(location.toUri().toASCIIString())
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+            entries = [
+                {"path": entry.path, "is_folder": not entry.is_file, "n_bytes": entry.size or 0}
+                for entry in file_system.get_file_info(FileSelector(folder))
+                if entry.type in (FileType.File, FileType.Directory)
+            ]
+            if entries:
+                yield pa.RecordBatch.from_pylist(entries)
+
+    @F.arrow_udf("binary")
+    def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for paths in batches:
+            contents, size = [], 0
+            for number, path in enumerate(paths.to_pylist(), start=1):
+                with file_system.open_input_stream(path, compression=None) as file:
+                    contents.append(file.read())
+                if (size := size + len(contents[-1])) >= BYTES_PER_BATCH or number == len(paths):
+                    yield pa.array(contents)
+                    contents, size = [], 0
+
+    def deal(entries: DataFrame, size: int) -> DataFrame:
+        return entries.repartition(max(1, min(size, partitions)), "path")
+
+    level = tree = constant_table(spark, [(base, True, 0)], ENTRIES)
+    while n_folders := level.where("is_folder").count():
+        level = materialize(deal(level.where("is_folder"), n_folders).mapInArrow(list_folders, ENTRIES))
+        tree = tree.union(level)
+    files = tree.where("NOT is_folder")
+    file_path = F.substr("path", F.lit(len(base.rstrip("/")) + 2)).alias("file_path")
+    return deal(files, files.count()).select(file_path, "n_bytes", content("path").alias("content"))

@@ -1,16 +1,17 @@
 """The input of a job, in whichever form it was delivered."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from tablelens.operators.ranking import with_position
 from tablelens.sources import csv
-from tablelens.sources.datasets import Dataset
+from tablelens.sources.datasets import Dataset, Field
 from tablelens.sources.store import Store
 from tablelens.sources.tables import conform, read_parquet
 
 INPUT_FORMATS = ("parquet", "table", "csv")
+ROW_ID = Field("row_id", "bigint", required=True)
 
 
 @dataclass(frozen=True)
@@ -27,15 +28,18 @@ class Input:
     def read(self, dataset: Dataset, store: Store) -> DataFrame:
         """The input's rows, checked against the declared columns and types.
 
-        CSV is parsed once into the store's tables ``accepted`` and ``rejected``. Accepted records
-        get their ``row_id`` in the order of file names and lines.
+        CSV is parsed once into the store's tables ``accepted`` and ``rejected``. Its records may span
+        lines. Unless the files have a ``row_id``, they get one in the order of file names and lines.
         """
         spark = store.spark
         if self.format == "parquet":
             return read_parquet(spark, self.location, dataset)
         if self.format == "table":
             return conform(spark.table(self.location), dataset)
-        lines = csv.read_lines(spark, self.location)
-        records = csv.parse_records(lines, dataset, csv.check_headers(lines, dataset))
-        accepted, _ = csv.publish_records(records, dataset, store)
-        return conform(with_position(accepted, csv.LINE_KEY, "row_id"), dataset)
+        lines = csv.read_records(spark, self.location)
+        is_declared = any(ROW_ID.name in field.spellings for field in dataset.fields)
+        has_ids = dataset.numbered and not is_declared and csv.has_column(lines, ROW_ID)
+        stored = replace(dataset, fields=(ROW_ID, *dataset.fields), numbered=False) if has_ids else dataset
+        records = csv.parse_records(lines, stored, csv.check_headers(lines, stored))
+        accepted, _ = csv.publish_records(records, stored, store)
+        return conform(accepted if has_ids else with_position(accepted, csv.LINE_KEY, ROW_ID.name), dataset)

@@ -1,5 +1,7 @@
 import gzip
 import hashlib
+import random
+from csv import writer as csv_writer
 from pathlib import Path
 
 import pytest
@@ -10,6 +12,7 @@ from tablelens.plans.emotions.jobs import index_folder
 from tablelens.sources import csv
 from tablelens.sources.datasets import Dataset, Field
 from tablelens.sources.inputs import Input
+from tablelens.sources.store import Store
 from tablelens.sources.tables import SchemaError, conform
 from tests.support import assert_rows
 
@@ -64,6 +67,38 @@ def test_csv_input_numbers_good_records_and_sets_the_others_aside(store, tmp_pat
     assert_rows(store.read("rejected"), [("day.csv", *row, lines[row[0] - 1]) for row in rejected])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_survive_reading_in_splits(spark, store, tmp_path, monkeypatch, line_end):
+    monkeypatch.setattr(csv, "LINES_PER_STRETCH", 7)
+    rng = random.Random(0)
+    rows = [(row, row % 7, "".join(rng.choices('a,"\r\n\n é', k=rng.randint(1, 9))), 0.5) for row in range(5000, 7000)]
+    for name, part in (("a.csv", rows[:1500]), ("b.csv", rows[1500:])):
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
+            csv_writer(file, lineterminator=line_end).writerows([READINGS.columns, *part])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 3000)
+    try:
+        assert_rows(Input(str(tmp_path), "csv").read(READINGS, store), rows)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert store.read("rejected").isEmpty()
+
+
+def test_a_stray_quote_costs_only_its_own_line(store, tmp_path):
+    # Lines 2 and 5 are broken on purpose.
+    lines = ["station,note,level", '1,"open,1', '2,"two', 'lines",2', '3,5" disk,3', "4,plain,4", '5,"', "", '",5']
+    rows = Input(write_file(tmp_path / "day.csv", "\n".join(lines)), "csv").read(READINGS, store)
+    assert_rows(rows, [(1, 2, "two\nlines", 2.0), (2, 4, "plain", 4.0), (3, 5, "\n\n", 5.0)])
+    assert_rows(store.read("rejected").select("line_no", "reason"), [(2, "broken quoting"), (5, "broken quoting")])
+
+
+def test_a_header_may_have_any_number_of_spellings(spark):
+    spellings = [(f"{number}.csv", 1, f"station,{' ' * number}note,level") for number in range(300)]
+    lines = spark.createDataFrame(spellings, "file_name string, line_no long, line_text string")
+    header = csv.check_headers(lines, READINGS)
+    assert header.positions == (0, 1, 2)
+    assert csv.parse_records(lines.withColumn("line_no", F.lit(2)), READINGS, header).isEmpty()
+
+
 def test_csv_columns_are_found_by_name(store, tmp_path):
     path = write_file(tmp_path / "day.csv", "level,other,note,station\n1.5,x,n,7\n1.5,n,7")
     assert_rows(Input(path, "csv").read(READINGS, store), [(1, 7, "n", 1.5)])
@@ -114,3 +149,18 @@ def test_a_folder_tree_is_labelled_by_its_paths(store, tmp_path):
         for name, index in classes.items()
     ]
     assert_rows(index_folder(f"{tmp_path}/tree/", store), expected)
+
+
+def test_no_file_or_folder_is_passed_over_for_its_name(store, tmp_path):
+    classes = {"sad/a.jpg": 2, "sad/_DSC0001.jpg": 2, "sad/.c.jpg": 2, "sad/1:2[3]": 2, "_other/b.jpg": 1, ".x/b": 0}
+    for name in classes:
+        write_file(tmp_path / "my tree[1]" / "trainset" / name, name)
+    indexed = index_folder(f"{tmp_path}/my tree[1]", store).select("file_path", "class_index", "n_bytes")
+    assert_rows(indexed, [(f"trainset/{name}", index, len(name)) for name, index in classes.items()])
+
+
+def test_an_output_location_is_not_taken_for_a_pattern_and_outlives_a_torn_pointer(spark, tmp_path):
+    store = Store(spark, f"{tmp_path}/out[1]{{a}}*")
+    assert [store.write("numbers", spark.range(size)).count() for size in (3, 4)] == [3, 4]
+    Path(store.path("numbers"), "_newest").write_bytes(b"")
+    assert store.read("numbers").count() == 4 and list(store.versions("numbers")) == [1, 2]
