@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import constant_array, number
-from tablelens.operators.aggregates import MAX_CATEGORIES, category_shares
+from tablelens.operators.aggregates import category_shares
 from tablelens.operators.joins import Lookup
 from tablelens.sources.tables import constant_table
 
+# How many categories may become the width of a result unless the caller allows more, as for Spark's pivot.
+USUAL_MAX_CATEGORIES = 10_000
 RUN_LENGTH = 32
 
 
@@ -28,8 +30,8 @@ class OneHotEncoding:
     shares: dict[str, dict[str, float]]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str]) -> Self:
-        return cls(category_shares(df, columns))
+    def fit(cls, df: DataFrame, columns: Sequence[str], max_categories: int = USUAL_MAX_CATEGORIES) -> Self:
+        return cls(category_shares(df, columns, max_categories))
 
     @property
     def names(self) -> list[str]:
@@ -100,16 +102,18 @@ class TargetEncoding:
         return cls(table.columns[0], Lookup.of(table.drop("prior")), any_row and any_row.prior)
 
 
-def class_table(df: DataFrame, label: str, within: Sequence[str] = ()) -> DataFrame:
+def class_table(
+    df: DataFrame, label: str, within: Sequence[str] = (), max_classes: int = USUAL_MAX_CATEGORIES
+) -> DataFrame:
     """One row per class: ``class_index`` in sorted order, ``n_classes``, ``n_rows`` and ``weight``.
 
     The weights balance the classes: weight times rows is the same for all. With ``within``, each
-    group has classes of its own. The number of classes is checked, so the result may be broadcast.
+    group has classes of its own. Over ``max_classes`` are an error, so the result may be broadcast.
     """
     counts = df.where(F.isnotnull(label)).groupBy(*within, label).count()
-    found = counts.orderBy(label).take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} classes in {label}")
+    found = counts.orderBy(label).take(max_classes + 1)
+    if len(found) > max_classes:
+        raise ValueError(f"more than {max_classes} classes in {label}")
     groups = {}
     for *group, name, n_rows in found:
         groups.setdefault(tuple(group), {})[name] = n_rows

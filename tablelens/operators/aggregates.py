@@ -5,12 +5,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import all_present, ColumnOrName, constant_array, named
-from tablelens.operators.ranking import top_n
+from tablelens.functions.columns import ColumnOrName, all_present, named
+from tablelens.operators.joins import join_lookup
+from tablelens.operators.ranking import top_n, with_position
 from tablelens.runtime import materialize
 
-# The most categories that may become the width of a result, as for Spark's own pivot.
-MAX_CATEGORIES = 10_000
 SKETCH_BITS = 14
 
 
@@ -95,7 +94,7 @@ def domain_sizes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return summarize_columns(values, columns, lambda name: {"distinct_values": F.count_if(values.column_name == name)})
 
 
-def category_shares(df: DataFrame, columns: Sequence[str], limit: int = MAX_CATEGORIES) -> dict[str, dict[str, float]]:
+def category_shares(df: DataFrame, columns: Sequence[str], limit: int) -> dict[str, dict[str, float]]:
     """Each column's non-null values as sorted text, with their share of all rows; an error beyond ``limit``."""
     counts = _as_text_values(df, columns).groupBy("column_name", "value").count().orderBy("value").take(limit + 1)
     if len(counts) > limit:
@@ -110,12 +109,11 @@ def category_shares(df: DataFrame, columns: Sequence[str], limit: int = MAX_CATE
 def crosstab(df: DataFrame, rows: str, columns: str) -> DataFrame:
     """``n_rows`` for every combination of two text columns, zeros included, and its ``share`` of the row."""
     counts = materialize(df.where(all_present(rows, columns)).groupBy(rows, columns).agg(F.count("*").alias("n")))
-    domain = constant_array(category_shares(counts, [columns])[columns], "string")
-    table_rows = counts.groupBy(rows).agg(
-        F.map_from_entries(F.collect_list(F.struct(columns, "n"))).alias("cells"), F.sum("n").alias("total")
-    )
-    n_rows = F.coalesce(F.try_element_at("cells", F.col(columns)), F.lit(0))
-    cells = table_rows.withColumn(columns, F.explode(domain))
+    domain = with_position(counts.select(columns).distinct(), [columns], "_position")
+    positions = F.explode(F.sequence(F.lit(0), F.lit(domain.count()))).alias("_position")
+    grid = counts.groupBy(rows).agg(F.sum("n").alias("total")).select("*", positions)
+    cells = join_lookup(grid, domain, ["_position"], "inner").join(counts, [rows, columns], "left")
+    n_rows = F.zeroifnull("n")
     return cells.select(rows, columns, n_rows.alias("n_rows"), (n_rows / F.col("total")).alias("share"))
 
 

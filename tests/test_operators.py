@@ -11,8 +11,9 @@ from tablelens.operators import aggregates, distributions, outliers, profiling,
 from tablelens.operators.correlation import correlations
 from tablelens.operators.geometry import with_centroid
 from tablelens.operators.joins import Lookup, join_lookup
+from tablelens.plans.climate.queries import climate_random_sample
 from tablelens.sources.tables import constant_table
-from tests.support import assert_rows, frame, physical_plan
+from tests.support import assert_rows, frame, physical_plan, table
 
 
 @pytest.fixture
@@ -202,3 +203,27 @@ def test_the_exact_split_holds_out_a_fifth_rounded_up(spark, n):
 def test_a_hash_is_found_by_refinement_alone(spark):
     hashes = spark.range(50_000).select(F.xxhash64("id").alias("hash"))
     assert sampling.hash_at_share(hashes, Fraction(1, 5), max_sorted=0) == frame(hashes, "hash").hash[9_999]
+
+
+def test_a_random_sample_has_its_size_and_favours_no_part_of_the_table(spark, sample_dir):
+    ids = np.sort(table(sample_dir, "crop_climate")["row_id"])
+    samples = [frame(climate_random_sample(spark, sample_dir, 500, seed), "row_id").row_id for seed in range(6)]
+    assert all(sample.nunique() == len(sample) == 500 and sample.isin(ids).all() for sample in samples)
+    tenths = np.bincount(ids.searchsorted(np.concatenate(samples)) * 10 // len(ids), minlength=10)
+    # Chi-squared with nine degrees of freedom passes 28 once in a thousand times.
+    assert ((tenths - 300) ** 2 / 300).sum() < 28
+    assert samples[0].isin(samples[1]).mean() == pytest.approx(500 / len(ids), abs=0.05)
+
+
+def test_a_bounded_sample_is_everything_or_exactly_its_bound(spark):
+    rows = spark.range(20_000)
+    drawn = frame(sampling.at_most(rows, 1000, ["id"]), "id").id
+    assert sampling.at_most(rows, 20_000, ["id"]) is rows
+    assert drawn.nunique() == 1000 and drawn.mean() == pytest.approx(10_000, rel=0.06)
+
+
+def test_a_crosstab_may_have_any_number_of_categories(spark):
+    rows = spark.range(12_000).selectExpr("string(id % 3) AS side", "string(id) AS kind")
+    cells = aggregates.crosstab(rows, "side", "kind")
+    summary = cells.groupBy("n_rows", "share", F.expr("int(kind) % 3 = int(side)")).count()
+    assert_rows(summary, [(0, 0.0, False, 24_000), (1, 1 / 4000, True, 12_000)])
