@@ -7,6 +7,7 @@ drawn. Only the resampling itself runs in Python, and no operator here shuffles
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from operator import or_
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -86,11 +87,13 @@ def map_pictures(
     added: str,
     arguments: Sequence[str] = (),
     once_per: str | None = None,
+    in_batches: bool = False,
 ) -> DataFrame:
     """Replace the picture columns by the ``added`` fields that ``compute`` returns for each picture.
 
     ``compute`` also gets the row's values of the ``arguments`` columns. Pictures must be readable
     or have null pixels, which give nulls. Results leave in small batches to bound a task's memory.
+    With ``in_batches``, ``compute`` takes and returns a sequence of what it would for one picture.
 
     Rows that agree in ``once_per`` are copies and give one result. Those within a batch are dropped
     at once, and the rest afterwards, when a row is a few numbers instead of a picture.
@@ -105,8 +108,10 @@ def map_pictures(
                 whole = whole.take(np.unique(whole[once_per], return_index=True)[1])
             for start in range(0, whole.num_rows, PICTURES_PER_BATCH):
                 batch = whole.slice(start, PICTURES_PER_BATCH)
-                rows = zip(decode_batch(batch), *(batch[name].to_pylist() for name in arguments))
-                results = [(None,) * len(added_fields) if row[0] is None else compute(*row) for row in rows]
+                rows = list(zip(decode_batch(batch), *(batch[name].to_pylist() for name in arguments)))
+                present = [row for row in rows if row[0] is not None]
+                computed = iter(compute(*zip(*present)) if in_batches and present else starmap(compute, present))
+                results = [(None,) * len(added_fields) if row[0] is None else next(computed) for row in rows]
                 columns = [pa.array(values, field.type) for field, values in zip(added_fields, zip(*results))]
                 yield pa.record_batch([*batch.select(kept.names).columns, *columns], kept.names + added_fields.names)
 

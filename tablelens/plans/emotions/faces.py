@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.functions.randomness import DEFAULT_SEED
 from tablelens.imaging import pictures
-from tablelens.imaging.scoring import PictureModel, score
+from tablelens.imaging.scoring import PictureModel, explain, score
 from tablelens.ml.encoding import class_table
+from tablelens.operators.joins import join_lookup
 from tablelens.runtime import spread
 
 SCORED = "scored"
@@ -40,7 +42,8 @@ def index_files(files: DataFrame) -> DataFrame:
 def with_first_detection(images: DataFrame, boxes: DataFrame) -> DataFrame:
     """The pictures whose first detected box covers a pixel, with that part as ``crop``."""
     first_boxes = boxes.groupBy("image_id").agg(F.min_by(F.struct("x", "y", "w", "h"), "box_index").alias("crop"))
-    return images.join(first_boxes, "image_id").withColumn("crop", pictures.clip_box("crop")).where(F.isnotnull("crop"))
+    detected = join_lookup(images, first_boxes.where(F.isnotnull("image_id")), ["image_id"], "inner")
+    return detected.withColumn("crop", pictures.clip_box("crop")).where(F.isnotnull("crop"))
 
 
 def triage(uploads: DataFrame) -> DataFrame:
@@ -57,3 +60,9 @@ def score_uploads(uploads: DataFrame, model: PictureModel) -> DataFrame:
     """One scored row per upload, however often it was delivered, from a table or a stream."""
     scored = score(triage(spread(uploads)), model, once_per="upload_id")
     return scored.withColumnRenamed("prediction", "emotion").drop("crop")
+
+
+def explain_uploads(uploads: DataFrame, model: PictureModel, seed: int = DEFAULT_SEED) -> DataFrame:
+    """`score_uploads`, with the ``segments`` of each face that matter most for its emotion and their ``weights``."""
+    explained = explain(triage(spread(uploads)), "upload_id", model, seed=seed)
+    return explained.withColumnRenamed("prediction", "emotion").drop("crop")

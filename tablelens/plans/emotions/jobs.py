@@ -4,6 +4,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablelens.functions.arrays import one_hot
 from tablelens.functions.randomness import DEFAULT_SEED
@@ -20,9 +21,13 @@ from tablelens.sources.datasets import EMOTION_MODEL, FACE_BOXES, FACE_IMAGES, F
 from tablelens.sources.files import read_files
 from tablelens.sources.inputs import Input
 from tablelens.sources.store import Store
-from tablelens.sources.tables import read_parquet
+from tablelens.sources.tables import constant_table, read_parquet
 
 NETWORK_TABLE = "network"
+EXPLANATIONS = (
+    "upload_id bigint, status string, emotion string, confidence double, "
+    "probabilities array<double>, segments array<int>, weights array<double>"
+)
 
 
 def load_model(spark: SparkSession, location: str) -> PictureModel:
@@ -109,6 +114,32 @@ def evaluate_on_sample(
 def score_uploads(uploads: Input, model: str, output: Store) -> DataFrame:
     """Name the emotion of the first face in every upload. Publishes the results and their counts by status."""
     scored = faces.score_uploads(uploads.read(FACE_UPLOADS, output), load_model(output.spark, model))
-    results = output.write("upload_results", scored)
-    output.write("status_counts", results.groupBy("status").agg(F.count("*").alias("n_uploads")))
-    return results
+    return _publish_with_counts(scored, "upload_results", output)
+
+
+def explain_uploads(uploads: Input, model: str, output: Store, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Score every upload with any stored model, and name the ten regions of the face that decided it.
+
+    Publishes the results, which include unreadable and faceless uploads, and their counts by status.
+    """
+    explained = faces.explain_uploads(uploads.read(FACE_UPLOADS, output), load_model(output.spark, model), seed)
+    return _publish_with_counts(explained.select(StructType.fromDDL(EXPLANATIONS).names), "explanations", output)
+
+
+def train_and_explain(
+    images: Input, uploads: Input, model: Store, output: Store, schedule: Schedule = Schedule()
+) -> DataFrame:
+    """Train the compact network, publish it at the model location, and explain the uploads with the published copy.
+
+    Without a training picture there is no model, and the published explanations are empty.
+    """
+    if faces.training_pictures(images.read(FACE_IMAGES, model)).isEmpty():
+        return _publish_with_counts(constant_table(output.spark, [], EXPLANATIONS), "explanations", output)
+    train_network(images, model, schedule=schedule)
+    return explain_uploads(uploads, model.root, output, schedule.seed)
+
+
+def _publish_with_counts(results: DataFrame, name: str, output: Store) -> DataFrame:
+    stored = output.write(name, results)
+    output.write("status_counts", stored.groupBy("status").agg(F.count("*").alias("n_uploads")))
+    return stored

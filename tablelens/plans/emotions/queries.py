@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablelens.functions.arrays import name_at
 from tablelens.functions.numbers import percent_text
 from tablelens.imaging.network import compact_layers
-from tablelens.imaging.scoring import PictureModel, explain
+from tablelens.imaging.scoring import PictureModel
 from tablelens.imaging.training import Schedule, train
 from tablelens.ml import metrics
 from tablelens.ml.encoding import class_table
@@ -18,9 +18,8 @@ from tablelens.sources.inputs import Input
 from tablelens.sources.store import Store
 from tablelens.sources.tables import load
 
-# The full network costs a core about 0.15 seconds per picture and epoch. Small batches let it learn in a
-# few epochs; pass a longer schedule for the best accuracy.
-CONVNET_SCHEDULE = Schedule(epochs=6, batch_size=8, learning_rate=2e-4)
+# The full network costs a core about 0.15 seconds per picture and epoch.
+CONVNET_SCHEDULE = Schedule(epochs=40, batch_size=32, learning_rate=1e-4)
 
 
 def _images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +135,12 @@ def upload_probability_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten parts of each scored face that speak most for or against its predicted emotion."""
-    uploads = faces.triage(spread(load(spark, data_dir, FACE_UPLOADS)))
-    explained = explain(uploads, "upload_id", _model(spark, data_dir))
-    return explained.selectExpr("upload_id", "rank", "prediction AS emotion", "segment", "weight")
+    explained = faces.explain_uploads(load(spark, data_dir, FACE_UPLOADS), _model(spark, data_dir))
+    ranked = explained.select("*", F.posexplode("segments").alias("index", "segment"))
+    return ranked.selectExpr("upload_id", "index + 1 AS rank", "emotion", "segment", "weights[index] AS weight")
+
+
+def emotion_explanation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and publish the compact network, then score and explain every upload with it."""
+    uploads = Input(FACE_UPLOADS.path_in(data_dir))
+    return jobs.train_and_explain(_images_input(data_dir), uploads, Store(spark), Store(spark))
