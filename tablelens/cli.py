@@ -24,9 +24,13 @@ JOBS = (
     climate.analyse_climate,
     climate.model_impact,
     climate.search_boosting,
+    climate.fit_and_estimate_impact,
+    climate.estimate_impact,
     music.analyse_hits,
     asteroids.compare_hazard_models,
     asteroids.search_forests,
+    asteroids.tune_and_score_hazards,
+    asteroids.score_hazards,
     emotions.index_folder,
     emotions.prepare_pictures,
     emotions.crop_faces,
@@ -34,6 +38,9 @@ JOBS = (
     emotions.train_network,
     emotions.evaluate_on_sample,
     emotions.score_uploads,
+    emotions.explain_uploads,
+    emotions.train_and_explain,
+    deliveries.load_table,
     deliveries.ingest_feed,
     streams.refresh_leaderboard,
     streams.track_hazards,

@@ -61,6 +61,12 @@ class MinMaxScaler:
     def scale(self, column: ColumnOrName) -> Column:
         return F.try_divide(as_column(column) - number(self.low), number(self.high) - number(self.low))
 
+    def unscale(self, column: ColumnOrName) -> Column:
+        """Back to the fitted unit. If all fitted values were equal, that value is the only answer."""
+        if self.low == self.high:
+            return number(self.low)
+        return self.low + as_column(column) * (self.high - self.low)
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         return constant_table(spark, [(self.low, self.high)], "low double, high double")
 

@@ -58,18 +58,24 @@ def histograms(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     )
 
 
-def with_bins(df: DataFrame, columns: Sequence[str], bins: int, keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``<column>_bin``: the index among equal bins between the extremes of the table, or of the group."""
+def with_bins(
+    df: DataFrame, columns: Sequence[str], bins: int, keys: Sequence[str] = (), least_range: float = 0
+) -> DataFrame:
+    """Add ``<column>_bin``: the index among equal bins between the extremes of the table, or of the group.
+
+    Extremes no more than ``least_range`` apart count as equal, and put all values in the first bin.
+    """
     extremes = {f"_{column}": F.array(F.min(column), F.max(column)) for column in columns}
     if keys:
         df = join_lookup(df, df.groupBy(*keys).agg(*named(extremes)), keys)
     else:
         found = df.agg(*named(extremes)).first()
         df = df.withColumns({name: constant_array(found[name], "double") for name in extremes})
-    indexes = {
-        f"{column}_bin": equal_width_bin(column, F.col(name)[0], F.col(name)[1], F.lit(bins))
-        for column, name in zip(columns, extremes)
-    }
+    indexes = {}
+    for column, name in zip(columns, extremes):
+        low, high = F.col(name)[0], F.col(name)[1]
+        high = F.when(high - low > least_range, high).otherwise(low)
+        indexes[f"{column}_bin"] = equal_width_bin(column, low, high, F.lit(bins))
     return df.withColumns(indexes).drop(*extremes)
 
 

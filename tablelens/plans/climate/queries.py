@@ -146,6 +146,11 @@ def impact_outlier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.outlier_profile(_cleaned(spark, data_dir))
 
 
+def impact_outlier_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which variables move together among the observations of unusual economic impact."""
+    return reports.outlier_correlations(_cleaned(spark, data_dir), _shapes(spark, data_dir))
+
+
 def climate_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures for a box plot of every measure."""
     return outliers.column_box_stats(_cleaned(spark, data_dir), MEASURES)
@@ -225,6 +230,11 @@ def impact_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.model_impact(*_inputs(data_dir), Store(spark))
 
 
+def impact_scoring_job(spark: SparkSession, data_dir: str, setting: BoostingSetting = BoostingSetting()) -> DataFrame:
+    """Publish a boosted model of economic impact, and estimate with it the impact of rows that lack one."""
+    return jobs.fit_and_estimate_impact(*_inputs(data_dir), Store(spark), Store(spark), setting)
+
+
 def impact_boosting_search(
     spark: SparkSession,
     data_dir: str,

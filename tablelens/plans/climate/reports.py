@@ -138,6 +138,12 @@ def outlier_profile(observations: DataFrame) -> DataFrame:
     return union_tagged(described, "cohort").join(with_impact, ["cohort", "column_name"])
 
 
+def outlier_correlations(observations: DataFrame, shapes: DataFrame) -> DataFrame:
+    """The correlations of year, measures and coordinates among the impact outliers. Only those are located."""
+    outliers = observations.where(impact_box(observations).is_outlier(IMPACT))
+    return correlations(with_geography(outliers, shapes), [*NUMERIC_COLUMNS, *COORDINATES])
+
+
 def simple_predictors(observations: DataFrame) -> DataFrame:
     """The errors of two baselines for the impact: the crop's mean, and a straight line on the yield."""
     rows = observations.select("crop_type", YIELD, IMPACT).dropna()

@@ -130,6 +130,10 @@ IMPACT_OUTLIER_PROFILE = f"WITH flagged AS MATERIALIZED {_IMPACTS} " + " UNION A
     for cohort, rows in (("all", "flagged"), ("outliers", "flagged WHERE outlier"))
 )
 
+IMPACT_OUTLIER_CORRELATIONS = correlated(
+    f"{_LOCATED} WHERE row_id IN (SELECT row_id FROM {_IMPACTS} WHERE outlier)", (*NUMERIC_COLUMNS, *COORDINATES)
+)
+
 # The row of nulls gives every measure its line even if the table is empty.
 CLIMATE_BOX_STATS = boxes(
     stacked(f"({_CLEANED} UNION ALL BY NAME SELECT NULL AS row_id)", MEASURES, "measure"), "measure"

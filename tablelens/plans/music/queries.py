@@ -187,6 +187,11 @@ def star_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.histograms(materialize(star_song_profiles(spark, data_dir)), {"duration_min": 30})
 
 
+def star_duration_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song length against popularity for each of the two leading artists, binned on shared axes."""
+    return reports.songs_by_length_and_popularity(star_song_profiles(spark, data_dir))
+
+
 def star_genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean popularity of the two leading artists' songs in each genre."""
     genres = star_song_profiles(spark, data_dir).groupBy("genre")

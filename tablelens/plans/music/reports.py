@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.columns import all_present, is_one_of, named, number
 from tablelens.functions.dates import SEASONS
-from tablelens.functions.numbers import round_half_even
+from tablelens.functions.numbers import EDGE_TOLERANCE, round_half_even
 from tablelens.operators import aggregates
 from tablelens.operators.distributions import with_bins
 from tablelens.operators.joins import union_tagged
@@ -202,6 +202,15 @@ def song_profiles(hits: DataFrame, artists: Sequence[str]) -> DataFrame:
     return songs.agg(*(F.avg(measure).alias(measure) for measure in SONG_MEASURES))
 
 
+def songs_by_length_and_popularity(songs: DataFrame, bins: int = 30) -> DataFrame:
+    """A binned scatter plot of `song_profiles` for each artist, on axes that all share."""
+    axes = ["popularity", "duration_min"]
+    # Means of equal values can differ by rounding alone, which must not be stretched into an axis.
+    binned = with_bins(materialize(songs.where(all_present(*axes))), axes, bins, least_range=EDGE_TOLERANCE)
+    cells = binned.groupBy("artist", "popularity_bin", F.col("duration_min_bin").alias("duration_bin"))
+    return cells.agg(F.count("*").alias("n_songs"), *(F.avg(axis).alias(f"mean_{axis}") for axis in axes))
+
+
 def head_to_head(hits: DataFrame, artists: Sequence[str], n: int = 3) -> DataFrame:
     """Two artists' most popular songs, best against best, for as many positions as both can fill."""
     first, second = (F.lit(name).cast("string") for name in (*artists, None, None)[:2])

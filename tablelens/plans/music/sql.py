@@ -170,6 +170,13 @@ STAR_POPULARITY_BOXES = _COHORTS + boxes("(SELECT artist, popularity AS value FR
 
 STAR_DURATION_HISTOGRAM = f"{_COHORTS} {histogram('songs', 'duration_min', 30)}"
 
+STAR_DURATION_POPULARITY = f"""{_COHORTS}
+    SELECT artist, popularity_bin, duration_bin, count(*) AS n_songs,
+           avg(popularity) AS mean_popularity, avg(duration_min) AS mean_duration_min
+    FROM (SELECT *, {bin_of("popularity", 1e-9)} AS popularity_bin, {bin_of("duration_min", 1e-9)} AS duration_bin
+          FROM songs WHERE popularity IS NOT NULL AND duration_min IS NOT NULL)
+    GROUP BY artist, popularity_bin, duration_bin"""
+
 STAR_GENRE_POPULARITY = f"""{_COHORTS}
     SELECT genre, count(*) AS n_songs, avg(popularity) AS mean_popularity FROM songs GROUP BY genre"""
 

@@ -97,8 +97,8 @@ def histogram(table: str, column: str, bins: int) -> str:
         LEFT JOIN observed USING (lo, hi, bin) GROUP BY ALL)"""
 
 
-def bin_of(column: str) -> str:
+def bin_of(column: str, least_range: float = 0) -> str:
     """The column's index among 30 equal bins between its extremes."""
     low, high = f"min({column}) OVER ()", f"max({column}) OVER ()"
     index = f"least(29, floor(30 * ({column} - {low}) / ({high} - {low}) + 1e-9))"
-    return f"(CASE WHEN {low} = {high} THEN 0 ELSE {index} END)::INTEGER"
+    return f"(CASE WHEN {high} - {low} <= {least_range} THEN 0 ELSE {index} END)::INTEGER"
