@@ -129,7 +129,9 @@ def test_the_forest_search_ranks_its_draws_and_tests_the_best(store, sample_dir)
     assert ranking.test_f1[0] == pytest.approx(store.read("class_report").where("label = '1'").first().f1)
 
 
-@pytest.mark.parametrize(("method", "n_settings", "metric", "floor"), [("random", 30, "accuracy", 0.91), ("grid", 36, "f1", 0.55)])
+@pytest.mark.parametrize(
+    ("method", "n_settings", "metric", "floor"), [("random", 30, "accuracy", 0.91), ("grid", 36, "f1", 0.55)]
+)
 def test_the_whole_searches_find_a_good_forest_that_scores_any_table(
     spark, store, sample_dir, awkward_dir, method, n_settings, metric, floor
 ):

@@ -160,7 +160,8 @@ def test_the_layout_of_a_fit_does_not_depend_on_the_cores(spark, on_a_larger_clu
 
 def test_the_kernel_classifier_reaches_the_least_hinge_loss(rings):
     model, rows = classifiers.fit_rbf_svm(rings[0], n_frequencies=32), frame(rings[0], "row_id")
-    lifted, signs = classifiers.fourier_features(np.stack(rows.features), model.frequencies), 2 * rows.label.to_numpy() - 1
+    lifted = classifiers.fourier_features(np.stack(rows.features), model.frequencies)
+    signs = 2 * rows.label.to_numpy() - 1
 
     def objective(weights, intercept):
         return np.maximum(0, 1 - signs * (lifted @ weights + intercept)).sum() + weights @ weights / 2

@@ -10,7 +10,8 @@ from tablelens.sources.tables import constant_table
 from tests.support import assert_rows
 
 SEASON_COLUMNS = (
-    "player_name season age team_abbreviation college country draft_number pts ts_pct ast_pct player_height player_weight"
+    "player_name season age team_abbreviation college country draft_number "
+    "pts ts_pct ast_pct player_height player_weight"
 )
 SEASONS = [
     ("Ann", "2001-02", 20, "AAA", "North", "USA", "1", 10, 0.5, 0.1, 200, 90),
@@ -40,8 +41,8 @@ HITS = [
 
 
 def table_of(spark, dataset, records):
-    rows = [[({"row_id": number} | record).get(name) for name in dataset.columns] for number, record in enumerate(records)]
-    return constant_table(spark, rows, dataset.ddl)
+    numbered = [record | {"row_id": number} for number, record in enumerate(records)]
+    return constant_table(spark, [list(map(record.get, dataset.columns)) for record in numbered], dataset.ddl)
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +53,7 @@ def seasons_and_leaders(spark):
 
 @pytest.fixture(scope="module")
 def hits(spark):
-    song = {"album_single": "single", "album": "Album", "genre_new": "pop", "release_date": "2020-1-5", "top10_dummy": 1}
+    song = dict(album_single="single", album="Album", genre_new="pop", release_date="2020-1-5", top10_dummy=1)
     records = [song | dict(zip(HIT_COLUMNS.split(), row)) for row in HITS]
     records += [song | {"artist": "Cy", "title": f"Filler {number}", "popularity": number} for number in range(30)]
     records += [song | {"artist": "Cy", "title": "Never in a top ten", "popularity": 999, "top10_dummy": 0}]
@@ -91,8 +92,9 @@ def test_colleges_and_teams(seasons_and_leaders):
 
 def test_the_artist_rankings(hits):
     ava, ben, both = ("Ava", 4, 3, 500.0), ("Ben", 5, 2, 7000.0), ("Ava - Ben", 1, 1, None)
-    orders = {"appearances": (ben, ava), "unique_hits": (ava, ben), "hits_first": (ava, ben), "followers_first": (ben, ava)}
-    expected = [(name, place, *artist) for name, order in orders.items() for place, artist in enumerate((*order, both), 1)]
+    by_hits, by_reach = (ava, ben, both), (ben, ava, both)
+    orders = {"appearances": by_reach, "unique_hits": by_hits, "hits_first": by_hits, "followers_first": by_reach}
+    expected = [(name, place, *artist) for name, order in orders.items() for place, artist in enumerate(order, 1)]
     assert_rows(music.artist_rankings(hits), expected)
 
 
@@ -105,4 +107,5 @@ def test_the_market_cohorts_overlap(hits):
 
 def test_the_stars_head_to_head(hits):
     # "One" has 90.5 and "Four" 87.5; "Two" has 70 and "Five" 72.5. Halves round to even, after subtracting.
-    assert_rows(music.head_to_head(hits, music.stars(hits)), [(1, "Ava", "Ben", 90, 88, 3), (2, "Ava", "Ben", 70, 72, -2)])
+    expected = [(1, "Ava", "Ben", 90, 88, 3), (2, "Ava", "Ben", 70, 72, -2)]
+    assert_rows(music.head_to_head(hits, music.stars(hits)), expected)
