@@ -51,7 +51,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind and bring ``n_chars`` up to date. All rows stay, and a null text stays null."""
-    row = F.col("row").withField("text", F.col("masked_text")).withField("n_chars", F.length("masked_text").cast("long"))
+    masked = F.col("masked_text")
+    row = F.col("row").withField("text", masked).withField("n_chars", F.length(masked).cast("long"))
     return find_personal_data(_texts(docs)).select(row.alias("row")).select("row.*")
 
 
