@@ -32,7 +32,10 @@ PHRASES = {
         *("signed by {}", "please contact {}", "Regards, {}", "Herr {}", "Frau {}", "ich heiße {}", "Monsieur {}"),
         *("Madame {}", "je m'appelle {}", "Señor {}", "Señora {}", "me llamo {}"),
     ),
-    "handle": ("username: {}", "username {}", "login: {}", "user = {}", "Benutzername: {}", "usuario: {}", "pseudo: {}"),
+    "handle": (
+        *("username: {}", "username {}", "login: {}", "user = {}"),
+        *("Benutzername: {}", "usuario: {}", "pseudo: {}"),
+    ),
     "secret": (
         *("password: {}", 'password = "{}"', "password is {}", 'token = "{}"', "token: {}", 'api_key = "{}"'),
         *("secret={}", "Bearer {}", "Passwort: {}", "mot de passe: {}", "contraseña: {}"),

@@ -74,7 +74,8 @@ class Tokens:
         self.shapes = np.bitwise_or.reduceat(classes, self.starts).astype(np.int64)
 
         self.origins = offsets_of([len(text) + len(PADDING) for text in texts]) + len(PADDING)
-        self.padding = ranges(np.searchsorted(self.starts, self.origins) - len(PADDING), [len(PADDING)] * len(self.origins))
+        firsts = np.searchsorted(self.starts, self.origins)
+        self.padding = ranges(firsts - len(PADDING), np.full(len(firsts), len(PADDING)))
 
     def __len__(self) -> int:
         return len(self.starts)
@@ -101,6 +102,14 @@ class Tokens:
         earlier, later = mentions[order[:-1]], mentions[order[1:]]
         return [(earlier[joined], later[joined]) for joined in (same_word, same_stem & ~same_word)]
 
+    def labels(self, spans: Sequence[Sequence[Span]], kinds: Sequence[str]) -> np.ndarray:
+        """The reverse of `spans`. Spans of other kinds count as ordinary text."""
+        labels = np.zeros(len(self), np.int64)
+        for text, own in enumerate(spans):
+            for kind, start, end in own:
+                labels[self.overlapping(text, start, end)] = kinds.index(kind) + 1 if kind in kinds else 0
+        return labels
+
     def spans(self, labels: np.ndarray, kinds: Sequence[str]) -> list[list[Span]]:
         """Per text, the runs of tokens with one label other than 0."""
         firsts = np.flatnonzero(changes(labels))
@@ -168,7 +177,8 @@ class SkipChainCrf:
             return pa.table({"shard": shard["shard"][:1]} | parameters)
 
         by_shard = examples.repartitionByRange(shards, "shard").groupBy("shard")
-        results = sorted(by_shard.applyInArrow(train, "shard long, weights array<float>, affinities array<float>").collect())
+        results = by_shard.applyInArrow(train, "shard long, weights array<float>, affinities array<float>")
+        results = sorted(results.collect())
         for name in ("weights", "affinities") if results else ():
             getattr(blank, name).flat = np.mean([result[name] for result in results], axis=0)
         return blank
@@ -214,7 +224,8 @@ class SkipChainCrf:
         for_weights = [np.bincount(features, np.tile(row, n_templates), len(self.weights)) for row in truth - beliefs]
         for_affinities = np.zeros_like(self.affinities)
         for family, ((left, right), (to_left, to_right)) in enumerate(zip(graph.edges, messages)):
-            one, other, potential = beliefs[:, left] / to_left, beliefs[:, right] / to_right, np.exp(self.affinities[family])
+            one, other = beliefs[:, left] / to_left, beliefs[:, right] / to_right
+            potential = np.exp(self.affinities[family])
             expected = potential * ((one / (one * (potential @ other)).sum(axis=0)) @ other.T)
             for_affinities[family] = truth[:, left] @ truth[:, right].T - expected
         for_affinities[1:] += for_affinities[1:].transpose(0, 2, 1).copy()
@@ -227,12 +238,8 @@ class SkipChainCrf:
         for first in range(0, len(examples), EXAMPLES_PER_STEP):
             batch = examples[first : first + EXAMPLES_PER_STEP]
             tokens = Tokens([example["text"] for example in batch])
-            labels = np.zeros(len(tokens), np.int64)
-            for text, example in enumerate(batch):
-                for span in example["spans"] or ():
-                    if span["kind"] in self.kinds:
-                        labels[tokens.overlapping(text, span["start"], span["end"])] = self.kinds.index(span["kind"]) + 1
-            batches.append((self.graph(tokens), labels))
+            spans = [[tuple(span.values()) for span in example["spans"] or ()] for example in batch]
+            batches.append((self.graph(tokens), tokens.labels(spans, self.kinds)))
 
         model = replace(self, weights=self.weights.copy(), affinities=self.affinities.copy())
         # Starting from the knowledge that most tokens are ordinary spares every frequent word from learning it.

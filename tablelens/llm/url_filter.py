@@ -165,8 +165,9 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
     """Counts in four cells: accepted and rejected, first outside and then inside the calibration fold."""
     for batch in batches:
         for rows in bounded_slices(batch["url"], SLICE_BYTES):
-            texts = Texts.of(batch["url"][rows])
-            cell = np.repeat(2 * np.array(batch["held_out"][rows]) + np.array(batch["rejected"][rows]), texts.lengths + 1)
+            urls, rejected, held_out = batch[rows].select(["url", "rejected", "held_out"]).columns
+            texts = Texts.of(urls)
+            cell = np.repeat(2 * np.array(held_out) + np.array(rejected), texts.lengths + 1)
             for codes in gram_codes(texts, order):
                 grams, gram_of = np.unique(codes, return_inverse=True)
                 counts = {f"n{index}": np.bincount(gram_of[cell == index], minlength=len(grams)) for index in range(4)}

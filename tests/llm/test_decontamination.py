@@ -49,8 +49,9 @@ def quoting_corpus(seed):
         for item in rng.choices(items, k=rng.randrange(4)):
             start = rng.choice([0, rng.randrange(len(item))])
             words += prose(rng, rng.choice([0, 5, 500])) + item[start : start + rng.choice([12, 13, 14, 2000])]
-        rows.append((doc_id, rng.choice([" ", ", ", "\n", "_"]).join(rng.choice([word, word.upper()]) for word in words)))
-    odd_items = [(None, "row without an id"), (7, "very same row"), (7, "very same row"), (98, None), (99, "?!"), (97, "école")]
+        recased = [rng.choice([word, word.upper()]) for word in words]
+        rows.append((doc_id, rng.choice([" ", ", ", "\n", "_"]).join(recased)))
+    odd_items = [(None, "row without an id"), *[(7, "very same row")] * 2, (98, None), (99, "?!"), (97, "école")]
     return rows + ODD_ROWS, [(item_id, " ".join(item)) for item_id, item in enumerate(items)] + odd_items
 
 

@@ -1,5 +1,5 @@
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from fractions import Fraction
 
 import numpy as np
@@ -53,7 +53,9 @@ def families(seed):
     return [(doc_id, rng.choice(" \n").join(words)) for doc_id, words in zip(ids, texts)] + ODD_ROWS
 
 
-@pytest.mark.parametrize(("width", "percent", "tile_bytes"), [(5, 80, 2**20), (5, 80, 1500), (2, 55, 4000), (1, 100, 99)])
+@pytest.mark.parametrize(
+    ("width", "percent", "tile_bytes"), [(5, 80, 2**20), (5, 80, 1500), (2, 55, 4000), (1, 100, 99)]
+)
 def test_components_and_link_counts_match_all_pairs(spark, width, percent, tile_bytes):
     rows = families(tile_bytes)
     join = JaccardJoin(width, percent / 100, block_bytes=9000, tile_bytes=tile_bytes)
@@ -64,7 +66,8 @@ def test_components_and_link_counts_match_all_pairs(spark, width, percent, tile_
 def test_one_row_of_each_component_stays(spark, tile_bytes):
     rows = families(7)
     _, _, components = brute_force_links(rows, 5, 80)
-    firsts = {min(group, key=lambda index: (rows[index][0] is None, rows[index][0] or 0, index)) for group in components}
+    order = [(doc_id is None, doc_id or 0, index) for index, (doc_id, _) in enumerate(rows)]
+    firsts = {min(group, key=order.__getitem__) for group in components}
     docs = documents(spark, rows).select("*", *(F.lit(name).alias(name) for name in CLASHING))
     kept = JaccardJoin(block_bytes=9000, tile_bytes=tile_bytes).deduplicate(docs)
     assert_same_rows(kept, [(*rows[index], *CLASHING) for index in firsts])

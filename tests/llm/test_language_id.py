@@ -20,8 +20,8 @@ def labelled(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rng = random.Random(0)
-    rows = [(f"l{language}", invented_text(rng, language, rng.randint(3, 60))) for language in [*range(9), 2, 2, 2] * 60]
+    rng, languages = random.Random(0), [*range(9), 2, 2, 2] * 60
+    rows = [(f"l{language}", invented_text(rng, language, rng.randint(3, 60))) for language in languages]
     return LanguageModel.fit(labelled(spark, [*rows, (None, "ba"), ("xx", None), ("xx", "42")]), calibration_rows=40)
 
 

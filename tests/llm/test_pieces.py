@@ -25,7 +25,8 @@ def unigram_model(path):
         return message(1, message(1, name.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
 
     rng = random.Random(0)
-    names = ["▁", *(lead + "".join(rest) for lead in ("", "▁") for size in (1, 2, 3) for rest in product("abé", repeat=size))]
+    strings = ["".join(letters) for size in (1, 2, 3) for letters in product("abé", repeat=size)]
+    names = ["▁", *strings, *(f"▁{string}" for string in strings)]
     pieces = [piece(name, -rng.uniform(1, 9), 1) for name in names if len(name) == 1 or rng.random() < 0.6]
     keep_spaces = message(3, b"\x20\x00")
     path.write_bytes(b"".join([piece("<unk>", 0, 2), piece("<s>", 0, 3), piece("</s>", 0, 3), *pieces, keep_spaces]))

@@ -15,6 +15,8 @@ from tablelens.llm.pii_examples import planted_examples
 from tablelens.llm.skip_chain import Graph, SkipChainCrf, Tokens
 from tests.llm.support import ODD_ROWS, assert_other_columns_pass, documents
 
+PARTS = [*"a_@.-+ (0", "b.c", "0255", "256", "1.2.", "4111 1111", "1111-1111", "+1 (017) 555-77"]
+
 
 def brute_force(text):
     def digits(match):
@@ -30,7 +32,7 @@ def brute_force(text):
         ("card", r"[0-9]([\x20-]?[0-9])+", lambda match: 14 <= len(digits(match)) <= 19 and passes_luhn(match)),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 10 <= len(digits(match)) <= 15),
     ]
-    return [(kind, *hit.span()) for kind, pattern, valid in rules for hit in re.finditer(pattern, text) if valid(hit[0])]
+    return [(kind, *hit.span()) for kind, form, valid in rules for hit in re.finditer(form, text) if valid(hit[0])]
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +51,7 @@ def masked(spark, tagger, *texts):
 
 
 @settings(max_examples=1000, deadline=None)
-@given(st.lists(st.sampled_from([*"a_@.-+ (0", "b.c", "0255", "256", "1.2.", "4111 1111", "1111-1111", "+1 (017) 555-77"])))
+@given(st.lists(st.sampled_from(PARTS)))
 def test_patterns_match_a_plain_search(parts):
     assert pattern_spans("".join(parts)) == brute_force("".join(parts))
 
@@ -69,10 +71,7 @@ def test_message_passing_is_exact_on_a_chain_and_close_on_a_loop(skips, toleranc
 def test_skip_edges_raise_held_out_recall(corpus, tagger):
     examples = planted_examples(corpus, 600, seed=7).collect()
     tokens = Tokens([example.text for example in examples])
-    truth = np.zeros(len(tokens), int)
-    for text, example in enumerate(examples):
-        for kind, start, end in example.spans:
-            truth[tokens.overlapping(text, start, end)] = tagger.kinds.index(kind) + 1
+    truth = tokens.labels([example.spans for example in examples], tagger.kinds)
     found = tagger.label(tokens)
     chain_only = tagger.propagate(replace(tagger.graph(tokens), skips=[]))[0].argmax(axis=0)
     recall, chain_recall = (np.mean(labels[truth > 0] == truth[truth > 0]) for labels in (found, chain_only))
@@ -81,8 +80,8 @@ def test_skip_edges_raise_held_out_recall(corpus, tagger):
 
 def test_a_label_spreads_to_distant_mentions_but_not_to_other_documents(spark, tagger):
     filler = " and that is the end of it." * 300
-    told, untold = masked(spark, tagger, f"I met Dr. Okafor at noon{filler} Okafor was late, as was OKAFOR.", "Okafor was late.")
-    assert told == f"I met Dr. [NAME] at noon{filler} [NAME] was late, as was [NAME]." and untold == "Okafor was late."
+    told = f"I met Dr. Okafor at noon{filler} Okafor was late, as was OKAFOR."
+    assert masked(spark, tagger, told, "Okafor was late.") == [re.sub("(?i)okafor", "[NAME]", told), "Okafor was late."]
 
 
 def test_masking_odd_and_very_long_texts(spark, tagger):

@@ -27,7 +27,8 @@ def stages(spark, tiny_dir, tmp_path_factory):
     rows = stored_rows(tiny_dir, columns=["doc_id", "text", "lang", "source", "n_chars"])
     words = " ".join(text for _, text, lang, *_ in rows if lang == "en").split()
     long = " ".join(random.Random(0).choices(words, k=60_000))
-    rows += [(doc_id, text, None, None, None) for doc_id, text in [*ODD_ROWS, (8000, long), (8001, long[900:])]] + rows[:5]
+    odd = [*ODD_ROWS, (8000, long), (8001, long[900:])]
+    rows += [(doc_id, text, None, None, None) for doc_id, text in odd] + rows[:5]
     docs = spark.createDataFrame(rows, COLUMNS).select("*", *(F.lit(name).alias(name) for name in EXTRA))
     benchmark = spark.read.parquet(f"{tiny_dir}/benchmark.parquet")
     return [docs, *run_on(spark, tmp_path_factory.mktemp("pipeline"), docs, benchmark)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablelens.llm import quality
 from tests.llm.support import ODD_ROWS, WORD, assert_other_columns_pass, assert_same_rows, documents, repetitive_rows
+from tests.support import assert_rows
 
 COUNTS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -54,11 +55,11 @@ def test_thresholds_follow_language_and_source(corpus):
 def test_sketches_merge_exactly_and_give_quartiles_within_one_percent(corpus):
     measured = quality.measure(corpus)
     parts = [quality.sketch(measured.where(F.crc32("text") % 3 == part)) for part in range(3)]
-    assert_same_rows(quality.merge_sketches(*parts).withColumn("scope", F.to_json("scope")),
-                     map(tuple, quality.sketch(measured).withColumn("scope", F.to_json("scope")).collect()))
+    assert_rows(quality.merge_sketches(*parts), quality.sketch(measured))
 
     found = quality.quartiles(quality.sketch(measured, ())).where("signal = 'word_length'").first()
-    exact = np.quantile([row.word_chars / row.n_words for row in measured.collect()], [0.25, 0.75], method="inverted_cdf")
+    lengths = [row.word_chars / row.n_words for row in measured.collect()]
+    exact = np.quantile(lengths, [0.25, 0.75], method="inverted_cdf")
     assert [found.q1, found.q3] == pytest.approx(exact, rel=0.01)
 
 

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelens.llm.arrays import Texts
+from tablelens.llm.queries import URL_RULES as RULES
 from tablelens.llm.url_filter import MarkovChains, UrlModel, filter_urls, with_rule
 from tests.llm.support import assert_other_columns_pass, assert_same_rows, documents
 
 # All hosts are made up for the tests.
-RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 CASES = [
     ("https://A.Example.ORG/es/x?y#z", "a.example.org", "/es/x", "example.org/es/", "block"),
     ("http://example.org/en/15", "example.org", "/en/15", "example.org/en/1", "block"),
@@ -34,7 +34,7 @@ def pages(spark, urls):
 
 
 def made_up_url(rng, spam):
-    words = ["casino", "win", "pills", "free", "bets", "news"] if spam else ["library", "news", "science", "wiki", "free"]
+    words = ("casino win pills free bets news" if spam else "library news science wiki free").split()
     return f"https://{'-'.join(rng.choices(words, k=2))}.example/{rng.randrange(10**5)}"
 
 
@@ -62,7 +62,8 @@ def test_ratios_match_a_direct_computation(spark):
     good, bad = ([made_up_url(rng, spam) for _ in range(25)] * 2 for spam in (False, True))
     examples = spark.createDataFrame([(url, url in bad) for url in good + bad], "url string, rejected boolean")
     model = UrlModel.fit(examples, order=3)
-    for url, score in pages(spark, [good[0], bad[0], "ftp://ünseen"]).select("url", model.score(F.col("url"))).collect():
+    asked = pages(spark, [good[0], bad[0], "ftp://ünseen"])
+    for url, score in asked.select("url", model.score(F.col("url"))).collect():
         assert score.log_ratio == pytest.approx(witten_bell(bad, url, 3) - witten_bell(good, url, 3))
 
 

@@ -73,7 +73,8 @@ def test_files_hold_one_gzip_member_per_record_and_payloads_of_any_size(spark, t
 
 
 def test_captures_follow_links_in_either_direction_and_across_files(spark, tmp_path):
-    first = [record("warcinfo", "i"), record("request", "q1", "r1"), record("metadata", "m1", "q1"), record("request", "q2")]
+    first = [record("warcinfo", "i"), record("request", "q1", "r1")]
+    first += [record("metadata", "m1", "q1"), record("request", "q2")]
     second = [record("response", "r2", "q2", "m2"), record("response", "r1"), record("response", "r1", body="again")]
     second += [record("metadata", "m2"), record("request", "q3", "gone"), record("resource", None)]
     (tmp_path / "a.warc").write_bytes(b"".join(first))
@@ -103,7 +104,8 @@ def test_an_oversized_capture_is_continued_in_further_rows(spark, tmp_path):
 def test_damage_is_reported_after_the_records_before_it(spark, tmp_path):
     """The archives are corrupted on purpose."""
     good = record("response", "r")
-    damaged = [good + good[:-8], good + b"noise\r\n", gzip.compress(good) + gzip.compress(good)[:30], good + b"WARC/1.0\r\n\r\n"]
+    packed = gzip.compress(good)
+    damaged = [good + good[:-8], good + b"noise\r\n", packed + packed[:30], good + b"WARC/1.0\r\n\r\n"]
     for number, content in enumerate(damaged):
         (tmp_path / f"{number}.warc").write_bytes(content)
     records = warc.read_records(spark, str(tmp_path)).select("position", "record_type")
