@@ -28,6 +28,9 @@ BLOCK_BYTES = 4 * 2**20
 BLOCKS_PER_SHARD = 4
 PARCELS = "shard long, block long, records binary, memo binary"
 
+# The counts that one byte can stand for: small ones exactly, larger ones to within 5%.
+COUNT_STEPS = np.append(np.arange(128), np.geomspace(128, 2**16, 128).round())
+
 
 @dataclass(frozen=True)
 class Block:
@@ -193,13 +196,13 @@ def _parcels(block: int, outbox: Outbox, record: np.dtype, n_shards: int) -> lis
 def counting(kinds: int = 1) -> Reduction:
     """Adds up what `send_counts` sends.
 
-    Within its shard a key is known by 32 bits, and a block reports at most 255 occurrences. Totals
-    are therefore estimates, but equal keys get equal totals and no repeat is ever overlooked.
+    Within its shard a key is known by 32 bits, and a block's count is one of the `COUNT_STEPS`.
+    Totals are therefore estimates, but equal keys get equal totals and no repeat is ever overlooked.
     """
 
     def add_up(records: np.ndarray) -> np.ndarray:
         _, group = group_rows(records["key"])
-        totals = np.column_stack([np.bincount(group, counts) for counts in records["counts"].T])
+        totals = np.column_stack([np.bincount(group, COUNT_STEPS[steps]) for steps in records["counts"].T])
         return np.minimum(totals, 2**16 - 1).astype(np.uint16)[group]
 
     return Reduction(np.dtype([("key", "u4"), ("counts", "u1", (kinds,))]), np.dtype(("u2", (kinds,))), add_up)
@@ -211,7 +214,8 @@ def send_counts(*kinds: np.ndarray, **memo) -> Outbox:
     firsts, group = group_rows(keys)
     parts = np.split(group, offsets_of([len(kind) for kind in kinds])[1:-1])
     counts = np.column_stack([np.bincount(part, minlength=len(firsts)) for part in parts])
-    return Outbox(keys[firsts], {"key": keys[firsts], "counts": np.minimum(counts, 255)}, memo)
+    steps = np.searchsorted(COUNT_STEPS, counts, "right") - 1
+    return Outbox(keys[firsts], {"key": keys[firsts], "counts": steps}, memo)
 
 
 def received_counts(block: Block, *kinds: np.ndarray) -> list[np.ndarray]:

@@ -14,6 +14,7 @@ bytes of a suffix matter here, so the array is built in independent parts:
 
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,7 @@ from tablelens.llm.blocks import BLOCK_BYTES, Block, Blocks, Outbox, Reduction
 RESULT = "n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept_bytes binary"
 
 FRAGMENT_SUFFIXES = 23
+ALL_BITS = ~np.uint32(0)
 CROWDED_PART = 20_000
 
 # Amounts of work per numpy call, chosen to stay within the processor's caches.
@@ -162,6 +164,10 @@ def _doc_ids(block: Block) -> np.ndarray:
     return pc.fill_null(block.table["doc_id"].cast(pa.int64()), LARGEST_ID).to_numpy()
 
 
+def _doc_ids_at(block: Block, places: np.ndarray) -> np.ndarray:
+    return _doc_ids(block)[np.searchsorted(block.texts.offsets, places, "right") - 1]
+
+
 def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Like `group_rows`, for a matrix of bytes and in no particular order."""
     encoded = Texts(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1]).to_arrow().dictionary_encode()
@@ -176,24 +182,46 @@ def _send_parts(block: Block, shape: Shape) -> Outbox:
     return blocks.send_counts(shape.fragments(block.texts, is_copy)[2], is_copy=is_copy)
 
 
+@dataclass(frozen=True)
+class Fragments:
+    """Fragments of a block's text: their start, number of suffixes, part and document."""
+
+    starts: np.ndarray
+    counts: np.ndarray
+    parts: np.ndarray
+    doc_ids: np.ndarray
+
+    def distinct(self, data: np.ndarray, shape: Shape) -> tuple[Self, np.ndarray]:
+        """The different fragments by ascending part, each with its first document, and which each of these is."""
+        examples, group = _distinct(shape.rows(data, self.starts, self.counts))
+        order = np.argsort(self.parts[examples], kind="stable")
+        examples, group = examples[order], np.argsort(order).astype(np.int32)[group]
+        first_docs = group_min(group, self.doc_ids)
+        return Fragments(self.starts[examples], self.counts[examples], self.parts[examples], first_docs), group
+
+    def scatter(self, is_crowded: np.ndarray, data: np.ndarray, shape: Shape) -> Self:
+        """Replace the crowded fragments by one per suffix, in a part named by all of that suffix's string."""
+        pieces = np.where(is_crowded, self.counts, 1)
+        source = owners(pieces)
+        starts, parts, alone = self.starts[source] + ranges(0, pieces), self.parts[source], is_crowded[source]
+        parts[alone] = hash_spans(data, starts[alone], starts[alone] + shape.length)
+        return Fragments(starts, np.where(alone, 1, self.counts[source]), parts, self.doc_ids[source])
+
+
 def _send_fragments(block: Block, shape: Shape, crowded: int) -> Outbox:
-    texts = block.texts
-    starts, counts, parts = shape.fragments(texts, block.memo["is_copy"])
+    data = block.texts.data
+    starts, counts, parts = shape.fragments(block.texts, block.memo["is_copy"])
     sizes = blocks.received_counts(block, parts)[0][:, 0]
+    starts, counts, parts, sizes = (column[sizes > 1] for column in (starts, counts, parts, sizes))
+    different, group = Fragments(starts, counts, parts, _doc_ids_at(block, starts)).distinct(data, shape)
+    is_crowded = np.bincount(group, sizes > crowded) > 0
+    sent, sent_as = different.scatter(is_crowded, data, shape).distinct(data, shape)
 
-    pieces = np.where(sizes > crowded, counts, sizes > 1)
-    source = owners(pieces)
-    starts, counts, parts = starts[source] + ranges(0, pieces), counts[source], parts[source]
-    alone = sizes[source] > crowded
-    counts[alone], parts[alone] = 1, hash_spans(texts.data, starts[alone], starts[alone] + shape.length)
-
-    rows = shape.rows(texts.data, starts, counts)
-    examples, group = _distinct(rows)
-    order = np.argsort(parts[examples], kind="stable")
-    examples, group = examples[order], np.argsort(order).astype(np.int32)[group]
-    first_docs = group_min(group, _doc_ids(block)[np.searchsorted(texts.offsets, starts, "right") - 1])
-    memo = block.memo | {"steps": np.diff(starts, prepend=0).astype(np.int32), "counts": rows[:, 0], "group": group}
-    return Outbox(parts[examples], {"part": parts[examples], "first_doc": first_docs, "fragment": rows[examples]}, memo)
+    # Starts and ranks are mostly ascending, and their differences compress well.
+    memo = {"starts": np.diff(starts, prepend=0), "sent_as": np.diff(sent_as, prepend=0), "is_crowded": is_crowded}
+    memo |= {"counts": counts.astype(np.uint8), "group": group}
+    records = {"part": sent.parts, "first_doc": sent.doc_ids, "fragment": shape.rows(data, sent.starts, sent.counts)}
+    return Outbox(sent.parts, records, block.memo | memo)
 
 
 def _seen_before(records: np.ndarray, shape: Shape) -> np.ndarray:
@@ -209,7 +237,7 @@ def _seen_before(records: np.ndarray, shape: Shape) -> np.ndarray:
     bits = np.zeros(len(examples), np.uint32)
     for chosen in np.split(mixed, np.flatnonzero(changes(lot)))[1:]:
         bits[chosen] = _sort_and_compare(records["fragment"][examples[chosen]], first_docs[chosen], shape)
-    return np.where(first_docs[group] < records["first_doc"], np.uint32(2**shape.span - 1), bits[group])
+    return np.where(first_docs[group] < records["first_doc"], ALL_BITS, bits[group])
 
 
 def _sort_and_compare(rows: np.ndarray, first_docs: np.ndarray, shape: Shape) -> np.ndarray:
@@ -223,12 +251,24 @@ def _sort_and_compare(rows: np.ndarray, first_docs: np.ndarray, shape: Shape) ->
     return np.bincount(fragment[is_seen], 1 << place[is_seen], len(rows))
 
 
+def _seen_bits(block: Block, doc_ids: np.ndarray) -> np.ndarray:
+    """Carry the replies back to all fragments. One that the block has in an earlier document is seen entirely."""
+
+    def of_members(bits: np.ndarray, group: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        return np.where(group_min(group, ids)[group] < ids, ALL_BITS, bits[group])
+
+    group, counts, is_crowded = (block.memo[name] for name in ("group", "counts", "is_crowded"))
+    pieces = np.where(is_crowded, group_min(group, counts.astype(np.int64)), 1)
+    source = owners(pieces)
+    bits = of_members(block.replies, np.cumsum(block.memo["sent_as"]), group_min(group, doc_ids)[source])
+    gathered = np.bincount(source, np.where(is_crowded[source], (bits & 1) << ranges(0, pieces), bits))
+    return of_members(gathered.astype(np.uint32), group, doc_ids) & ~(ALL_BITS << counts)
+
+
 def _cut(block: Block, shape: Shape) -> list:
     texts, memo = block.texts, block.memo
-    starts, group = np.cumsum(memo["steps"]), memo["group"]
-    ids = _doc_ids(block)[np.searchsorted(texts.offsets, starts, "right") - 1]
-    every_bit = (np.uint32(1) << memo["counts"]) - np.uint32(1)
-    bits = np.where(group_min(group, ids)[group] < ids, every_bit, block.replies[group] & every_bit)
+    starts = np.cumsum(memo["starts"])
+    bits = _seen_bits(block, _doc_ids_at(block, starts))
 
     # A run of set bits begins and ends where a bit differs from the one before it.
     edges = np.flatnonzero(np.unpackbits((bits ^ bits << 1).astype("<u4").view(np.uint8), bitorder="little"))

@@ -6,6 +6,7 @@ from itertools import groupby
 import numpy as np
 import pytest
 
+from tablelens.llm.blocks import counting, send_counts
 from tablelens.llm.suffix_dedup import remove_seen_strings, suffix_array
 from tests.llm.support import ODD_ROWS, assert_other_columns_pass, documents, prose, repetitive_rows
 
@@ -58,6 +59,14 @@ def test_very_long_texts_and_a_line_in_most_documents(spark):
     assert_like_brute_force(spark, rows, 50, crowded=300)
 
 
+def test_counts_are_never_too_low_to_show_a_repeat_or_a_crowd():
+    sizes = np.array([1, 2, 127, 300, 30_000])
+    keys, adding = np.repeat(np.arange(5, dtype=np.uint64), sizes), counting()
+    sent = send_counts(keys).records
+    totals = adding.reduce(np.rec.fromarrays([sent["key"], sent["counts"]], adding.record))
+    assert totals[:, 0] == pytest.approx(sizes, rel=0.05)
+
+
 def test_empty_tables_and_extra_columns(spark):
     assert remove_seen_strings(documents(spark, [])).count() == 0
     assert_other_columns_pass(documents(spark, ODD_ROWS), remove_seen_strings, "n_bytes")
