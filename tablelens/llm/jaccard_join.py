@@ -8,7 +8,8 @@ similarity joins": similar sets must agree in some segment, or differ there by a
 3. The others index their segments and one-deletion neighbourhoods, learn the lengths of the
    inverted lists, and allocate their probes to the shortest.
 4. Lists are never expanded into pairs. Each probed list is named after its first node, its *leader*,
-   so the many lists of a group of near copies fold into a few *circles* of probers and listed nodes.
+   and then after that node's own first leader. The many lists of a group of near copies thus fold
+   into one or a few *circles* of probers and listed nodes.
 5. Circles are verified on the words themselves, in tiles of bounded size. A tile returns one row
    per node, with its link count and a spanning edge, and the edges give the components.
 """
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.columns import nulls_last_key
 from tablelens.llm import blocks
-from tablelens.llm.arrays import GOLDEN, LARGEST_ID, group_min, group_rows, list_array, owners
+from tablelens.llm.arrays import GOLDEN, LARGEST_ID, group_min, group_rows, list_array, mix, owners
 from tablelens.llm.blocks import BLOCK_BYTES, Block, Blocks, Outbox, Reduction
 from tablelens.llm.components import connected_components, local_roots
 from tablelens.llm.frames import join_salted
@@ -37,7 +38,7 @@ TILE_NODES = 1024
 TOKENS_AT_ONCE = 2048
 
 CANDIDATES = (
-    "row long, doc_id long, node long, copies long, n_shingles long, "
+    "block long, row long, doc_id long, node long, copies long, n_shingles long, "
     "text string, probing array<long>, listed array<long>"
 )
 
@@ -98,7 +99,8 @@ class JaccardJoin:
             .exchange(self._send_subsets, blocks.counting())
             .exchange(self._send_neighbourhoods, blocks.counting(kinds=2))
             .exchange(self._send_probes, LEADER_CHOICE)
-            .map(_circles, f"block long, {CANDIDATES}")
+            .exchange(_send_leaders, LEADER_CHOICE)
+            .map(_circles, CANDIDATES)
         )
 
     def _sets(self, block: Block, chosen: np.ndarray) -> Sets:
@@ -237,16 +239,28 @@ def _choose_leaders(records: np.ndarray) -> np.ndarray:
 LEADER_CHOICE = Reduction(np.dtype([("key", "u8"), ("leader", "i8"), ("probed", "?")]), np.dtype("i8"), _choose_leaders)
 
 
+def _memberships(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct (document, leader, whether it probes) among the replies of `LEADER_CHOICE`, in order."""
+    entries = block.memo["doc"], block.replies[block.memo["group"]], block.memo["is_probe"]
+    entries = [column[entries[1] != LARGEST_ID] for column in entries]
+    firsts, _ = group_rows(*entries)
+    return tuple(column[firsts] for column in entries)
+
+
+def _send_leaders(block: Block) -> Outbox:
+    """Ask for the first leader of each leader, and tell that of each own node."""
+    doc, leader, is_probe = _memberships(block)
+    keys = mix(np.append(leader, block.first_row + doc).astype(np.uint64))
+    firsts, group = group_rows(keys)
+    records = {"key": keys[firsts], "leader": group_min(group, np.tile(leader, 2)), "probed": True}
+    return Outbox(keys[firsts], records, block.memo | {"doc": doc, "is_probe": is_probe, "group": group[: len(doc)]})
+
+
 def _circles(block: Block) -> list:
     memo, n_rows = block.memo, len(block.table)
-    leaders, circles = block.replies[memo["group"]], []
-    for has_role in (memo["is_probe"], ~memo["is_probe"]):
-        seated = has_role & (leaders != LARGEST_ID)
-        doc, leader = memo["doc"][seated], leaders[seated]
-        firsts, _ = group_rows(doc, leader)
-        circles.append(list_array(doc[firsts], n_rows, leader[firsts]))
-    has_circle = np.bincount(memo["doc"][leaders != LARGEST_ID], minlength=n_rows) > 0
-    text = pc.if_else(has_circle, block.table["text"], None)
+    doc, leader, is_probe = _memberships(block)
+    circles = [list_array(doc[has_role], n_rows, leader[has_role]) for has_role in (is_probe, ~is_probe)]
+    text = pc.if_else(np.bincount(doc, minlength=n_rows) > 0, block.table["text"], None)
     identity = [np.full(n_rows, block.first_row), block.rows, block.table["doc_id"]]
     return [*identity, memo["copies"]["first"], memo["copies"]["copies"], memo["sizes"], text, *circles]
 

@@ -117,8 +117,10 @@ class Segments:
 
         Level 1 finds the sets with the same segment, and level 2 also those one token away. A set
         that is not found differs in each segment by at least its level, and so by too much in all.
+        Probing for an empty subset is the last resort, as the sets that it finds are all strangers.
         """
-        costs = np.column_stack((equal_cost, np.maximum(equal_cost, near_cost))).ravel()
+        has_tokens = np.bincount(self.segment_of, minlength=len(self.division_of))[:, None] > (0, 1)
+        costs = np.where(has_tokens, np.column_stack((equal_cost, np.maximum(equal_cost, near_cost))), np.inf).ravel()
         cheapest_first = np.lexsort((costs, np.repeat(self.division_of, 2)))
         taken = cheapest_first[ranges(2 * offsets_of(self.counts)[:-1], self.need)]
         return np.bincount(taken // 2, minlength=len(self.division_of))
