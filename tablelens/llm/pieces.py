@@ -11,7 +11,7 @@ text whose second-best paths lose least: a path that strays anywhere else cannot
 
 import heapq
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count, islice, pairwise
 from typing import Self
@@ -28,7 +28,7 @@ from tablelens.llm.arrays import Texts, changes, list_array, offsets_of, owners,
 from tablelens.llm.frames import in_slices, with_fields
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
 
 # SentencePiece's mark for a space, its spelling of an unknown piece, and how far below all others that scores.
 SPACE_MARK, UNKNOWN_TEXT, UNKNOWN_PENALTY = "▁", " ⁇ ", 10
@@ -43,14 +43,14 @@ ENCODING = (
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The pieces of a model file.
+    """The pieces of a model file. The last of the ``spellings`` serves all ids that it does not have.
 
     ``fallback`` has the id for each byte of a character without a piece, or -1 to write nothing.
     In the ``trie``, entry ``i`` is ``parent << 8 | byte`` of node ``i + 1``, where piece ``piece_at[i]`` ends.
     """
 
     ids: dict[bytes, int]
-    spellings: list[bytes]
+    spellings: pa.Array
     scores: np.ndarray
     fallback: np.ndarray
     fallback_score: float
@@ -88,6 +88,7 @@ class Vocabulary:
             scores[list(ids.values())] = np.log(frequencies / frequencies.sum()).astype(np.float32)
         fallback_score = scores[list(ids.values())].min() - UNKNOWN_PENALTY
         prefix = " " if model.normalize("a").startswith(SPACE_MARK) else ""
+        spellings = pa.array([*spellings, UNKNOWN_TEXT.encode()], pa.large_binary())
         return cls(ids, spellings, scores, fallback, fallback_score, prefix, *_index(ids))
 
     def encode(self, docs: DataFrame, n_best: int = 4) -> DataFrame:
@@ -98,31 +99,30 @@ class Vocabulary:
         encoded whole, and a null or empty one has no ids. Between tied paths, that with the longer
         last piece is the best, so repeated texts get the same result wherever they are.
         """
-        if n_best < 1:
-            raise ValueError("n_best must be at least 1")
-        encode = in_slices(lambda texts: _encode(self, texts, n_best), ENCODING, SLICE_BYTES)
-        return with_fields(docs, encode(F.col("text").cast("string")))
+        return self._with_encoding(docs, n_best, lambda texts: _encode(self, texts, n_best), ENCODING)
 
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids, or null for null.
 
         Control ids write nothing, null and foreign ids read as unknown, and broken UTF-8 becomes U+FFFD.
         """
-        spellings, prefix = pa.array([*self.spellings, UNKNOWN_TEXT.encode()], pa.large_binary()), self.prefix
+        return in_slices(lambda lists: [_decode(self, lists)], "text string", SLICE_BYTES)(ids)["text"]
 
-        def compute(lists: pa.Array) -> list:
-            flat = pc.fill_null(lists.flatten(), -1).to_numpy()
-            spelled = Texts.of(spellings.take(np.where((flat < 0) | (flat >= len(spellings)), len(spellings) - 1, flat)))
-            bounds = spelled.offsets[offsets_of(pc.fill_null(lists.value_lengths(), 0).to_numpy())]
-            texts = [str(spelled.data[start:end], "utf-8", "replace") for start, end in pairwise(bounds)]
-            return [pa.array([text.removeprefix(prefix) for text in texts], pa.string(), np.array(lists.is_null()))]
+    def encode_and_check(self, docs: DataFrame, n_best: int = 4) -> DataFrame:
+        """`encode`, and add ``n_pieces`` and ``round_trip``: whether the ids decode to the text, null being empty."""
 
-        return in_slices(compute, "text string", SLICE_BYTES)(ids)["text"]
+        def compute(texts: pa.Array) -> list:
+            ids, *others = _encode(self, texts, n_best)
+            round_trip = pc.equal(_decode(self, ids), pc.fill_null(texts, ""))
+            return [ids, *others, ids.value_lengths().cast(pa.int64()), round_trip]
 
-    def encode_and_check(self, docs: DataFrame, n_best: int = 4) -> DataFrame:
-        """`encode`, and add ``n_pieces`` and ``round_trip``: whether the ids decode to the text, or to none for none."""
-        same = self.decode(F.col("ids")) == F.coalesce(F.col("text").cast("string"), F.lit(""))
-        return self.encode(docs, n_best).withColumns({"n_pieces": F.size("ids").cast("long"), "round_trip": same})
+        return self._with_encoding(docs, n_best, compute, f"{ENCODING}, n_pieces long, round_trip boolean")
+
+    @staticmethod
+    def _with_encoding(docs: DataFrame, n_best: int, compute: Callable[[pa.Array], list], schema: str) -> DataFrame:
+        if n_best < 1:
+            raise ValueError("n_best must be at least 1")
+        return with_fields(docs, in_slices(compute, schema, SLICE_BYTES)(F.col("text").cast("string")))
 
 
 def segmentations(ids: Column, alternatives: Column) -> Column:
@@ -275,3 +275,11 @@ def _encode(vocabulary: Vocabulary, column: pa.Array, n_best: int) -> list:
 
     others = [alternatives(*bounds, score) for bounds, score in zip(pairwise(firsts.tolist()), scores.tolist())]
     return [pa.ListArray.from_arrays(places[firsts], by_word.values), scores, pa.array(others, ALTERNATIVES)]
+
+
+def _decode(vocabulary: Vocabulary, lists: pa.Array) -> pa.Array:
+    ids, foreign = pc.fill_null(lists.flatten(), -1).to_numpy(), len(vocabulary.spellings) - 1
+    spelled = Texts.of(vocabulary.spellings.take(np.where((ids < 0) | (ids > foreign), foreign, ids)))
+    bounds = spelled.offsets[offsets_of(pc.fill_null(lists.value_lengths(), 0).to_numpy())]
+    texts = (str(spelled.data[start:end], "utf-8", "replace") for start, end in pairwise(bounds))
+    return pa.array([text.removeprefix(vocabulary.prefix) for text in texts], pa.string(), np.array(lists.is_null()))
