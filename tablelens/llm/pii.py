@@ -66,7 +66,7 @@ PATTERNS = {
 }
 
 
-def fit_tagger(docs: DataFrame, n_examples: int = 3000) -> SkipChainCrf:
+def fit_tagger(docs: DataFrame, n_examples: int = 8000) -> SkipChainCrf:
     """A tagger trained on `planted_examples`. With annotated texts, use `SkipChainCrf.fit` instead."""
     return SkipChainCrf.fit(planted_examples(docs, n_examples), KINDS)
 

@@ -20,11 +20,16 @@ SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.
 EXCERPT_CHARACTERS = 400
 
 # How often a planted value comes back. Decoys do so more, since repetition alone must prove nothing.
-REPEATS, DECOY_REPEATS = (0, 0, 0, 0, 1, 1, 2, 2, 4), (0, 0, 1, 2, 3, 8)
+REPEATS, DECOY_REPEATS = (0, 0, 0, 0, 1, 1, 2, 2, 4), (0, 0, 0, 0, 1, 1, 2, 2, 3, 6, 20)
 
 # Surroundings that say nothing about what stands in them.
 NEUTRAL = ("{}", "{}", "{},", "{}.", "({})", ". {}", ". {}", ".\n{}", "in {}", "is {}", "by {}", "to {}", "de {}")
 
+
+def _assignments(*names: str) -> tuple[str, ...]:
+    return tuple(name + form for name in names for form in (": {}", "={}", " = {}", ' = "{}"', ': "{}"'))
+
+
 # Phrases that introduce each kind, in English, German, French and Spanish.
 PHRASES = {
     "name": (
@@ -32,26 +37,23 @@ PHRASES = {
         *("signed by {}", "please contact {}", "Regards, {}", "Herr {}", "Frau {}", "ich heiße {}", "Monsieur {}"),
         *("Madame {}", "je m'appelle {}", "Señor {}", "Señora {}", "me llamo {}"),
     ),
-    "handle": (
-        *("username: {}", "username {}", "login: {}", "user = {}"),
-        *("Benutzername: {}", "usuario: {}", "pseudo: {}"),
-    ),
+    "handle": _assignments("username", "login", "user", "Benutzername", "usuario", "pseudo"),
     "secret": (
-        *("password: {}", 'password = "{}"', "password is {}", 'token = "{}"', "token: {}", 'api_key = "{}"'),
-        *("secret={}", "Bearer {}", "Passwort: {}", "mot de passe: {}", "contraseña: {}"),
+        *_assignments("password", "passwd", "token", "secret", "api_key", "Passwort", "mot de passe", "contraseña"),
+        *("password is {}", "Bearer {}", "Bearer {}"),
     ),
     "account": (*NEUTRAL, "account {}", "card {}", "IBAN {}", "Konto {}", "compte {}", "cuenta {}"),
 }
 
 # Phrases for proper nouns and values that are nobody's personal data.
-DECOY_PHRASES = (*NEUTRAL, 'mode = "{}"', "size={}", "version {}", "page {}", "Topic: {}", "it is {}", '"{}"')
+DECOY_PHRASES = (*NEUTRAL * 2, *_assignments("mode", "Topic"), "version {}", "page {}", "it is {}", '"{}"')
 HARMLESS_USES = (
     *("Dear customer,", "the password is wrong", "the user can", "a token of thanks", "the name is long"),
     *("please contact us", "a secret place", "take account of", "the card game", "the login page", "the author of"),
 )
 
 
-def planted_examples(docs: DataFrame, n_examples: int = 3000, seed: int = DEFAULT_SEED) -> DataFrame:
+def planted_examples(docs: DataFrame, n_examples: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """``n_examples`` rows of ``text`` and ``spans``, from as many random excerpts at most; none are needed."""
     start = random_index(F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(1)), seed, "excerpt", "text") + 1
     sample = at_most(docs.select("doc_id", F.col("text").cast("string")), n_examples, ["doc_id", "text"], seed)
@@ -66,8 +68,11 @@ def _example(rng: random.Random, excerpt: str) -> tuple[str, list[tuple]]:
     recase = rng.choices((str, str.upper, str.title), weights=(18, 1, 1))[0]
     parts = [("{}", word, None) for word in recase(excerpt).split(" ")]
     planted = [("{}", rng.choice(HARMLESS_USES), None)]
-    for kind in rng.choices(KINDS, weights=(4, 1, 2, 1), k=rng.randint(1, 4)):
+    for kind in rng.choices(KINDS, weights=(4, 1, 3, 1), k=rng.randint(1, 5)):
         planted += _mentions(rng, PHRASES[kind], _personal_value(rng, kind), kind)
+    if rng.random() < 0.2:
+        access_key = _draw(rng, rng.choice([string.ascii_uppercase, string.ascii_letters]) + string.digits, 16, 40)
+        planted += _mentions(rng, NEUTRAL, access_key, "secret")
     planted += _mentions(rng, DECOY_PHRASES, _personal_value(rng, "name"), None)
     planted += _mentions(rng, DECOY_PHRASES, _harmless_value(rng), None)
     for part in planted:
@@ -84,7 +89,8 @@ def _example(rng: random.Random, excerpt: str) -> tuple[str, list[tuple]]:
 
 def _mentions(rng: random.Random, phrases: tuple[str, ...], value: str, kind: str | None) -> list[tuple]:
     short = value.split()[-1] if value[0].isalpha() else value
-    variants = [value, short, short, short, short.upper(), short + "s" * short.isalpha()]
+    inflected = [short + ending * short.isalpha() for ending in ("s", "a", "en")]
+    variants = [value, value, *[short] * 6, short.upper(), *inflected]
     repeats = rng.choices(variants, k=rng.choice(REPEATS if kind else DECOY_REPEATS))
     return [(rng.choice(phrases), value, kind), *((rng.choice(NEUTRAL), variant, kind) for variant in repeats)]
 
@@ -104,8 +110,8 @@ def _personal_value(rng: random.Random, kind: str) -> str:
         "name": [_word(rng).title(), f"{_word(rng)} {_word(rng)}".title()],
         "handle": [_word(rng) + _draw(rng, string.digits, 1, 4), f"{_word(rng)}_{rng.randrange(100)}"],
         "secret": [
-            _draw(rng, "0123456789abcdef", 24, 64),
-            _draw(rng, "0123456789ABCDEF", 24, 64),
+            _draw(rng, "0123456789abcdef", 12, 48),
+            _draw(rng, "0123456789ABCDEF", 12, 48),
             _draw(rng, letters_and_digits, 8, 44),
             _word(rng).title() + _draw(rng, string.digits, 1, 4),
         ],

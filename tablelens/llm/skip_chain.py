@@ -25,18 +25,22 @@ Span = tuple[str, int, int]
 
 # Classes of characters, as bits. White space other than the line break has none.
 UPPER, LOWER, DIGIT, CASELESS, MARK = 1, 2, 4, 8, 16
+# A token's shape is the classes that it has, and two more bits.
+INITIAL, MOSTLY_DIGITS = 32, 64
 LENGTH_STEPS = (2, 3, 4, 5, 7, 9, 12, 16, 24)
 
 # Which neighbours' words and shapes a token is judged by.
 WORD_OFFSETS, SHAPE_OFFSETS = (-3, -2, -1, 0, 1), (-1, 0, 1)
-N_SHAPES = 64
+N_SHAPES = 128
 PADDING = "\n" * 3
 
-STEM_CHARACTERS = 5
+STEM_CHARACTERS, ENDING_CHARACTERS = 6, 2
 SWEEPS = 6
 
-LEARNING_RATE, WEIGHT_DECAY, EXAMPLES_PER_STEP = 0.5, 0.0005, 8
-ORDINARY_PRIOR = 7
+LEARNING_RATE, WEIGHT_DECAY, EXAMPLES_PER_STEP = 0.8, 0.0003, 16
+
+# Training starts from these log-odds that a token is ordinary, and that two mentions agree.
+ORDINARY_PRIOR, AGREEMENT_PRIOR = 7, 6
 
 
 def _character_class(character: str) -> int:
@@ -68,10 +72,11 @@ class Tokens:
         self.ends = np.flatnonzero((classes > 0) & ~continues[1:]) + 1
         self.words = self._hashes(self.starts, self.ends)
 
-        # A shape is the classes that a token has, with a capital initial kept apart from other capitals.
         has_initial = classes[self.starts] == UPPER
-        classes[self.starts[has_initial]] = 2 * MARK
+        classes[self.starts[has_initial]] = INITIAL
         self.shapes = np.bitwise_or.reduceat(classes, self.starts).astype(np.int64)
+        digits = np.bincount(np.searchsorted(self.ends, np.flatnonzero(classes == DIGIT), "right"), minlength=len(self))
+        self.shapes[2 * digits > self.ends - self.starts] |= MOSTLY_DIGITS
 
         self.origins = offsets_of([len(text) + len(PADDING) for text in texts]) + len(PADDING)
         firsts = np.searchsorted(self.starts, self.origins)
@@ -88,19 +93,21 @@ class Tokens:
         return slice(np.searchsorted(self.ends, origin + start, "right"), np.searchsorted(self.starts, origin + end))
 
     def skip_edges(self, is_rare: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Chains through the rare words with a capital or a digit: equal ones, then those with an equal stem.
+        """Chains through the rare words with a capital or a digit: of equal ones, and of similar ones.
 
-        A mention is joined only to the next, so a word that is repeated n times makes n - 1 edges.
+        Similar words have the same stem and nearly the same length. A mention is joined only to the
+        next, so a word that is repeated n times makes n - 1 edges.
         """
-        stands_out = self.shapes & (2 * MARK | UPPER | DIGIT) > 0
-        mentions = np.flatnonzero(is_rare & stands_out & (self.ends - self.starts > 2))
+        stands_out, lengths = self.shapes & (INITIAL | UPPER | DIGIT) > 0, self.ends - self.starts
+        mentions = np.flatnonzero(is_rare & stands_out & (lengths > 2))
         starts, words = self.starts[mentions], self.words[mentions]
         stems = self._hashes(starts, np.minimum(self.ends[mentions], starts + STEM_CHARACTERS))
         text = np.searchsorted(self.origins, starts, "right")
         order = np.lexsort((words, stems, text))
         same_stem, same_word = (~changes(text[order], key[order])[1:] for key in (stems, words))
         earlier, later = mentions[order[:-1]], mentions[order[1:]]
-        return [(earlier[joined], later[joined]) for joined in (same_word, same_stem & ~same_word)]
+        similar = same_stem & ~same_word & (np.abs(lengths[earlier] - lengths[later]) <= ENDING_CHARACTERS)
+        return [(earlier[joined], later[joined]) for joined in (same_word, similar)]
 
     def labels(self, spans: Sequence[Sequence[Span]], kinds: Sequence[str]) -> np.ndarray:
         """The reverse of `spans`. Spans of other kinds count as ordinary text."""
@@ -154,9 +161,9 @@ class SkipChainCrf:
         examples: DataFrame,
         kinds: Sequence[str],
         max_fit_rows: int = 20_000,
-        vocabulary_size: int = 2000,
+        vocabulary_size: int = 1000,
         shards: int = 4,
-        epochs: int = 12,
+        epochs: int = 8,
     ) -> Self:
         """Learn from a sample of at most ``max_fit_rows`` rows with ``text`` and ``spans`` (kind, start, end).
 
@@ -242,8 +249,8 @@ class SkipChainCrf:
             batches.append((self.graph(tokens), tokens.labels(spans, self.kinds)))
 
         model = replace(self, weights=self.weights.copy(), affinities=self.affinities.copy())
-        # Starting from the knowledge that most tokens are ordinary spares every frequent word from learning it.
         model.weights[-_template_sizes(self.vocabulary)[-1] :, 0] = ORDINARY_PRIOR
+        model.affinities[1:] = AGREEMENT_PRIOR * (np.eye(len(self.kinds) + 1) - 1)
         parameters = model.weights, model.affinities
         squares = [np.ones_like(values) for values in parameters]
         for graph, labels in batches * epochs:

@@ -90,6 +90,7 @@ def test_masking_odd_and_very_long_texts(spark, tagger):
         "": "",
         "😀 é jo.1@mail.example.com, 10.0.0.255 or +1 (017) 555-7713": "😀 é [EMAIL], [IP] or [PHONE]",
         "pay 4111 1111 1111 1111 to 4111111111111112 in 2024": "pay [CARD] to [ACCOUNT] in 2024",
+        "so password=9855ae4fa49702326c and ZQXKSJDZWJNP6ZRYWK44 too": "so password=[SECRET] and [SECRET] too",
         "both +378282246310005 at once": "both [PHONE] at once",
         'the token = "04dbebab91ab85687d33eeaaf9ac699e1188f962" is': 'the token = "[SECRET]" is',
         "x" * 300_000 + " @ " + "of the " * 100_000 + "a@b.cc": "x" * 300_000 + " @ " + "of the " * 100_000 + "[EMAIL]",
