@@ -6,6 +6,8 @@ quarter of the k-grams are kept. Training and benchmark fingerprints are joined,
 extended over the words on both sides, which also weeds out colliding hashes.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,24 +52,24 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     return unboxed(join_lookup(keyed, found, ["doc", "version"]), results)
 
 
-def winnow(words: Column, guarantee: Column) -> Column:
+def winnow(words: Column, guarantee: int) -> Column:
     """The places, from 1, of the k-grams that have the least hash among some ``guarantee`` consecutive words."""
-    k = _gram_length(guarantee)
-
-    def ranked_grams(hashes: Column) -> Column:
-        places = F.sequence(F.lit(1), F.size(hashes) - k + 1)
-        return F.transform(places, lambda at: F.xxhash64(F.slice(hashes, at, k)).bitwiseAND(~PLACE_MASK) + at)
+    k = (guarantee + 1) // 2
+    grams = F.transform(_sliding(words, k, F.xxhash64), lambda gram, at: F.xxhash64(gram).bitwiseAND(~PLACE_MASK) + at)
+    minima = F.slice(_sliding(grams, guarantee - k + 1, F.least), 1, F.size(words) - guarantee + 1)
+    places = F.transform(F.array_distinct(minima), lambda gram: gram.bitwiseAND(PLACE_MASK).cast("int") + 1)
+    return F.when(F.size(words) >= guarantee, places)
 
-    def minima(grams: Column) -> Column:
-        places = F.sequence(F.lit(1), F.size(grams) - guarantee + k)
-        return F.array_distinct(F.transform(places, lambda at: F.array_min(F.slice(grams, at, guarantee - k + 1))))
 
-    least = bind(bind(F.transform(words, lambda word: F.xxhash64(word)), ranked_grams), minima)
-    return F.when(F.size(words) >= guarantee, F.transform(least, lambda gram: gram.bitwiseAND(PLACE_MASK).cast("int")))
+def _sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each element with the next ``width - 1``, in a number of passes that is logarithmic in the width."""
+    if width == 1:
+        return values
 
+    def widen(narrow: Column) -> Column:
+        return F.transform(narrow, lambda value, index: combine(value, F.get(narrow, index + width // 2)))
 
-def _gram_length(guarantee: Column) -> Column:
-    return F.shiftright(guarantee + 1, 1)
+    return bind(_sliding(values, width - width // 2, combine), widen)
 
 
 def _words(text: Column) -> Column:
@@ -87,13 +89,15 @@ def _fingerprints(texts: DataFrame, guarantees: Column, window: int) -> DataFram
     keys, at = [name for name in texts.columns if name != "text"], F.col("at")
     cut = texts.select(*keys, F.posexplode(bind(_words(F.col("text")), stretches)).alias("stretch", "words"))
     cut = cut.withColumn("guarantee", F.explode(guarantees))
-    picked = cut.withColumn("places", winnow(F.col("words"), F.col("guarantee")))
-    reach = F.least(at - 1, F.lit(window - 1))
+    possible = [window, *(2**power for power in range((window - 1).bit_length()))]
+    places = [F.when(F.col("guarantee") == guarantee, winnow(F.col("words"), guarantee)) for guarantee in possible]
+    k, reach = F.shiftright(F.col("guarantee") + 1, 1), F.least(at - 1, F.lit(window - 1))
     # A plain explode would make Spark winnow a second time, to filter out empty arrays.
-    return (picked.withColumn("at", F.explode_outer("places")).where(at.isNotNull())).select(
+    picked = cut.withColumn("places", F.coalesce(*places)).withColumn("at", F.explode_outer("places"))
+    return picked.where(at.isNotNull()).select(
         *keys,
         "guarantee",
-        F.xxhash64("guarantee", F.slice("words", at, _gram_length(F.col("guarantee")))).alias("fingerprint"),
+        F.xxhash64("guarantee", F.slice("words", at, k)).alias("fingerprint"),
         (F.col("stretch").cast("long") * STRETCH_WORDS + at - 1).alias("place"),
         F.slice("words", at - reach, reach).alias("behind"),
         F.slice("words", at, window).alias("ahead"),
