@@ -20,6 +20,7 @@ from tablelens.functions.randomness import DEFAULT_SEED, random_index
 from tablelens.llm.arrays import Texts, owners, ranges
 from tablelens.llm.calibration import platt_scaling, sigmoid
 from tablelens.llm.frames import bounded_slices, in_slices, lower_ascii, with_fields
+from tablelens.operators.ranking import with_position
 
 # Marks for the two ends of a URL: bytes that UTF-8 never uses.
 BEGIN, END = 0xFE, 0xFF
@@ -96,7 +97,9 @@ class UrlModel:
         schema = ", ".join(f"{name} long" for name in ["gram", *cells])
         counted = examples.mapInArrow(lambda batches: _count_grams(batches, order), schema)
         counted = counted.groupBy("gram").agg(*(F.sum(cell).alias(cell) for cell in cells))
-        kept = counted.orderBy(F.expr(" + ".join(cells)).desc(), "gram").limit(max_grams).toArrow().sort_by("gram")
+        # A plain top-n would bring that many rows from every partition together in one place.
+        ranked = with_position(counted, [F.expr(" + ".join(cells)).desc(), "gram"])
+        kept = ranked.where(F.col("position") <= max_grams).drop("position").toArrow().sort_by("gram")
         grams = kept["gram"].to_numpy()
         others, fifth = np.array([kept[cell].to_numpy() for cell in cells]).reshape(2, 2, len(grams))
 
