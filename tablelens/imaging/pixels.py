@@ -57,13 +57,14 @@ def _interpolate(picture: np.ndarray, rows: np.ndarray, columns: np.ndarray) ->
     rows, columns = rows.clip(0, height - 1), columns.clip(0, width - 1)
     top, left = np.floor(rows), np.floor(columns)
     down, across = rows - top, columns - left
-    corner = top.astype(np.intp) * width + left.astype(np.intp)
-    planes = picture.reshape(-1, channels).T.astype(rows.dtype, order="C")
+    corner = (top.astype(np.int32) * width + left.astype(np.int32)).astype(np.intp)
+    # A pixel past the edge is only ever given weight 0.
+    planes = np.zeros((channels, (height + 1) * width + 1), rows.dtype)
+    planes[:, : height * width] = picture.reshape(-1, channels).T
 
-    def along_row(start: np.ndarray) -> np.ndarray:
-        # An index past the edge is only ever given weight 0.
-        first, second = planes.take(start, axis=1, mode="clip"), planes.take(start + 1, axis=1, mode="clip")
+    def along_row(shift: int) -> np.ndarray:
+        first, second = (planes[:, start:].take(corner, axis=1) for start in (shift, shift + 1))
         return first + (second - first) * across
 
-    upper = along_row(corner)
-    return np.moveaxis(upper + (along_row(corner + width) - upper) * down, 0, -1)
+    upper = along_row(0)
+    return (upper + (along_row(width) - upper) * down).transpose(1, 2, 0)
