@@ -31,6 +31,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     Null and empty texts have no words, on either side, and texts of any length are searched whole.
     Repeated rows and null or tied document ids are each judged by their own text. Items that share
     an id are listed once; one without an id hits words but is not listed. An empty benchmark hits nothing.
+    An empty table gives an empty one. Results replace columns of the same name, and others pass through.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

@@ -93,6 +93,7 @@ class LanguageModel:
         Only the text is read, whole at any length, so equal texts get equal results. A null text,
         one without a letter, and any text if no language was learned is ``und``, with score 0 and
         ambiguous. Of tied languages the first by name wins.
+        An empty table gives an empty one. Results replace columns of the same name, and others pass through.
         """
 
         def compute(texts: pa.Array) -> list:

@@ -98,6 +98,7 @@ class Vocabulary:
         not normalised, so with byte fallback any text decodes to itself. Texts of any length are
         encoded whole, and a null or empty one has no ids. Between tied paths, that with the longer
         last piece is the best, so repeated texts get the same result wherever they are.
+        An empty table gives an empty one. Results replace columns of the same name, and others pass through.
         """
         return self._with_encoding(docs, n_best, lambda texts: _encode(self, texts, n_best), ENCODING)
 

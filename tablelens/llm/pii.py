@@ -67,8 +67,8 @@ PATTERNS = {
 
 
 def fit_tagger(docs: DataFrame, n_examples: int = 8000) -> SkipChainCrf:
-    """A tagger trained on `planted_examples`. With annotated texts, use `SkipChainCrf.fit` instead."""
-    return SkipChainCrf.fit(planted_examples(docs, n_examples), KINDS)
+    """A tagger trained on ``n_examples`` `planted_examples`. With annotated texts, use `SkipChainCrf.fit` instead."""
+    return SkipChainCrf.fit(planted_examples(docs, n_examples), KINDS, max_fit_rows=n_examples)
 
 
 def find_personal_data(docs: DataFrame, tagger: SkipChainCrf | None = None) -> DataFrame:
@@ -78,6 +78,7 @@ def find_personal_data(docs: DataFrame, tagger: SkipChainCrf | None = None) -> D
     may overlap and are masked as one; the tagger only adds spans outside them. Texts of any length
     are searched whole, each on its own, so repeated rows get equal results. A null or empty text
     has no spans and stays as it is.
+    An empty table gives an empty one. Results replace columns of the same name, and others pass through.
     """
     tagger = tagger or fit_tagger(docs)
 

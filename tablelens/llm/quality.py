@@ -146,7 +146,12 @@ def judge(measured: DataFrame, fences: DataFrame, groups: Sequence[str] = GROUPS
 
 
 def assess_quality(docs: DataFrame, groups: Sequence[str] = GROUPS, keep_text: bool = True) -> DataFrame:
-    """`measure` the documents once, and `judge` them by the `thresholds` of their own sketches."""
+    """`measure` the documents once, and `judge` them by the `thresholds` of their own sketches.
+
+    Null and empty texts fail the base rules, and very long ones are measured whole. A null language
+    or source is a group of its own, ids play no part, and repeated rows each count and fare alike.
+    An empty table gives an empty one. Results replace columns of the same name, and others pass through.
+    """
     measured = measure(docs)
     measured = materialize(measured if keep_text else measured.drop("text"))
     return judge(measured, thresholds(sketch(measured, groups)), groups)

@@ -34,6 +34,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, block_bytes: int
 
     A null text is an empty one, and a text shorter than the window stays whole. Texts of any length
     are searched whole. Ids play no part, so they may be null or tied; repeated rows repeat each other.
+    An empty table gives an empty one. Results replace columns of the same name, and others pass through.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

@@ -65,6 +65,7 @@ def remove_seen_strings(
     A null text is an empty one, and a text shorter than ``length`` stays whole. Texts of any length
     are searched whole. Rows that tie on their id, repeated rows among them, take nothing from each
     other. A null id counts as the largest possible one.
+    An empty table gives an empty one. Results replace columns of the same name, and others pass through.
     """
     if length < 1 or not 0 < crowded < 2**16 - 1:
         raise ValueError("length must be at least 1, and crowded between 1 and 65,534")

@@ -63,6 +63,7 @@ def filter_urls(
     Also adds every URL's ``log_ratio`` and ``block_probability``. URLs of any length are scored
     whole, and repeated ones each count. A null or empty URL is no evidence either way: its ratio is
     0 and its probability a half. A tie with ``block_above`` is allowed.
+    An empty table gives an empty one. Results replace columns of the same name, and others pass through.
     """
     ruled = with_rule(pages, rules)
     model = model or UrlModel.fit(ruled.select("url", (F.col("verdict") == "block").alias("rejected")))

@@ -115,7 +115,7 @@ def assemble_captures(records: DataFrame, row_records: int = 1000) -> DataFrame:
     listed in file order. A capture is named after its response; if it has none, that is null. A
     second response, such as a repeated record, goes to ``others``. Records without an id or with a
     dangling reference stand alone. A capture of over ``row_records`` records is continued in
-    further rows of about that size, which are told apart by ``part``.
+    further rows of about that size, which are told apart by ``part``. No records give no captures.
     """
     is_response = F.coalesce(F.col("record_type").isin(*RESPONSE_TYPES), F.lit(False))
     # Responses get the smallest names, so usual captures are stars already and need no further round.
