@@ -4,7 +4,11 @@
 
 DATA_DIR holds ``documents.parquet`` and ``benchmark.parquet``. Each stage's result is published as a
 Parquet table under OUTPUT and read back by the next, so a lost executor costs at most part of one
-stage. Every stage passes extra columns on, and makes an empty table of an empty one.
+stage.
+
+Every stage reads texts whole however long they are, passes extra columns on whatever their names,
+and makes an empty table of an empty one. Except in deduplication, a row is judged by its text
+alone, so repeated rows fare alike and the other columns may be null or tied.
 """
 
 import argparse
