@@ -14,6 +14,7 @@ similarity joins": similar sets must agree in some segment, or differ there by a
    per node, with its link count and a spanning edge, and the edges give the components.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -35,6 +36,7 @@ from tablelens.runtime import materialize
 
 TILE_BYTES = 2**20
 TILE_NODES = 1024
+FINEST_CUT = 8
 TOKENS_AT_ONCE = 2048
 
 CANDIDATES = (
@@ -168,8 +170,14 @@ class JaccardJoin:
 
     def _all_tiles(self, seats: DataFrame) -> DataFrame:
         """Deal a circle's probers into rows and its listed nodes into columns; each row and column make a tile."""
-        rows, columns = (F.ceil(F.sum(F.col("share") * F.col(role).cast("int"))) for role in ("probes", "is_listed"))
-        grids = seats.groupBy("leader").agg(rows.alias("n_rows"), columns.alias("n_columns"))
+        side = math.isqrt(_partitions(seats))
+
+        def lots(role: str) -> Column:
+            """As many as memory asks for, and some more if that gives every task a tile."""
+            shares = F.sum(F.col("share") * F.col(role).cast("int"))
+            return F.ceil(F.greatest(shares, F.least(shares * FINEST_CUT, F.lit(side))))
+
+        grids = seats.groupBy("leader").agg(lots("probes").alias("n_rows"), lots("is_listed").alias("n_columns"))
         seats = join_lookup(seats, grids.where("n_rows * n_columns != 1"), ["leader"])
         seats = seats.fillna(1, ["n_rows", "n_columns"]).where("n_rows * n_columns > 0")
         seats = seats.withColumns({"row": _lot("n_rows"), "column": _lot("n_columns")})
@@ -205,7 +213,10 @@ class JaccardJoin:
 
     def _compare(self, tiles: DataFrame) -> DataFrame:
         columns = ["leader", "tile", "node", "copies", "text", "probes", "is_listed", "probed_before", "listed_before"]
-        by_tile = tiles.select(columns).groupBy("leader", "tile")
+        # The tiles of a circle take turns over the tasks; hashing them would give some tasks several.
+        task = F.pmod(F.hash("leader") + F.col("tile"), F.lit(_partitions(tiles))).cast("int").alias("task")
+        dealt = tiles.select(task, *columns).repartitionById(_partitions(tiles), F.col("task"))
+        by_tile = dealt.groupBy("task", "leader", "tile")
         return by_tile.applyInArrow(lambda tile: self._verify(tile), "node long, root long, partners long")
 
     def _verify(self, tile: pa.Table) -> pa.Table:
@@ -265,6 +276,10 @@ def _circles(block: Block) -> list:
     return [*identity, memo["copies"]["first"], memo["copies"]["copies"], memo["sizes"], text, *circles]
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _lot(n_lots: str) -> Column:
     return F.pmod(F.xxhash64("leader", "node"), F.col(n_lots))
 
