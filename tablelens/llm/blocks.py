@@ -26,7 +26,8 @@ from tablelens.runtime import materialize
 
 BLOCK_BYTES = 4 * 2**20
 BLOCKS_PER_SHARD = 4
-PARCELS = "shard long, block long, records binary, memo binary"
+MAX_SHARD_TASKS = 2**17
+PARCELS = "shard int, block long, records binary, memo binary"
 
 # The counts that one byte can stand for: small ones exactly, larger ones to within 5%.
 COUNT_STEPS = np.append(np.arange(128), np.geomspace(128, 2**16, 128).round())
@@ -132,6 +133,7 @@ class Blocks:
         """Reduce the records that ``step`` makes of each block; the next step finds the replies in their order."""
         n_shards = self.n_shards
         parcels = self.map(lambda block: _parcels(block.first_row, step(block), reduction.record, n_shards), PARCELS)
+        parcels = parcels.repartitionById(min(n_shards, MAX_SHARD_TASKS), F.col("shard"))
         replies = parcels.groupBy("shard").applyInArrow(lambda shard: reduction.answer(shard), PARCELS)
         return replace(self, replies=replies, reply_type=reduction.reply)
 
