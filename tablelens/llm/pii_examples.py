@@ -128,4 +128,5 @@ def _harmless_value(rng: random.Random) -> str:
     year, version = rng.randint(1900, 2030), f"{rng.randrange(20)}.{rng.randrange(100)}"
     date = f"{year}-{rng.randint(1, 12):02}-{rng.randint(1, 28):02}"
     model = _draw(rng, string.ascii_letters, 1, 3) + _draw(rng, string.digits, 1, 3)
-    return rng.choice([str(year), version, date, model, _draw(rng, string.digits, 1, 8), _word(rng)])
+    words = [_word(rng), _draw(rng, string.ascii_letters, 1, 3) + _word(rng)[: rng.randint(1, 11)].title()]
+    return rng.choice([str(year), version, date, model, _draw(rng, string.digits, 1, 8), *words])

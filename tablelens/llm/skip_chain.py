@@ -41,6 +41,7 @@ LEARNING_RATE, WEIGHT_DECAY, EXAMPLES_PER_STEP = 0.8, 0.0003, 16
 
 # Training starts from these log-odds that a token is ordinary, and that two mentions agree.
 ORDINARY_PRIOR, AGREEMENT_PRIOR = 7, 6
+MARGIN = 5
 
 
 def _character_class(character: str) -> int:
@@ -191,8 +192,18 @@ class SkipChainCrf:
         return blank
 
     def label(self, tokens: Tokens) -> np.ndarray:
-        """Each token's most probable label; ordinary text wins a tie."""
-        return self.propagate(self.graph(tokens))[0].argmax(axis=0)
+        """Each token's most probable label; ordinary text wins a tie.
+
+        Faint evidence adds up along a long chain of mentions. A label therefore stands only in texts
+        where some token would get it from its own features.
+        """
+        graph = self.graph(tokens)
+        labels = self.propagate(graph)[0].argmax(axis=0)
+        tagged = np.flatnonzero(labels)
+        is_evident = self.weights[graph.features[:, tagged]].sum(axis=0).argmax(axis=1) == labels[tagged]
+        claims = np.searchsorted(tokens.origins, tokens.starts[tagged], "right") * len(self.kinds) + labels[tagged]
+        labels[tagged[~np.isin(claims, claims[is_evident])]] = 0
+        return labels
 
     def graph(self, tokens: Tokens) -> Graph:
         words = self.vocabulary.get_indexer(tokens.words.view(np.int64)) + 1
@@ -206,14 +217,14 @@ class SkipChainCrf:
         features += offsets_of(_template_sizes(self.vocabulary))[:-1, None]
         return Graph(features, tokens.padding, tokens.skip_edges(words == 0))
 
-    def propagate(self, graph: Graph, sweeps: int = SWEEPS) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    def propagate(self, graph: Graph, bias: np.ndarray | float = 0) -> tuple[np.ndarray, list[tuple]]:
         """Sum-product message passing. Returns the beliefs, labels by tokens, and each family's two-way messages."""
-        scores = np.ascontiguousarray(sum(self.weights.take(row, axis=0) for row in graph.features).T)
+        scores = np.add(sum(self.weights.take(row, axis=0) for row in graph.features).T, bias, order="C")
         beliefs = np.exp(np.maximum(scores - scores.max(axis=0), -30))
         # Padding is ordinary for certain, so nothing passes from one text to the next.
         beliefs[1:, graph.padding] = 0
         potentials, messages = np.exp(self.affinities), [(1, 1)] * len(graph.edges)
-        for _ in range(sweeps):
+        for _ in range(SWEEPS):
             for family, (left, right) in enumerate(graph.edges):
                 old_left, old_right = messages[family]
                 to_left = _normalised(potentials[family] @ (beliefs[:, right] / old_right))
@@ -224,9 +235,16 @@ class SkipChainCrf:
         return _normalised(beliefs), messages
 
     def _gradients(self, graph: Graph, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of the log-likelihood: the observed counts of features and label pairs less those expected."""
-        beliefs, messages = self.propagate(graph)
-        truth = np.eye(len(beliefs), dtype=np.float32)[:, labels]
+        """The observed counts of features and label pairs less those expected.
+
+        The true label of each first mention is handicapped by `MARGIN` (Gimpel and Smith, "Softmax-margin
+        CRFs"), so that decisions hold in contexts that training has not seen.
+        """
+        truth = np.eye(len(self.kinds) + 1, dtype=np.float32)[:, labels]
+        handicap = -MARGIN * truth
+        for _, later in graph.skips:
+            handicap[:, later] = 0
+        beliefs, messages = self.propagate(graph, handicap)
         features, n_templates = graph.features.ravel(), len(graph.features)
         for_weights = [np.bincount(features, np.tile(row, n_templates), len(self.weights)) for row in truth - beliefs]
         for_affinities = np.zeros_like(self.affinities)
