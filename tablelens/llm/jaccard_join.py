@@ -196,7 +196,7 @@ class JaccardJoin:
         leader, which connects the bulk of it. The filter finds every link from both of its ends, so
         after that a node need only probe the circles that list a larger component than its own.
         """
-        lots = seats.groupBy("leader").agg(F.ceil(F.sum("share")).alias("n_lots")).where("n_lots > 1")
+        lots = seats.groupBy("leader").agg(F.ceil(F.sum("share") * FINEST_CUT).alias("n_lots")).where("n_lots > 1")
         seats = join_lookup(seats, lots, ["leader"]).fillna(1, ["n_lots"])
         tiles = F.when(F.expr("node = leader"), F.expr("sequence(0, n_lots - 1)")).otherwise(F.array(_lot("n_lots")))
         stars = connected_components(self._compare(seats.withColumn("tile", F.explode(tiles))))
