@@ -26,6 +26,8 @@ from tablelens.llm.queries import read_table
 from tablelens.runtime import build_session, spread
 from tablelens.sources.store import Store
 
+ARROW_BATCH_BYTES = 7_500_000
+
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or are in no one language of those that ``lang`` names.
@@ -33,7 +35,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Rows with a null ``lang`` are judged like the others, and repeated rows alike. If no row has a
     language there is nothing to judge by, and every text with a letter stays.
     """
-    model = LanguageModel.fit(spread(docs))
+    model = LanguageModel.fit(_dealt(docs))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     return model.predict(_texts(docs)).where("NOT ambiguous").select("row.*")
@@ -44,7 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null ids come last. Null and empty texts are nobody's copies and stay.
     """
-    return JaccardJoin(width=5, threshold=0.8).deduplicate(spread(docs))
+    return JaccardJoin(width=5, threshold=0.8).deduplicate(_dealt(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +67,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null or empty text has no ids. The encoder's columns replace any of the same name.
     """
-    return Vocabulary.load().encode_and_check(spread(docs), n_best=4).drop("text")
+    return Vocabulary.load().encode_and_check(_dealt(docs), n_best=4).drop("text")
 
 
 STAGES = [
@@ -85,9 +87,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def _dealt(docs: DataFrame) -> DataFrame:
+    """Use all cores, and small Arrow batches: an executor keeps the buffers of one stage during the next."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    return spread(docs)
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     """What the operators read, with the whole document kept in ``row``, where no result can replace a column."""
-    return boxed(spread(docs), doc_id=F.col("doc_id"), text=F.col("text"))
+    return boxed(_dealt(docs), doc_id=F.col("doc_id"), text=F.col("text"))
 
 
 if __name__ == "__main__":
