@@ -1,9 +1,12 @@
 """Filtering URLs by rules and, where no rule applies, by a ratio of two character language models.
 
-One Markov model is counted from accepted URLs and one from rejected ones. Their order varies: the
-most frequent n-grams up to a longest context are kept, and Witten-Bell smoothing falls back on
-shorter contexts as far as the evidence for the longer is thin. A URL's score is the difference of
-its log-likelihoods per character, which is calibrated into the probability of rejection.
+One Markov model is counted from accepted URLs and one from rejected ones. Their order varies:
+Witten-Bell smoothing falls back on shorter contexts as far as the evidence for the longer is thin.
+A URL's score is the difference of its log-likelihoods per character, which is calibrated into the
+probability of rejection.
+
+Every n-gram is kept, so the models are a table that grows with the corpus. While it is small it
+travels with the tasks, and beyond that it is joined. Both ways give the same scores.
 """
 
 from collections.abc import Iterator, Mapping
@@ -15,19 +18,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.functions.columns import constant_array
+from tablelens.functions.columns import constant_array, named
 from tablelens.functions.randomness import DEFAULT_SEED, random_index
-from tablelens.llm.arrays import Texts, owners, ranges
-from tablelens.llm.calibration import platt_scaling, sigmoid
-from tablelens.llm.frames import bounded_slices, in_slices, lower_ascii, with_fields
-from tablelens.operators.ranking import with_position
+from tablelens.llm.arrays import Texts, group_rows, owners, ranges
+from tablelens.llm.calibration import platt_scaling
+from tablelens.llm.frames import bounded_slices, boxed, in_slices, join_salted, lower_ascii, unboxed, with_fields
+from tablelens.operators.joins import join_lookup
+from tablelens.runtime import materialize
 
 # Marks for the two ends of a URL: bytes that UTF-8 never uses.
 BEGIN, END = 0xFE, 0xFF
 
+SIDES = ("accepted", "rejected")
 CALIBRATION_FOLDS = 5
 SLICE_BYTES = 2**20
 
+# The largest model that is sent to the tasks, at up to 48 bytes an n-gram.
+MAX_SHIPPED_GRAMS = 500_000
+
 
 def with_rule(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """Add the ``host`` and ``path`` of ``url``, the longest ``rule`` that fits them, and its ``verdict``.
@@ -67,73 +75,107 @@ def filter_urls(
     """
     ruled = with_rule(pages, rules)
     model = model or UrlModel.fit(ruled.select("url", (F.col("verdict") == "block").alias("rejected")))
-    scored = with_fields(ruled, model.score(F.col("url")))
     learned = F.when(F.col("block_probability") > block_above, "block").otherwise("allow")
-    return scored.withColumn("verdict", F.coalesce("verdict", learned))
+    return model.score(ruled).withColumn("verdict", F.coalesce("verdict", learned))
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Sorted n-gram codes, their ``counts`` in accepted (row 0) and rejected URLs, and the calibration."""
+    """``counts`` has each ``gram`` with its number in ``accepted`` and in ``rejected`` URLs."""
 
     order: int
-    grams: np.ndarray
-    counts: np.ndarray
+    counts: DataFrame
     slope: float = 1.0
     intercept: float = 0.0
 
     @classmethod
-    def fit(cls, examples: DataFrame, order: int = 5, max_grams: int = 500_000) -> Self:
+    def fit(cls, examples: DataFrame, order: int = 5) -> Self:
         """Count all rows with a ``url`` and a boolean ``rejected``, in contexts of up to ``order`` bytes.
 
-        The model keeps the ``max_grams`` most frequent n-grams, which bounds its size. It is
-        calibrated on a fifth of the URLs as scored by the counts of the others. Without examples of
-        both classes it gives every URL a half; if only that fifth lacks one, ratios serve as log-odds.
+        The model is calibrated on a fifth of the URLs as scored by the counts of the others. Without
+        examples of both classes it gives every URL a half; if only that fifth lacks one, ratios serve as log-odds.
         """
         if not 0 <= order <= 6:
             raise ValueError("order must be between 0 and 6")
         examples = examples.select(F.col("url").cast("string"), "rejected").where("url != '' AND rejected IS NOT NULL")
         examples = examples.withColumn("held_out", random_index(CALIBRATION_FOLDS, DEFAULT_SEED, "url", "url") == 0)
-        cells = [f"n{cell}" for cell in range(4)]
-        schema = ", ".join(f"{name} long" for name in ["gram", *cells])
+        sums = named({f"n{cell}": F.sum(f"n{cell}") for cell in range(4)})
+        schema = "gram long, n0 long, n1 long, n2 long, n3 long"
         counted = examples.mapInArrow(lambda batches: _count_grams(batches, order), schema)
-        counted = counted.groupBy("gram").agg(*(F.sum(cell).alias(cell) for cell in cells))
-        # A plain top-n would bring that many rows from every partition together in one place.
-        ranked = with_position(counted, [F.expr(" + ".join(cells)).desc(), "gram"])
-        kept = ranked.where(F.col("position") <= max_grams).drop("position").toArrow().sort_by("gram")
-        grams = kept["gram"].to_numpy()
-        others, fifth = np.array([kept[cell].to_numpy() for cell in cells]).reshape(2, 2, len(grams))
-
-        model = cls(order, grams, others + fifth)
-        if not model.counts.any(axis=1).all():
+        counted = materialize(counted.groupBy("gram").agg(*sums))
+        is_seen = np.array([bool(total) for total in counted.agg(*sums).first()]).reshape(2, 2)
+
+        model = cls(order, counted.selectExpr("gram", "n0 + n2 AS accepted", "n1 + n3 AS rejected"))
+        if not is_seen.any(axis=0).all():
             return replace(model, slope=0.0)
-        if not (others.any(axis=1) & fifth.any(axis=1)).all():
+        if not is_seen.all():
             return model
-        ratio = F.round(cls(order, grams, others).score(F.col("url"))["log_ratio"], 3).alias("ratio")
-        scores = examples.where("held_out").select(ratio, "rejected").groupBy("ratio", "rejected").count()
+        others = cls(order, counted.selectExpr("gram", "n0 AS accepted", "n1 AS rejected"))
+        scores = others.score(examples.where("held_out")).groupBy(F.round("log_ratio", 3), "rejected").count()
         ratios, rejected, counts = map(np.array, zip(*sorted(scores.collect())))
-        slope, intercept = platt_scaling(np.column_stack((ratios, np.ones(len(ratios)))), rejected, counts)
+        slope, intercept = platt_scaling(np.column_stack((ratios, np.ones(len(ratios)))), rejected, counts).tolist()
         return replace(model, slope=slope, intercept=intercept)
 
-    def score(self, url: Column) -> Column:
-        """A struct of ``log_ratio`` and ``block_probability``."""
+    def score(self, pages: DataFrame) -> DataFrame:
+        """Add the ``log_ratio`` and ``block_probability`` of ``url``."""
+        url = F.col("url").cast("string")
+        if self.counts.count() <= MAX_SHIPPED_GRAMS:
+            chains = MarkovChains(self.order, self.counts.toArrow())
+            ratio = in_slices(lambda urls: [chains.log_ratios(Texts.of(urls))], "log_ratio double", SLICE_BYTES)
+            scored = with_fields(pages, ratio(url))
+        else:
+            rows = boxed(pages, url=url)
+            rows = join_lookup(rows, self._joined_ratios(rows.select("url").where("url != ''")), ["url"])
+            scored = unboxed(rows, {"log_ratio": F.coalesce("log_ratio", F.lit(0.0))})
+        log_odds = F.when(url != "", self.slope * F.col("log_ratio") + self.intercept).otherwise(0)
+        return scored.withColumn("block_probability", 1 / (1 + F.exp(-log_odds)))
+
+    def _joined_ratios(self, urls: DataFrame) -> DataFrame:
+        """Each distinct ``url`` with its ``log_ratio``. Sums are decimal, so that their order does not matter."""
+        order, numbered = self.order, materialize(urls.distinct().withColumn("id", F.monotonically_increasing_id()))
+        places = numbered.mapInArrow(lambda batches: _longest_grams(batches, order), "id long, gram long, n long")
+        chances = self._chances(materialize(places.select("gram").distinct()), order)
+        evidence = chances.select("gram", F.log(F.col("p_rejected") / F.col("p_accepted")).alias("evidence"))
+        total = F.sum((F.col("n") * F.col("evidence")).cast("decimal(28, 14)")).cast("double")
+        ratios = join_salted(places, evidence, "gram", "id").groupBy("id").agg((total / F.sum("n")).alias("log_ratio"))
+        return numbered.join(ratios, "id").drop("id")
+
+    def _chances(self, grams: DataFrame, back: int) -> DataFrame:
+        """Add ``p_accepted`` and ``p_rejected`` to distinct n-grams with ``back`` bytes of context.
+
+        An n-gram has at most 256 extensions at either end, so none of these joins has a hot key.
+        """
+        marker, context = 256**back, F.shiftright("gram", 8).alias("context")
+        if back:
+            shorter = (F.col("gram") % marker + marker).alias("shorter")
+            below = self._chances(grams.select(shorter).distinct().toDF("gram"), back - 1)
+            grams = grams.select("gram", shorter).join(below.withColumnRenamed("gram", "shorter"), "shorter")
+        else:
+            grams = grams.withColumns({f"p_{side}": F.lit(1 / 256) for side in SIDES})
 
-        def compute(urls: pa.Array) -> list:
-            texts = Texts.of(urls)
-            accepted, rejected = (np.bincount(owners(texts.lengths + 1), row) for row in chain.log_chances(texts))
-            ratio = (rejected - accepted) / (texts.lengths + 1) * (texts.lengths > 0)
-            return [ratio, sigmoid((slope * ratio + intercept) * (texts.lengths > 0))]
+        counts = self.counts.where(F.col("gram").between(256 * marker, 512 * marker - 1))
+        contexts = counts.groupBy(context).agg(
+            *(F.sum(side).alias(f"total_{side}") for side in SIDES),
+            *(F.count_if(F.col(side) > 0).alias(f"variety_{side}") for side in SIDES),
+        )
+
+        def smoothed(side: str) -> Column:
+            variety = F.greatest(f"variety_{side}", F.lit(1))
+            chance = (F.zeroifnull(side) + variety * F.col(f"p_{side}")) / (F.zeroifnull(f"total_{side}") + variety)
+            return chance.alias(f"p_{side}")
 
-        chain, slope, intercept = MarkovChains(self.order, self.grams, self.counts), self.slope, self.intercept
-        return in_slices(compute, "log_ratio double, block_probability double", SLICE_BYTES)(url.cast("string"))
+        known = grams.select("*", context).join(counts, "gram", "left").join(contexts, "context", "left")
+        return known.select("gram", *map(smoothed, SIDES))
 
 
 class MarkovChains:
-    """Witten-Bell models, one per row of ``counts``: ``P(c | context) = share + escape * P(c | shorter context)``."""
+    """The two Witten-Bell models in memory: ``P(c | context) = share + escape * P(c | shorter context)``."""
 
-    def __init__(self, order: int, grams: np.ndarray, counts: np.ndarray):
-        self.order, self.grams = order, grams
-        self.contexts, context_of = np.unique(grams >> 8, return_inverse=True)
+    def __init__(self, order: int, counted: pa.Table):
+        counted = counted.sort_by("gram")
+        self.order, self.grams = order, counted["gram"].to_numpy()
+        self.contexts, context_of = np.unique(self.grams >> 8, return_inverse=True)
+        counts = np.array([counted[side].to_numpy() for side in SIDES])
         totals = np.array([np.bincount(context_of, row) for row in counts])
         variety = np.maximum([np.bincount(context_of, row > 0) for row in counts], 1)
         # One more column serves the n-grams and contexts that were never seen.
@@ -148,6 +190,10 @@ class MarkovChains:
             chances += self.share[:, _find(self.grams, codes)]
         return np.log(chances)
 
+    def log_ratios(self, texts: Texts) -> np.ndarray:
+        accepted, rejected = (np.bincount(owners(texts.lengths + 1), row) for row in self.log_chances(texts))
+        return (rejected - accepted) / (texts.lengths + 1) * (texts.lengths > 0)
+
 
 def gram_codes(texts: Texts, order: int) -> Iterator[np.ndarray]:
     """Each byte and each end with a context of 0 to ``order`` bytes, read as a number after a leading 1."""
@@ -176,3 +222,14 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
                 grams, gram_of = np.unique(codes, return_inverse=True)
                 counts = {f"n{index}": np.bincount(gram_of[cell == index], minlength=len(grams)) for index in range(4)}
                 yield pa.record_batch({"gram": grams} | counts)
+
+
+def _longest_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    """How often each URL has each n-gram with the full context."""
+    for batch in batches:
+        for rows in bounded_slices(batch["url"], SLICE_BYTES):
+            texts = Texts.of(batch["url"][rows])
+            *_, codes = gram_codes(texts, order)
+            ids = np.repeat(batch["id"][rows].to_numpy(), texts.lengths + 1)
+            firsts, group = group_rows(ids, codes)
+            yield pa.record_batch({"id": ids[firsts], "gram": codes[firsts], "n": np.bincount(group)})

@@ -5,7 +5,6 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from tablelens.llm.arrays import Texts
 from tablelens.llm.queries import URL_RULES as RULES
@@ -29,6 +28,12 @@ CASES = [
 ]
 
 
+@pytest.fixture(params=["shipped", "joined"])
+def either_plan(request, monkeypatch):
+    if request.param == "joined":
+        monkeypatch.setattr("tablelens.llm.url_filter.MAX_SHIPPED_GRAMS", -1)
+
+
 def pages(spark, urls):
     return documents(spark, [(None, url) for url in urls]).toDF("page_id", "url")
 
@@ -57,31 +62,38 @@ def test_the_longest_fitting_rule_decides(spark):
     assert_same_rows(with_rule(pages(spark, [case[0] for case in CASES]), RULES).drop("page_id"), CASES)
 
 
-def test_ratios_match_a_direct_computation(spark):
+def test_ratios_match_a_direct_computation(spark, either_plan):
     rng = random.Random(0)
     good, bad = ([made_up_url(rng, spam) for _ in range(25)] * 2 for spam in (False, True))
     examples = spark.createDataFrame([(url, url in bad) for url in good + bad], "url string, rejected boolean")
     model = UrlModel.fit(examples, order=3)
-    asked = pages(spark, [good[0], bad[0], "ftp://ünseen"])
-    for url, score in asked.select("url", model.score(F.col("url"))).collect():
-        assert score.log_ratio == pytest.approx(witten_bell(bad, url, 3) - witten_bell(good, url, 3))
+    asked = [good[0], bad[0], bad[0], "ftp://ünseen"]
+    scored = model.score(pages(spark, asked)).select("url", "log_ratio").collect()
+    assert sorted(url for url, _ in scored) == sorted(asked)
+    for url, ratio in scored:
+        assert ratio == pytest.approx(witten_bell(bad, url, 3) - witten_bell(good, url, 3))
 
 
-def test_a_pruned_model_is_accurate_and_calibrated_on_new_urls(spark):
+def test_the_model_keeps_every_gram_and_is_accurate_and_calibrated_on_new_urls(spark):
     rng = random.Random(1)
     rows = [(made_up_url(rng, spam), spam) for spam in rng.choices([False, True], [3, 1], k=6000)]
     train, test = (spark.createDataFrame(part, "url string, rejected boolean") for part in (rows[:4000], rows[4000:]))
-    model = UrlModel.fit(train, max_grams=2000)
-    truth, chance = np.array(test.select("rejected", model.score(F.col("url"))["block_probability"]).collect()).T
-    assert len(model.grams) == 2000 and np.mean((chance > 0.5) == truth) > 0.95
+    model = UrlModel.fit(train)
+    counted = model.counts.toArrow()
+    for side, rejected in (("accepted", False), ("rejected", True)):
+        places = sum(len(url) + 1 for url, spam in rows[:4000] if spam == rejected)
+        assert counted[side].to_numpy().sum() == places * (model.order + 1)
+
+    truth, chance = np.array(model.score(test).select("rejected", "block_probability").collect()).T
+    assert np.mean((chance > 0.5) == truth) > 0.95
     assert chance.mean() == pytest.approx(truth.mean(), abs=0.02)
 
     continued = Texts.of(pa.array([b"https://ne" + bytes([byte]) for byte in range(256)]))
-    chances = np.exp(MarkovChains(model.order, model.grams, model.counts).log_chances(continued))
+    chances = np.exp(MarkovChains(model.order, counted).log_chances(continued))
     assert chances.reshape(2, 256, -1)[:, :, -2].sum(axis=1) == pytest.approx([1, 1])
 
 
-def test_rules_overrule_the_model_which_judges_the_rest(spark):
+def test_rules_overrule_the_model_which_judges_the_rest(spark, either_plan):
     urls = [f"http://shop{number}.com/{part}/page" for number in range(60) for part in ("fr", "de")]
     odd = [None, "", "http://a.net/de/page", "http://a.net/fr/page", "http://a.com/fr/" + "m/de/pa" * 200_000]
     verdicts = dict(filter_urls(pages(spark, urls + odd), RULES).select("url", "verdict").collect())
@@ -94,6 +106,6 @@ def test_without_both_classes_everything_unruled_is_allowed(spark):
     assert filter_urls(pages(spark, ["http://a.net/"]), {}).first().verdict == "allow"
 
 
-def test_empty_tables_and_extra_columns(spark):
+def test_empty_tables_and_extra_columns(spark, either_plan):
     assert filter_urls(pages(spark, []), RULES).count() == 0
     assert_other_columns_pass(pages(spark, [case[0] for case in CASES]), lambda df: filter_urls(df, RULES), "verdict")
