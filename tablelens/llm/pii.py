@@ -1,7 +1,8 @@
 """Finding and masking personal data.
 
 Patterns find what has a fixed form: e-mail and IP addresses, card and phone numbers. A skip-chain
-conditional random field adds what only context reveals: names, handles, secrets and other account numbers.
+conditional random field adds what only context reveals: names, handles, secrets, and the account and
+telephone numbers that the patterns do not accept.
 """
 
 import re

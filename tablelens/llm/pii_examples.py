@@ -1,8 +1,8 @@
 """Training examples for the personal-data tagger, for corpora that come without annotations.
 
-Made-up names, handles, secrets and account numbers are planted in excerpts of the corpus, whose own
-words serve as ordinary text. Each is introduced once by a telling phrase and may come back bare,
-which is what teaches the skip edges. Decoys of the same look are planted and repeated likewise.
+Made-up names, handles, secrets, account and telephone numbers are planted in excerpts of the corpus,
+whose own words serve as ordinary text. Each is introduced once by a telling phrase and may come back
+bare, which is what teaches the skip edges. Decoys of the same look are planted and repeated likewise.
 """
 
 import random
@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from tablelens.functions.randomness import DEFAULT_SEED, random_index
 from tablelens.operators.sampling import at_most
 
-KINDS = ("name", "handle", "secret", "account")
+KINDS = ("name", "handle", "secret", "account", "telephone")
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 EXCERPT_CHARACTERS = 400
 
+# The corpus's own long numbers may well be personal, so they are not taught as ordinary text.
+LONG_NUMBER = r"[+(]?[0-9][ ().0-9-]{9,}[0-9] ?"
+
 # How often a planted value comes back. Decoys do so more, since repetition alone must prove nothing.
 REPEATS, DECOY_REPEATS = (0, 0, 0, 0, 1, 1, 2, 2, 4), (0, 0, 0, 0, 1, 1, 2, 2, 3, 6, 20)
 
@@ -43,8 +46,12 @@ PHRASES = {
         *("password is {}", "Bearer {}", "Bearer {}"),
     ),
     "account": (*NEUTRAL, "account {}", "card {}", "IBAN {}", "Konto {}", "compte {}", "cuenta {}"),
+    "telephone": (*NEUTRAL, "call {}", "phone: {}", "fax {}", "Tel. {}", "Telefon {}", "tél. {}", "teléfono {}"),
 }
 
+# Usual ways of writing a telephone number, with # for a digit.
+TELEPHONE_FORMS = ("(###) ###-####", "###-###-####", "+1 (###) ###-####", "+## ### #######", "0## #######")
+
 # Phrases for proper nouns and values that are nobody's personal data.
 DECOY_PHRASES = (*NEUTRAL * 2, *_assignments("mode", "Topic"), "version {}", "page {}", "it is {}", '"{}"')
 HARMLESS_USES = (
@@ -57,7 +64,8 @@ def planted_examples(docs: DataFrame, n_examples: int, seed: int = DEFAULT_SEED)
     """``n_examples`` rows of ``text`` and ``spans``, from as many random excerpts at most; none are needed."""
     start = random_index(F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(1)), seed, "excerpt", "text") + 1
     sample = at_most(docs.select("doc_id", F.col("text").cast("string")), n_examples, ["doc_id", "text"], seed)
-    excerpts = sample.select(F.substring("text", start.cast("int"), EXCERPT_CHARACTERS)).collect()
+    cut = F.substring("text", start.cast("int"), EXCERPT_CHARACTERS)
+    excerpts = sample.select(F.regexp_replace(cut, LONG_NUMBER, "")).collect()
     excerpts, rng = sorted(excerpt for (excerpt,) in excerpts if excerpt) or [""], random.Random(seed)
     texts, spans = zip(*(_example(rng, excerpts[index % len(excerpts)]) for index in range(n_examples)))
     return docs.sparkSession.createDataFrame(pa.table({"text": texts, "spans": pa.array(spans, SPANS)}))
@@ -68,7 +76,7 @@ def _example(rng: random.Random, excerpt: str) -> tuple[str, list[tuple]]:
     recase = rng.choices((str, str.upper, str.title), weights=(18, 1, 1))[0]
     parts = [("{}", word, None) for word in recase(excerpt).split(" ")]
     planted = [("{}", rng.choice(HARMLESS_USES), None)]
-    for kind in rng.choices(KINDS, weights=(4, 1, 3, 1), k=rng.randint(1, 5)):
+    for kind in rng.choices(KINDS, weights=(4, 1, 3, 1, 1), k=rng.randint(1, 6)):
         planted += _mentions(rng, PHRASES[kind], _personal_value(rng, kind), kind)
     if rng.random() < 0.2:
         access_key = _draw(rng, rng.choice([string.ascii_uppercase, string.ascii_letters]) + string.digits, 16, 40)
@@ -105,6 +113,8 @@ def _word(rng: random.Random) -> str:
 
 
 def _personal_value(rng: random.Random, kind: str) -> str:
+    if kind == "telephone":
+        return "".join(rng.choice(string.digits) if mark == "#" else mark for mark in rng.choice(TELEPHONE_FORMS))
     letters_and_digits = string.ascii_letters + string.digits
     options = {
         "name": [_word(rng).title(), f"{_word(rng)} {_word(rng)}".title()],

@@ -99,6 +99,16 @@ def test_masking_odd_and_very_long_texts(spark, tagger):
     assert pattern_spans("0" * 200_000 + "1.2.3.4 " + "9" * 200_000) == [("ip", 0, 200_007)]
 
 
+def test_telephone_numbers_that_the_pattern_drops_are_tagged_but_other_numbers_are_not(spark, tagger):
+    cases = {
+        "so call (212) 555-0147 at noon": "so call [TELEPHONE] at noon",
+        "it was 415-555-0132 that rang": "it was [TELEPHONE] that rang",
+        "and +1 (843) 555-0172 192.168.10.20 too": "and [TELEPHONE] [IP] too",
+    }
+    harmless = ["it opened on 2021-03-14 with 350 seats", "see version 4.0 of the text", "in 1998 it had 12000 cows"]
+    assert masked(spark, tagger, *cases, *harmless) == [*cases.values(), *harmless]
+
+
 def test_empty_tables_and_extra_columns(spark, tagger):
     assert find_personal_data(documents(spark, [])).count() == 0
     assert_other_columns_pass(documents(spark, ODD_ROWS), lambda docs: find_personal_data(docs, tagger), "spans")
