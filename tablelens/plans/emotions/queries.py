@@ -18,7 +18,7 @@ from tablelens.sources.inputs import Input
 from tablelens.sources.store import Store
 from tablelens.sources.tables import load
 
-# The full network costs a core about 0.15 seconds per picture and epoch.
+# The full network costs a core about 0.06 seconds per picture and epoch.
 CONVNET_SCHEDULE = Schedule(epochs=40, batch_size=32, learning_rate=1e-4)
 
 
