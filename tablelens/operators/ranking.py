@@ -54,6 +54,16 @@ def with_position(df: DataFrame, order: Sequence[ColumnOrName], position: str =
     return ordered.withColumn(position, starts[F.col("_partition")] + F.col("_row")).drop("_partition", "_row")
 
 
+def with_rank_in_group(
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], rank: str = "rank"
+) -> DataFrame:
+    """Number each group's rows from 1 in ``order``. Unlike a window, this shares a large group among tasks."""
+    ordered = with_position(df, [*keys, *order], rank)
+    groups = ordered.groupBy(*keys).agg(F.min(rank).alias("_first"), F.count("*").alias("_size"))
+    ranked = join_lookup(ordered, groups.where("_size > 1").drop("_size"), keys)
+    return ranked.withColumn(rank, F.col(rank) - F.coalesce("_first", rank) + 1).drop("_first")
+
+
 def slice_groups(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Add `SLICE`, which cuts every group into runs of consecutive rows that each fit a task.
 

@@ -1,8 +1,9 @@
 """Session set-up and the few execution habits that every job shares."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from operator import call
@@ -16,6 +17,9 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Parquet options for rows of megabytes, a hundred of which would otherwise be buffered at once.
+SHORT_ROW_GROUPS = {"parquet.block.size": 4 * 2**20, "parquet.page.size.row.check.min": 1}
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -67,6 +71,50 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+class ScratchTable:
+    """Like `materialize`, but compressed and columnar, in a new folder that only this object knows.
+
+    That folder is all that `discard` can remove.
+    """
+
+    def __init__(self, df: DataFrame, purpose: str, partition_by: Sequence[str] = (), has_large_rows: bool = False):
+        self._spark, self._folder = df.sparkSession, scratch_folder(df.sparkSession, purpose)
+        writer = df.write.options(compression="zstd", **(SHORT_ROW_GROUPS if has_large_rows else {}))
+        writer.parquet(self._folder, partitionBy=list(partition_by))
+        self.rows = self._spark.read.schema(df.schema).parquet(literally(self._folder))
+
+    def discard(self) -> None:
+        file_system, folder = locate(self._spark, self._folder)
+        file_system.delete(folder, True)
+
+
+def literally(path: str) -> str:
+    """A path for Spark's readers, which would take some of its characters for a pattern."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
+
+
+def locate(spark: SparkSession, path: str) -> tuple:
+    """A path's Hadoop file system, and the path as that takes it."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings of the session for the actions inside the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in executor storage for the actions inside the block."""

@@ -16,7 +16,7 @@ from pyspark.ml.util import MLReadable, MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablelens.runtime import map_concurrently, scratch_folder
+from tablelens.runtime import literally, locate, map_concurrently, scratch_folder
 from tablelens.sources.tables import constant_table
 
 VERSION_FOLDER = re.compile(r"/v(\d+)-\w+$")
@@ -24,11 +24,6 @@ POINTER = "_newest"
 BATCHES_PER_COMPACTION = 20
 
 
-def literally(path: str) -> str:
-    """A path for Spark's readers, which would take some of its characters for a pattern."""
-    return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
-
-
 class Store:
     """The tables under one output location; without one, under a new folder of the shared folder."""
 
@@ -42,13 +37,13 @@ class Store:
     def versions(self, name: str, among: Iterable[int] | None = None) -> dict[int, str]:
         """One complete folder for each version of a table, or for each of the given ones that exists."""
         numbers = "*" if among is None else "{" + ",".join(f"{version:08d}" for version in among) + "}"
-        file_system, pattern = self._locate(f"{literally(self.path(name))}/v{numbers}-*/_SUCCESS")
+        file_system, pattern = locate(self.spark, f"{literally(self.path(name))}/v{numbers}-*/_SUCCESS")
         folders = sorted(marker.getPath().getParent().toString() for marker in file_system.globStatus(pattern) or ())
         return {int(match[1]): folder for folder in folders if (match := VERSION_FOLDER.search(folder))}
 
     def newest(self, name: str) -> tuple[int, str | None]:
         """The highest version and its folder, or -1 and None. A missing or torn pointer only costs a listing."""
-        file_system, pointer = self._locate(f"{self.path(name)}/{POINTER}")
+        file_system, pointer = locate(self.spark, f"{self.path(name)}/{POINTER}")
         if file_system.exists(pointer):
             with suppress(Py4JJavaError), closing(file_system.open(pointer)) as stream:
                 folder = f"{self.path(name)}/{stream.readUTF()}"
@@ -62,7 +57,7 @@ class Store:
         leaf = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
         df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path(name)}/{leaf}")
         if version >= highest:
-            file_system, pointer = self._locate(f"{self.path(name)}/{POINTER}")
+            file_system, pointer = locate(self.spark, f"{self.path(name)}/{POINTER}")
             with closing(file_system.create(pointer, True)) as stream:
                 stream.writeUTF(leaf)
         return self._read(df.schema, [f"{self.path(name)}/{leaf}"])
@@ -114,8 +109,3 @@ class Store:
 
     def _read(self, schema: StructType | str, folders: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(literally, folders))
-
-    def _locate(self, path: str) -> tuple:
-        """A path's Hadoop file system, and the path as that takes it."""
-        located = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return located.getFileSystem(self.spark._jsc.hadoopConfiguration()), located
