@@ -1,4 +1,4 @@
-"""One report per operator, over a folder that holds ``documents``, ``pages`` and ``benchmark`` as Parquet.
+"""One report per operator, over a folder that holds ``documents``, ``pages``, ``benchmark`` and ``embeddings``.
 
 Texts and spans are reduced to digests, so that two runs can be compared without keeping either's output.
 """
@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.llm import warc
+from tablelens.llm.collocations import mine_collocations
 from tablelens.llm.decontamination import flag_contamination
 from tablelens.llm.frames import join_salted
+from tablelens.llm.inner_products import quantized, top_inner_products
 from tablelens.llm.jaccard_join import JaccardJoin
 from tablelens.llm.language_id import LanguageModel
 from tablelens.llm.pieces import Vocabulary
@@ -132,3 +134,16 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words, among those that occur 100 times."""
+    docs = _documents(spark, data_dir, "lang")
+    return mine_collocations(docs, min_count=100, max_words=5, absorb_percent=100, top=2000)
+
+
+def closest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest inner product, in steps of 1/64."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding"), 64).alias("vector"))
+    return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20, skip_own_id=True)
