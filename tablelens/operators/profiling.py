@@ -1,5 +1,6 @@
 """What a table holds: types, gaps, summary statistics and correlations."""
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -75,3 +76,9 @@ def varies(value: Column | str) -> Column:
     A variance cannot tell: merging partial results can leave it a hair above 0 for a constant.
     """
     return F.min(value) < F.max(value)
+
+
+def fingerprint(df: DataFrame, *settings) -> str:
+    """A short name for a table's rows, in any order, and some settings. It tells whether saved work is still valid."""
+    n_rows, total = df.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(20, 0)"))).first()
+    return hashlib.sha256(repr((n_rows, total, settings)).encode()).hexdigest()[:16]

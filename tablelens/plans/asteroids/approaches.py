@@ -1,16 +1,18 @@
 """Turning asteroid approaches into labelled, standardised feature rows."""
 
+from collections.abc import Callable
 from dataclasses import asdict, astuple, dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import all_of, number
 from tablelens.functions.numbers import is_finite
 from tablelens.functions.randomness import DEFAULT_SEED
-from tablelens.ml.classifiers import Classifier, LogisticClassifier, fit_logistic, with_decision
-from tablelens.ml.forests import ForestSetting, with_forest_scores
+from tablelens.ml.classifiers import MAX_FIT_ROWS, Classifier, LogisticClassifier, fit_logistic, with_decision
+from tablelens.ml.forests import ForestScorer, ForestSetting, fit_covering_forest
+from tablelens.ml.oversampling import balanced_sample
 from tablelens.ml.saving import load_classifier, save_classifier
 from tablelens.ml.scaling import StandardScaler
 from tablelens.operators.aggregates import value_counts
@@ -117,29 +119,61 @@ class HazardModel:
 
 @dataclass(frozen=True)
 class TunedForest:
-    """A forest together with the setting that won a search and the scaling of its features."""
+    """A forest together with its chosen setting and the scaling of its features.
+
+    One that ``is_blank`` had no row to learn from, and gives no scores.
+    """
 
     scaler: StandardScaler
     setting: ForestSetting
     forest: Classifier
+    is_blank: bool = False
+
+    @classmethod
+    def fit(
+        cls, approaches: DataFrame, setting: ForestSetting, max_fit_rows: int = MAX_FIT_ROWS, seed: int = DEFAULT_SEED
+    ) -> Self:
+        """Learn from the usable approaches, balanced by oversampling; from a sample if that makes too many rows."""
+        rows = usable(approaches)
+        scaler = StandardScaler.fit(rows, FEATURES)
+        examples = balanced_sample(feature_rows(rows, scaler), max_fit_rows, seed)
+        return cls(scaler, setting, fit_covering_forest(examples, [setting], seed, max_fit_rows), examples.isEmpty())
+
+    def scorer(self, spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+        """A function that adds ``label``, ``score`` and ``prediction`` to any table or stream of raw approaches.
+
+        The last two are null unless an approach is fully measured.
+        """
+        trees = ForestScorer(spark, self.forest, [self.setting])
+        features = F.when(is_measured(), self.scaler.features()).otherwise(F.lit([0.0] * len(FEATURES)))
+        score = F.when(is_measured() & (not self.is_blank), F.least(F.col("scores")[0], F.lit(1.0)))
+
+        def with_verdict(approaches: DataFrame) -> DataFrame:
+            rows = approaches.withColumns({"label": F.col("hazardous").cast("int"), "features": features})
+            return with_decision(trees.transform(rows), score).drop("features", "scores")
+
+        return with_verdict
 
     def score(self, approaches: DataFrame) -> DataFrame:
-        """Every raw approach with the setting and a ``status``: ``scored``, or ``incomplete`` and without a score."""
-        scored = with_forest_scores(self.forest, feature_rows(measured(approaches), self.scaler), [self.setting])
-        scored = with_decision(scored, F.least(F.col("scores")[0], F.lit(1.0))).withColumn("status", F.lit("scored"))
-        others = approaches.where(~is_measured())
-        others = others.selectExpr("row_id", "int(hazardous) AS label", "'incomplete' AS status")
+        """Every raw approach of a table or stream with the setting and a ``status``: ``scored`` or ``incomplete``."""
+        status = F.when(is_measured(), "scored").otherwise("incomplete").alias("status")
         setting = [F.lit(value).alias(name) for name, value in asdict(self.setting).items()]
-        both = scored.unionByName(others, allowMissingColumns=True)
-        return both.select("row_id", "label", "status", *setting, "score", "prediction")
+        scored = self.scorer(approaches.sparkSession)(approaches)
+        return scored.select("row_id", "label", status, *setting, "score", "prediction")
 
     def save(self, store: Store) -> None:
+        """The trees are written last, so their presence shows that the model is whole."""
         store.write("forest_scaling", self.scaler.to_table(store.spark))
-        schema = ", ".join(f"{name} int" for name in asdict(self.setting))
-        store.write("forest_setting", constant_table(store.spark, [astuple(self.setting)], schema))
+        schema = "".join(f"{name} int, " for name in asdict(self.setting)) + "is_blank boolean"
+        store.write("forest_setting", constant_table(store.spark, [(*astuple(self.setting), self.is_blank)], schema))
         save_classifier(self.forest, store, "forest")
 
+    @staticmethod
+    def is_saved(store: Store) -> bool:
+        return bool(store.versions("forest"))
+
     @classmethod
     def load(cls, store: Store) -> Self:
-        scaler = StandardScaler.from_table(store.read("forest_scaling"))
-        return cls(scaler, ForestSetting(*store.read("forest_setting").first()), load_classifier(store, "forest"))
+        scaler, stored = StandardScaler.from_table(store.read("forest_scaling")), store.read("forest_setting").first()
+        setting = ForestSetting(*(stored[name] for name in asdict(ForestSetting())))
+        return cls(scaler, setting, load_classifier(store, "forest"), stored.asDict().get("is_blank", False))

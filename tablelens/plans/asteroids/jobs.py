@@ -14,7 +14,8 @@ from tablelens.ml.classifiers import MAX_FIT_ROWS
 from tablelens.ml.forests import ForestSetting, fit_covering_forest, with_forest_scores
 from tablelens.ml.metrics import binary_metrics, classification_tables
 from tablelens.ml.oversampling import balanced, balanced_sample
-from tablelens.ml.saving import save_classifier
+from tablelens.ml.saving import load_classifier, save_classifier
+from tablelens.ml.trials import Trials
 from tablelens.operators.sampling import with_folds
 from tablelens.plans.asteroids.approaches import CLASSES, Holdout, TunedForest, class_shares
 from tablelens.runtime import map_concurrently, materialize
@@ -91,24 +92,31 @@ def search_forests(
     The whole grid is tried, or ``draws`` random settings from it. Each fold oversamples its own
     fitting rows, so no validation row has a synthetic relative among them. No forest learns from
     more than ``max_fit_rows`` rows, half of them at most real, but all rows are scored. Publishes
-    the best forest with its confusion matrix and class report, and returns the ranking.
+    the best forest with its confusion matrix and class report, and returns the ranking. Started again
+    at the same output location, it repeats no finished fit.
     """
     settings = search.draw_settings(grid, draws or len(grid), seed)
     holdout = Holdout.of(approaches.read(NEO_APPROACHES, output), seed)
     training = materialize(with_folds(holdout.training, "row_id", folds, ["label"], seed))
 
-    def evaluate(fitting: DataFrame, validation: DataFrame) -> search.Scores:
+    def evaluate(fitting: DataFrame, validation: DataFrame, pending: list, record: search.Recorder) -> search.Scores:
         fitting = balanced_sample(fitting, max_fit_rows, seed)
-        return search.score_forests(fitting, validation, settings, metric, seed, max_fit_rows)
+        return search.score_forests(fitting, validation, pending, metric, seed, max_fit_rows, record)
 
-    scores = search.cross_validate(training, folds, evaluate)
+    def refit() -> classifiers.Classifier:
+        return fit_covering_forest(balanced_sample(training, max_fit_rows, seed), ranked[:1], seed, max_fit_rows)
+
+    trials = Trials(output, training, model="forest", metric=metric, max_fit_rows=max_fit_rows, seed=seed)
+    scores = search.cross_validate(training, folds, settings, evaluate, trials)
     ranked = search.best_first(scores)
-    forest = fit_covering_forest(balanced_sample(training, max_fit_rows, seed), ranked[:1], seed, max_fit_rows)
+    forest = trials.refit(ranked[0], refit, save_classifier, load_classifier)
     TunedForest(holdout.scaler, ranked[0], forest).save(output)
-    tested = classifiers.with_decision(with_forest_scores(forest, holdout.test, ranked[:1]), F.col("scores")[0])
+    tested = materialize(with_forest_scores(forest, holdout.test, ranked[:1]))
+    tested = classifiers.with_decision(tested, F.col("scores")[0])
     winner = {f"test_{metric}": binary_metrics(tested).first()[metric]}
     ranking = search.ranking_table(output.spark, ranked, scores, f"mean_{metric}", winner)
-    return output.write_all({"ranking": ranking} | classification_tables(tested, CLASSES))["ranking"]
+    tables = {"ranking": ranking, "fold_scores": trials.table()}
+    return output.write_all(tables | classification_tables(tested, CLASSES))["ranking"]
 
 
 def score_hazards(approaches: Input, model: Store, output: Store) -> DataFrame:

@@ -241,9 +241,13 @@ def impact_boosting_search(
     grid: Sequence[BoostingSetting] = jobs.BOOSTING_GRID,
     draws: int = 20,
     folds: int = 3,
+    output: str | None = None,
 ) -> DataFrame:
-    """Rank randomly drawn boosting settings by cross-validated error, and test the best."""
-    return jobs.search_boosting(*_inputs(data_dir), Store(spark), grid, draws, folds)
+    """Rank randomly drawn boosting settings by cross-validated error, and test the best.
+
+    Pass the ``output`` of a search that was stopped to carry on from it.
+    """
+    return jobs.search_boosting(*_inputs(data_dir), Store(spark, output), grid, draws, folds)
 
 
 def impact_boosting_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Publishing results as Parquet tables without ever deleting a file.
+"""Publishing results as Parquet tables without ever overwriting one.
 
 Every write goes to a new folder ``<root>/<table>/v<version>-<attempt>``, and readers see only
 folders that Spark has marked complete. A failed job therefore leaves the previous result in
@@ -52,6 +52,10 @@ class Store:
 
     def write(self, name: str, df: DataFrame, version: int | None = None) -> DataFrame:
         """Publish ``df`` as the next, or the given, version of a table and return the stored rows."""
+        return self._read(df.schema, [self.write_folder(name, df, version)])
+
+    def write_folder(self, name: str, df: DataFrame, version: int | None = None) -> str:
+        """Like `write`, but returns the new folder."""
         highest, _ = self.newest(name)
         version = max(highest, 0) + 1 if version is None else version
         leaf = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
@@ -60,7 +64,7 @@ class Store:
             file_system, pointer = locate(self.spark, f"{self.path(name)}/{POINTER}")
             with closing(file_system.create(pointer, True)) as stream:
                 stream.writeUTF(leaf)
-        return self._read(df.schema, [f"{self.path(name)}/{leaf}"])
+        return f"{self.path(name)}/{leaf}"
 
     def write_all(self, tables: Mapping[str, DataFrame], version: int | None = None) -> dict[str, DataFrame]:
         """Publish several independent tables at the same time."""
@@ -81,6 +85,10 @@ class Store:
         highest, folder = self.newest(name)
         return self._read(schema, [folder if version == highest else self.versions(name, [version])[version]])
 
+    def read_all(self, name: str, schema: str) -> DataFrame:
+        """The rows of every complete version, even one that a crash kept out of the pointer."""
+        return self._read(schema, self.versions(name).values())
+
     def read_appended(self, name: str, schema: str) -> DataFrame:
         """All rows of a table to which each streaming batch adds a version: those compacted, and those since."""
         compacted = self.versions(f"{name}/compacted")
@@ -109,3 +117,25 @@ class Store:
 
     def _read(self, schema: StructType | str, folders: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(literally, folders))
+
+
+class Snapshots:
+    """Versions of a large working table of which only the latest matters.
+
+    Once a version is complete, the one that this same object wrote before it is removed. Whatever
+    an earlier run left stays.
+    """
+
+    def __init__(self, store: Store, name: str):
+        self.store, self.name, self._own_folder = store, name, None
+
+    def latest(self, up_to: int) -> DataFrame | None:
+        folders = self.store.versions(self.name)
+        version = max((version for version in folders if version <= up_to), default=None)
+        return None if version is None else self.store.spark.read.parquet(literally(folders[version]))
+
+    def write(self, df: DataFrame, version: int) -> None:
+        superseded, self._own_folder = self._own_folder, self.store.write_folder(self.name, df, version)
+        if superseded:
+            file_system, folder = locate(self.store.spark, superseded)
+            file_system.delete(folder, True)
