@@ -52,10 +52,12 @@ class Lookup:
         """Join with null keys matching each other; ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
         If the lookup fits `BROADCAST_BYTES` the facts are not shuffled at all. Otherwise both sides
-        are, with the facts' most frequent keys split up.
+        are, with the facts' most frequent keys split up; a stream's are bounded by its batches instead.
         """
         if self.n_bytes <= BROADCAST_BYTES:
             return join_null_safe(facts, self.rows, keys, how, broadcast=True)
+        if facts.isStreaming:
+            return join_null_safe(facts, self.rows.hint("merge"), keys, how)
         return _join_salted(facts, self.rows, keys, how)
 
 

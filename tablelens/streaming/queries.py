@@ -2,7 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablelens.sources.datasets import CSV_LINES, EMOTION_MODEL, FACE_UPLOADS, NEO_APPROACHES, PLAYER_SEASONS
+from tablelens.ml.forests import ForestSetting
+from tablelens.ml.regressors import BoostingSetting
+from tablelens.sources.datasets import (
+    COUNTRY_SHAPES,
+    CROP_CLIMATE,
+    CSV_LINES,
+    EMOTION_MODEL,
+    FACE_UPLOADS,
+    NEO_APPROACHES,
+    PLAYER_SEASONS,
+)
+from tablelens.sources.inputs import Input
 from tablelens.sources.store import Store
 from tablelens.streaming import jobs
 
@@ -25,3 +36,21 @@ def upload_scoring_stream(spark: SparkSession, data_dir: str, output: str | None
 def neo_csv_ingest_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every delivered asteroid record, typed if it was accepted."""
     return jobs.ingest_arrivals(CSV_LINES.path_in(data_dir), "neo", Store(spark, output))
+
+
+def hazard_forest_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, setting: ForestSetting = ForestSetting()
+) -> DataFrame:
+    """A saved forest's verdict on every delivered asteroid record."""
+    store, approaches = Store(spark, output), Input(NEO_APPROACHES.path_in(data_dir))
+    model = Store(spark, store.path("model"))
+    return jobs.judge_deliveries(approaches, CSV_LINES.path_in(data_dir), model, store, setting)
+
+
+def impact_delivery_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, setting: BoostingSetting = BoostingSetting()
+) -> DataFrame:
+    """The economic impact that one saved pipeline estimates for every delivered climate record."""
+    store, training = Store(spark, output), (Input(table.path_in(data_dir)) for table in (CROP_CLIMATE, COUNTRY_SHAPES))
+    model = Store(spark, store.path("model"))
+    return jobs.estimate_deliveries(*training, CSV_LINES.path_in(data_dir), model, store, setting)

@@ -1,10 +1,14 @@
 import os
+import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tablelens.runtime import build_session
 from tablelens.sources.store import Store
+from tablelens.streaming.sinks import Pace
 from tests import awkward
 
 
@@ -77,3 +81,32 @@ def on_a_larger_cluster(spark, monkeypatch):
     yield pretend
     for setting in settings:
         spark.conf.unset(setting)
+
+
+class CrashingStore(Store):
+    """Fails just after a table of the second batch is written, before the stream can record its progress."""
+
+    def write(self, name, df, version=None):
+        stored = super().write(name, df, version)
+        if version == 1:
+            raise RuntimeError("simulated crash")
+        return stored
+
+
+@pytest.fixture
+def interrupted(store, awkward_dir, tmp_path):
+    """Runs a stream on the first file, lets it crash on the second, and then runs it to the end."""
+
+    def run(dataset, stream):
+        first, *others = sorted(Path(dataset.path_in(awkward_dir)).iterdir())
+        arrivals, pace = tmp_path / "arrivals", Pace(files_per_batch=1)
+        arrivals.mkdir()
+        shutil.copy(first, arrivals)
+        stream(str(arrivals), store, pace)
+        for file in others:
+            shutil.copy(file, arrivals)
+        with pytest.raises(StreamingQueryException, match="simulated crash"):
+            stream(str(arrivals), CrashingStore(store.spark, store.root), pace)
+        return stream(str(arrivals), store, pace)
+
+    return run

@@ -1,11 +1,8 @@
 """Streams give the batch result however rows are cut into batches, and across stops and crashes."""
 
-import shutil
 from pathlib import Path
 
 import pandas as pd
-import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tablelens.plans.asteroids.approaches import HazardModel
@@ -13,43 +10,13 @@ from tablelens.plans.asteroids.queries import hazard_logistic_regression
 from tablelens.plans.basketball.reports import still_on_top
 from tablelens.plans.basketball.sql import PLAYER_LEADERBOARD
 from tablelens.sources.datasets import CSV_LINES, EMOTION_MODEL, FACE_UPLOADS, NEO_APPROACHES, PLAYER_SEASONS
-from tablelens.sources.store import Store
 from tablelens.sources.tables import constant_table, load
 from tablelens.streaming import jobs, sql
-from tablelens.streaming.sinks import KeyedTable, Pace
+from tablelens.streaming.sinks import KeyedTable
 from tests import pictures
 from tests.support import assert_matches_sql, assert_rows
 
 
-class CrashingStore(Store):
-    """Fails just after a table of the second batch is written, before the stream can record its progress."""
-
-    def write(self, name, df, version=None):
-        stored = super().write(name, df, version)
-        if version == 1:
-            raise RuntimeError("simulated crash")
-        return stored
-
-
-@pytest.fixture
-def interrupted(store, awkward_dir, tmp_path):
-    """Runs a stream on the first file, lets it crash on the second, and then runs it to the end."""
-
-    def run(dataset, stream):
-        first, *others = sorted(Path(dataset.path_in(awkward_dir)).iterdir())
-        arrivals, pace = tmp_path / "arrivals", Pace(files_per_batch=1)
-        arrivals.mkdir()
-        shutil.copy(first, arrivals)
-        stream(str(arrivals), store, pace)
-        for file in others:
-            shutil.copy(file, arrivals)
-        with pytest.raises(StreamingQueryException, match="simulated crash"):
-            stream(str(arrivals), CrashingStore(store.spark, store.root), pace)
-        return stream(str(arrivals), store, pace)
-
-    return run
-
-
 def test_leaderboard(interrupted, store, awkward_dir):
     scores = interrupted(PLAYER_SEASONS, jobs.refresh_leaderboard)
     assert_matches_sql(scores, awkward_dir, sql.LEADERBOARD_REFRESH_STREAM)
