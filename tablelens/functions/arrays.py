@@ -13,6 +13,15 @@ def argmax(values: ColumnOrName) -> Column:
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")
 
 
+def most_frequent(values: ColumnOrName) -> Column:
+    """The most frequent element of a short array, or the smallest of those; null if it is empty."""
+
+    def with_votes(value: Column) -> Column:
+        return F.struct((-F.size(F.filter(values, lambda other: other == value))).alias("votes"), value.alias("value"))
+
+    return F.array_min(F.transform(values, with_votes))["value"]
+
+
 def name_at(index: ColumnOrName, names: Sequence[str]) -> Column:
     """The name at a position counted from 0; null outside the list."""
     return F.get(constant_array(names, "string"), as_column(index))

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.functions.arrays import most_frequent
 from tablelens.functions.randomness import DEFAULT_SEED
 from tablelens.imaging import pictures
+from tablelens.imaging.regions import MAP_COLUMNS, explain_regions, is_label_map
 from tablelens.imaging.scoring import PictureModel, explain, score
 from tablelens.ml.encoding import class_table
+from tablelens.ml.lsh import Accuracy, with_approximate_neighbours
 from tablelens.operators.joins import join_lookup
-from tablelens.runtime import spread
+from tablelens.runtime import materialize, spread
 
 SCORED = "scored"
 
@@ -66,3 +69,40 @@ def explain_uploads(uploads: DataFrame, model: PictureModel, seed: int = DEFAULT
     """`score_uploads`, with the ``segments`` of each face that matter most for its emotion and their ``weights``."""
     explained = explain(triage(spread(uploads)), "upload_id", model, seed=seed)
     return explained.withColumnRenamed("prediction", "emotion").drop("crop")
+
+
+def with_label_maps(uploads: DataFrame, maps: DataFrame) -> DataFrame:
+    """`triage` each upload once and add its label map; one with a face but no usable map gets the status ``no_map``.
+
+    Of several maps for an upload, that with the smallest list of regions counts.
+    """
+    chosen = maps.where(is_label_map()).groupBy("upload_id").agg(F.min(F.struct(*MAP_COLUMNS)).alias("map"))
+    once = triage(uploads).dropDuplicates(["upload_id"])
+    mapped = once.join(chosen.select("upload_id", "map.*"), "upload_id", "left")
+    lacks_map = (F.col("status") == SCORED) & F.isnull("regions")
+    return mapped.withColumn("status", F.when(lacks_map, "no_map").otherwise(F.col("status")))
+
+
+def region_effects(mapped: DataFrame, model: PictureModel, top: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
+    """One row for each region of each scored face, ranked by how much it weighs for or against the emotion."""
+    explained = explain_regions(mapped.where(F.col("status") == SCORED), "upload_id", model, seed=seed)
+    regions = explained.select("upload_id", "prediction", F.posexplode("effects").alias("index", "effect"))
+    ranked = ["effect.n_pixels", "effect.weight", "index + 1 AS rank", f"index < {top:d} AS highlighted"]
+    return regions.selectExpr("upload_id", "effect.region", "prediction AS emotion", *ranked)
+
+
+def vote_of_nearest(test: DataFrame, training: DataFrame, k: int = 5, accuracy: Accuracy = Accuracy()) -> DataFrame:
+    """Each test picture's ``k`` nearest training pictures as model input, and their most frequent label."""
+
+    def vectors(labelled: DataFrame) -> DataFrame:
+        prepared = pictures.prepare(spread(labelled.select("image_id", "label", *pictures.PICTURE_COLUMNS)))
+        return materialize(prepared.selectExpr("image_id", "label", "pixels AS features"))
+
+    near = with_approximate_neighbours(vectors(test), vectors(training), k, "image_id", ["label"], accuracy)
+    return near.select(
+        "image_id",
+        "label",
+        F.col("neighbours.neighbour_id").alias("neighbour_ids"),
+        F.transform("neighbours.distance", lambda in_bytes: in_bytes / 255).alias("distances"),
+        most_frequent("neighbours.label").alias("predicted"),
+    )

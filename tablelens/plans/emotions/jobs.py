@@ -13,11 +13,12 @@ from tablelens.imaging.network import ARCHITECTURES, Network
 from tablelens.imaging.scoring import LinearPictureModel, PictureModel
 from tablelens.imaging.training import Schedule, train
 from tablelens.ml.encoding import class_table
+from tablelens.ml.lsh import Accuracy
 from tablelens.ml.metrics import accuracy_and_loss, classification_tables
 from tablelens.operators.sampling import sample_per_group
 from tablelens.plans.emotions import faces
 from tablelens.runtime import materialize, spread
-from tablelens.sources.datasets import EMOTION_MODEL, FACE_BOXES, FACE_IMAGES, FACE_UPLOADS
+from tablelens.sources.datasets import EMOTION_MODEL, FACE_BOXES, FACE_IMAGES, FACE_UPLOADS, LABEL_MAPS
 from tablelens.sources.files import read_files
 from tablelens.sources.inputs import Input
 from tablelens.sources.store import Store
@@ -81,11 +82,12 @@ def train_network(
     """Train a network on the training folders, publish it, and test the published copy on the test folders.
 
     Also publishes the training curve, the test accuracy and loss, the confusion matrix and the
-    class report. Returns the test predictions.
+    class report. Started again at the same output location, it carries on after its last finished
+    epoch. Returns the test predictions.
     """
     rows = images.read(FACE_IMAGES, output)
     test = faces.held_out_pictures(rows)
-    trained, curve = train(faces.training_pictures(rows), spread(test), ARCHITECTURES[architecture], schedule)
+    trained, curve = train(faces.training_pictures(rows), spread(test), ARCHITECTURES[architecture], schedule, output)
     output.write_all({NETWORK_TABLE: trained.to_table(output.spark), "training_curve": curve})
 
     network = load_model(output.spark, output.root)
@@ -95,6 +97,20 @@ def train_network(
     return predictions
 
 
+def classify_by_neighbours(images: Input, output: Store, k: int = 5, accuracy: Accuracy = Accuracy()) -> DataFrame:
+    """Classify every test picture by the vote of its nearest training pictures, which are found approximately.
+
+    Publishes, and returns, each picture's neighbours and prediction. Also publishes the test pictures
+    that are copies of a training picture, since those flatter every model.
+    """
+    rows = images.read(FACE_IMAGES, output)
+    voted = faces.vote_of_nearest(faces.held_out_pictures(rows), faces.training_pictures(rows), k, accuracy)
+    voted = output.write("neighbour_votes", voted)
+    leaked = voted.where("get(distances, 0) = 0").selectExpr("image_id", "label", "neighbour_ids[0] AS copy_of")
+    output.write("leaked_pictures", leaked)
+    return voted
+
+
 def evaluate_on_sample(
     images: Input, model: str, output: Store, per_class: int = 100, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -126,6 +142,23 @@ def explain_uploads(uploads: Input, model: str, output: Store, seed: int = DEFAU
     return _publish_with_counts(explained.select(StructType.fromDDL(EXPLANATIONS).names), "explanations", output)
 
 
+def explain_by_regions(
+    uploads: Input, label_maps: Input, model: str, output: Store, top: int = 10, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Explain every upload's emotion over the regions of its own label map, and highlight the ``top`` ones.
+
+    Publishes, and returns, a row per upload and region. Uploads that are unreadable or lack a face or
+    a usable map are listed in a table of their own.
+    """
+    mapped = faces.with_label_maps(uploads.read(FACE_UPLOADS, output), label_maps.read(LABEL_MAPS, output))
+    mapped = materialize(mapped)
+    tables = {
+        "region_effects": faces.region_effects(spread(mapped), load_model(output.spark, model), top, seed),
+        "unexplained": mapped.where(F.col("status") != faces.SCORED).select("upload_id", "status"),
+    }
+    return output.write_all(tables)["region_effects"]
+
+
 def train_and_explain(
     images: Input, uploads: Input, model: Store, output: Store, schedule: Schedule = Schedule()
 ) -> DataFrame:

@@ -92,6 +92,11 @@ def emotion_convnet_training(
     return store.read("training_curve")
 
 
+def emotion_knn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test picture's five nearest training pictures and their vote. A distance of 0 betrays a copy."""
+    return jobs.classify_by_neighbours(_images_input(data_dir), Store(spark))
+
+
 def emotion_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which emotions the supplied model mistakes for which."""
     return metrics.confusion_matrix(*_scored_test_set(spark, data_dir)).withColumnRenamed("n_rows", "n_images")

@@ -177,3 +177,14 @@ FACE_UPLOADS = Dataset(
 EMOTION_MODEL = Dataset(
     "emotion_model", (Field("class_name", "string"), Field("bias", "double"), Field("weights", "array<double>"))
 )
+
+# One per upload, from any segmenter: the region of each pixel of its face, row by row.
+LABEL_MAPS = Dataset(
+    "label_maps",
+    (
+        Field("upload_id", "bigint"),
+        Field("map_height", "int"),
+        Field("map_width", "int"),
+        Field("regions", "array<int>"),
+    ),
+)
