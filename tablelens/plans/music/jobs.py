@@ -1,9 +1,12 @@
 """The hit-song study from input to published tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablelens.functions.columns import number
+from tablelens.ml.dictionary import SparseEncoding, fit_dictionary, indices_of
 from tablelens.operators.profiling import column_profile
+from tablelens.plans.deliveries.jobs import ingest_feed
 from tablelens.plans.music import reports
 from tablelens.plans.music.tracks import Cohorts
 from tablelens.runtime import map_concurrently, run_concurrently
@@ -11,6 +14,7 @@ from tablelens.sources.datasets import CHART_TRACKS
 from tablelens.sources.inputs import Input
 from tablelens.sources.store import Store
 
+CATEGORIES = ("country", "genre", "artist", "album")
 HIT_REPORTS = {
     "hit_release_seasons": reports.release_seasons,
     "hit_genre_ranking": reports.genre_ranking,
@@ -40,3 +44,31 @@ def analyse_hits(tracks: Input, output: Store) -> DataFrame:
     )
     threshold = number(cohorts.threshold).alias("threshold")
     return cohorts.labelled.select("row_id", "title", "popularity", threshold, "cohort", "release_season")
+
+
+def encode_tracks(tracks: Input, model: Store, output: Store) -> DataFrame:
+    """Number every country, genre, artist and album of the charts, and publish the rows as sparse indicator vectors.
+
+    The dictionary goes to the model location as a table. Returns each row's ``indices``.
+    """
+    rows = tracks.read(CHART_TRACKS, output)
+    model.write("dictionary", fit_dictionary(rows, CATEGORIES))
+    records = rows.select(F.lit(CHART_TRACKS.name).alias("source"), F.col("row_id").alias("record_no"), *CATEGORIES)
+    return _publish_encoded(records, "encoded_tracks", model, output)
+
+
+def encode_deliveries(deliveries: Input, model: Store, output: Store) -> DataFrame:
+    """Publish the good records of chart deliveries as sparse vectors, by the dictionary at the model location.
+
+    A value that the charts did not have sets no entry. Returns each record's ``indices``.
+    """
+    accepted = ingest_feed(deliveries, "tracks", output).where("status = 'ok'")
+    records = accepted.selectExpr("file_name AS source", "line_no AS record_no", *CATEGORIES)
+    return _publish_encoded(records, "encoded_deliveries", model, output)
+
+
+def _publish_encoded(records: DataFrame, name: str, model: Store, output: Store) -> DataFrame:
+    encoding = SparseEncoding.from_table(model.read("dictionary"))
+    stored = output.write(name, encoding.transform(records).drop(*CATEGORIES))
+    entries = {"n_features": F.lit(encoding.n_features), "indices": indices_of("features")}
+    return stored.withColumns(entries).drop("features")

@@ -10,7 +10,7 @@ from tablelens.operators.quantiles import QUARTILES
 from tablelens.plans.music import jobs, reports
 from tablelens.plans.music.tracks import Cohorts, clean
 from tablelens.runtime import materialize
-from tablelens.sources.datasets import CHART_TRACKS, LYRIC_THEMES
+from tablelens.sources.datasets import CHART_TRACKS, CSV_LINES, LYRIC_THEMES
 from tablelens.sources.inputs import Input
 from tablelens.sources.store import Store
 from tablelens.sources.tables import load
@@ -201,3 +201,10 @@ def star_genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def hit_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish hits, non-hits and the reports on the hits, and return every row's cohort."""
     return jobs.analyse_hits(Input(CHART_TRACKS.path_in(data_dir)), Store(spark))
+
+
+def tracks_sparse_encoding(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Chart rows and delivered records as sparse indicator vectors, all by one saved dictionary of the charts."""
+    store = Store(spark, output)
+    charts = jobs.encode_tracks(Input(CHART_TRACKS.path_in(data_dir)), store, store)
+    return charts.union(jobs.encode_deliveries(Input(CSV_LINES.path_in(data_dir)), store, store))

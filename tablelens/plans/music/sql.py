@@ -1,5 +1,6 @@
 """The deterministic hit-song results in DuckDB's SQL."""
 
+from tablelens.plans.deliveries.sql import ingested
 from tablelens.plans.music.reports import EUROPE, SONG_MEASURES
 from tablelens.plans.sql import bin_of, boxes, correlated, decimal_text, described, finite, half_even, histogram, quoted
 from tablelens.sources.datasets import AUDIO_FEATURES, CHART_TRACKS, LYRIC_THEMES
@@ -186,3 +187,19 @@ HIT_ANALYSIS_JOB = f"""{_COHORTS}
                 WHEN row_id IN (SELECT row_id FROM non_hits) THEN 'non_hit' ELSE 'hit_title' END AS cohort,
            release_season
     FROM tracks"""
+
+TRACKS_SPARSE_ENCODING = f"""
+    WITH records AS (
+        SELECT 'chart_tracks' AS source, row_id AS record_no, [country, genre, artist, album] AS cells FROM chart_tracks
+        UNION ALL
+        SELECT file_name, line_no, [country, genre, artist, album]
+        FROM ({ingested("tracks", CHART_TRACKS)}) WHERE status = 'ok'
+    ), cells AS (
+        SELECT source, record_no, generate_subscripts(cells, 1) AS block, unnest(cells) AS value FROM records
+    ), entries AS (
+        SELECT *, (row_number() OVER (ORDER BY block, value) - 1)::INTEGER AS number
+        FROM (SELECT DISTINCT block, value FROM cells WHERE source = 'chart_tracks' AND value IS NOT NULL)
+    )
+    SELECT source, record_no, (SELECT count(*)::INTEGER FROM entries) AS n_features,
+           coalesce(list(number ORDER BY number) FILTER (number IS NOT NULL), []) AS indices
+    FROM cells LEFT JOIN entries USING (block, value) GROUP BY source, record_no"""
