@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablelens.plans.basketball import jobs, reports
+from tablelens.plans.basketball import jobs, reports, workbench
 from tablelens.sources.datasets import PLAYER_SEASONS
 from tablelens.sources.inputs import Input
 from tablelens.sources.store import Store
@@ -54,6 +54,17 @@ def leaders_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(LEADER_ORIGINS, seasons=seasons)
 
 
+def player_season_scores_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every season of every player, scored and ranked by a SQL statement, and kept as a table of the session."""
+    return workbench.open_workbench(load(spark, data_dir, PLAYER_SEASONS))
+
+
+def leader_peak_seasons_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`leader_peak_seasons` as an analyst would ask it in SQL, of the session's table of season scores."""
+    player_season_scores_sql(spark, data_dir)
+    return spark.sql(workbench.PEAK_SEASONS, {"size": reports.LEADERBOARD_SIZE})
+
+
 def leader_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the leaderboard and its four reports, and return one headline figure per row."""
     return jobs.report_on_leaders(Input(PLAYER_SEASONS.path_in(data_dir)), Store(spark))

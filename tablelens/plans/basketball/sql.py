@@ -61,3 +61,16 @@ LEADER_REPORT_JOB = f"""
     UNION ALL SELECT 'leader_peak_seasons', player_name, best_score FROM ({LEADER_PEAK_SEASONS})
     UNION ALL SELECT 'leaders_by_college', college, nb_of_players FROM ({LEADERS_BY_COLLEGE})
     UNION ALL SELECT 'leaders_by_team', team, nb_of_top_players FROM ({LEADERS_BY_TEAM})"""
+
+PLAYER_SEASON_SCORES_SQL = f"""
+    SELECT player_name, (row_number() OVER career)::INTEGER AS period_no, season, age, weighted_score,
+           lag(weighted_score) OVER career AS score_before, lead(weighted_score) OVER career AS score_after,
+           (row_number() OVER best_first)::INTEGER AS score_rank
+    FROM (
+        SELECT player_name, season, {finite("age")} AS age, {SCORE} AS weighted_score
+        FROM player_seasons GROUP BY 1, 2, 3
+    )
+    WINDOW career AS (PARTITION BY player_name ORDER BY season, age),
+           best_first AS (PARTITION BY player_name ORDER BY weighted_score DESC, season, age)"""
+
+LEADER_PEAK_SEASONS_SQL = LEADER_PEAK_SEASONS

@@ -3,6 +3,7 @@
 import pytest
 
 from tablelens.plans.basketball import reports as basketball
+from tablelens.plans.basketball import workbench
 from tablelens.plans.music import reports as music
 from tablelens.plans.music.tracks import Cohorts
 from tablelens.sources.datasets import CHART_TRACKS, PLAYER_SEASONS
@@ -75,7 +76,7 @@ def test_the_profiles(seasons_and_leaders):
     assert_rows(basketball.profiles(*seasons_and_leaders), expected)
 
 
-def test_the_peak_seasons(seasons_and_leaders):
+def test_the_peak_seasons(spark, seasons_and_leaders):
     # Ann's seasons score 4 + 0.2 * 10.6, 12 + 0.2 * 30.8 and 8 + 0.2 * 11. Bob's tie. The mean peak age is 25.33.
     expected = [
         (1, "Bob", "2001-02", 30.0, 10.2, None, 10.2, 25, "above"),
@@ -83,6 +84,8 @@ def test_the_peak_seasons(seasons_and_leaders):
         (3, "Cid", "2003-04", 25.0, 6.25, None, None, 25, "below"),
     ]
     assert_rows(basketball.peak_seasons(*seasons_and_leaders), expected)
+    workbench.open_workbench(seasons_and_leaders[0])
+    assert_rows(spark.sql(workbench.PEAK_SEASONS, {"size": 3}), expected)
 
 
 def test_colleges_and_teams(seasons_and_leaders):
