@@ -27,6 +27,8 @@ JOBS = (
     climate.fit_and_estimate_impact,
     climate.estimate_impact,
     music.analyse_hits,
+    music.encode_tracks,
+    music.encode_deliveries,
     asteroids.compare_hazard_models,
     asteroids.search_forests,
     asteroids.tune_and_score_hazards,
@@ -36,9 +38,11 @@ JOBS = (
     emotions.crop_faces,
     emotions.augment_pictures,
     emotions.train_network,
+    emotions.classify_by_neighbours,
     emotions.evaluate_on_sample,
     emotions.score_uploads,
     emotions.explain_uploads,
+    emotions.explain_by_regions,
     emotions.train_and_explain,
     deliveries.load_table,
     deliveries.ingest_feed,
@@ -46,6 +50,8 @@ JOBS = (
     streams.track_hazards,
     streams.count_emotions,
     streams.ingest_arrivals,
+    streams.judge_deliveries,
+    streams.estimate_deliveries,
 )
 
 
