@@ -4,7 +4,8 @@ What is normal differs by language and source: long words in one, many symbols i
 signal is summarised per group by a DDSketch (Masson, Rim and Lee), a histogram over logarithmic
 buckets. Its quantiles are within 1% of the true ones, and sketches merge by adding their counts, so
 the thresholds are the same however the corpus is partitioned or delivered. A document is kept if
-every signal lies within Tukey fences around its group's quartiles.
+every signal lies within Tukey fences around its group's quartiles. One rule gives the fences of
+groups of all sizes, and a group that is junk throughout cannot make itself the norm.
 """
 
 import math
@@ -29,12 +30,16 @@ SMALLEST_VALUE = 1e-6
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of two counts. Its quartiles count as ``least_spread`` apart even where most texts have a ratio of 0."""
+    """A ratio of two counts. Its quartiles count as ``least_spread`` apart even where most texts have a ratio of 0.
+
+    No group's fence lies more than ``leeway`` above the lower quartile of a wider group.
+    """
 
     name: str
     counted: str
     per: str
     least_spread: float
+    leeway: float = math.inf
     may_be_low: bool = True
 
     @property
@@ -44,11 +49,11 @@ class Signal:
 
 SIGNALS = (
     Signal("word_length", "word_chars", "n_words", 0.5, may_be_low=False),
-    Signal("symbols", "n_symbols", "n_words", 0.025),
-    Signal("non_letters", "n_non_letters", "word_chars", 0.025),
-    Signal("capitals", "n_capitals", "word_chars", 0.025),
-    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.075),
-    Signal("repeated_words", "n_repeat_words", "n_words", 0.075),
+    Signal("symbols", "n_symbols", "n_words", 0.025, leeway=1.0),
+    Signal("non_letters", "n_non_letters", "word_chars", 0.025, leeway=0.5),
+    Signal("capitals", "n_capitals", "word_chars", 0.025, leeway=0.5),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.075, leeway=0.5),
+    Signal("repeated_words", "n_repeat_words", "n_words", 0.075, leeway=0.5),
 )
 
 
@@ -110,23 +115,34 @@ def quartiles(sketches: DataFrame) -> DataFrame:
     return sketches.withColumn("share", share).groupBy("scope", "signal").agg(*named(found), F.sum("n").alias("n"))
 
 
-def thresholds(sketches: DataFrame, reach: float = 4, min_rows: int = 50) -> DataFrame:
+def thresholds(sketches: DataFrame, reach: float = 4, half_trust_rows: float = 20) -> DataFrame:
     """Each ``scope``'s ``fences``: per signal, its quartiles widened by ``reach`` times their distance.
 
-    A group of under ``min_rows`` rows takes those of the next wider one: its language, then the corpus.
+    A source's quartiles are blended with its language's, and those with the corpus's. A group of n
+    rows weighs n² against ``half_trust_rows``² for its parent, so its own say grows smoothly.
     """
     sketches = materialize(sketches)
     wider = F.explode(F.expr("transform(sequence(0, size(scope)), depth -> slice(scope, 1, depth))"))
     known = quartiles(merge_sketches(sketches.withColumn("scope", wider)))
-    known = known.where((F.col("n") >= min_rows) | (F.size("scope") == 0))
     options = sketches.select("scope").distinct().select(F.col("scope").alias("own"), wider.alias("scope"))
-    chosen = join_lookup(options, known, ["scope"], "inner").groupBy("own", "signal")
-    chosen = chosen.agg(*(F.max_by(name, F.size("scope")).alias(name) for name in ("q1", "q3")))
+    lineage = F.sort_array(F.collect_list(F.struct(F.size("scope").alias("depth"), "q1", "q3", "n"))).alias("lineage")
+    groups = join_lookup(options, known, ["scope"], "inner").groupBy("own", "signal").agg(lineage)
+
+    def blended(quartile: str) -> Column:
+        def towards(parent: Column, group: Column) -> Column:
+            return parent + (group[quartile] - parent) / (1 + F.pow(half_trust_rows / group["n"], 2))
+
+        return F.aggregate("lineage", F.col("lineage")[0][quartile], towards)
+
+    def of_signal(setting: str) -> Column:
+        pairs = (F.lit(value) for signal in SIGNALS for value in (signal.name, getattr(signal, setting)))
+        return F.create_map(*pairs)[F.col("signal")]
 
-    spreads = F.create_map(*(F.lit(value) for signal in SIGNALS for value in (signal.name, signal.least_spread)))
-    margin = reach * F.greatest(F.col("q3") - F.col("q1"), spreads[F.col("signal")])
-    fence = F.struct("signal", F.struct((F.col("q1") - margin).alias("low"), (F.col("q3") + margin).alias("high")))
-    return chosen.groupBy(F.col("own").alias("scope")).agg(F.map_from_entries(F.collect_list(fence)).alias("fences"))
+    margin = reach * F.greatest(blended("q3") - blended("q1"), of_signal("least_spread"))
+    ceiling = F.array_min(F.slice("lineage.q1", 1, F.size("own"))) + of_signal("leeway")
+    limits = {"low": blended("q1") - margin, "high": F.least(blended("q3") + margin, ceiling)}
+    fences = F.map_from_entries(F.collect_list(F.struct("signal", F.struct(*named(limits)))))
+    return groups.groupBy(F.col("own").alias("scope")).agg(fences.alias("fences"))
 
 
 def judge(measured: DataFrame, fences: DataFrame, groups: Sequence[str] = GROUPS) -> DataFrame:
@@ -145,7 +161,13 @@ def judge(measured: DataFrame, fences: DataFrame, groups: Sequence[str] = GROUPS
     return unboxed(rows, {"violations": violations, "kept": ~F.col("row.base_failed") & (F.size(violations) == 0)})
 
 
-def assess_quality(docs: DataFrame, groups: Sequence[str] = GROUPS, keep_text: bool = True) -> DataFrame:
+def assess_quality(
+    docs: DataFrame,
+    groups: Sequence[str] = GROUPS,
+    keep_text: bool = True,
+    reach: float = 4,
+    half_trust_rows: float = 20,
+) -> DataFrame:
     """`measure` the documents once, and `judge` them by the `thresholds` of their own sketches.
 
     Null and empty texts fail the base rules, and very long ones are measured whole. A null language
@@ -154,7 +176,7 @@ def assess_quality(docs: DataFrame, groups: Sequence[str] = GROUPS, keep_text: b
     """
     measured = measure(docs)
     measured = materialize(measured if keep_text else measured.drop("text"))
-    return judge(measured, thresholds(sketch(measured, groups)), groups)
+    return judge(measured, thresholds(sketch(measured, groups), reach, half_trust_rows), groups)
 
 
 def _scope(groups: Sequence[str]) -> Column:

@@ -1,5 +1,6 @@
+import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -23,6 +24,28 @@ def brute_force(rows):
         yield doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def verdicts_by_brute_force(rows):
+    """Each measured row's verdict, from sorted values that are rounded to the middle of their sketch bucket."""
+    passing = [row for row in rows if not row.base_failed]
+    kept, ratio = {row.doc_id for row in passing}, quality.BUCKET_RATIO
+    for signal in quality.SIGNALS:
+        values = defaultdict(list)
+        for row in passing:
+            bucket = math.ceil(math.log(max(row[signal.counted] / row[signal.per], 1e-6), ratio))
+            for depth in range(3):
+                values[(row.lang, row.source)[:depth]].append(ratio**bucket * 2 / (ratio + 1))
+        quartiles = {scope: np.quantile(own, [0.25, 0.75], method="inverted_cdf") for scope, own in values.items()}
+        for row in passing:
+            blend = quartiles[()]
+            for scope in ((row.lang,), (row.lang, row.source)):
+                blend = np.average([blend, quartiles[scope]], axis=0, weights=[20**2, len(values[scope]) ** 2])
+            margin, value = 4 * max(blend[1] - blend[0], signal.least_spread), row[signal.counted] / row[signal.per]
+            high = min(blend[1] + margin, min(quartiles[()][0], quartiles[(row.lang,)][0]) + signal.leeway)
+            if value > high or (value < blend[0] - margin and not signal.may_be_low):
+                kept.discard(row.doc_id)
+    return [(row.doc_id, row.doc_id in kept) for row in rows]
+
+
 def made_up_text(rng, word_length=5, symbols=0.0):
     words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 2 * word_length - 2))) for _ in range(80)]
     return " ".join(word + "#" * (rng.random() < symbols) for word in words)
@@ -52,6 +75,28 @@ def test_thresholds_follow_language_and_source(corpus):
         assert (row.kept, row.violations) == ((True, []) if row.expected == "usual" else (False, [row.expected]))
 
 
+@pytest.mark.parametrize(("size", "lang"), [(49, "en"), (50, "en"), (500, "en"), (500, "xx")])
+def test_a_source_of_noise_is_dropped_at_any_size(spark, corpus, size, lang):
+    rng = random.Random(size)
+    texts = [" ".join("".join(rng.choices("#*$%&|<>@!~^", k=5)) for _ in range(80)) for _ in range(size)]
+    noise = spark.createDataFrame([("noise", lang, "junk", text) for text in texts], corpus.schema)
+    judged = quality.assess_quality(corpus.union(noise)).where("expected IN ('usual', 'noise')")
+    assert_same_rows(judged.select("expected", "kept").distinct(), [("usual", True), ("noise", False)])
+
+
+def test_verdicts_match_brute_force(spark, sample_dir):
+    judged = quality.assess_quality(spark.read.parquet(f"{sample_dir}/documents.parquet"), keep_text=False)
+    assert_same_rows(judged.select("doc_id", "kept"), verdicts_by_brute_force(judged.collect()))
+
+
+def test_a_value_on_a_fence_is_inside(spark):
+    texts = [(n, " ".join(f"w{index}" + "#" * (index < n) for index in range(64))) for n in (16, 17)]
+    fence = "map('symbols', named_struct('low', 0D, 'high', 0.25D))"
+    fences = spark.sql(f"SELECT CAST(array() AS array<string>) AS scope, {fence} AS fences")
+    judged = quality.judge(quality.measure(documents(spark, texts)), fences, groups=())
+    assert_same_rows(judged.select("doc_id", "kept"), [(16, True), (17, False)])
+
+
 def test_sketches_merge_exactly_and_give_quartiles_within_one_percent(corpus):
     measured = quality.measure(corpus)
     parts = [quality.sketch(measured.where(F.crc32("text") % 3 == part)) for part in range(3)]
