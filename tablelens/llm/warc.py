@@ -17,6 +17,7 @@ from datetime import UTC, datetime
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,7 +27,7 @@ from tablelens.functions.columns import nulls_last_key
 from tablelens.llm.components import connected_components
 from tablelens.llm.frames import bounded_slices, join_salted
 from tablelens.operators.joins import Lookup, join_lookup
-from tablelens.runtime import materialize
+from tablelens.runtime import literally, materialize
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RESPONSE_TYPES = ("response", "revisit", "resource")
@@ -38,6 +39,7 @@ RECORDS = (
 
 BATCH_BYTES = 4 * 2**20
 LINE_BYTES = 2**24
+WHOLE_FILE_BYTES = 32 * 2**20
 GZIP_LEVEL = 3
 
 
@@ -50,6 +52,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_from_bytes: int = 0, d
 
     A null ``html`` is an empty payload and a null ``url`` is ``about:blank``. Payloads of any length
     are stored whole. Other columns are ignored, and an empty table makes an empty archive.
+    The executors give the files their ending, so the folder must lie in a store that PyArrow can open.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     pages = pages.select("page_id", F.col("url").cast("string"), payload.alias("payload"))
@@ -76,19 +79,17 @@ def write_archives(pages: DataFrame, folder: str, revisit_from_bytes: int = 0, d
     writer = _CaptureWriter(uuid.uuid4(), (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
     members = captures.mapInArrow(writer.compress, "members binary").select(F.col("members").cast("string"))
     members.write.options(lineSep="\0", compression="none").text(folder)
-    path = pages.sparkSession._jvm.org.apache.hadoop.fs.Path
-    file_system = path(folder).getFileSystem(pages.sparkSession._jsc.hadoopConfiguration())
-    for status in file_system.listStatus(path(folder)):
-        if (name := status.getPath().getName()).endswith(".txt"):
-            file_system.rename(status.getPath(), path(folder, name.removesuffix(".txt") + ".warc.gz"))
+    written = pages.sparkSession.read.load(literally(folder), "binaryFile").selectExpr("_metadata.file_path AS uri")
+    written.mapInArrow(_name_as_archives, written.schema).count()
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """One row of `RECORDS` per record of the plain or gzipped archives at ``path``.
 
-    A task holds one archive as stored and inflates it record by record. ``payload_bytes`` and
-    ``payload_digest`` are taken from the bytes read, not from the headers. Where an archive is
-    damaged, its records so far are followed by one of type ``unreadable``, with the reason in ``fields``.
+    Spark fetches archives of up to `WHOLE_FILE_BYTES` in one piece. Larger ones, of any size, are
+    streamed record by record through PyArrow's file systems. ``payload_bytes`` and ``payload_digest``
+    are taken from the bytes read, not from the headers. Where an archive is damaged, its records so
+    far are followed by one of type ``unreadable``, with the reason in ``fields``.
     """
     schema = StructType.fromDDL(RECORDS)
     layout = to_arrow_schema(schema)
@@ -96,8 +97,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for batch in batches:
-            for file, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for position, record in enumerate(_parse_archive(content.as_buffer())):
+            for file, uri, content in zip(batch["path"].to_pylist(), batch["uri"].to_pylist(), batch["content"]):
+                for position, record in enumerate(_parse_archive(uri, content.as_buffer())):
                     rows.append(record | {"file": file, "position": position})
                     if (size := size + record.get("payload_bytes", 0) + 1024) >= BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, layout)
@@ -105,7 +106,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         yield pa.RecordBatch.from_pylist(rows, layout)
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select("path", "content").mapInArrow(parse, schema)
+    limit = min(WHOLE_FILE_BYTES, int(spark.conf.get("spark.sql.sources.binaryFile.maxLength")))
+    small, large = (
+        files.where(condition).selectExpr("path", "_metadata.file_path AS uri", f"{content} AS content")
+        for condition, content in ((f"length <= {limit}", "content"), (f"length > {limit}", "binary(NULL)"))
+    )
+    return small.union(large).mapInArrow(parse, schema)
 
 
 def assemble_captures(records: DataFrame, row_records: int = 1000) -> DataFrame:
@@ -225,8 +231,27 @@ class _CaptureWriter:
         return f"<{uuid.uuid5(self.namespace, f'{name} {kind}').urn}>"
 
 
-def _parse_archive(content: pa.Buffer) -> Iterator[dict]:
-    stored = io.BufferedReader(pa.BufferReader(content))
+def _name_as_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task that is run again passes over the files that it has already renamed."""
+    for batch in batches:
+        for uri in batch["uri"].to_pylist():
+            file_system, path = FileSystem.from_uri(uri)
+            if file_system.get_file_info(path).is_file:
+                file_system.move(path, path.removesuffix(".txt") + ".warc.gz")
+        yield batch
+
+
+def _parse_archive(uri: str, content: pa.Buffer | None) -> Iterator[dict]:
+    if content is None:
+        file_system, path = FileSystem.from_uri(uri)
+        source = file_system.open_input_stream(path, compression=None)
+    else:
+        source = pa.BufferReader(content)
+    with io.BufferedReader(source, 2**20) as stored:
+        yield from _parse_records(stored)
+
+
+def _parse_records(stored: io.BufferedReader) -> Iterator[dict]:
     stream = gzip.GzipFile(fileobj=stored) if stored.peek(2).startswith(b"\x1f\x8b") else stored
     try:
         while line := stream.readline(LINE_BYTES):

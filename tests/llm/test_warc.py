@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablelens.llm import queries, warc
 from tablelens.operators import joins
+from tablelens.runtime import with_settings
 from tests.llm.support import CLASHING, assert_same_rows
 
 # Made-up pages, some with text that looks like archive syntax.
@@ -72,6 +73,16 @@ def test_files_hold_one_gzip_member_per_record_and_payloads_of_any_size(spark, t
     assert all(capture.requests[0].target_uri == capture.response.target_uri for capture in captures)
 
 
+def test_archives_too_large_to_fetch_whole_are_streamed(spark, tmp_path):
+    records = [record("response", f"r{number}", body=f"{number} " * 20) for number in range(300)]
+    (tmp_path / "large 100%.warc").write_bytes(b"".join(records[:150]))
+    (tmp_path / "large.warc.gz").write_bytes(b"".join(map(gzip.compress, records[150:299])))
+    (tmp_path / "small.warc").write_bytes(records[299])
+    with with_settings(spark, {"spark.sql.sources.binaryFile.maxLength": 1000}):
+        found = warc.read_records(spark, str(tmp_path)).selectExpr("record_id", "string(payload)")
+        assert_same_rows(found, [(f"<r{number}>", f"{number} " * 20) for number in range(300)])
+
+
 def test_captures_follow_links_in_either_direction_and_across_files(spark, tmp_path):
     first = [record("warcinfo", "i"), record("request", "q1", "r1")]
     first += [record("metadata", "m1", "q1"), record("request", "q2")]
