@@ -146,13 +146,25 @@ class Texts:
 
     def words(self) -> Words:
         """The runs of anything but the space and the control characters from tab to carriage return."""
-        inside = (self.data != 0x20) & (self.data - np.uint8(0x09) > 4)
+        inside = self._inside_words()
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[:-1] & inside[1:]
         joined[self.offsets] = False
         starts = np.flatnonzero(inside & ~joined[:-1])
         return Words(starts, np.flatnonzero(inside & ~joined[1:]) + 1, np.searchsorted(starts, self.offsets))
 
+    def single_spaced(self) -> Self:
+        """Each of the `words` as a text of its own, followed by one space."""
+        words = self.words()
+        offsets = offsets_of(words.ends - words.starts + 1)
+        data, is_letter = np.full(offsets[-1], 0x20, np.uint8), np.ones(offsets[-1], bool)
+        is_letter[offsets[1:] - 1] = False
+        data[is_letter] = self.data[self._inside_words()]
+        return Texts(data, offsets)
+
+    def _inside_words(self) -> np.ndarray:
+        return (self.data != 0x20) & (self.data - np.uint8(0x09) > 4)
+
     def without(self, starts: np.ndarray, ends: np.ndarray) -> Self:
         """The texts less some byte spans, which are non-empty, ascending, disjoint and each within one text."""
         edges = np.concatenate(([0], np.column_stack((starts, ends)).ravel(), [len(self.data)]))

@@ -4,18 +4,23 @@ Documents are stored in blocks of a few megabytes. A block pre-aggregates its ke
 into one binary value per shard. Spark groups these by shard, where equal keys meet and are reduced,
 and cogroups the replies with the blocks. Blocks are cut by size and a key leaves a block once, so
 neither a frequent passage nor a frequent id piles its rows up in one task.
+
+Shards grow in number with the corpus, so a large one would leave a record or two per parcel. Beyond
+`FAN_OUT` shards, parcels therefore go through relays, which merge those of many blocks for a range of
+shards, and take the replies back the same way.
 """
 
 import hashlib
 import math
 import pickle
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field, replace
-from typing import Self
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,11 +32,16 @@ from tablelens.runtime import materialize
 BLOCK_BYTES = 4 * 2**20
 BLOCKS_PER_SHARD = 4
 MAX_SHARD_TASKS = 2**17
-PARCELS = "shard int, block long, records binary, memo binary"
+FAN_OUT = 2048
+
+# A parcel goes to the ``stop`` of one shard or of a range. In the latter case, ``shards`` has each record's own.
+PARCELS = "stop long, sender long, records binary, shards binary, memo binary"
 
 # The counts that one byte can stand for: small ones exactly, larger ones to within 5%.
 COUNT_STEPS = np.append(np.arange(128), np.geomspace(128, 2**16, 128).round())
 
+Memo = TypeVar("Memo")
+
 
 @dataclass(frozen=True)
 class Block:
@@ -42,6 +52,9 @@ class Block:
     replies: np.ndarray | None = None
     memo: dict | None = None
 
+    def recall(self, kind: type[Memo]) -> Memo:
+        return kind(**self.memo)
+
     @property
     def texts(self) -> Texts:
         return Texts.of(self.table["text"])
@@ -54,11 +67,14 @@ class Block:
 
 @dataclass(frozen=True)
 class Outbox:
-    """The records that a block sends. Those with the same ``route``, an ascending 64-bit hash, will meet."""
+    """The records that a block sends. Those with the same ``route``, an ascending 64-bit hash, will meet.
+
+    The ``memo`` is a dataclass that the block can `Block.recall` when the replies come.
+    """
 
     route: np.ndarray
     records: dict[str, np.ndarray]
-    memo: dict = field(default_factory=dict)
+    memo: object = None
 
 
 @dataclass(frozen=True)
@@ -121,20 +137,28 @@ class Blocks:
                     yield from run(batch.slice(index, 1)).to_batches()
 
         def run_with_replies(stored: pa.Table, parcels: pa.Table) -> pa.Table:
-            replies = np.frombuffer(Texts.of(parcels.sort_by("shard")["records"]).data.tobytes(), reply_type)
+            replies = np.frombuffer(Texts.of(parcels.sort_by("stop")["records"]).data.tobytes(), reply_type)
             return run(stored, replies, _recall(parcels["memo"].drop_null()[0].as_buffer()))
 
         if self.replies is None:
             return self.stored.mapInArrow(run_alone, schema)
-        replies = self.replies.withColumnRenamed("block", "addressee").groupBy("addressee")
-        return self.stored.groupBy("block").cogroup(replies).applyInArrow(run_with_replies, schema)
+        return self._cogroup(self.replies).applyInArrow(run_with_replies, schema)
 
     def exchange(self, step: Callable[[Block], Outbox], reduction: Reduction) -> Self:
         """Reduce the records that ``step`` makes of each block; the next step finds the replies in their order."""
-        n_shards = self.n_shards
-        parcels = self.map(lambda block: _parcels(block.first_row, step(block), reduction.record, n_shards), PARCELS)
-        parcels = parcels.repartitionById(min(n_shards, MAX_SHARD_TASKS), F.col("shard"))
-        replies = parcels.groupBy("shard").applyInArrow(lambda shard: reduction.answer(shard), PARCELS)
+        hops = max(1, math.ceil(math.log(self.n_shards, FAN_OUT)))
+        fan = math.ceil(self.n_shards ** (1 / hops))
+
+        def send(block: Block) -> list:
+            outbox = step(block)
+            records = np.empty(len(outbox.route), reduction.record)
+            for name, values in outbox.records.items():
+                records[name] = values
+            shards = ((outbox.route >> 32) * np.uint64(fan**hops) >> 32).astype(np.uint32)
+            memo = vars(outbox.memo) if outbox.memo else {}
+            return _parcels(block.first_row, records, shards, fan ** (hops - 1), range(fan), memo).columns
+
+        replies = _deliver(self.map(send, PARCELS), reduction, fan, fan ** (hops - 1), min(fan**hops, MAX_SHARD_TASKS))
         return replace(self, replies=replies, reply_type=reduction.reply)
 
     def annotate(self, step: Callable[[Block], list], schema: str) -> DataFrame:
@@ -152,8 +176,13 @@ class Blocks:
             return block.table.filter(~np.isin(block.rows, listed["row"].to_numpy())).rename_columns(names)
 
         names = self.schema.names
-        listed = rows.select(F.col("block").alias("addressee"), "row").groupBy("addressee")
-        return self.stored.groupBy("block").cogroup(listed).applyInArrow(drop, self.schema)
+        return self._cogroup(rows.selectExpr("block AS sender", "row")).applyInArrow(drop, self.schema)
+
+    def _cogroup(self, rows: DataFrame):
+        """Each block with the rows whose ``sender`` it is, in as many tasks as the corpus's size asks for."""
+        tasks = min(self.n_shards, MAX_SHARD_TASKS)
+        addressed = rows.repartition(tasks, "sender").groupBy("sender")
+        return self.stored.repartition(tasks, "block").groupBy("block").cogroup(addressed)
 
 
 def _open(stored: pa.Table | pa.RecordBatch, *received) -> Block:
@@ -179,20 +208,57 @@ def _binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return Texts(values.ravel().view(np.uint8), offsets).to_arrow().cast(pa.binary())
 
 
-def _parcels(block: int, outbox: Outbox, record: np.dtype, n_shards: int) -> list:
-    """One row for each shard that gets records, and one more in which any shard holds on to the memo."""
-    records = np.empty(len(outbox.route), record)
-    for name, values in outbox.records.items():
-        records[name] = values
-    shard = ((outbox.route >> 32) * np.uint64(n_shards) >> 32).astype(np.int64)
-    firsts = np.flatnonzero(changes(shard))
-    keeper = int.from_bytes(hashlib.sha256(str(block).encode()).digest()) % n_shards
-    return [
-        np.append(shard[firsts], keeper),
-        np.full(len(firsts) + 1, block),
-        _binary(records, np.append(firsts, [len(records)] * 2) * record.itemsize),
-        pa.concat_arrays([pa.nulls(len(firsts), pa.binary()), pa.array([_note(outbox.memo)])]),
-    ]
+def _parcels(sender: int, records: np.ndarray, shards: np.ndarray, span: int, stops: range, memo: dict) -> pa.Table:
+    """One row for each stop of ``span`` shards that gets records, and one in which any stop holds on to the memo."""
+    stop = shards.astype(np.int64) // span
+    firsts = np.flatnonzero(changes(stop))
+    bounds = np.append(firsts, [len(records)] * 2)
+    keeper = stops[int.from_bytes(hashlib.sha256(str(sender).encode()).digest()) % len(stops)]
+    return pa.table(
+        {
+            "stop": np.append(stop[firsts], keeper),
+            "sender": np.full(len(firsts) + 1, sender),
+            "records": _binary(records, bounds * records.itemsize),
+            "shards": _binary(shards, bounds * shards.itemsize) if span > 1 else pa.nulls(len(firsts) + 1, pa.binary()),
+            "memo": pa.concat_arrays([pa.nulls(len(firsts), pa.binary()), pa.array([_note(memo)])]),
+        }
+    )
+
+
+def _deliver(parcels: DataFrame, reduction: Reduction, fan: int, span: int, tasks: int) -> DataFrame:
+    """The parcels with their records replaced by the replies. A stop of several shards has as many relays."""
+
+    def in_groups(rows: DataFrame, group: Column, handle: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
+        def run(key: tuple, arrived: pa.Table) -> pa.Table:
+            return handle(key[0].as_py(), arrived.drop_columns("group"))
+
+        dealt = rows.withColumn("group", group.cast("int")).repartitionById(tasks, F.col("group"))
+        return dealt.groupBy("group").applyInArrow(run, PARCELS)
+
+    if span == 1:
+        return in_groups(parcels, F.col("stop"), lambda _, arrived: reduction.answer(arrived))
+    relay = F.col("stop") * span + F.pmod(F.xxhash64("sender"), F.lit(span))
+    forwarded = in_groups(parcels, relay, partial(_forward, record=reduction.record, fan=fan, span=span))
+    answered = _deliver(forwarded, reduction, fan, span // fan, tasks)
+    return in_groups(answered, F.col("sender"), lambda _, arrived: _pass_back(arrived, reduction.reply))
+
+
+def _forward(relay: int, arrived: pa.Table, record: np.dtype, fan: int, span: int) -> pa.Table:
+    """Merge parcels and split them ``fan`` ways more finely. The relay's memo is the emptied parcels."""
+    records, shards = Texts.of(arrived["records"]).data.view(record), Texts.of(arrived["shards"]).data.view(np.uint32)
+    order, first = np.argsort(shards, kind="stable"), relay // span * fan
+    memo = arrived.drop_columns("records").to_pydict()
+    return _parcels(relay, records[order], shards[order], span // fan, range(first, first + fan), memo)
+
+
+def _pass_back(answered: pa.Table, reply: np.dtype) -> pa.Table:
+    emptied = pa.table(_recall(answered["memo"].drop_null()[0].as_buffer()))
+    shards, replies = Texts.of(emptied["shards"]), Texts.of(answered.sort_by("stop")["records"]).data
+    restored = np.empty((len(replies) // reply.itemsize, reply.itemsize), np.uint8)
+    restored[np.argsort(shards.data.view(np.uint32), kind="stable")] = replies.reshape(restored.shape)
+    records = _binary(restored, shards.offsets // 4 * reply.itemsize)
+    columns = [emptied["stop"], emptied["sender"], records, pa.nulls(len(emptied)), emptied["memo"]]
+    return pa.table(columns, answered.column_names).cast(answered.schema)
 
 
 def counting(kinds: int = 1) -> Reduction:
@@ -210,7 +276,7 @@ def counting(kinds: int = 1) -> Reduction:
     return Reduction(np.dtype([("key", "u4"), ("counts", "u1", (kinds,))]), np.dtype(("u2", (kinds,))), add_up)
 
 
-def send_counts(*kinds: np.ndarray, **memo) -> Outbox:
+def send_counts(*kinds: np.ndarray, memo: object = None) -> Outbox:
     """Ask how often each 64-bit key occurs in the corpus, as a key of each kind."""
     keys = np.concatenate(kinds)
     firsts, group = group_rows(keys)
@@ -238,15 +304,22 @@ COPY_FINDING = Reduction(
 )
 
 
+@dataclass(frozen=True)
+class _Distinct:
+    """For each row, the record that stands for its text."""
+
+    group: np.ndarray
+
+
 def send_digests(texts: Texts, ranks: np.ndarray) -> Outbox:
     """Ask `COPY_FINDING` how many rows have each text, and for the smallest rank among them."""
     digests = b"".join(hashlib.sha256(text).digest() for text in np.split(texts.data, texts.offsets[1:-1]))
     digests = np.frombuffer(digests, np.uint64).reshape(-1, 4)
     firsts, group = group_rows(*digests.T)
     records = {"digest": digests[firsts], "first": group_min(group, ranks), "copies": np.bincount(group)}
-    return Outbox(digests[firsts, 0], records, {"group": group})
+    return Outbox(digests[firsts, 0], records, _Distinct(group))
 
 
 def received_copies(block: Block) -> np.ndarray:
     """``first`` and ``copies`` for each row."""
-    return block.replies[block.memo["group"]]
+    return block.replies[block.recall(_Distinct).group]

@@ -2,8 +2,9 @@
 
 Winnowing (Schleimer, Wilkerson and Aiken) keeps the least k-gram hash of every ``guarantee``
 consecutive words. Two texts that share so many words therefore share a fingerprint, though only a
-quarter of the k-grams are kept. Training and benchmark fingerprints are joined, and each hit is
-extended over the words on both sides, which also weeds out colliding hashes.
+quarter of the k-grams are kept. Training fingerprints are joined to the benchmark's distinct ones.
+Each hit is extended to the few windows around it, and those are looked up by their words, which also
+weeds out colliding hashes. Items come in last, so a phrase that many of them share costs nothing extra.
 """
 
 from collections.abc import Callable
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablelens.llm.frames import bind, boxed, lower_ascii, unboxed
 from tablelens.operators.joins import Lookup, join_lookup
+from tablelens.runtime import materialize
 
 # ASCII letters and digits, and everything beyond ASCII.
 WORD = r"[0-9A-Za-z\x80-\x{10FFFF}]+"
@@ -21,12 +23,15 @@ STRETCH_WORDS = 512
 PLACE_MASK = 2**24 - 1
 
 
-def flag_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, percent: float = 5) -> DataFrame:
+def flag_contamination(
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, percent: float = 5, keep_text: bool = True
+) -> DataFrame:
     """Mark the words of each document that lie in ``window`` consecutive words of a benchmark item.
 
     A-Z are lower-cased and ASCII punctuation parts words. An item of fewer words is sought whole.
     Adds ``n_words``, ``n_hit``, ``hits`` (word ranges, from 0, end exclusive), the sorted
     ``item_ids``, and ``contaminated``: some words are hit, and at least ``percent`` of all.
+    Without ``keep_text`` the result lacks that column, and no text is shuffled however many are hit.
 
     Null and empty texts have no words, on either side, and texts of any length are searched whole.
     Repeated rows and null or tied document ids are each judged by their own text. Items that share
@@ -37,11 +42,11 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
         raise ValueError("window must be at least 1")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     keyed = boxed(docs, doc=F.xxhash64("doc_id"), version=F.xxhash64(text), text=text)
-    found = _shared_spans(keyed.drop("row"), benchmark, window).groupBy("doc", "version")
-    found = found.agg(F.collect_set("span").alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    found = found.select("doc", "version", "item_ids", _united(F.col("spans")).alias("hits"))
+    found = _overlaps(keyed.drop("row"), benchmark, window)
+    keyed = keyed.withColumn("n_words", F.regexp_count("text", F.lit(WORD)).cast("long")).drop("text")
+    keyed = keyed if keep_text else keyed.withColumn("row", F.col("row").dropFields("text"))
 
-    n_words, hits = F.regexp_count("text", F.lit(WORD)).cast("long"), F.coalesce("hits", F.array())
+    n_words, hits = F.col("n_words"), F.coalesce("hits", F.array())
     n_hit = F.aggregate(hits, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     results = {
         "n_words": n_words,
@@ -77,64 +82,79 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(lower_ascii(text), F.lit(WORD), 0)
 
 
-def _fingerprints(texts: DataFrame, guarantees: Column, window: int) -> DataFrame:
-    """One row per fingerprint of ``text``, with its ``place`` and the words ``behind`` and ``ahead`` of it.
+def _stretches(texts: DataFrame, window: int) -> DataFrame:
+    """Replace ``text`` by numbered, overlapping stretches of its ``words``, so that no later row grows with it."""
 
-    Texts are first cut into overlapping stretches, so that no later row grows with the text.
-    """
-
-    def stretches(words: Column) -> Column:
+    def cut(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(STRETCH_WORDS))
         return F.transform(starts, lambda start: F.slice(words, start, STRETCH_WORDS + window - 1))
 
-    keys, at = [name for name in texts.columns if name != "text"], F.col("at")
-    cut = texts.select(*keys, F.posexplode(bind(_words(F.col("text")), stretches)).alias("stretch", "words"))
-    cut = cut.withColumn("guarantee", F.explode(guarantees))
+    return texts.select("*", F.posexplode(bind(_words(F.col("text")), cut)).alias("stretch", "words")).drop("text")
+
+
+def _fingerprints(stretches: DataFrame, guarantees: Column, window: int) -> DataFrame:
+    """One row per ``fingerprint``, with its ``k`` words' place ``at`` in the stretch."""
     possible = [window, *(2**power for power in range((window - 1).bit_length()))]
     places = [F.when(F.col("guarantee") == guarantee, winnow(F.col("words"), guarantee)) for guarantee in possible]
-    k, reach = F.shiftright(F.col("guarantee") + 1, 1), F.least(at - 1, F.lit(window - 1))
+    winnowed = stretches.withColumn("guarantee", F.explode(guarantees)).withColumn("places", F.coalesce(*places))
     # A plain explode would make Spark winnow a second time, to filter out empty arrays.
-    picked = cut.withColumn("places", F.coalesce(*places)).withColumn("at", F.explode_outer("places"))
-    return picked.where(at.isNotNull()).select(
-        *keys,
-        "guarantee",
-        F.xxhash64("guarantee", F.slice("words", at, k)).alias("fingerprint"),
-        (F.col("stretch").cast("long") * STRETCH_WORDS + at - 1).alias("place"),
-        F.slice("words", at - reach, reach).alias("behind"),
-        F.slice("words", at, window).alias("ahead"),
-    )
-
-
-def _shared_spans(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """Short items are winnowed with the next lower power of two, and documents with each guarantee that occurs."""
-    text, needed = F.col("text").cast("string"), F.col("needed")
-    n_words = F.regexp_count(text, F.lit(WORD))
-    items = benchmark.where(n_words > 0).select("item_id", text, F.least(n_words, F.lit(window)).alias("needed"))
-    guarantee = F.when(needed == window, needed).otherwise(F.expr("shiftleft(1, length(bin(needed)) - 1)"))
-    items = _fingerprints(items, F.array(guarantee), window).drop("place").distinct()
-    index = Lookup.of(items.withColumnsRenamed({"behind": "item_behind", "ahead": "item_ahead"}))
+    picked = winnowed.withColumn("at", F.explode_outer("places")).where(F.isnotnull("at")).drop("places")
+    picked = picked.withColumn("k", F.shiftright(F.col("guarantee") + 1, 1))
+    return picked.withColumn("fingerprint", F.xxhash64("guarantee", F.slice("words", "at", "k")))
+
 
+def _windows(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """One row per ``passage`` of ``length`` of the ``words`` that has its ``start`` from ``first`` to ``last``."""
+    first, last = F.greatest(first, F.lit(1)), F.least(last, F.size("words") - F.col("length") + 1)
+    started = rows.withColumn("start", F.explode(F.when(first <= last, F.sequence(first, last))))
+    return started.withColumn("passage", F.array_join(F.slice("words", "start", "length"), " ")).drop("words")
+
+
+def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """The ``hits`` and ``item_ids`` of each ``doc`` and ``version`` that has any.
+
+    Short items are winnowed with the next lower power of two, and documents with each guarantee that occurs.
+    """
+    text, length, at, key = F.col("text").cast("string"), F.col("length"), F.col("at"), ["doc", "version"]
+    n_words = F.regexp_count(text, F.lit(WORD))
+    items = benchmark.where(n_words > 0).select("item_id", text, F.least(n_words, F.lit(window)).alias("length"))
+    items = _stretches(items, window)
+    guarantee = F.when(length == window, length).otherwise(F.expr("shiftleft(1, length(bin(length)) - 1)"))
+    index = _fingerprints(items, F.array(guarantee), window).groupBy("fingerprint", "guarantee")
+    index = Lookup.of(index.agg(F.collect_set("length").alias("lengths")))
     guarantees = sorted(row.guarantee for row in index.rows.select("guarantee").distinct().collect())
-    prints = _fingerprints(docs, F.lit(guarantees).cast("array<int>"), window).drop("guarantee")
-    hits = index.join_to(prints, ["fingerprint"], "inner")
-    start = F.col("place") - _agreement(F.reverse("behind"), F.reverse("item_behind"))
-    end = F.col("place") + _agreement(F.col("ahead"), F.col("item_ahead"))
-    return hits.where(end - start >= needed).withColumn("span", F.struct(start.alias("start"), end.alias("end")))
 
+    # The passages that belong to the same items name them by one digest, so a document fetches each list once.
+    passages = _windows(items, F.lit(1), F.lit(STRETCH_WORDS)).groupBy("passage")
+    passages = passages.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    passages = materialize(passages.withColumn("holders", F.unhex(F.sha2(F.to_json("item_ids"), 256))))
+
+    prints = _fingerprints(_stretches(docs, window), F.lit(guarantees).cast("array<int>"), window)
+    skipped = F.greatest(at - window, F.lit(0))
+    around = {
+        "words": F.slice("words", skipped + 1, 2 * window - 1),
+        "at": at - skipped,
+        "origin": F.col("stretch").cast("long") * STRETCH_WORDS + skipped - 1,
+    }
+    hits = index.join_to(prints.withColumns(around), ["fingerprint", "guarantee"], "inner")
+    extended = _windows(hits.withColumn("length", F.explode("lengths")), at + F.col("k") - length, at)
+    confirmed = join_lookup(extended, passages.drop("item_ids"), ["passage"], "inner").groupBy(*key)
+    spans = F.collect_set(F.expr("struct(origin + start AS start, origin + start + length AS end)"))
+    found = materialize(confirmed.agg(_united(spans).alias("hits"), F.collect_set("holders").alias("holders")))
 
-def _agreement(left: Column, right: Column) -> Column:
-    """The length of the common beginning of two arrays."""
-    equal = F.zip_with(left, right, lambda one, other: F.coalesce(one == other, F.lit(False)))
-    return F.array_position(F.concat(equal, F.array(F.lit(False))), False) - 1
+    quoted = found.select(*key, F.explode("holders").alias("holders"))
+    quoted = join_lookup(quoted, passages.drop("passage").dropDuplicates(["holders"]), ["holders"], "inner")
+    quoted = quoted.select(*key, F.explode("item_ids").alias("item_id")).groupBy(*key)
+    return found.drop("holders").join(quoted.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")), key, "left")
 
 
 def _united(spans: Column) -> Column:
-    """The maximal ranges that some ranges cover."""
+    """The maximal ranges that some cover. A gap follows the n-th smallest end if the next start lies beyond it."""
 
-    def runs(places: Column) -> Column:
-        firsts = F.filter(places, lambda place, index: ~F.get(places, index - 1).eqNullSafe(place - 1))
-        lasts = F.filter(places, lambda place, index: ~F.get(places, index + 1).eqNullSafe(place + 1))
-        return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end")))
+    def runs(starts: Column, ends: Column) -> Column:
+        firsts = F.filter(starts, lambda start, index: F.coalesce(start > F.get(ends, index - 1), F.lit(True)))
+        lasts = F.filter(ends, lambda end, index: F.coalesce(F.get(starts, index + 1) > end, F.lit(True)))
+        return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("start"), last.alias("end")))
 
-    covered = F.flatten(F.transform(spans, lambda span: F.sequence(span["start"], span["end"] - 1)))
-    return bind(F.sort_array(F.array_distinct(covered)), runs)
+    all_starts, all_ends = F.sort_array(spans["start"]), F.sort_array(spans["end"])
+    return bind(all_starts, lambda starts: bind(all_ends, lambda ends: runs(starts, ends)))

@@ -15,7 +15,7 @@ similarity joins": similar sets must agree in some segment, or differ there by a
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 import numpy as np
@@ -45,6 +45,21 @@ CANDIDATES = (
 )
 
 
+@dataclass(frozen=True)
+class _Notes:
+    """What a block carries between its exchanges: its rows' copies and set sizes, and those that are still ``active``.
+
+    Once it probes, it adds the ``doc``, role and reply ``group`` of each entry that it sent.
+    """
+
+    copies: np.ndarray
+    sizes: np.ndarray
+    active: np.ndarray
+    doc: np.ndarray | None = None
+    is_probe: np.ndarray | None = None
+    group: np.ndarray | None = None
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
@@ -52,7 +67,8 @@ class JaccardJoin:
     A-Z are lower-cased and words are parted by ASCII white space. A text of fewer words is one
     shingle. A null text or one without words has none, and links with nothing, not even its like.
     Texts of any length count whole. Each row is a document, so repeated rows link with each other.
-    Ids only name components: they may tie, and null ones come last.
+    Ids only name components: they may tie, and null ones come last. Other columns play no part,
+    whatever their names, and an empty table gives an empty one.
     """
 
     width: int = 5
@@ -68,11 +84,18 @@ class JaccardJoin:
     def ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
+    def components(self, docs: DataFrame) -> DataFrame:
+        """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links, of each row."""
+        candidates = self._candidates(Blocks.of(docs.select("doc_id", "text"), self.block_bytes))
+        nodes = _with_first_of_component(candidates, self._connect(self._seats(candidates)))
+        rows = join_salted(candidates.select("row", "doc_id", "node"), nodes, "node", "row")
+        return rows.select("doc_id", "n_shingles", _component_id())
+
     def link(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable) and ``n_links`` of each row.
+        """`components`, with each row's ``n_links``.
 
-        Counting links means comparing all different texts of a group of near copies, tile by tile.
-        `deduplicate` needs no counts and avoids that.
+        Counting links means comparing all different texts of a group of near copies, tile by tile,
+        which the other methods avoid.
         """
         candidates = self._candidates(Blocks.of(docs.select("doc_id", "text"), self.block_bytes))
         compared = materialize(self._compare(self._all_tiles(self._seats(candidates))))
@@ -82,7 +105,7 @@ class JaccardJoin:
         return join_salted(candidates.select("row", "doc_id", "node", "copies"), nodes, "node", "row").select(
             "doc_id",
             "n_shingles",
-            F.when(has_shingles, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+            _component_id(),
             F.when(has_shingles, F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).otherwise(0).alias("n_links"),
         )
 
@@ -113,29 +136,34 @@ class JaccardJoin:
         active = np.flatnonzero(copies["first"] == block.rows)
         sets, sizes = self._sets(block, active), np.zeros(len(copies), np.int64)
         sizes[active] = sets.sizes
-        return blocks.send_counts(Segments(sets, self.ratio).subset_keys(), copies=copies, sizes=sizes, active=active)
+        # Where hashes coincide, the words themselves say whether the shingles do.
+        recounted = active[sets.repeats > 0]
+        sizes[recounted] = exact_shingles(lower_cased(block.table["text"].take(recounted)), self.width).sizes
+        return blocks.send_counts(Segments(sets, self.ratio).subset_keys(), memo=_Notes(copies, sizes, active))
 
     def _send_neighbourhoods(self, block: Block) -> Outbox:
         """Only for the sets that cannot meet their need with segments which no other set has."""
-        sets = self._sets(block, block.memo["active"])
+        notes = block.recall(_Notes)
+        sets = self._sets(block, notes.active)
         segments = Segments(sets, self.ratio)
         (totals,) = blocks.received_counts(block, segments.subset_keys())
         unshared = np.bincount(segments.division_of, totals[:, 0] == 1)
         suspects = np.unique(segments.set_of[unshared < segments.need])
         segments = Segments(sets.take(suspects), self.ratio)
-        memo = block.memo | {"active": block.memo["active"][suspects]}
-        return blocks.send_counts(segments.subset_keys(), segments.deletion_keys(), **memo)
+        notes = replace(notes, active=notes.active[suspects])
+        return blocks.send_counts(segments.subset_keys(), segments.deletion_keys(), memo=notes)
 
     def _send_probes(self, block: Block) -> Outbox:
         """The probes that will find another set, and the index entries that another set could probe."""
-        segments = Segments(self._sets(block, block.memo["active"]), self.ratio)
+        notes = block.recall(_Notes)
+        segments = Segments(self._sets(block, notes.active), self.ratio)
         subsets, deletions = segments.subset_keys(), segments.deletion_keys()
         of_subsets, of_deletions = blocks.received_counts(block, subsets, deletions)
         equal, larger, smaller = of_subsets[:, 0] - 1, of_subsets[:, 1], of_deletions[:, 0]
         level = segments.allocate(equal, larger + np.bincount(segments.segment_of, smaller, len(subsets)))
 
         # The index of subsets and that of deletions share one key space, the latter shifted by a constant.
-        owner, segment = block.memo["active"][segments.set_of[segments.division_of]], segments.segment_of
+        owner, segment = notes.active[segments.set_of[segments.division_of]], segments.segment_of
         entries = [
             (subsets, owner, equal + larger > 0, False),
             (deletions + GOLDEN, owner[segment], smaller > 0, False),
@@ -151,7 +179,7 @@ class JaccardJoin:
             "leader": group_min(group, np.where(is_probe, LARGEST_ID, block.first_row + doc)),
             "probed": np.bincount(group, is_probe) > 0,
         }
-        return Outbox(keys[firsts], records, block.memo | {"doc": doc, "is_probe": is_probe, "group": group})
+        return Outbox(keys[firsts], records, replace(notes, doc=doc, is_probe=is_probe, group=group))
 
     def _seats(self, candidates: DataFrame) -> DataFrame:
         """One row per node and circle, with the node's roles in this circle and in those of smaller leaders."""
@@ -252,7 +280,8 @@ LEADER_CHOICE = Reduction(np.dtype([("key", "u8"), ("leader", "i8"), ("probed",
 
 def _memberships(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct (document, leader, whether it probes) among the replies of `LEADER_CHOICE`, in order."""
-    entries = block.memo["doc"], block.replies[block.memo["group"]], block.memo["is_probe"]
+    notes = block.recall(_Notes)
+    entries = notes.doc, block.replies[notes.group], notes.is_probe
     entries = [column[entries[1] != LARGEST_ID] for column in entries]
     firsts, _ = group_rows(*entries)
     return tuple(column[firsts] for column in entries)
@@ -264,16 +293,17 @@ def _send_leaders(block: Block) -> Outbox:
     keys = mix(np.append(leader, block.first_row + doc).astype(np.uint64))
     firsts, group = group_rows(keys)
     records = {"key": keys[firsts], "leader": group_min(group, np.tile(leader, 2)), "probed": True}
-    return Outbox(keys[firsts], records, block.memo | {"doc": doc, "is_probe": is_probe, "group": group[: len(doc)]})
+    notes = replace(block.recall(_Notes), doc=doc, is_probe=is_probe, group=group[: len(doc)])
+    return Outbox(keys[firsts], records, notes)
 
 
 def _circles(block: Block) -> list:
-    memo, n_rows = block.memo, len(block.table)
+    notes, n_rows = block.recall(_Notes), len(block.table)
     doc, leader, is_probe = _memberships(block)
     circles = [list_array(doc[has_role], n_rows, leader[has_role]) for has_role in (is_probe, ~is_probe)]
     text = pc.if_else(np.bincount(doc, minlength=n_rows) > 0, block.table["text"], None)
     identity = [np.full(n_rows, block.first_row), block.rows, block.table["doc_id"]]
-    return [*identity, memo["copies"]["first"], memo["copies"]["copies"], memo["sizes"], text, *circles]
+    return [*identity, notes.copies["first"], notes.copies["copies"], notes.sizes, text, *circles]
 
 
 def _partitions(df: DataFrame) -> int:
@@ -307,6 +337,10 @@ def _incidence(sets: Sets, tokens: np.ndarray) -> np.ndarray:
     return matrix
 
 
+def _component_id() -> Column:
+    return F.when(F.col("n_shingles") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id")
+
+
 def _with_first_of_component(candidates: DataFrame, stars: DataFrame) -> DataFrame:
     """Each ``node``, its ``n_shingles``, and the ``doc_id`` and ``row`` of its component's ``first`` document."""
     first = F.min_by("first", nulls_last_key("first.doc_id", "first.row")).alias("first")

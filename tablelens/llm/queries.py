@@ -57,8 +57,8 @@ def seen_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of near copies, at 80% Jaccard similarity of five-word shingles."""
-    return JaccardJoin(width=5, threshold=0.8).link(_documents(spark, data_dir))
+    """Each document's group of near copies, at 80% Jaccard similarity of five-word shingles."""
+    return JaccardJoin(width=5, threshold=0.8).components(_documents(spark, data_dir))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,8 @@ def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document comes from 13-word passages of the benchmark, and from which items."""
-    flagged = flag_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), window=13)
+    benchmark = read_table(spark, data_dir, "benchmark")
+    flagged = flag_contamination(_documents(spark, data_dir), benchmark, window=13, keep_text=False)
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return flagged.select(
         "doc_id",

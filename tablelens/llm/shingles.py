@@ -21,10 +21,11 @@ SEGMENT_SURPLUS = 1.25
 
 @dataclass(frozen=True)
 class Sets:
-    """Several sets of integers, end to end."""
+    """Several sets of integers, end to end. If they were made `of` lists, ``repeats`` says how many each has lost."""
 
     tokens: np.ndarray
     sizes: np.ndarray
+    repeats: np.ndarray | None = None
 
     @classmethod
     def of(cls, tokens: np.ndarray, counts: np.ndarray) -> Self:
@@ -33,7 +34,8 @@ class Sets:
             tokens[start:end].sort()
         owner = owners(counts)
         is_new = changes(owner, tokens)
-        return cls(tokens[is_new], counts - np.bincount(owner[~is_new], minlength=len(counts)))
+        repeats = np.bincount(owner[~is_new], minlength=len(counts))
+        return cls(tokens[is_new], counts - repeats, repeats)
 
     def take(self, chosen: np.ndarray) -> Self:
         return Sets(self.tokens[ranges(offsets_of(self.sizes)[chosen], self.sizes[chosen])], self.sizes[chosen])

@@ -5,24 +5,42 @@ into left and right symbols, and replaces each left-right pair. Names and sides
 symbol stands for, so all tasks name alike and no dictionary has to be shuffled.
 
 Two occurrences of a window of words are compressed alike except near their ends, so they have the
-same *interior* symbols. Two shuffles then find all repeats:
+same *interior* symbols. Three shuffles then find all repeats:
 
 1. Reveal. Each window picks its longest interior symbol, and these are counted over the corpus.
    A window whose symbol occurs once cannot be a repeat.
 2. Verify. Each other window is spelled by the symbols that the rounds peel off its ends. The
-   spelling is the same exactly if the words are, and is compared by a 96-bit name.
+   spelling is the same exactly if the words are, and spellings are counted by their names.
+3. Confirm. Names are quick hashes, for which crawled text could hold forged twins. A window goes
+   only if a cryptographic digest of its words occurs again too.
 """
 
+import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tablelens.llm.arrays import GOLDEN, Texts, changes, group_rows, hash_spans, merge_spans, mix, ranges, span_lists
+from tablelens.llm.arrays import (
+    GOLDEN,
+    Texts,
+    Words,
+    changes,
+    group_rows,
+    hash_spans,
+    merge_spans,
+    mix,
+    ranges,
+    span_lists,
+)
 from tablelens.llm.blocks import BLOCK_BYTES, Block, Blocks, Outbox, Reduction, counting, received_counts, send_counts
 
 RESULT = "n_words long, n_removed long, removed array<struct<start: long, end: long>>, kept_text string"
+STRETCH_WORDS = 2**19
+DIGESTS_AT_ONCE = 2**16
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -33,15 +51,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, block_bytes: int
     exclusive) and ``kept_text``, in which the remaining words keep the white space that followed them.
 
     A null text is an empty one, and a text shorter than the window stays whole. Texts of any length
-    are searched whole. Ids play no part, so they may be null or tied; repeated rows repeat each other.
+    are searched whole, a stretch at a time. Ids play no part, so they may be null or tied; repeated
+    rows repeat each other.
     An empty table gives an empty one. Results replace columns of the same name, and others pass through.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
     return (
         Blocks.of(docs, block_bytes)
-        .exchange(lambda block: send_counts(Recompression(block.texts, window).anchors), counting())
-        .exchange(partial(_send_spellings, window=window), SPELLING_MATCH)
+        .exchange(partial(_send_anchors, window=window), counting())
+        .exchange(partial(_send_spellings, window=window), counting())
+        .exchange(partial(_send_digests, window=window), DIGEST_MATCH)
         .annotate(partial(_cut, window=window), RESULT)
     )
 
@@ -72,14 +92,14 @@ def _name(first: np.ndarray, second: np.ndarray, count: np.ndarray) -> np.ndarra
 
 
 class Recompression:
-    """All rounds over the words of a block.
+    """All rounds over the words of some texts, or over a stretch of them.
 
     ``starts`` are the windows that lie within one text. Window ``i`` picks the symbol occurrence
     ``anchor_of[i]``, whose name is ``anchors[anchor_of[i]]``.
     """
 
-    def __init__(self, texts: Texts, window: int):
-        words = texts.words()
+    def __init__(self, texts: Texts, window: int, words: Words | None = None):
+        words = words or texts.words()
         self.window, self.rounds = window, []
         self.starts = ranges(words.offsets[:-1], np.maximum(words.counts - window + 1, 0))
 
@@ -149,31 +169,77 @@ class _Contest:
         return self.best[0].astype(np.uint32)
 
 
+@dataclass(frozen=True)
+class _Suspects:
+    """The windows that may still be repeats: the ``steps`` between their starts, and the record that each went into."""
+
+    steps: np.ndarray
+    group: np.ndarray
+
+    @classmethod
+    def of(cls, starts: np.ndarray, group: np.ndarray) -> Self:
+        return cls(np.diff(starts, prepend=0).astype(np.int32), group)
+
+    def upheld(self, occurs_again: np.ndarray) -> np.ndarray:
+        return np.cumsum(self.steps, dtype=np.int32)[occurs_again[self.group]]
+
+
+def _parses(texts: Texts, window: int) -> Iterator[tuple[int, Recompression]]:
+    """A window's symbols depend on its own words alone, so overlapping stretches are compressed one by one."""
+    words = texts.words()
+    for first in range(0, max(len(words.starts), 1), STRETCH_WORDS):
+        starts, ends = (edges[first : first + STRETCH_WORDS + window - 1] for edges in (words.starts, words.ends))
+        yield first, Recompression(texts, window, Words(starts, ends, (words.offsets - first).clip(0, len(starts))))
+
+
+def _send_anchors(block: Block, window: int) -> Outbox:
+    return send_counts(np.concatenate([parse.anchors for _, parse in _parses(block.texts, window)]))
+
+
 def _send_spellings(block: Block, window: int) -> Outbox:
-    parse = Recompression(block.texts, window)
-    (totals,) = received_counts(block, parse.anchors)
-    suspects = np.flatnonzero((totals[:, 0] > 1)[parse.anchor_of])
-    starts = parse.starts[suspects]
-    spellings, anchors = parse.spell(starts), parse.anchors[parse.anchor_of[suspects]].astype(np.uint32)
-    firsts, group = group_rows(spellings, anchors)
-    records = {"spelling": spellings[firsts], "anchor": anchors[firsts], "count": np.minimum(np.bincount(group), 2)}
-    return Outbox(spellings[firsts], records, {"steps": np.diff(starts, prepend=0), "group": group})
+    texts, starts, spellings = block.texts, [], []
+    # An ordinary block's parses are kept for the second pass; those of a very long text are made again.
+    kept = list(_parses(texts, window)) if len(texts.data) <= 2 * BLOCK_BYTES else None
+    totals = received_counts(block, *(parse.anchors for _, parse in kept or _parses(texts, window)))
+    for (first, parse), own in zip(kept or _parses(texts, window), totals):
+        suspects = parse.starts[(own[:, 0] > 1)[parse.anchor_of]]
+        starts.append((first + suspects).astype(np.int32))
+        spellings.append(parse.spell(suspects))
+    spellings = np.concatenate(spellings)
+    firsts, group = group_rows(spellings)
+    records = {"key": spellings[firsts], "counts": _once_or_more(group)[:, None]}
+    return Outbox(records["key"], records, _Suspects.of(np.concatenate(starts), group))
+
+
+def _send_digests(block: Block, window: int) -> Outbox:
+    texts, starts = block.texts, block.recall(_Suspects).upheld(block.replies[:, 0] > 1)
+    spaced = texts.single_spaced()
+    data, digests = memoryview(spaced.data), np.empty((len(starts), 2), np.uint64)
+    for first in range(0, len(starts), DIGESTS_AT_ONCE):
+        some = starts[first : first + DIGESTS_AT_ONCE]
+        spans = zip(spaced.offsets[some].tolist(), spaced.offsets[some + window].tolist())
+        joined = b"".join([hashlib.sha256(data[start:end]).digest() for start, end in spans])
+        digests[first : first + len(some)] = np.frombuffer(joined, np.uint64).reshape(-1, 4)[:, :2]
+    firsts, group = group_rows(*digests.T)
+    records = {"digest": digests[firsts], "count": _once_or_more(group)}
+    return Outbox(records["digest"][:, 0], records, _Suspects.of(starts, group))
+
+
+def _once_or_more(group: np.ndarray) -> np.ndarray:
+    return np.minimum(np.bincount(group), 2).astype(np.uint8)
 
 
 def _occurs_again(records: np.ndarray) -> np.ndarray:
-    _, group = group_rows(records["spelling"], records["anchor"])
+    _, group = group_rows(*records["digest"].T)
     return (np.bincount(group, records["count"]) > 1)[group]
 
 
-SPELLING_MATCH = Reduction(
-    np.dtype([("spelling", "u8"), ("anchor", "u4"), ("count", "u1")]), np.dtype(bool), _occurs_again
-)
+DIGEST_MATCH = Reduction(np.dtype([("digest", "u8", (2,)), ("count", "u1")]), np.dtype(bool), _occurs_again)
 
 
 def _cut(block: Block, window: int) -> list:
-    texts = block.texts
+    texts, repeats = block.texts, block.recall(_Suspects).upheld(block.replies)
     words = texts.words()
-    repeats = np.cumsum(block.memo["steps"])[block.replies[block.memo["group"]]]
     doc, starts, ends = merge_spans(np.searchsorted(words.offsets, repeats, "right") - 1, repeats, repeats + window)
     next_word = np.append(words.starts, len(texts.data))[ends]
     kept = texts.without(words.starts[starts], np.minimum(next_word, texts.offsets[doc + 1]))

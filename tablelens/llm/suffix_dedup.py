@@ -177,10 +177,25 @@ def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return examples, group
 
 
+@dataclass(frozen=True)
+class _Notes:
+    """What a block carries between its exchanges: which rows are copies, and then the fragments that it sent.
+
+    Their starts and their ranks among the records mostly ascend, so they are kept as steps, which compress well.
+    """
+
+    is_copy: np.ndarray
+    start_steps: np.ndarray | None = None
+    counts: np.ndarray | None = None
+    group: np.ndarray | None = None
+    is_crowded: np.ndarray | None = None
+    rank_steps: np.ndarray | None = None
+
+
 def _send_parts(block: Block, shape: Shape) -> Outbox:
     """A later copy of a whole text loses everything and offers nothing new, so it stays out of the search."""
     is_copy = blocks.received_copies(block)["first"] < _doc_ids(block)
-    return blocks.send_counts(shape.fragments(block.texts, is_copy)[2], is_copy=is_copy)
+    return blocks.send_counts(shape.fragments(block.texts, is_copy)[2], memo=_Notes(is_copy))
 
 
 @dataclass(frozen=True)
@@ -210,19 +225,18 @@ class Fragments:
 
 
 def _send_fragments(block: Block, shape: Shape, crowded: int) -> Outbox:
-    data = block.texts.data
-    starts, counts, parts = shape.fragments(block.texts, block.memo["is_copy"])
+    data, is_copy = block.texts.data, block.recall(_Notes).is_copy
+    starts, counts, parts = shape.fragments(block.texts, is_copy)
     sizes = blocks.received_counts(block, parts)[0][:, 0]
     starts, counts, parts, sizes = (column[sizes > 1] for column in (starts, counts, parts, sizes))
     different, group = Fragments(starts, counts, parts, _doc_ids_at(block, starts)).distinct(data, shape)
     is_crowded = np.bincount(group, sizes > crowded) > 0
     sent, sent_as = different.scatter(is_crowded, data, shape).distinct(data, shape)
 
-    # Starts and ranks are mostly ascending, and their differences compress well.
-    memo = {"starts": np.diff(starts, prepend=0), "sent_as": np.diff(sent_as, prepend=0), "is_crowded": is_crowded}
-    memo |= {"counts": counts.astype(np.uint8), "group": group}
+    start_steps, rank_steps = np.diff(starts, prepend=0), np.diff(sent_as, prepend=0)
+    notes = _Notes(is_copy, start_steps, counts.astype(np.uint8), group, is_crowded, rank_steps)
     records = {"part": sent.parts, "first_doc": sent.doc_ids, "fragment": shape.rows(data, sent.starts, sent.counts)}
-    return Outbox(sent.parts, records, block.memo | memo)
+    return Outbox(sent.parts, records, notes)
 
 
 def _seen_before(records: np.ndarray, shape: Shape) -> np.ndarray:
@@ -258,23 +272,24 @@ def _seen_bits(block: Block, doc_ids: np.ndarray) -> np.ndarray:
     def of_members(bits: np.ndarray, group: np.ndarray, ids: np.ndarray) -> np.ndarray:
         return np.where(group_min(group, ids)[group] < ids, ALL_BITS, bits[group])
 
-    group, counts, is_crowded = (block.memo[name] for name in ("group", "counts", "is_crowded"))
+    notes = block.recall(_Notes)
+    group, counts, is_crowded = notes.group, notes.counts, notes.is_crowded
     pieces = np.where(is_crowded, group_min(group, counts.astype(np.int64)), 1)
     source = owners(pieces)
-    bits = of_members(block.replies, np.cumsum(block.memo["sent_as"]), group_min(group, doc_ids)[source])
+    bits = of_members(block.replies, np.cumsum(notes.rank_steps), group_min(group, doc_ids)[source])
     gathered = np.bincount(source, np.where(is_crowded[source], (bits & 1) << ranges(0, pieces), bits))
     return of_members(gathered.astype(np.uint32), group, doc_ids) & ~(ALL_BITS << counts)
 
 
 def _cut(block: Block, shape: Shape) -> list:
-    texts, memo = block.texts, block.memo
-    starts = np.cumsum(memo["starts"])
+    texts, notes = block.texts, block.recall(_Notes)
+    starts = np.cumsum(notes.start_steps)
     bits = _seen_bits(block, _doc_ids_at(block, starts))
 
     # A run of set bits begins and ends where a bit differs from the one before it.
     edges = np.flatnonzero(np.unpackbits((bits ^ bits << 1).astype("<u4").view(np.uint8), bitorder="little"))
     edges = starts[edges // 32] + edges % 32
-    copies = np.flatnonzero(memo["is_copy"] & (texts.lengths >= shape.length))
+    copies = np.flatnonzero(notes.is_copy & (texts.lengths >= shape.length))
     starts = np.sort(np.append(edges[::2], texts.offsets[copies]))
     ends = np.sort(np.append(edges[1::2] + shape.length - 1, texts.offsets[copies + 1]))
     doc, starts, ends = merge_spans(np.searchsorted(texts.offsets, starts, "right") - 1, starts, ends)

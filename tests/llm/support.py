@@ -4,10 +4,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tablelens.llm.arrays import MULTIPLIERS, hash_spans, mix
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 ODD_ROWS = [
@@ -66,6 +69,24 @@ def repetitive_rows(seed: int, n_docs: int = 80):
     return rows + [(2000 + index, rows[index % 3][1]) for index in range(6)] + ODD_ROWS
 
 
+def forged_twins() -> tuple[str, str]:
+    """Two words without capitals that have the same quick hash: choose an ending, and solve for the beginning."""
+
+    def ending_term(endings):
+        return mix(mix(endings) + np.uint64(8))
+
+    word = np.frombuffer(b"responsibilities", "<u8")
+    endings = np.random.default_rng(0).integers(97, 123, (300_000, 8), np.uint8).view("<u8").ravel()
+    heads = mix(word[:1]) + ending_term(word[1:]) - ending_term(endings)
+    for shift, multiplier in ((31, MULTIPLIERS[1]), (27, MULTIPLIERS[0]), (30, 1)):
+        heads = (heads ^ heads >> shift ^ heads >> 2 * shift) * np.uint64(pow(int(multiplier), -1, 2**64))
+    twins = (twin.tobytes() for twin in np.column_stack((heads, endings)))
+    twin = next(twin for twin in twins if re.fullmatch(rb"[!-@\[-~]+", twin))
+    hashes = hash_spans(np.frombuffer(word.tobytes() + twin, np.uint8), np.array([0, 16]), np.array([16, 32]))
+    assert hashes[0] == hashes[1]
+    return word.tobytes().decode(), twin.decode()
+
+
 def assert_same_rows(df, expected):
     assert Counter(map(tuple, df.collect())) == Counter(expected)
 

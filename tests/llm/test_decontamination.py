@@ -4,9 +4,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tablelens.llm import decontamination
 from tablelens.llm.decontamination import flag_contamination
 from tablelens.operators import joins
 from tests.llm.support import ODD_ROWS, assert_other_columns_pass, documents, prose
+from tests.support import physical_plan
 
 
 def words_of(text):
@@ -67,6 +69,28 @@ def test_a_benchmark_too_large_to_broadcast_gives_the_same_result(spark, monkeyp
     assert flagged(spark, rows, items) == Counter(brute_force(rows, items))
 
 
+def test_a_phrase_that_all_documents_and_items_share_makes_no_pairs(spark, monkeypatch):
+    rng, n, sizes = random.Random(1), 1500, []
+    stem = "which one of the following statements about this passage is true"
+    rows, items = ([(id_, " ".join([*prose(rng, 9), stem, *prose(rng, 9)])) for id_ in range(n)] for _ in range(2))
+
+    def measured_join(facts, *arguments):
+        sizes.append(facts.count())
+        return joins.join_lookup(facts, *arguments)
+
+    monkeypatch.setattr(decontamination, "join_lookup", measured_join)
+    assert flagged(spark, [*rows, items[0]], items) == Counter(brute_force([*rows, items[0]], items))
+    assert n < max(sizes) < 30 * n
+
+
+def test_a_report_without_texts_shuffles_none(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    docs, benchmark = (spark.read.parquet(f"{tiny_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    lines = physical_plan(flag_contamination(docs, benchmark, keep_text=False)).splitlines()
+    shuffled = [below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line]
+    assert shuffled and not any("text#" in line for line in shuffled)
+
+
 def test_very_long_texts_and_the_exact_threshold(spark):
     rng = random.Random(2)
     item = prose(rng, 13)

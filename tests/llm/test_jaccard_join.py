@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablelens.llm.components import connected_components
 from tablelens.llm.jaccard_join import JaccardJoin
 from tablelens.llm.shingles import Segments, Sets
-from tests.llm.support import CLASHING, ODD_ROWS, WORD, assert_same_rows, documents, edited, prose
+from tests.llm.support import CLASHING, ODD_ROWS, WORD, assert_same_rows, documents, edited, forged_twins, prose
 
 
 def shingles(text, width):
@@ -83,6 +83,21 @@ def test_large_groups_of_copies_and_very_long_texts(spark):
     assert_same_rows(linked, [(0, 2999, 3000), (5000, 1, 2), (5002, 0, 1)])
 
 
+@pytest.mark.parametrize("tile_bytes", [2**20, 1200])
+def test_components_alone_match_all_pairs(spark, tile_bytes):
+    rows = [*families(8), (7000, " ".join(f"a b c d {twin}" for twin in forged_twins()))]
+    found = JaccardJoin(block_bytes=9000, tile_bytes=tile_bytes).components(documents(spark, rows))
+    assert_same_rows(found, [row[:3] for row in brute_force(rows)])
+
+
+def test_connecting_a_group_of_near_copies_takes_linear_work(spark, monkeypatch):
+    base, seats, compare = prose(random.Random(4), 60), [], JaccardJoin._compare
+    monkeypatch.setattr(JaccardJoin, "_compare", lambda join, rows: seats.append(rows.count()) or compare(join, rows))
+    docs = documents(spark, [(index, " ".join([*base, f"tail{index}"])) for index in range(12_000)])
+    assert_same_rows(JaccardJoin().components(docs).groupBy("component_id").count(), [(0, 12_000)])
+    assert sum(seats) < 3 * 12_000
+
+
 def test_probes_go_to_the_cheapest_segments():
     tokens = np.random.default_rng(0).integers(0, 2**64, 100, np.uint64)
     segments = Segments(Sets(tokens, np.array([100])), Fraction(4, 5))
@@ -99,4 +114,5 @@ def test_a_long_chain_becomes_one_star(spark):
 
 def test_empty_tables(spark):
     assert JaccardJoin().link(documents(spark, [])).count() == 0
+    assert JaccardJoin().components(documents(spark, [])).count() == 0
     assert JaccardJoin().deduplicate(documents(spark, [])).count() == 0

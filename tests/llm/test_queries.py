@@ -37,7 +37,8 @@ def test_seen_strings(spark, sample_dir):
 
 
 def test_near_duplicates(spark, sample_dir):
-    assert_same_rows(queries.near_duplicates(spark, sample_dir), test_jaccard_join.brute_force(stored_rows(sample_dir)))
+    expected = [row[:3] for row in test_jaccard_join.brute_force(stored_rows(sample_dir))]
+    assert_same_rows(queries.near_duplicates(spark, sample_dir), expected)
 
 
 def test_benchmark_overlap_needs_no_python(spark, sample_dir):

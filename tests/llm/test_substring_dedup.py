@@ -6,9 +6,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tablelens.llm import substring_dedup
 from tablelens.llm.arrays import Texts
 from tablelens.llm.substring_dedup import Recompression, remove_repeated_passages
-from tests.llm.support import ODD_ROWS, WORD, assert_other_columns_pass, documents, prose, repetitive_rows
+from tests.llm.support import ODD_ROWS, WORD, assert_other_columns_pass, documents, forged_twins, prose, repetitive_rows
 
 
 def brute_force(rows, window):
@@ -54,6 +55,18 @@ def test_very_long_texts_and_a_passage_in_most_documents(spark):
     assert_like_brute_force(spark, [*rows, (700, "x" * 300_000)], 35)
 
 
+def test_windows_across_the_stretches_of_a_long_text_are_found(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "STRETCH_WORDS", 50)
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 0)
+    assert_like_brute_force(spark, repetitive_rows(2), 35)
+
+
+def test_words_with_the_same_hash_are_no_repeat(spark):
+    before, after = prose(random.Random(0), 17), prose(random.Random(1), 17)
+    docs = documents(spark, [(index, " ".join([*before, twin, *after])) for index, twin in enumerate(forged_twins())])
+    assert [row.n_removed for row in remove_repeated_passages(docs, 35).collect()] == [0, 0]
+
+
 def test_kept_words_keep_their_white_space(spark):
     rows = [(1, " first\n\nx y z\tlast\n"), (2, "x  y\nz")]
     kept = remove_repeated_passages(documents(spark, rows), 3).select("doc_id", "kept_text")
