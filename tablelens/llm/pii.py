@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tablelens.llm.frames import in_slices, with_fields
 from tablelens.llm.pii_examples import KINDS, SPANS, planted_examples
-from tablelens.llm.skip_chain import SkipChainCrf, Span, Tokens
+from tablelens.llm.pii_words import word_lists
+from tablelens.llm.skip_chain import SkipChainCrf, Span
+from tablelens.runtime import materialize
 
 RESULT = "spans array<struct<kind: string, start: long, end: long>>, masked_text string"
 SLICE_BYTES = 2**17
@@ -69,7 +71,10 @@ PATTERNS = {
 
 def fit_tagger(docs: DataFrame, n_examples: int = 8000) -> SkipChainCrf:
     """A tagger trained on ``n_examples`` `planted_examples`. With annotated texts, use `SkipChainCrf.fit` instead."""
-    return SkipChainCrf.fit(planted_examples(docs, n_examples), KINDS, max_fit_rows=n_examples)
+    examples = materialize(planted_examples(docs, n_examples))
+    in_lower_case = F.array_distinct(F.regexp_extract_all("text", F.lit(r"(?<= )\p{Ll}++(?=[ ,])"), 0))
+    everyday = examples.select(F.explode(in_lower_case).alias("word")).groupBy("word").count().where("count >= 3")
+    return SkipChainCrf.fit(examples, KINDS, word_lists(row.word for row in everyday.collect()), n_examples)
 
 
 def find_personal_data(docs: DataFrame, tagger: SkipChainCrf | None = None) -> DataFrame:
@@ -87,12 +92,7 @@ def find_personal_data(docs: DataFrame, tagger: SkipChainCrf | None = None) -> D
         texts = pc.fill_null(column, "").to_pylist()
         worth_matching = pc.match_substring_regex(column, "[0-9@]").to_pylist()
         matched = [pattern_spans(text) if worth else [] for text, worth in zip(texts, worth_matching)]
-        tokens = Tokens(texts)
-        labels = tagger.label(tokens)
-        for index, spans in enumerate(matched):
-            for _, start, end in spans:
-                labels[tokens.overlapping(index, start, end)] = 0
-        tagged = tokens.spans(labels, tagger.kinds)
+        tagged = tagger.tag(texts, taken=matched)
         spans = [sorted(fixed + added, key=lambda span: span[1]) for fixed, added in zip(matched, tagged)]
         masked = pa.array(map(mask, texts, spans), pa.string())
         return [pa.array(spans, SPANS), pc.if_else(column.is_null(), None, masked)]

@@ -1,30 +1,44 @@
 """Training examples for the personal-data tagger, for corpora that come without annotations.
 
-Made-up names, handles, secrets, account and telephone numbers are planted in excerpts of the corpus,
-whose own words serve as ordinary text. Each is introduced once by a telling phrase and may come back
-bare, which is what teaches the skip edges. Decoys of the same look are planted and repeated likewise.
+Made-up names, handles, secrets, account and telephone numbers are planted in texts of the corpus,
+whose own words serve as ordinary text. Names stand in varied sentences, beside places, bodies and
+headings of the same look, and numbers beside harmless ones such as ISBNs and timestamps. What has
+been introduced may come back bare, which is what teaches the skip edges.
 """
 
 import random
+import re
 import string
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.functions.randomness import DEFAULT_SEED, random_index
+from tablelens.functions.randomness import DEFAULT_SEED, random_bits
+from tablelens.llm import pii_words as words
 from tablelens.operators.sampling import at_most
+from tablelens.runtime import materialize
 
 KINDS = ("name", "handle", "secret", "account", "telephone")
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
-EXCERPT_CHARACTERS = 400
+EXAMPLES = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
-# The corpus's own long numbers may well be personal, so they are not taught as ordinary text.
-LONG_NUMBER = r"[+(]?[0-9][ ().0-9-]{9,}[0-9] ?"
+# A sampled text is cut into passages of about this length, between words where it has any.
+PASSAGE = r"(?s).{1,400}\S{0,40}"
+EXAMPLES_PER_TEXT = 12
+
+# The corpus's own long numbers and proper nouns may well be personal, so they are not taught as ordinary text.
+DOUBTFUL = r"[+(]?[0-9][ ().0-9-]{9,}[0-9] ?|(?<=[\p{L},]) \p{Lu}\p{Ll}+"
+
+# A piece of an example: some text, and its kind if it is personal data.
+Piece = tuple[str, str | None]
 
 # How often a planted value comes back. Decoys do so more, since repetition alone must prove nothing.
 REPEATS, DECOY_REPEATS = (0, 0, 0, 0, 1, 1, 2, 2, 4), (0, 0, 0, 0, 1, 1, 2, 2, 3, 6, 20)
 
+PARTICLES = ("van", "von", "de", "van der", "da")
+
 # Surroundings that say nothing about what stands in them.
 NEUTRAL = ("{}", "{}", "{},", "{}.", "({})", ". {}", ". {}", ".\n{}", "in {}", "is {}", "by {}", "to {}", "de {}")
 
@@ -33,13 +47,8 @@ def _assignments(*names: str) -> tuple[str, ...]:
     return tuple(name + form for name in names for form in (": {}", "={}", " = {}", ' = "{}"', ': "{}"'))
 
 
-# Phrases that introduce each kind, in English, German, French and Spanish.
+# Phrases that introduce each kind but names, in English, German, French and Spanish.
 PHRASES = {
-    "name": (
-        *("Mr. {}", "Mrs. {}", "Ms. {}", "Dr. {}", "Prof. {}", "Dear {},", "my name is {}", "Name: {}", "Author: {}"),
-        *("signed by {}", "please contact {}", "Regards, {}", "Herr {}", "Frau {}", "ich heiße {}", "Monsieur {}"),
-        *("Madame {}", "je m'appelle {}", "Señor {}", "Señora {}", "me llamo {}"),
-    ),
     "handle": _assignments("username", "login", "user", "Benutzername", "usuario", "pseudo"),
     "secret": (
         *_assignments("password", "passwd", "token", "secret", "api_key", "Passwort", "mot de passe", "contraseña"),
@@ -52,6 +61,15 @@ PHRASES = {
 # Usual ways of writing a telephone number, with # for a digit.
 TELEPHONE_FORMS = ("(###) ###-####", "###-###-####", "+1 (###) ###-####", "+## ### #######", "0## #######")
 
+# Long numbers that are nobody's personal data: books, instants, orders and amounts.
+HARMLESS_NUMBERS = (
+    *("ISBN 978##########", "ISBN: 979##########", "ISBN ##########", "ISBN #-###-#####-#", "978##########"),
+    *("ISBN 978-#-###-#####-#", "978-#-##-######-#", "978-#-####-####-#", "978-##########"),
+    *("16###########", "17###########", "17###########", "18###########", "15###########", "16########", "17########"),
+    *("timestamp 1############", "ts=1############", "1############ ms", "20##-0#-1# 1#:3#:0#", "20##-0#-2#T0#:4#:1#Z"),
+    *("order ########", "invoice 20##-#####", "#,###,###.##", "3.##########", "19##-20##", "doi:10.####/######"),
+)
+
 # Phrases for proper nouns and values that are nobody's personal data.
 DECOY_PHRASES = (*NEUTRAL * 2, *_assignments("mode", "Topic"), "version {}", "page {}", "it is {}", '"{}"')
 HARMLESS_USES = (
@@ -61,46 +79,134 @@ HARMLESS_USES = (
 
 
 def planted_examples(docs: DataFrame, n_examples: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """``n_examples`` rows of ``text`` and ``spans``, from as many random excerpts at most; none are needed."""
-    start = random_index(F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(1)), seed, "excerpt", "text") + 1
-    sample = at_most(docs.select("doc_id", F.col("text").cast("string")), n_examples, ["doc_id", "text"], seed)
-    cut = F.substring("text", start.cast("int"), EXCERPT_CHARACTERS)
-    excerpts = sample.select(F.regexp_replace(cut, LONG_NUMBER, "")).collect()
-    excerpts, rng = sorted(excerpt for (excerpt,) in excerpts if excerpt) or [""], random.Random(seed)
-    texts, spans = zip(*(_example(rng, excerpts[index % len(excerpts)]) for index in range(n_examples)))
-    return docs.sparkSession.createDataFrame(pa.table({"text": texts, "spans": pa.array(spans, SPANS)}))
-
-
-def _example(rng: random.Random, excerpt: str) -> tuple[str, list[tuple]]:
-    """Parts are (phrase, value, kind); the excerpt's words are values of no kind."""
-    recase = rng.choices((str, str.upper, str.title), weights=(18, 1, 1))[0]
-    parts = [("{}", word, None) for word in recase(excerpt).split(" ")]
-    planted = [("{}", rng.choice(HARMLESS_USES), None)]
-    for kind in rng.choices(KINDS, weights=(4, 1, 3, 1, 1), k=rng.randint(1, 6)):
+    """``n_examples`` rows of ``text`` and ``spans``, made on the executors.
+
+    Up to half are planted in passages from anywhere in a sample of the texts. The others stand alone,
+    so no document is needed.
+    """
+    texts = docs.select("doc_id", F.col("text").cast("string"))
+    texts = at_most(texts, n_examples // EXAMPLES_PER_TEXT + 1, texts.columns, seed)
+    cut = F.regexp_extract_all(F.regexp_replace("text", DOUBTFUL, ""), F.lit(PASSAGE), 0)
+    passages = materialize(texts.select(F.explode(cut).alias("passage")).distinct())
+    passages = at_most(passages, n_examples // 2, ["passage"], seed).withColumn("id", F.lit(-1))
+    blanks = docs.sparkSession.range(n_examples - passages.count()).withColumn("passage", F.lit(""))
+
+    def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, spans = zip(*(_example(random.Random(row["seed"]), row["passage"]) for row in batch.to_pylist()))
+            yield pa.record_batch({"text": texts, "spans": pa.array(spans, SPANS)})
+
+    seeded = passages.unionByName(blanks).withColumn("seed", random_bits(seed, "example", "passage", "id"))
+    return seeded.repartition(docs.sparkSession.sparkContext.defaultParallelism, "seed").mapInArrow(plant, EXAMPLES)
+
+
+def _example(rng: random.Random, passage: str) -> tuple[str, list[tuple]]:
+    recase = rng.choices((str, str.upper, str.title), weights=(36, 2, 1))[0]
+    parts = [[(word, None)] for word in recase(passage).split(" ")]
+    planted = [[(rng.choice(HARMLESS_USES), None)], [(_with_digits(rng, rng.choice(HARMLESS_NUMBERS)), None)]]
+    for _ in range(rng.randint(3, 7)):
+        sentence = _sentence(rng)
+        planted.append([(rng.choice([". ", ".\n", "\n", "\n\n\n"]), None), *sentence])
+        planted += (part for value, kind in sentence if kind for part in _repeats(rng, value, kind))
+    for kind in rng.choices(KINDS[1:], weights=(1, 3, 1, 1), k=rng.randint(0, 3)):
         planted += _mentions(rng, PHRASES[kind], _personal_value(rng, kind), kind)
     if rng.random() < 0.2:
         access_key = _draw(rng, rng.choice([string.ascii_uppercase, string.ascii_letters]) + string.digits, 16, 40)
         planted += _mentions(rng, NEUTRAL, access_key, "secret")
-    planted += _mentions(rng, DECOY_PHRASES, _personal_value(rng, "name"), None)
+    if rng.random() < 0.05 and (own := re.findall(r"[^\W\d]+", passage)):
+        one, other = (word.title() for word in rng.choices(own, k=2))
+        stutter = rng.choice([f"\n{one} {other}.", f"{one} ", f"{rng.choice(PARTICLES)} "])
+        planted.append([(stutter * rng.randint(3, 20), None)])
+    for part in _mentions(rng, DECOY_PHRASES, _word(rng).title(), None):
+        planted.append([(f"{_filler(rng)} ", None), *part, (f" {_filler(rng)}", None)])
     planted += _mentions(rng, DECOY_PHRASES, _harmless_value(rng), None)
     for part in planted:
-        parts.insert(rng.randint(0, len(parts)), part)
+        place = rng.randint(0, len(parts))
+        parts.insert(place, [*part, (f" {_filler(rng)}" * (rng.random() < 0.5 or not passage), None)])
 
     text, spans = "", []
-    for phrase, value, kind in parts:
-        before, after = phrase.split("{}")
+    for value, kind in (piece for part in parts for piece in (*part, (" ", None))):
         if kind:
-            spans.append((kind, len(text + before), len(text + before + value)))
-        text += f"{before}{value}{after} "
+            spans.append((kind, len(text), len(text + value)))
+        text += value
     return text, spans
 
 
-def _mentions(rng: random.Random, phrases: tuple[str, ...], value: str, kind: str | None) -> list[tuple]:
+def _sentence(rng: random.Random) -> list[Piece]:
+    frame = rng.choice(words.FRAMES)
+    parts = re.split(r"\{(\w+)}", frame if frame.endswith((".", "?")) else frame + rng.choice(["\n", "\n\n\n"]))
+    return [_filled(rng, part) if index % 2 else (part, None) for index, part in enumerate(parts)]
+
+
+def _filled(rng: random.Random, slot: str) -> Piece:
+    def pick(*lists) -> str:
+        return " ".join(rng.choice(options) for options in lists).replace("_", " ")
+
+    if slot in ("a", "b"):
+        slot = rng.choice(["person"] * 4 + ["place", "place", "body", "body", "heading"])
+    topic, invented = [word.title() for word in rng.sample(words.TOPIC_WORDS, 3)], [_word(rng).title()]
+    match slot:
+        case "person" | "anyone":
+            return _name(rng, may_be_unknown_alone=slot == "anyone"), "name"
+        case "place":
+            own = rng.choice([invented, topic, words.PLACES])
+            forms = [(words.PLACES,), (words.PLACE_OPENERS, own), (own, words.PLACE_ENDINGS)] * 2 + [(invented,)]
+            return pick(*rng.choice(forms)), None
+        case "body":
+            own = rng.choice([invented, topic, words.PLACES, [_draw(rng, string.ascii_uppercase, 2, 5)]])
+            forms = [(words.PRODUCTS,), (own,), (words.PRODUCTS, rng.choice([own, words.PRODUCTS]))]
+            forms += [(own, words.BODY_ENDINGS)] * 2 + [(own, topic, words.BODY_ENDINGS)]
+            return pick(*rng.choice([*forms, (words.BODY_ENDINGS, ["of"], own)])), None
+        case "heading":
+            chosen = rng.choice([topic[:1], topic[:2], topic[:2], topic, topic[:1] + invented, topic[:2] + invented])
+            return " ".join(rng.sample(chosen, len(chosen))), None
+        case "age":
+            return str(rng.randint(1, 90)), None
+        case "words":
+            return _filler(rng), None
+        case "Words":
+            return _filler(rng).capitalize(), None
+        case "Word" | "Role":
+            return pick(words.SMALL_WORDS if slot == "Word" else words.ROLES).capitalize(), None
+    return pick(words.CUES[slot]), None
+
+
+def _filler(rng: random.Random) -> str:
+    lists = rng.choices((words.SMALL_WORDS, words.TOPIC_WORDS, [_word(rng)]), weights=(5, 2, 3), k=rng.randint(1, 4))
+    return " ".join("I" if word == "i" else word for word in map(rng.choice, lists))
+
+
+def _name(rng: random.Random, may_be_unknown_alone: bool) -> str:
+    """Most parts are invented, since most real names will be new to the tagger too."""
+    given, second, family, other = (
+        rng.choice(known) if rng.random() < 0.3 else _word(rng).title()
+        for known in (words.GIVEN_NAMES, words.GIVEN_NAMES, words.SURNAMES, words.SURNAMES)
+    )
+    middle = rng.choice([second, f"{second[0]}.", rng.choice(PARTICLES)])
+    forms = [f"{given} {family}"] * 14 + [f"{given} {middle} {family}"] * 2 + [rng.choice(words.GIVEN_NAMES)] * 4
+    forms += [rng.choice([f"{given} {family}-{other}", f"{given}-{second} {family}", f"{given} O'{family}"])]
+    return rng.choice(forms + [given, family] * 7 * may_be_unknown_alone)
+
+
+def _mentions(rng: random.Random, phrases: tuple[str, ...], value: str, kind: str | None) -> list[list[Piece]]:
+    return [_in_phrase(rng.choice(phrases), value, kind), *_repeats(rng, value, kind)]
+
+
+def _repeats(rng: random.Random, value: str, kind: str | None) -> list[list[Piece]]:
     short = value.split()[-1] if value[0].isalpha() else value
-    inflected = [short + ending * short.isalpha() for ending in ("s", "a", "en")]
+    inflected = [short + ending * (short.isalpha() and len(short) > 5) for ending in ("s", "a", "en")]
     variants = [value, value, *[short] * 6, short.upper(), *inflected]
     repeats = rng.choices(variants, k=rng.choice(REPEATS if kind else DECOY_REPEATS))
-    return [(rng.choice(phrases), value, kind), *((rng.choice(NEUTRAL), variant, kind) for variant in repeats)]
+    return [_in_phrase(rng.choice(NEUTRAL), variant, kind) for variant in repeats]
+
+
+def _in_phrase(phrase: str, value: str, kind: str | None) -> list[Piece]:
+    before, after = phrase.split("{}")
+    return [(before, None), (value, kind), (after, None)]
+
+
+def _with_digits(rng: random.Random, form: str) -> str:
+    return "".join(rng.choice(string.digits) if mark == "#" else mark for mark in form)
 
 
 def _draw(rng: random.Random, alphabet: str, shortest: int, longest: int) -> str:
@@ -108,16 +214,19 @@ def _draw(rng: random.Random, alphabet: str, shortest: int, longest: int) -> str
 
 
 def _word(rng: random.Random) -> str:
-    syllables = "".join(rng.choice("bcdfghjklmnprstvwz") + rng.choice("aeiou") for _ in range(6))
-    return syllables[: rng.randint(4, 11)]
+    """An invented word: any letters, or the beginning of one known word and the end of another."""
+    if rng.random() < 0.6:
+        return _draw(rng, string.ascii_lowercase + "aeiou" * 2, 3, 12)
+    lists = words.GIVEN_NAMES, words.SURNAMES, words.PLACES, words.TOPIC_WORDS
+    one, other = (re.sub(r"[\W_]", "", rng.choice(known).lower()) for known in rng.choices(lists, k=2))
+    return one[rng.choice([0, 0, 1]) :][: rng.randint(2, 6)] + other[-rng.randint(2, 6) :]
 
 
 def _personal_value(rng: random.Random, kind: str) -> str:
     if kind == "telephone":
-        return "".join(rng.choice(string.digits) if mark == "#" else mark for mark in rng.choice(TELEPHONE_FORMS))
+        return _with_digits(rng, rng.choice(TELEPHONE_FORMS))
     letters_and_digits = string.ascii_letters + string.digits
     options = {
-        "name": [_word(rng).title(), f"{_word(rng)} {_word(rng)}".title()],
         "handle": [_word(rng) + _draw(rng, string.digits, 1, 4), f"{_word(rng)}_{rng.randrange(100)}"],
         "secret": [
             _draw(rng, "0123456789abcdef", 12, 48),

@@ -1,23 +1,23 @@
 """A skip-chain conditional random field (Sutton and McCallum) that labels spans of text.
 
-Neighbouring tokens are joined as in a linear chain. Skip edges also join the mentions of a rare
-word, and similar words, however far apart they are in a document. Loopy belief propagation then
+Neighbouring tokens are joined as in a linear chain. Skip edges also join the mentions of a
+capitalised word, and similar words, however far apart they are in a document. Loopy belief propagation then
 carries what the context says about one mention ("Dr. Okafor") to the others ("Okafor replied").
 """
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
+from functools import reduce
+from itertools import groupby
 from typing import Self
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.randomness import DEFAULT_SEED, random_index
-from tablelens.llm.arrays import changes, hash_spans, offsets_of, ranges
+from tablelens.llm.arrays import GOLDEN, changes, hash_spans, mix, offsets_of, ranges
 from tablelens.operators.sampling import at_most
 from tablelens.runtime import materialize
 
@@ -29,15 +29,26 @@ UPPER, LOWER, DIGIT, CASELESS, MARK = 1, 2, 4, 8, 16
 INITIAL, MOSTLY_DIGITS = 32, 64
 LENGTH_STEPS = (2, 3, 4, 5, 7, 9, 12, 16, 24)
 
-# Which neighbours' words and shapes a token is judged by.
-WORD_OFFSETS, SHAPE_OFFSETS = (-3, -2, -1, 0, 1), (-1, 0, 1)
 N_SHAPES = 128
+FEATURE_BITS = 18
+
+# A run of capitalised words, or of digits and their marks, is seen up to this many tokens either way.
+RUN_REACH = 8
 PADDING = "\n" * 3
 
+# A long text's features are made a stretch at a time, and look this far beyond its ends.
+STRETCH_CHARACTERS, CONTEXT_CHARACTERS = 2**18, 2**14
+
+# A token whose own features favour ordinary text by these log-odds is taken to be that.
+BEYOND_DOUBT = 9
+EVIDENT = 0.8
+
 STEM_CHARACTERS, ENDING_CHARACTERS = 6, 2
 SWEEPS = 6
 
 LEARNING_RATE, WEIGHT_DECAY, EXAMPLES_PER_STEP = 0.8, 0.0003, 16
+# AdaGrad's sums start here, so that a word which is seen once is not simply learned by heart.
+INERTIA = 25
 
 # Training starts from these log-odds that a token is ordinary, and that two mentions agree.
 ORDINARY_PRIOR, AGREEMENT_PRIOR = 7, 6
@@ -57,6 +68,15 @@ CLASSES = np.array([_character_class(chr(point)) for point in range(2**16)], np.
 LOWERED = np.array([ord(chr(point).lower()[0]) for point in range(2**16)], np.uint16)
 
 
+def _split(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A text's code points, and where its words and single marks start and end."""
+    points = np.minimum(np.frombuffer(text.encode("utf-32-le"), "<u4"), 0xFFFF, dtype=np.int64)
+    classes = CLASSES.take(points)
+    in_word = classes & (MARK - 1) > 0
+    continues = np.concatenate(([False], in_word[:-1] & in_word[1:], [False]))[: len(points) + 1]
+    return points, np.flatnonzero((classes > 0) & ~continues[:-1]), np.flatnonzero((classes > 0) & ~continues[1:]) + 1
+
+
 class Tokens:
     """The words and single marks of some texts, which are laid end to end between `PADDING`.
 
@@ -64,24 +84,20 @@ class Tokens:
     """
 
     def __init__(self, texts: Sequence[str]):
-        joined = PADDING + PADDING.join(texts) + PADDING
-        points = np.minimum(np.frombuffer(joined.encode("utf-32-le"), "<u4"), 0xFFFF, dtype=np.int64)
+        points, self.starts, self.ends = _split(PADDING + PADDING.join(texts) + PADDING)
         classes, self._lowered = CLASSES.take(points), LOWERED.take(points).view(np.uint8)
-        in_word = classes & (MARK - 1) > 0
-        continues = np.concatenate(([False], in_word[:-1] & in_word[1:], [False]))
-        self.starts = np.flatnonzero((classes > 0) & ~continues[:-1])
-        self.ends = np.flatnonzero((classes > 0) & ~continues[1:]) + 1
         self.words = self._hashes(self.starts, self.ends)
 
         has_initial = classes[self.starts] == UPPER
         classes[self.starts[has_initial]] = INITIAL
-        self.shapes = np.bitwise_or.reduceat(classes, self.starts).astype(np.int64)
+        self.shapes = np.bitwise_or.reduceat(classes, self.starts).astype(np.uint64)
         digits = np.bincount(np.searchsorted(self.ends, np.flatnonzero(classes == DIGIT), "right"), minlength=len(self))
         self.shapes[2 * digits > self.ends - self.starts] |= MOSTLY_DIGITS
 
         self.origins = offsets_of([len(text) + len(PADDING) for text in texts]) + len(PADDING)
         firsts = np.searchsorted(self.starts, self.origins)
-        self.padding = ranges(firsts - len(PADDING), np.full(len(firsts), len(PADDING)))
+        self.is_padding = np.zeros(len(self), bool)
+        self.is_padding[ranges(firsts - len(PADDING), np.full(len(firsts), len(PADDING)))] = True
 
     def __len__(self) -> int:
         return len(self.starts)
@@ -89,53 +105,144 @@ class Tokens:
     def _hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return hash_spans(self._lowered, 2 * starts, 2 * ends)
 
-    def overlapping(self, text: int, start: int, end: int) -> slice:
-        origin = self.origins[text]
-        return slice(np.searchsorted(self.ends, origin + start, "right"), np.searchsorted(self.starts, origin + end))
+    def features(self, lexicon: "Lexicon") -> list[tuple[np.ndarray, np.ndarray]]:
+        """Two sets of tokens, each with hashed features by tokens: all of them, and in more detail those in a run."""
+        steps = np.searchsorted(LENGTH_STEPS, np.arange(LENGTH_STEPS[-1] + 1), "right").astype(np.uint64)
+        sized = steps.take(self.ends - self.starts, mode="clip") * N_SHAPES + self.shapes
+        before, after = np.roll(self.shapes, 1), np.roll(self.shapes, -1)
+        of_all = [np.roll(self.words, -offset) for offset in (-3, -2, -1, 0, 1)]
+        of_all += [before, after, sized, _together(before, self.shapes, after)]
 
-    def skip_edges(self, is_rare: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Chains through the rare words with a capital or a digit: of equal ones, and of similar ones.
+        at, first, last = self._runs()
+        shapes = self.shapes[at]
+        look = mix(np.where(shapes & DIGIT > 0, shapes & (DIGIT | MOSTLY_DIGITS), shapes))
+        of_runs = self._run_features(at, first, last, sized, lexicon)
+        return [(np.arange(len(self)), _buckets(of_all, np.uint64(0))), (at, _buckets(of_runs, look))]
 
-        Similar words have the same stem and nearly the same length. A mention is joined only to the
-        next, so a word that is repeated n times makes n - 1 edges.
+    def _runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens with a capital or a digit, and the first and last of each one's run.
+
+        A run goes on over a mark that touches both of its neighbours, as in O'Neil or 555-0147.
         """
-        stands_out, lengths = self.shapes & (INITIAL | UPPER | DIGIT) > 0, self.ends - self.starts
-        mentions = np.flatnonzero(is_rare & stands_out & (lengths > 2))
-        starts, words = self.starts[mentions], self.words[mentions]
-        stems = self._hashes(starts, np.minimum(self.ends[mentions], starts + STEM_CHARACTERS))
-        text = np.searchsorted(self.origins, starts, "right")
-        order = np.lexsort((words, stems, text))
-        same_stem, same_word = (~changes(text[order], key[order])[1:] for key in (stems, words))
-        earlier, later = mentions[order[:-1]], mentions[order[1:]]
-        similar = same_stem & ~same_word & (np.abs(lengths[earlier] - lengths[later]) <= ENDING_CHARACTERS)
-        return [(earlier[joined], later[joined]) for joined in (same_word, similar)]
+        stands_out, touches = self.shapes & (INITIAL | UPPER | DIGIT) > 0, self.ends == np.roll(self.starts, -1)
+        is_joint = (self.shapes == MARK) & (self.words != self.words[0]) & touches & np.roll(touches, 1)
+        at = np.flatnonzero(stands_out | (is_joint & np.roll(stands_out, 1) & np.roll(stands_out, -1)))
+        opens = changes(at - np.arange(len(at)))
+        first, last = (at[edge][np.cumsum(opens) - 1] for edge in (opens, np.roll(opens, -1)))
+        return at, np.maximum(first, at - RUN_REACH), np.minimum(last, at + RUN_REACH)
+
+    def _run_features(
+        self, at: np.ndarray, first: np.ndarray, last: np.ndarray, sized: np.ndarray, lexicon: "Lexicon"
+    ) -> list[np.ndarray]:
+        """What stands in and around a token's run, and how the token begins and ends."""
+        places = np.array([first - 2, first - 1, first, at, last, last + 1, last + 2])
+        words, place = self.words[places], _together(at - first, last - at)
+        starts, ends = self.starts[at], self.ends[at]
+        earlier, before, of_first, of_own, of_last, after, _ = lexicon.classes_of(words)
+        affix = np.minimum(3, (ends - starts + 1) // 2)
+        extent = _together((self.ends[last] - self.starts[first]) * (self.shapes[first] & DIGIT > 0), last - first)
+        nearby = self.words.take(at + np.array([-4, -3, -2, -1, 1, 2, 3, 4])[:, None], mode="clip")
+        return [
+            *words,
+            *(place, extent, _together(extent, sized[first]), sized[at - 1], sized[at + 1]),
+            *(self._hashes(starts, starts + affix), self._hashes(ends - affix, ends)),
+            *(before, of_first, of_own, of_last, after, _together(of_first, of_own, of_last, place)),
+            _together(words[0], words[1]),
+            _together(earlier, words[1]),
+            _together(earlier, words[1], place),
+            _together(earlier, words[1], of_own, place),
+            _together(earlier, words[1], sized[first - 2]),
+            _together(before, of_own, place),
+            _together(words[1], of_own, place),
+            _together(self.shapes[first], self.shapes[last], place),
+            _together((nearby == self.words[at]).any(axis=0)),
+        ]
+
+    def nodes(self, chosen: np.ndarray | slice = slice(None)) -> "Nodes":
+        starts, ends = self.starts[chosen], self.ends[chosen]
+        is_mention = (self.shapes[chosen] & (INITIAL | UPPER | DIGIT) > 0) & (ends - starts > 2)
+        stems = np.zeros(len(starts), np.uint32)
+        stems[is_mention] = self._hashes(starts[is_mention], np.minimum(ends, starts + STEM_CHARACTERS)[is_mention]) | 1
+        text = np.maximum(np.searchsorted(self.origins, starts, "right") - 1, 0)
+        places = (column.astype(np.int32) for column in (text, starts - self.origins[text], ends - self.origins[text]))
+        return Nodes(*places, self.words[chosen].astype(np.uint32), stems, self.is_padding[chosen])
+
+    def overlapping(self, text: int, start: int, end: int) -> slice:
+        origin = self.origins[text]
+        return slice(np.searchsorted(self.ends, origin + start, "right"), np.searchsorted(self.starts, origin + end))
 
     def labels(self, spans: Sequence[Sequence[Span]], kinds: Sequence[str]) -> np.ndarray:
-        """The reverse of `spans`. Spans of other kinds count as ordinary text."""
+        """Each token's label. Spans of other kinds count as ordinary text."""
         labels = np.zeros(len(self), np.int64)
         for text, own in enumerate(spans):
             for kind, start, end in own:
                 labels[self.overlapping(text, start, end)] = kinds.index(kind) + 1 if kind in kinds else 0
         return labels
 
-    def spans(self, labels: np.ndarray, kinds: Sequence[str]) -> list[list[Span]]:
+
+@dataclass(frozen=True)
+class Lexicon:
+    """Lists of words that behave alike, such as given names or titles. What is learned of one holds for its list."""
+
+    hashes: np.ndarray
+    classes: np.ndarray
+
+    @classmethod
+    def of(cls, lists: Sequence[Sequence[str]]) -> Self:
+        """Case plays no part, and a word belongs to the first list that has it."""
+        tokens = Tokens([" ".join(words) for words in lists])
+        numbers = np.searchsorted(tokens.origins, tokens.starts, "right") * (tokens.shapes != MARK)
+        hashes, firsts = np.unique(tokens.words, return_index=True)
+        return cls(hashes, numbers[firsts].astype(np.uint64))
+
+    def classes_of(self, words: np.ndarray) -> np.ndarray:
+        """The number of each word's list, from 1, or 0."""
+        places = np.searchsorted(self.hashes[:-1], words)
+        return self.classes[places] * (self.hashes[places] == words)
+
+
+@dataclass(frozen=True)
+class Nodes:
+    """Tokens as message passing needs them: their ``text`` and place in it, and a stem if they are a mention."""
+
+    text: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    words: np.ndarray
+    stems: np.ndarray
+    is_padding: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: Sequence[Self]) -> Self:
+        return cls(*(np.concatenate([getattr(part, field.name) for part in parts]) for field in fields(cls)))
+
+    def graph(self) -> "Graph":
+        """Skip edges run through the words with a capital or a digit: through equal ones, and through similar ones.
+
+        Similar words have the same stem and nearly the same length. A mention is joined only to the
+        next, so a word that is repeated n times makes n - 1 edges.
+        """
+        mentions, lengths = np.flatnonzero(self.stems), self.ends - self.starts
+        order = mentions[np.lexsort((self.words[mentions], self.stems[mentions], self.text[mentions]))]
+        same_stem, earlier, later = ~changes(self.text[order], self.stems[order])[1:], order[:-1], order[1:]
+        same_word = same_stem & (self.words[earlier] == self.words[later])
+        similar = same_stem & ~same_word & (np.abs(lengths[earlier] - lengths[later]) <= ENDING_CHARACTERS)
+        return Graph(self.is_padding, [(earlier[joined], later[joined]) for joined in (same_word, similar)])
+
+    def spans(self, labels: np.ndarray, kinds: Sequence[str], n_texts: int) -> list[list[Span]]:
         """Per text, the runs of tokens with one label other than 0."""
-        firsts = np.flatnonzero(changes(labels))
-        runs = np.flatnonzero(labels[firsts])
-        found = [[] for _ in self.origins[1:]]
-        for first, after in zip(firsts[runs], firsts[runs + 1]):
-            text = np.searchsorted(self.origins, self.starts[first], "right") - 1
-            start, end = self.starts[first] - self.origins[text], self.ends[after - 1] - self.origins[text]
-            found[text].append((kinds[labels[first] - 1], int(start), int(end)))
+        firsts = np.flatnonzero(changes(np.append(labels, -1)))
+        runs, found = np.flatnonzero(labels[firsts[:-1]]), [[] for _ in range(n_texts)]
+        for first, last in zip(firsts[runs], firsts[runs + 1] - 1):
+            found[self.text[first]].append((kinds[labels[first] - 1], int(self.starts[first]), int(self.ends[last])))
         return found
 
 
 @dataclass(frozen=True)
 class Graph:
-    """``features`` has a row per template and a column per token. ``skips`` are the two families of skip edges."""
+    """A chain of tokens, and the two families of ``skips`` over it."""
 
-    features: np.ndarray
-    padding: np.ndarray
+    is_padding: np.ndarray
     skips: list[tuple[np.ndarray, np.ndarray]]
 
     @property
@@ -148,11 +255,11 @@ class Graph:
 class SkipChainCrf:
     """Label 0 is ordinary text and the others are ``kinds``.
 
-    ``weights`` is features by labels. ``affinities`` is labels by labels, for each family of edges.
+    ``weights`` is feature buckets by labels. ``affinities`` is labels by labels, for each family of edges.
     """
 
     kinds: list[str]
-    vocabulary: pd.Index
+    lexicon: Lexicon
     weights: np.ndarray
     affinities: np.ndarray
 
@@ -161,68 +268,94 @@ class SkipChainCrf:
         cls,
         examples: DataFrame,
         kinds: Sequence[str],
+        word_lists: Sequence[Sequence[str]] = (),
         max_fit_rows: int = 20_000,
-        vocabulary_size: int = 1000,
         shards: int = 4,
-        epochs: int = 8,
+        epochs: int = 4,
     ) -> Self:
         """Learn from a sample of at most ``max_fit_rows`` rows with ``text`` and ``spans`` (kind, start, end).
 
         Each of ``shards`` tasks trains on its share, and the weights are averaged (Mann et al.,
         "Efficient large-scale distributed training of conditional maximum entropy models").
         """
-        examples = at_most(examples.select("text", "spans").where("text IS NOT NULL"), max_fit_rows, ["text"])
-        examples = materialize(examples.withColumn("shard", random_index(shards, DEFAULT_SEED, "shard", "text")))
-        counts = examples.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-        frequent = counts.where("n >= 4").orderBy(F.desc("n"), "word").limit(vocabulary_size).collect()
-        vocabulary, n_labels = pd.Index([row.word for row in frequent], dtype="int64"), len(kinds) + 1
-        weights = np.zeros((sum(_template_sizes(vocabulary)), n_labels), np.float32)
-        blank = cls(list(kinds), vocabulary, weights, np.zeros((3, n_labels, n_labels), np.float32))
-
-        def train(shard: pa.Table) -> pa.Table:
-            trained = blank._trained(shard.sort_by("text").to_pylist(), epochs)
-            parameters = {"weights": [trained.weights.ravel()], "affinities": [trained.affinities.ravel()]}
-            return pa.table({"shard": shard["shard"][:1]} | parameters)
-
-        by_shard = examples.repartitionByRange(shards, "shard").groupBy("shard")
-        results = by_shard.applyInArrow(train, "shard long, weights array<float>, affinities array<float>")
-        results = sorted(results.collect())
-        for name in ("weights", "affinities") if results else ():
-            getattr(blank, name).flat = np.mean([result[name] for result in results], axis=0)
-        return blank
-
-    def label(self, tokens: Tokens) -> np.ndarray:
-        """Each token's most probable label; ordinary text wins a tie.
+        examples = materialize(examples.select("text", "spans").where("text IS NOT NULL"))
+        shard = random_index(shards, DEFAULT_SEED, "shard", "text").cast("int")
+        dealt = at_most(examples, max_fit_rows, ["text"]).withColumn("shard", shard)
+        kinds, lexicon, n_labels = list(kinds), Lexicon.of(word_lists), len(kinds) + 1
+
+        def train(own: pa.Table) -> pa.Table:
+            trained = cls.trained(kinds, lexicon, own.sort_by("text").to_pylist(), epochs)
+            return pa.table({"parameters": [np.append(trained.affinities, trained.weights).tobytes()]})
+
+        by_shard = dealt.repartitionById(shards, F.col("shard")).groupBy("shard")
+        results = sorted(by_shard.applyInArrow(train, "parameters binary").toArrow()["parameters"].to_pylist())
+        if not results:
+            return cls.trained(kinds, lexicon, [], epochs)
+        mean = np.mean([np.frombuffer(result, np.float32) for result in results], axis=0).reshape(-1, n_labels)
+        return cls(kinds, lexicon, mean[3 * n_labels :], mean[: 3 * n_labels].reshape(3, n_labels, n_labels))
+
+    @classmethod
+    def trained(cls, kinds: list[str], lexicon: Lexicon, examples: list[dict], epochs: int) -> Self:
+        """AdaGrad over small batches of the examples, each of which touches only the weights of its own features."""
+        batches, n_labels = [], len(kinds) + 1
+        np.random.default_rng(DEFAULT_SEED).shuffle(examples)
+        for first in range(0, len(examples), EXAMPLES_PER_STEP):
+            batch = examples[first : first + EXAMPLES_PER_STEP]
+            tokens = Tokens([example["text"] for example in batch])
+            spans = [[tuple(span.values()) for span in example["spans"] or ()] for example in batch]
+            features, numbers = tokens.features(lexicon), np.zeros(2**FEATURE_BITS, np.int32)
+            used = np.unique(np.concatenate([buckets.ravel() for _, buckets in features]))
+            numbers[used] = np.arange(len(used))
+            features = [(at, numbers[buckets]) for at, buckets in features]
+            batches.append((used, features, tokens.nodes().graph(), tokens.labels(spans, kinds)))
+
+        weights = np.zeros((2**FEATURE_BITS, n_labels), np.float32)
+        affinities = np.zeros((3, n_labels, n_labels), np.float32)
+        affinities[1:] = AGREEMENT_PRIOR * (np.eye(n_labels) - 1)
+        squares = np.full_like(weights, INERTIA), np.full_like(affinities, INERTIA)
+        for used, *batch in batches * epochs:
+            gradients = cls(kinds, lexicon, weights[used], affinities)._gradients(*batch)
+            for values, squared, rows, gradient in zip((weights, affinities), squares, (used, ...), gradients):
+                gradient = gradient - WEIGHT_DECAY * values[rows]
+                squared[rows] += gradient**2
+                values[rows] += LEARNING_RATE * gradient / np.sqrt(squared[rows])
+        return cls(kinds, lexicon, weights, affinities)
+
+    def tag(self, texts: Sequence[str], taken: Sequence[Sequence[Span]] = (), skips: bool = True) -> list[list[Span]]:
+        """Each text's most probable spans outside those already ``taken``; ordinary text wins a tie.
 
         Faint evidence adds up along a long chain of mentions. A label therefore stands only in texts
-        where some token would get it from its own features.
+        where it is `EVIDENT` for some token without the skip edges.
         """
-        graph = self.graph(tokens)
-        labels = self.propagate(graph)[0].argmax(axis=0)
+        nodes, scores = self._doubtful(texts)
+        graph = nodes.graph()
+        evident = (self.propagate(scores, replace(graph, skips=[]))[0] > EVIDENT).argmax(axis=0)
+        labels = self.propagate(scores, graph if skips else replace(graph, skips=[]))[0].argmax(axis=0)
         tagged = np.flatnonzero(labels)
-        is_evident = self.weights[graph.features[:, tagged]].sum(axis=0).argmax(axis=1) == labels[tagged]
-        claims = np.searchsorted(tokens.origins, tokens.starts[tagged], "right") * len(self.kinds) + labels[tagged]
-        labels[tagged[~np.isin(claims, claims[is_evident])]] = 0
-        return labels
-
-    def graph(self, tokens: Tokens) -> Graph:
-        words = self.vocabulary.get_indexer(tokens.words.view(np.int64)) + 1
-        length_class = np.searchsorted(LENGTH_STEPS, np.arange(LENGTH_STEPS[-1] + 1), "right")
-        lengths = length_class.take(tokens.ends - tokens.starts, mode="clip")
-        features = np.array(
-            [np.roll(words, -offset) for offset in WORD_OFFSETS]
-            + [np.roll(tokens.shapes, -offset) for offset in SHAPE_OFFSETS]
-            + [lengths * N_SHAPES + tokens.shapes]
-        )
-        features += offsets_of(_template_sizes(self.vocabulary))[:-1, None]
-        return Graph(features, tokens.padding, tokens.skip_edges(words == 0))
-
-    def propagate(self, graph: Graph, bias: np.ndarray | float = 0) -> tuple[np.ndarray, list[tuple]]:
+        claims = nodes.text[tagged] * len(self.kinds) + labels[tagged]
+        labels[tagged[~np.isin(claims, claims[evident[tagged] == labels[tagged]])]] = 0
+
+        origins = nodes.text[tagged].astype(np.int64) << 32
+        starts, ends = origins + nodes.starts[tagged], origins + nodes.ends[tagged]
+        for text, spans in enumerate(taken):
+            for _, start, end in spans:
+                low, high = np.searchsorted(ends, (text << 32) + start + 1), np.searchsorted(starts, (text << 32) + end)
+                labels[tagged[low:high]] = 0
+        return nodes.spans(labels, self.kinds, len(texts))
+
+    def scores(self, features: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Labels by tokens: what each token's own features say."""
+        (_, of_all), (in_runs, of_runs) = features
+        scores = sum(self.weights.take(buckets, axis=0) for buckets in of_all)
+        scores[in_runs] += sum(self.weights.take(buckets, axis=0) for buckets in of_runs)
+        scores[:, 0] += ORDINARY_PRIOR
+        return np.ascontiguousarray(scores.T)
+
+    def propagate(self, scores: np.ndarray, graph: Graph) -> tuple[np.ndarray, list[tuple]]:
         """Sum-product message passing. Returns the beliefs, labels by tokens, and each family's two-way messages."""
-        scores = np.add(sum(self.weights.take(row, axis=0) for row in graph.features).T, bias, order="C")
         beliefs = np.exp(np.maximum(scores - scores.max(axis=0), -30))
         # Padding is ordinary for certain, so nothing passes from one text to the next.
-        beliefs[1:, graph.padding] = 0
+        beliefs[1:, graph.is_padding] = 0
         potentials, messages = np.exp(self.affinities), [(1, 1)] * len(graph.edges)
         for _ in range(SWEEPS):
             for family, (left, right) in enumerate(graph.edges):
@@ -234,19 +367,42 @@ class SkipChainCrf:
                 messages[family] = to_left, to_right
         return _normalised(beliefs), messages
 
-    def _gradients(self, graph: Graph, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _doubtful(self, texts: Sequence[str]) -> tuple[Nodes, np.ndarray]:
+        """The tokens that might be personal data, their neighbours and the padding, with their `scores`.
+
+        The others would only pass on that they are ordinary. Leaving them out is what lets messages
+        go through a very long text as a whole.
+        """
+        parts, scores = [], []
+        for first_text, offset, own, stretch in _stretches(texts):
+            tokens = Tokens(stretch)
+            found = self.scores(tokens.features(self.lexicon))
+            is_doubtful = found[1:].max(axis=0) > found[0] - BEYOND_DOUBT
+            places = tokens.starts - len(PADDING) + offset
+            is_own = (places >= own.start) & (places < own.stop)
+            kept = is_own & (is_doubtful | np.roll(is_doubtful, 1) | np.roll(is_doubtful, -1) | tokens.is_padding)
+            nodes = tokens.nodes(kept)
+            starts, ends = nodes.starts + offset, nodes.ends + offset
+            parts.append(replace(nodes, text=nodes.text + first_text, starts=starts, ends=ends))
+            scores.append(found[:, kept])
+        return Nodes.joined(parts), np.ascontiguousarray(np.hstack(scores))
+
+    def _gradients(self, features: list[tuple], graph: Graph, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The observed counts of features and label pairs less those expected.
 
         The true label of each first mention is handicapped by `MARGIN` (Gimpel and Smith, "Softmax-margin
         CRFs"), so that decisions hold in contexts that training has not seen.
         """
-        truth = np.eye(len(self.kinds) + 1, dtype=np.float32)[:, labels]
+        truth = np.eye(len(self.kinds) + 1, dtype=np.float32)[:, labels].copy()
         handicap = -MARGIN * truth
         for _, later in graph.skips:
             handicap[:, later] = 0
-        beliefs, messages = self.propagate(graph, handicap)
-        features, n_templates = graph.features.ravel(), len(graph.features)
-        for_weights = [np.bincount(features, np.tile(row, n_templates), len(self.weights)) for row in truth - beliefs]
+        beliefs, messages = self.propagate(self.scores(features) + handicap, graph)
+        errors, for_weights = truth - beliefs, np.zeros(self.weights.shape[::-1], np.float32)
+        for at, buckets in features:
+            is_wrong = np.abs(errors[:, at]).max(axis=0) > 1e-3
+            for total, own in zip(for_weights, errors[:, at[is_wrong]]):
+                total += np.bincount(buckets[:, is_wrong].ravel(), np.tile(own, len(buckets)), len(total))
         for_affinities = np.zeros_like(self.affinities)
         for family, ((left, right), (to_left, to_right)) in enumerate(zip(graph.edges, messages)):
             one, other = beliefs[:, left] / to_left, beliefs[:, right] / to_right
@@ -254,44 +410,36 @@ class SkipChainCrf:
             expected = potential * ((one / (one * (potential @ other)).sum(axis=0)) @ other.T)
             for_affinities[family] = truth[:, left] @ truth[:, right].T - expected
         for_affinities[1:] += for_affinities[1:].transpose(0, 2, 1).copy()
-        return np.transpose(for_weights), for_affinities
+        return for_weights.T, for_affinities
 
-    def _trained(self, examples: list[dict], epochs: int) -> Self:
-        """AdaGrad over small batches of the examples."""
-        rng, batches = np.random.default_rng(DEFAULT_SEED), []
-        rng.shuffle(examples)
-        for first in range(0, len(examples), EXAMPLES_PER_STEP):
-            batch = examples[first : first + EXAMPLES_PER_STEP]
-            tokens = Tokens([example["text"] for example in batch])
-            spans = [[tuple(span.values()) for span in example["spans"] or ()] for example in batch]
-            batches.append((self.graph(tokens), tokens.labels(spans, self.kinds)))
 
-        model = replace(self, weights=self.weights.copy(), affinities=self.affinities.copy())
-        model.weights[-_template_sizes(self.vocabulary)[-1] :, 0] = ORDINARY_PRIOR
-        model.affinities[1:] = AGREEMENT_PRIOR * (np.eye(len(self.kinds) + 1) - 1)
-        parameters = model.weights, model.affinities
-        squares = [np.ones_like(values) for values in parameters]
-        for graph, labels in batches * epochs:
-            for values, squared, gradient in zip(parameters, squares, model._gradients(graph, labels)):
-                gradient = gradient - WEIGHT_DECAY * values
-                squared += gradient**2
-                values += LEARNING_RATE * gradient / np.sqrt(squared)
-        return model
+def _stretches(texts: Sequence[str]) -> Iterator[tuple[int, int, range, Sequence[str]]]:
+    """The number of a stretch's first text, its offset in that, the places that are its own, and its texts.
 
+    Short texts go together. A long one is cut up, with some context on both sides.
+    """
+    for is_long, group in groupby(enumerate(texts), lambda numbered: len(numbered[1]) > STRETCH_CHARACTERS):
+        numbers, own_texts = zip(*group)
+        if not is_long:
+            yield numbers[0], 0, range(-len(PADDING), 2**31), own_texts
+            continue
+        for number, text in zip(numbers, own_texts):
+            for start in range(-len(PADDING), len(text) + len(PADDING), STRETCH_CHARACTERS):
+                end, offset = start + STRETCH_CHARACTERS, max(start - CONTEXT_CHARACTERS, 0)
+                yield number, offset, range(start, end), [text[offset : end + CONTEXT_CHARACTERS]]
+
+
+def _together(*columns: np.ndarray) -> np.ndarray:
+    """One feature for each combination of some others."""
+    return reduce(lambda so_far, column: so_far * GOLDEN + column, (column.astype(np.uint64) for column in columns))
 
-def _template_sizes(vocabulary: pd.Index) -> list[int]:
-    by_length = N_SHAPES * (len(LENGTH_STEPS) + 1)
-    return [len(vocabulary) + 1] * len(WORD_OFFSETS) + [N_SHAPES] * len(SHAPE_OFFSETS) + [by_length]
+
+def _buckets(templates: list[np.ndarray], salt: np.ndarray) -> np.ndarray:
+    keys = mix(np.arange(1, len(templates) + 1, dtype=np.uint64))[:, None] + salt + templates
+    keys *= GOLDEN
+    return (keys >> 64 - FEATURE_BITS).view(np.int64)
 
 
 def _normalised(columns: np.ndarray) -> np.ndarray:
     columns /= columns.sum(axis=0)
     return columns
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many examples each word occurs."""
-    for batch in batches:
-        texts = batch["text"].to_pylist()
-        counts = Counter(word for text in texts for word in set(Tokens([text]).words.view(np.int64).tolist()))
-        yield pa.record_batch({"word": list(counts), "n": list(counts.values())})

@@ -1,18 +1,18 @@
 """All names, addresses, numbers and credentials here are made up for the tests."""
 
 import re
-from dataclasses import replace
 from itertools import product
 
 import numpy as np
-import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tablelens.llm import skip_chain
 from tablelens.llm.pii import find_personal_data, fit_tagger, pattern_spans
 from tablelens.llm.pii_examples import planted_examples
-from tablelens.llm.skip_chain import Graph, SkipChainCrf, Tokens
+from tablelens.llm.skip_chain import Graph, Lexicon, SkipChainCrf, Tokens
+from tests.llm import sentences
 from tests.llm.support import ODD_ROWS, assert_other_columns_pass, documents
 
 PARTS = [*"a_@.-+ (0", "b.c", "0255", "256", "1.2.", "4111 1111", "1111-1111", "+1 (017) 555-77"]
@@ -59,25 +59,47 @@ def test_patterns_match_a_plain_search(parts):
 @pytest.mark.parametrize(("skips", "tolerance"), [([], 1e-4), ([(1, 4)], 0.03)])
 def test_message_passing_is_exact_on_a_chain_and_close_on_a_loop(skips, tolerance):
     rng = np.random.default_rng(0)
-    model = SkipChainCrf(["a", "b"], pd.Index([]), rng.normal(size=(6, 3)), rng.normal(size=(3, 3, 3)))
-    graph = Graph(np.arange(6)[None], np.array([], int), [tuple(np.array(skips, int).reshape(-1, 2).T)])
+    model = SkipChainCrf(["a", "b"], Lexicon.of([]), rng.normal(size=(6, 3)), rng.normal(size=(3, 3, 3)))
+    graph = Graph(np.zeros(6, bool), [tuple(np.array(skips, int).reshape(-1, 2).T)])
     exact = np.zeros((3, 6))
     for labels in product(range(3), repeat=6):
         score = model.weights[range(6), labels].sum() + model.affinities[0][labels[:-1], labels[1:]].sum()
         exact[labels, range(6)] += np.exp(score + sum(model.affinities[1][labels[i], labels[j]] for i, j in skips))
-    assert model.propagate(graph)[0] == pytest.approx(exact / exact.sum(axis=0), abs=tolerance)
+    assert model.propagate(model.weights.T, graph)[0] == pytest.approx(exact / exact.sum(axis=0), abs=tolerance)
 
 
 def test_skip_edges_raise_held_out_recall(corpus, tagger):
     examples = planted_examples(corpus, 600, seed=7).collect()
-    tokens = Tokens([example.text for example in examples])
+    tokens = Tokens(texts := [example.text for example in examples])
     truth = tokens.labels([example.spans for example in examples], tagger.kinds)
-    found = tagger.label(tokens)
-    chain_only = tagger.propagate(replace(tagger.graph(tokens), skips=[]))[0].argmax(axis=0)
+    found, chain_only = (tokens.labels(tagger.tag(texts, skips=skips), tagger.kinds) for skips in (True, False))
     recall, chain_recall = (np.mean(labels[truth > 0] == truth[truth > 0]) for labels in (found, chain_only))
     assert np.mean(truth[found > 0] > 0) > 0.9 and recall > 0.8 and recall > chain_recall + 0.1
 
 
+@pytest.mark.parametrize("annotated", [sentences.ANNOTATED, sentences.MORE_ANNOTATED], ids=["some", "more"])
+def test_names_are_found_in_sentences_written_by_hand(tagger, annotated):
+    texts = [re.sub("[][]", "", sentence) for sentence in annotated]
+    truth = {(number, name) for number, line in enumerate(annotated) for name in re.findall(r"\[(.*?)]", line)}
+    spans = tagger.tag(texts)
+    found = {(number, text[start:end]) for number, text in enumerate(texts) for _, start, end in spans[number]}
+    assert len(texts) >= 100 and len(truth & found) >= 0.8 * max(len(truth), len(found))
+
+
+def test_salutations_books_and_timestamps_stay(spark, tagger):
+    texts = ["Dear Customer, please contact Support.", "see ISBN 9783161484100 or 978-0-306-40615-7"]
+    texts += ["it was sent at 1712345678901 and lost"]
+    assert masked(spark, tagger, *texts) == texts
+
+
+def test_a_long_text_gets_the_same_spans_in_stretches_as_in_one_piece(corpus, tagger, monkeypatch):
+    texts = ["", " ".join(example.text for example in planted_examples(corpus, 200, seed=8).collect()), "Mr. Short"]
+    whole = tagger.tag(texts)
+    monkeypatch.setattr(skip_chain, "STRETCH_CHARACTERS", 997)
+    monkeypatch.setattr(skip_chain, "CONTEXT_CHARACTERS", 500)
+    assert len(whole[1]) > 1000 and tagger.tag(texts) == whole
+
+
 def test_a_label_spreads_to_distant_mentions_but_not_to_other_documents(spark, tagger):
     filler = " and that is the end of it." * 300
     told = f"I met Dr. Okafor at noon{filler} Okafor was late, as was OKAFOR."
