@@ -67,6 +67,8 @@ class Vocabulary:
         are turned into log-probabilities by Zipf's law. Its best path then uses the model's pieces,
         but need not be the one that its merges would reach.
         """
+        if not path and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"give the path of a model, or set TOKENIZER_DIR to the folder that holds {DEFAULT_MODEL}")
         model = SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
         ids, spellings = {}, []
         fallback = np.where(_is_continuation(np.arange(256)), -1, model.unk_id())
