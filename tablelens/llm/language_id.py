@@ -6,12 +6,14 @@ more frequent. Codewords lie far apart, and several classifiers can err before t
 
 Decoding is loss-weighted (Escalera, Pujol and Radeva): the nearest codeword is that with the least
 logistic loss, each bit counting as much as its classifier has proved right for that language.
+A text in a language that was never learned has a nearest codeword too, but agrees with it far less
+than that language's own texts do.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -20,10 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.functions.columns import constant_array
 from tablelens.functions.randomness import DEFAULT_SEED, random_fraction
 from tablelens.llm.arrays import GOLDEN, LOW_BYTES, Texts, list_array, octets, owners, ranges
 from tablelens.llm.calibration import platt_scaling
 from tablelens.llm.frames import bounded_slices, in_slices, with_fields
+from tablelens.operators.joins import join_lookup
+from tablelens.runtime import materialize
+from tablelens.sources.tables import constant_table
 
 UNDETERMINED = "und"
 PREDICTION = "lang_pred string, score double, ambiguous boolean"
@@ -37,9 +43,10 @@ UNSEEN_RATE = 1e-6
 # A text's votes are averaged together with this many abstentions, so that a few letters prove little.
 ABSTENTIONS = 30
 SLICE_BYTES = 2**18
+CELLS_AT_ONCE = 2**22
 
 # ASCII digits, punctuation and control characters all read as a space.
-FOLDED = np.array([byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256)], np.uint8)
+FOLDED = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
 
 
 def codebook(n_languages: int) -> np.ndarray:
@@ -47,48 +54,55 @@ def codebook(n_languages: int) -> np.ndarray:
     if n_languages <= 5:
         divisions = np.arange(1, 2 ** max(n_languages - 1, 0))
         return (divisions >> np.arange(n_languages)[:, None] & 1) * 2 - 1
-    rng, n_bits = np.random.default_rng(DEFAULT_SEED), math.ceil(6 * math.log2(n_languages))
+    rng, n_bits = np.random.default_rng(DEFAULT_SEED), math.ceil(10 * math.log2(n_languages))
     halves = np.tile(np.arange(n_languages)[:, None] % 2 * 2 - 1, n_bits)
-    pairs = np.triu_indices(n_languages, 1)
-    return min((rng.permuted(halves, axis=0) for _ in range(500)), key=lambda code: (code @ code.T)[pairs].max())
+
+    def closest_pair(code: np.ndarray) -> int:
+        return max((code[:row] @ code[row]).max() for row in range(1, n_languages))
+
+    tries = max(1, min(500, 5_000_000 // n_languages**2))
+    return min((rng.permuted(halves, axis=0) for _ in range(tries)), key=closest_pair)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``code`` and ``trust`` are languages by bits, and ``votes`` is bits by n-gram buckets."""
+    """``code`` and ``trust`` are languages by bits, and ``votes`` is bits by n-gram buckets.
+
+    ``usual_agreement`` is the mean `agreement` of each language's texts with its codeword.
+    """
 
     languages: list[str]
     code: np.ndarray
     trust: np.ndarray
     votes: np.ndarray
+    usual_agreement: np.ndarray | float = 0.0
 
     @classmethod
-    def fit(cls, docs: DataFrame, calibration_rows: int = 2000, max_languages: int = 256) -> Self:
+    def fit(cls, docs: DataFrame, calibration_rows: int = 2000) -> Self:
         """Learn from ``text`` and ``lang``. Rows without a letter or a language teach nothing; repeated rows count.
 
-        N-grams are counted over all of every text. The classifiers' scale and trust come from a
-        sample of about ``calibration_rows`` rows per language. Fitting takes 2 MB of memory per
-        language, and refuses more than ``max_languages``.
+        N-grams are counted over all of every text, for any number of languages; the model takes 1 MB
+        per bit. The classifiers' scale and trust come from about ``calibration_rows`` rows per language.
         """
         labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string"))
         labelled = labelled.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
-        sizes = dict(labelled.groupBy("lang").count().limit(max_languages + 1).collect())
-        if len(sizes) > max_languages:
-            raise ValueError(f"lang has more than {max_languages} values")
+        sizes = dict(labelled.groupBy("lang").count().collect())
         languages = sorted(sizes)
         code = codebook(len(languages))
         if len(languages) < 2:
             return cls(languages, code, np.ones(code.shape), np.zeros((0, NO_GRAM + 1), np.float32))
 
-        labelled = labelled.select((F.array_position(F.lit(languages), F.col("lang")) - 1).alias("language"), "text")
-        rates = _log_rates(labelled, len(languages))
-        votes = np.array([rates[side > 0].max(axis=0) - rates[side < 0].max(axis=0) for side in code.T])
-        share = F.lit([calibration_rows / sizes[name] for name in languages])[F.col("language")]
-        sample = labelled.where(random_fraction(DEFAULT_SEED, "calibration", "text") < share)
-        return cls(languages, code, np.ones(code.shape), votes)._calibrated(sample)
+        numbers = [(name, number, calibration_rows / sizes[name]) for number, name in enumerate(languages)]
+        numbers = constant_table(docs.sparkSession, numbers, "lang string, language long, share double")
+        labelled = join_lookup(labelled, numbers, ["lang"], "inner").drop("lang")
+        sample = labelled.where(random_fraction(DEFAULT_SEED, "calibration", "text") < F.col("share"))
+        return cls(languages, code, np.ones(code.shape), _votes(labelled.drop("share"), code))._calibrated(sample)
+
+    def predict(self, docs: DataFrame, min_odds: float = 1.5, min_agreement: float = 0.26) -> DataFrame:
+        """Add ``lang_pred``, a ``score`` from 0 to 1, and whether the text is ``ambiguous``.
 
-    def predict(self, docs: DataFrame, min_odds: float = 1.5) -> DataFrame:
-        """Add ``lang_pred``, a ``score`` from 0 to 1, and ``ambiguous`` if the runner-up is within ``min_odds``.
+        It is if the runner-up is within ``min_odds``, or if it has less than the share ``min_agreement``
+        of the agreement that is usual in the winner, as a text in an unknown language does.
 
         Only the text is read, whole at any length, so equal texts get equal results. A null text,
         one without a letter, and any text if no language was learned is ``und``, with score 0 and
@@ -98,24 +112,39 @@ class LanguageModel:
 
         def compute(texts: pa.Array) -> list:
             has_letter = np.array(pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False))
-            chances = np.zeros((len(texts), len(self.languages) + 2))
+            chances, is_foreign = np.zeros((len(texts), len(self.languages) + 2)), False
             if self.languages:
-                chances[:, 1:-1] = self.decode(self.margins(texts)) * has_letter[:, None]
+                margins, certainty = self.margins(texts)
+                shares = self.decode(margins)
+                falls_short = self.agreement(margins) < min_agreement * certainty[:, None] * self.usual_agreement
+                is_foreign = falls_short[np.arange(len(texts)), shares.argmax(axis=1)]
+                chances[:, 1:-1] = shares * has_letter[:, None]
             runner_up, best = np.sort(chances)[:, -2:].T
             names = pa.array([UNDETERMINED, *self.languages]).take(chances.argmax(axis=1))
-            return [names, best, best <= min_odds * runner_up]
+            return [names, best, (best <= min_odds * runner_up) | is_foreign]
 
         return with_fields(docs, in_slices(compute, PREDICTION, SLICE_BYTES)(F.col("text").cast("string")))
 
-    def margins(self, texts: pa.Array) -> np.ndarray:
-        """Texts by bits: each classifier's log-odds for a plus."""
-        buckets, offsets = _gram_buckets(texts)
-        totals = np.array([np.add.reduceat(votes.take(buckets), offsets[:-1]) for votes in self.votes])
-        return (totals.reshape(-1, len(texts)) / (np.diff(offsets) + ABSTENTIONS)).T
+    def margins(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Texts by bits: each classifier's log-odds for a plus. Also each text's share of votes that were cast."""
+        texts = _normalised(column)
+        totals = np.zeros((len(self.votes), len(texts)))
+        for rows, buckets, firsts in _gram_buckets(texts):
+            for own, votes in zip(totals, self.votes):
+                own[rows] += np.add.reduceat(votes.take(buckets), firsts)
+        cast = texts.lengths * len(GRAM_LENGTHS)
+        return (totals / (cast + ABSTENTIONS)).T, cast / (cast + ABSTENTIONS)
+
+    def agreement(self, margins: np.ndarray) -> np.ndarray:
+        """Texts by languages: the weighted margin in favour of each codeword."""
+        return margins @ (self.trust * self.code).T
 
     def decode(self, margins: np.ndarray) -> np.ndarray:
         """Texts by languages: shares that fall exponentially with the weighted loss of the codeword."""
-        losses = sum(np.logaddexp(0, -sign * margins) @ (self.trust * (self.code == sign)).T for sign in (1, -1))
+        # A matrix product would round differently from row to row, and equal texts must score equally.
+        losses = np.zeros((len(margins), len(self.languages)))
+        for margin, sides, trust in zip(margins.T[:, :, None], self.code.T, self.trust.T):
+            losses += trust * np.where(sides > 0, np.logaddexp(0, -margin), np.logaddexp(0, margin))
         chances = np.exp(losses.min(axis=1, keepdims=True) - losses)
         return chances / chances.sum(axis=1, keepdims=True)
 
@@ -123,57 +152,103 @@ class LanguageModel:
         n_bits = len(self.votes)
 
         def compute(texts: pa.Array) -> list:
-            return [list_array(owners(np.full(len(texts), n_bits)), len(texts), self.margins(texts).round(2).ravel())]
+            margins = self.margins(texts)[0].round(2).ravel()
+            return [list_array(owners(np.full(len(texts), n_bits)), len(texts), margins)]
+
+        def fetched(table: DataFrame) -> Iterator[np.ndarray]:
+            rows = table.toArrow().sort_by([(name, "ascending") for name in table.columns])
+            return (column.to_numpy() for column in rows.columns)
 
         scored = with_fields(sample, in_slices(compute, "margins array<double>", SLICE_BYTES)(F.col("text")))
-        cells = scored.select("language", F.posexplode("margins")).groupBy("language", "pos", "col").count()
-        cells = cells.toArrow().sort_by([(name, "ascending") for name in cells.columns])
-        language, bit, margin, count = (column.to_numpy() for column in cells.columns)
-        side = self.code[language, bit]
+        cells = scored.select("language", F.posexplode("margins").alias("bit", "margin"))
+        side = constant_array(self.code.tolist(), "array<int>")[F.col("language").cast("int")][F.col("bit")]
+        cells = materialize(cells.groupBy(cells.columns).agg(F.count("*").alias("n")).withColumn("side", side))
 
-        votes = self.votes.copy()
+        scales = np.ones(n_bits, np.float32)
+        bit, margin, side, count = fetched(cells.groupBy("bit", "margin", "side").sum("n"))
         for index in np.unique(bit):
             own = bit == index
-            votes[index] *= platt_scaling(margin[own, None], side[own] > 0, count[own])
-        right, seen = np.ones(self.code.shape), np.full(self.code.shape, 2.0)
-        np.add.at(right, (language, bit), count * (margin * side > 0))
-        np.add.at(seen, (language, bit), count)
+            (scales[index],) = platt_scaling(margin[own, None], side[own] > 0, count[own])
+
+        sums = [F.expr(f"sum(n * {term})") for term in ("1", "int(margin * side > 0)", "margin * side")]
+        language, bit, *totals = fetched(cells.groupBy("language", "bit").agg(*sums))
+        seen, right, favour = figures = np.zeros((3, *self.code.shape))
+        figures[:, language, bit] = totals
         # Two codewords differ in about half of their bits, which together should weigh as one classifier.
-        return replace(self, votes=votes, trust=2 * (right / seen) / (right / seen).sum(axis=1, keepdims=True))
+        trust = (right + 1) / (seen + 2)
+        trust *= 2 / trust.sum(axis=1, keepdims=True)
+        usual = (trust * scales * favour / np.maximum(seen, 1)).sum(axis=1)
+        return replace(self, votes=self.votes * scales[:, None], trust=trust, usual_agreement=usual)
 
 
-def _gram_buckets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of all n-grams of the lower-cased, space-framed texts, and where each text's begin."""
+def _normalised(column: pa.Array) -> Texts:
+    """The texts in lower case between two spaces, with one space for each run of anything but letters."""
     texts = Texts.of(pc.binary_join_element_wise(" ", pc.utf8_lower(pc.fill_null(column, "")), " ", ""))
-    folded = FOLDED.take(texts.data)
+    folded = np.frombuffer(texts.data.tobytes().translate(FOLDED), np.uint8)
     is_extra = np.append(False, (folded[1:] == 0x20) & (folded[:-1] == 0x20))
     is_extra[texts.offsets[:-1]] = False
-    offsets = texts.offsets - np.searchsorted(np.flatnonzero(is_extra), texts.offsets)
-    eights = np.array(octets(folded[~is_extra]))
+    return Texts(folded[~is_extra], texts.offsets - np.searchsorted(np.flatnonzero(is_extra), texts.offsets))
+
 
-    buckets = np.empty((len(eights), len(GRAM_LENGTHS)), np.uint64)
-    for index, length in enumerate(GRAM_LENGTHS):
-        buckets[:, index] = (eights & LOW_BYTES[length]) * GOLDEN >> 64 - BUCKET_BITS
-        overhang = np.minimum(np.diff(offsets), length - 1)
-        buckets[ranges(offsets[1:] - overhang, overhang), index] = NO_GRAM
-    return buckets.ravel().view(np.int64), offsets * len(GRAM_LENGTHS)
+def _gram_buckets(texts: Texts) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """A stretch of bytes at a time: the texts that it touches, its n-grams' buckets, and where each text's begin.
+
+    Stretches are counted from the start of a text, so that it adds up alike wherever it stands.
+    """
+    long = np.flatnonzero(texts.lengths > SLICE_BYTES)
+    cuts = [cut for row in long for cut in range(texts.offsets[row], texts.offsets[row + 1], SLICE_BYTES)]
+    for start, end in pairwise(sorted({0, *cuts, len(texts.data)})):
+        rows = slice(np.searchsorted(texts.offsets, start, "right") - 1, np.searchsorted(texts.offsets, end))
+        offsets = texts.offsets[rows.start : rows.stop + 1] - start
+        eights = np.array(octets(texts.data[start : end + 8])[: end - start])
+        buckets = np.empty((len(eights), len(GRAM_LENGTHS)), np.uint64)
+        for index, length in enumerate(GRAM_LENGTHS):
+            buckets[:, index] = (eights & LOW_BYTES[length]) * GOLDEN >> 64 - BUCKET_BITS
+            overhang = np.minimum(np.diff(offsets), length - 1)
+            beyond = ranges(offsets[1:] - overhang, overhang)
+            buckets[beyond[(beyond >= 0) & (beyond < len(eights))], index] = NO_GRAM
+        yield rows, buckets.ravel().view(np.int64), offsets[:-1].clip(0) * len(GRAM_LENGTHS)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = defaultdict(lambda: np.zeros(NO_GRAM + 1, np.int64))
+    """The counts of the languages seen last are held, and the others passed on."""
+
+    def release(language: int) -> pa.RecordBatch:
+        counted = counts.pop(language)
+        buckets = np.flatnonzero(counted[:NO_GRAM])
+        return pa.record_batch({"cell": language * NO_GRAM + buckets, "n": counted[buckets]})
+
+    counts = {}
     for batch in batches:
         for language in pc.unique(batch["language"]).to_pylist():
             texts = batch["text"].filter(pc.equal(batch["language"], language))
             for rows in bounded_slices(texts, SLICE_BYTES):
-                counts[language] += np.bincount(_gram_buckets(texts[rows])[0], minlength=NO_GRAM + 1)
-    for language, counted in counts.items():
-        buckets = np.flatnonzero(counted[:NO_GRAM])
-        yield pa.record_batch({"cell": language * NO_GRAM + buckets, "n": counted[buckets]})
-
-
-def _log_rates(labelled: DataFrame, n_languages: int) -> np.ndarray:
-    """Languages by buckets: the smoothed logarithm of each bucket's share of the language's n-grams."""
-    cells = labelled.mapInArrow(_count_grams, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((n_languages, NO_GRAM + 1), np.float32)
-    counts[np.divmod(cells["cell"].to_numpy(), NO_GRAM)] = cells["n"].to_numpy()
-    return np.log(counts / counts.sum(axis=1, keepdims=True) + np.float32(UNSEEN_RATE))
+                for _, buckets, _ in _gram_buckets(_normalised(texts[rows])):
+                    counts[language] = counts.pop(language, 0) + np.bincount(buckets, minlength=NO_GRAM + 1)
+            if len(counts) * NO_GRAM > CELLS_AT_ONCE:
+                yield release(next(iter(counts)))
+    yield from map(release, list(counts))
+
+
+def _votes(labelled: DataFrame, code: np.ndarray) -> np.ndarray:
+    """Bits by buckets: the log-ratio of a bucket's mean rate in the languages of the plus side to that in the others.
+
+    The counts by language stay on the executors, which each work out a range of buckets.
+    """
+    cells = labelled.mapInArrow(_count_grams, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    cells = materialize(cells.selectExpr(f"cell DIV {NO_GRAM} AS language", f"cell % {NO_GRAM} AS bucket", "n"))
+    totals = np.array(sorted(cells.groupBy("language").sum("n").collect()))[:, 1:]
+    span = max(1, min(NO_GRAM // 64, CELLS_AT_ONCE // len(code)))
+
+    def vote(key: tuple, counted: pa.Table) -> pa.Table:
+        counts = np.zeros((len(code), span))
+        counts[counted["language"].to_numpy(), counted["bucket"].to_numpy() % span] = counted["n"].to_numpy()
+        plus, minus = (side.T @ (counts / totals) / side.sum(axis=0)[:, None] for side in (code > 0, code < 0))
+        votes = np.log((plus + UNSEEN_RATE) / (minus + UNSEEN_RATE), dtype=np.float32)
+        return pa.table({"part": key, "votes": [votes.tobytes()]})
+
+    parts = cells.withColumn("part", F.expr(f"bucket DIV {span}")).groupBy("part")
+    votes = np.zeros((code.shape[1], NO_GRAM // span + 1, span), np.float32)
+    for part, own in parts.applyInArrow(vote, "part long, votes binary").collect():
+        votes[:, part] = np.frombuffer(own, np.float32).reshape(-1, span)
+    return votes.reshape(len(votes), -1)[:, : NO_GRAM + 1]

@@ -1,8 +1,15 @@
+import math
 import random
+import re
+from collections import Counter
+from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tablelens.llm import language_id
+from tablelens.llm.arrays import GOLDEN
 from tablelens.llm.language_id import LanguageModel, codebook
 from tests.llm.support import ODD_ROWS, assert_other_columns_pass, assert_same_rows, documents
 
@@ -63,8 +70,45 @@ def test_with_one_language_or_none(spark):
     one, none = (LanguageModel.fit(labelled(spark, rows)).predict(docs).drop("text") for rows in ([("en", "a")], []))
     assert_same_rows(one, [(1, "en", 1, False), (2, "und", 0, True)])
     assert_same_rows(none, [(1, "und", 0, True), (2, "und", 0, True)])
-    with pytest.raises(ValueError, match="more than 1"):
-        LanguageModel.fit(labelled(spark, [("en", "a"), ("de", "b")]), max_languages=1)
+
+
+def test_three_hundred_languages(spark):
+    rng = random.Random(3)
+    model = LanguageModel.fit(labelled(spark, [(f"l{n}", invented_text(rng, n, 150)) for n in [*range(300)] * 3]))
+    found = model.predict(documents(spark, [(n, invented_text(rng, n, 80)) for n in range(300)])).collect()
+    assert len(model.languages) == 300 and np.mean([row.lang_pred == f"l{row.doc_id}" for row in found]) > 0.98
+
+
+def test_margins_and_decoding_match_brute_force(spark, monkeypatch):
+    def grams(text):
+        data = re.sub(rb"[^a-z\x80-\xFF]+", b" ", f" {text.lower()} ".encode())
+        pieces = [data[at : at + length] for length in (2, 3, 5) for at in range(len(data) - length + 1)]
+        return [int.from_bytes(piece, "little") * int(GOLDEN) % 2**64 >> 46 for piece in pieces], 3 * len(data) + 30
+
+    def margin(text, sides):
+        def log_rate(bucket, side):
+            return math.log(fmean(own[bucket] / own.total() for own, bit in zip(counts, sides) if bit == side) + 1e-6)
+
+        buckets, voters = grams(text)
+        return sum(log_rate(bucket, 1) - log_rate(bucket, -1) for bucket in buckets) / voters
+
+    monkeypatch.setattr(language_id, "SLICE_BYTES", 50)
+    rng, counts = random.Random(4), [Counter() for _ in range(4)]
+    rows = [(language, invented_text(rng, language, 30)) for language in [0, 1, 2, 3] * 8]
+    for language, text in rows:
+        counts[language].update(grams(text)[0])
+    model = LanguageModel.fit(labelled(spark, [(f"l{language}", text) for language, text in rows]))
+    texts = [f"{invented_text(rng, n % 5, 1 + n).title()}, 7 {invented_text(rng, 2, 2)}!" for n in range(20)]
+    raw = np.array([[margin(text, bit) for bit in model.code.T] for text in texts])
+    margins, _ = model.margins(pa.array(texts))
+    scales = (margins * raw).sum(axis=0) / (raw * raw).sum(axis=0)
+    assert (scales > 0).all() and margins == pytest.approx(raw * scales, abs=1e-4)
+
+    for row in model.predict(documents(spark, list(enumerate(texts)))).collect():
+        own = raw[row.doc_id] * scales
+        losses = [trust @ np.log1p(np.exp(-word * own)) for word, trust in zip(model.code, model.trust)]
+        shares = np.exp(np.negative(losses)) / np.exp(np.negative(losses)).sum()
+        assert (row.lang_pred, row.score) == (f"l{shares.argmax()}", pytest.approx(shares.max(), abs=1e-4))
 
 
 def test_empty_tables_and_extra_columns(spark, model):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tablelens.llm.pieces import Vocabulary
 from tablelens.sources.store import Store
-from tests.llm import test_decontamination, test_jaccard_join, test_pii
+from tests.llm import paragraphs, test_decontamination, test_jaccard_join, test_pii
 from tests.llm.support import CLASHING, ODD_ROWS, stored_rows
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -48,6 +48,17 @@ def test_texts_without_a_language_go_and_prose_stays(stages):
     assert {(9001, None), (9002, ""), (None, None)} <= dropped and all(len(text or "") < 100 for _, text in dropped)
 
 
+def test_unknown_languages_go_and_new_topics_stay(spark, sample_dir):
+    known, foreign = ({text for own in group.values() for text in own} for group in (paragraphs.KNOWN, paragraphs.FOREIGN))
+    added = spark.createDataFrame([(-1, text, None, None, None) for text in known | foreign], COLUMNS)
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").unionByName(added)
+    assert {text for _, text in texts(corpus_pipeline.keep_identified(spark, docs, "").where("doc_id = -1"))} == known
+
+
+def test_the_session_keeps_its_own_settings(spark, stages):
+    assert all(spark.conf.get(name, None) is None for name in corpus_pipeline.SETTINGS)
+
+
 def test_the_first_of_each_group_of_near_copies_stays(stages):
     firsts = {component for _, _, component, _ in test_jaccard_join.brute_force(texts(stages[1]))}
     kept = texts(stages[2])
