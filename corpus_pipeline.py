@@ -12,6 +12,8 @@ alone, so repeated rows fare alike and the other columns may be null or tied.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,19 +25,36 @@ from tablelens.llm.language_id import LanguageModel
 from tablelens.llm.pieces import Vocabulary
 from tablelens.llm.pii import find_personal_data
 from tablelens.llm.queries import read_table
-from tablelens.runtime import build_session, spread
+from tablelens.runtime import ScratchTable, build_session, spread, with_settings
 from tablelens.sources.store import Store
 
-ARROW_BATCH_BYTES = 7_500_000
+# An executor keeps the Arrow buffers of one stage during the next, so they should be small.
+SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "7500000"}
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Where the `SETTINGS` are not in force, as outside `run`, compute a stage's rows at once under them."""
+
+    @wraps(stage)
+    def apply(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if all(spark.conf.get(name, None) == value for name, value in SETTINGS.items()):
+            return stage(spark, docs, sf_dir)
+        with with_settings(spark, SETTINGS):
+            return ScratchTable(stage(spark, docs, sf_dir), stage.__name__).rows
+
+    return apply
+
+
+@_in_small_batches
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or are in no one language of those that ``lang`` names.
 
     Rows with a null ``lang`` are judged like the others, and repeated rows alike. If no row has a
     language there is nothing to judge by, and every text with a letter stays.
     """
-    model = LanguageModel.fit(_dealt(docs))
+    model = LanguageModel.fit(spread(docs))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     return model.predict(_texts(docs)).where("NOT ambiguous").select("row.*")
@@ -46,7 +65,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null ids come last. Null and empty texts are nobody's copies and stay.
     """
-    return JaccardJoin(width=5, threshold=0.8).deduplicate(_dealt(docs))
+    with with_settings(spark, SETTINGS):
+        return JaccardJoin(width=5, threshold=0.8).deduplicate(spread(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +75,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return flagged.where("NOT contaminated").select("row.*")
 
 
+@_in_small_batches
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind and bring ``n_chars`` up to date. All rows stay, and a null text stays null."""
     masked = F.col("masked_text")
@@ -62,12 +83,15 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return find_personal_data(_texts(docs)).select(row.alias("row")).select("row.*")
 
 
+@_in_small_batches
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its four best segmentations and the outcome of decoding the first.
 
+    With a BPE model, the ids are its pieces but for most texts not the ones that its merges would give,
+    so a language model must be fed by this encoder too when it is used.
     A null or empty text has no ids. The encoder's columns replace any of the same name.
     """
-    return Vocabulary.load().encode_and_check(_dealt(docs), n_best=4).drop("text")
+    return Vocabulary.load().encode_and_check(spread(docs), n_best=4).drop("text")
 
 
 STAGES = [
@@ -82,20 +106,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all `STAGES` to the documents. Without ``output``, their tables go to the session's shared folder."""
     store, docs = Store(spark, output), read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store.write(name, stage(spark, docs, sf_dir))
+    with with_settings(spark, SETTINGS):
+        for name, stage in STAGES:
+            docs = store.write(name, stage(spark, docs, sf_dir))
     return docs
 
 
-def _dealt(docs: DataFrame) -> DataFrame:
-    """Use all cores, and small Arrow batches: an executor keeps the buffers of one stage during the next."""
-    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
-    return spread(docs)
-
-
 def _texts(docs: DataFrame) -> DataFrame:
     """What the operators read, with the whole document kept in ``row``, where no result can replace a column."""
-    return boxed(_dealt(docs), doc_id=F.col("doc_id"), text=F.col("text"))
+    return boxed(spread(docs), doc_id=F.col("doc_id"), text=F.col("text"))
 
 
 if __name__ == "__main__":
