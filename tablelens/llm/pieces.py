@@ -5,7 +5,7 @@ the best score of reaching each position. That is an exact estimate of what rema
 from the end backwards, which therefore meets whole paths in the order of their scores.
 
 The lattice falls apart wherever no piece can span two bytes. Each distinct *word* between such cuts
-is solved once per batch, all of them side by side, and the search needs only the n - 1 words of a
+is solved once per batch, thousands side by side, and the search needs only the n - 1 words of a
 text whose second-best paths lose least: a path that strays anywhere else cannot be among the n best.
 """
 
@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tablelens.llm.arrays import Texts, changes, list_array, offsets_of, owners, ranges
-from tablelens.llm.frames import in_slices, with_fields
+from tablelens.llm.frames import bounded_slices, in_slices, with_fields
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SLICE_BYTES = 2**20
+# A lattice takes some 200 times the room of its words.
+LATTICE_BYTES = 2**19
 
 # SentencePiece's mark for a space, its spelling of an unknown piece, and how far below all others that scores.
 SPACE_MARK, UNKNOWN_TEXT, UNKNOWN_PENALTY = "▁", " ⁇ ", 10
@@ -252,31 +254,51 @@ class Lattice:
             yield node - 1, vocabulary.fallback.item(text[-1]), reach[-1] - (reach[-2] + score)
 
 
-def _encode(vocabulary: Vocabulary, column: pa.Array, n_best: int) -> list:
-    prefixed = pc.binary_join_element_wise(vocabulary.prefix, column, "")
-    texts = Texts.of(pc.if_else(pc.equal(column, ""), column, prefixed))
+def _words(vocabulary: Vocabulary, column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of some texts, all words as numbers of those, and where each text's begin."""
+    texts = Texts.of(pc.binary_join_element_wise(pc.if_else(pc.equal(column, ""), "", vocabulary.prefix), column, ""))
     is_cut = np.ones(len(texts.data) + 1, bool)
     is_cut[1:-1] = ~vocabulary.joins[texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:]]
     is_cut[texts.offsets] = True
     cuts = np.flatnonzero(is_cut)
     numbered = Texts(texts.data, cuts).to_arrow().dictionary_encode()
-    lattice, words = Lattice(vocabulary, Texts.of(numbered.dictionary)), numbered.indices.to_numpy()
+    return numbered.dictionary, numbered.indices.to_numpy(), np.searchsorted(cuts, texts.offsets)
+
+
+def _solve(vocabulary: Vocabulary, words: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The best ids, the score and the gap of each word, from one `Lattice` of bounded size at a time."""
+
+    def solve(some: slice) -> tuple:
+        lattice = Lattice(vocabulary, Texts.of(words[some]))
+        return lattice.best_ids, lattice.scores, lattice.gaps
+
+    ids, scores, gaps = zip(*map(solve, list(bounded_slices(words, LATTICE_BYTES)) or [slice(0)]))
+    return pa.concat_arrays(ids), np.concatenate(scores), np.concatenate(gaps)
+
+
+def _encode(vocabulary: Vocabulary, column: pa.Array, n_best: int) -> list:
+    distinct, words, firsts = _words(vocabulary, column)
+    best_ids, word_scores, gaps = _solve(vocabulary, distinct)
+    scores = np.bincount(owners(np.diff(firsts)), word_scores[words], len(column)).astype(float)
+
+    def closest_calls(first: int, end: int) -> np.ndarray:
+        return first + np.sort(np.argsort(gaps[words[first:end]], kind="stable")[: n_best - 1])
 
-    by_word, firsts = lattice.best_ids.take(words), np.searchsorted(cuts, texts.offsets)
-    places, ids, gaps = by_word.offsets.to_numpy(), by_word.values.to_numpy(), lattice.gaps[words]
-    scores = np.bincount(owners(np.diff(firsts)), lattice.scores[words], len(texts)).astype(float)
+    choices = [closest_calls(*bounds) for bounds in pairwise(firsts.tolist())]
+    searched = np.unique(words[np.concatenate(choices)])
+    lattice, by_word = Lattice(vocabulary, Texts.of(distinct.take(searched))), best_ids.take(words)
+    places, ids = by_word.offsets.to_numpy(), by_word.values.to_numpy()
 
-    def alternatives(first: int, end: int, score: float) -> list[dict]:
-        chosen = first + np.sort(np.argsort(gaps[first:end], kind="stable")[: n_best - 1])
+    def alternatives(first: int, chosen: np.ndarray, score: float) -> list[dict]:
         spans = [places[word : word + 2].tolist() for word in chosen]
         best, base, found = [ids[low:high].tolist() for low, high in spans], places.item(first), []
-        for loss, path in islice(lattice.search(words[chosen].tolist()), n_best if spans else 0):
+        for loss, path in islice(lattice.search(searched.searchsorted(words[chosen]).tolist()), n_best if spans else 0):
             changed = [(span, new) for span, new, old in zip(spans, path, best) if new != old]
             if edits := [{"start": low - base, "end": high - base, "ids": new} for (low, high), new in changed]:
                 found.append({"score": score - loss, "edits": edits})
         return found[: n_best - 1]
 
-    others = [alternatives(*bounds, score) for bounds, score in zip(pairwise(firsts.tolist()), scores.tolist())]
+    others = list(map(alternatives, firsts.tolist(), choices, scores.tolist()))
     return [pa.ListArray.from_arrays(places[firsts], by_word.values), scores, pa.array(others, ALTERNATIVES)]
 
 

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tablelens.llm import pieces as encoder
 from tablelens.llm.pieces import Vocabulary, segmentations
-from tests.llm.support import ODD_ROWS, assert_other_columns_pass, documents
+from tests.llm.support import ODD_ROWS, assert_other_columns_pass, documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +81,14 @@ def test_any_text_decodes_to_itself(spark, vocabulary):
     assert len({(text, ids) for _, text, _, _, ids in found}) == len({text for _, text in rows})
 
 
+def test_the_size_of_the_lattices_changes_no_result(spark, vocabulary, monkeypatch):
+    rng = random.Random(3)
+    texts = [" ".join(prose(rng, length)) + " the theater 𓀀" for length in (1, 5, 40, 2000)]
+    at_once = sorted(n_best_lists(spark, vocabulary, texts, 6))
+    monkeypatch.setattr(encoder, "LATTICE_BYTES", 500)
+    assert sorted(n_best_lists(spark, vocabulary, texts, 6)) == at_once
+
+
 def test_decoding_odd_ids(spark, vocabulary):
     lists = [None, [], [1, vocabulary.ids[b" the"], 2], [0, None, -5, 10**6], [vocabulary.fallback.item(0xC3)]]
     decoded = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>").select(vocabulary.decode(F.col("ids")))
