@@ -37,6 +37,7 @@ JOBS = (
     emotions.prepare_pictures,
     emotions.crop_faces,
     emotions.augment_pictures,
+    emotions.oversample_pictures,
     emotions.train_network,
     emotions.classify_by_neighbours,
     emotions.evaluate_on_sample,

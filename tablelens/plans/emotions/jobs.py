@@ -76,6 +76,20 @@ def augment_pictures(images: Input, output: Store, epoch: int = 1, seed: int = D
     return output.write("augmented", pictures.augment(training, "image_id", epoch, seed))
 
 
+def oversample_pictures(images: Input, output: Store, k: int = 5, accuracy: Accuracy = Accuracy()) -> DataFrame:
+    """Even the emotions of the training set with blends of similar pictures, for learners that take no class weights.
+
+    Publishes, and returns, the new pictures as 75 x 75 RGB, each with the two that it was made of.
+    Also publishes how many real and new pictures each class has.
+    """
+    training = faces.training_pictures(images.read(FACE_IMAGES, output))
+    blends = output.write("blended_pictures", faces.blended_pictures(training, k, accuracy))
+    real = training.groupBy("label").agg(F.count("*").alias("n_real"))
+    added = blends.groupBy("label").agg(F.count("*").alias("n_blended"))
+    output.write("class_sizes", real.join(added, "label", "left").fillna(0))
+    return blends
+
+
 def train_network(
     images: Input, output: Store, architecture: Literal["compact", "full"] = "compact", schedule: Schedule = Schedule()
 ) -> DataFrame:

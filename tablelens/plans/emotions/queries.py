@@ -97,6 +97,13 @@ def emotion_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.classify_by_neighbours(_images_input(data_dir), Store(spark))
 
 
+def emotion_smote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the blended pictures that even the emotion classes, and return each one's origin and digest."""
+    blends = jobs.oversample_pictures(_images_input(data_dir), Store(spark))
+    origin = ["label", "synthetic_no", "image_id", "neighbour_id", (F.col("distance") / 255).alias("distance"), "gap"]
+    return blends.select(*origin, F.sha2("pixels", 256).alias("pixels_sha256"))
+
+
 def emotion_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which emotions the supplied model mistakes for which."""
     return metrics.confusion_matrix(*_scored_test_set(spark, data_dir)).withColumnRenamed("n_rows", "n_images")

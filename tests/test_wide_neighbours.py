@@ -7,7 +7,7 @@ import pytest
 
 from tablelens.ml import classifiers, lsh
 from tablelens.ml.lsh import Accuracy, LshIndex, with_approximate_neighbours
-from tablelens.ml.oversampling import smote
+from tablelens.ml.oversampling import smote, synthetic_rows
 from tablelens.ml.saving import load_classifier, save_classifier
 from tablelens.operators import joins
 from tablelens.plans.emotions import jobs, queries
@@ -103,3 +103,38 @@ def test_pictures_are_classified_by_their_nearest_training_pictures(store, data_
 
 def test_no_pictures_give_no_votes(spark, empty_dir):
     assert queries.emotion_knn(spark, empty_dir).isEmpty()
+
+
+def test_blends_even_several_classes_but_not_a_lone_row(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    points, labels = embedded(200, seed=3), np.repeat([0, 1, 2, 3, 4, 9], [50, 50, 15, 2, 1, 82]).astype(np.int32)
+    rows = feature_table(spark, points, labels).selectExpr("row_id", "nullif(label, 9) AS label", "features")
+    added = frame(synthetic_rows(rows), "synthetic_no")
+    assert added.groupby("label").synthetic_no.agg(list).to_dict() == {2: [*range(1, 36)], 3: [*range(1, 49)]}
+    assert (labels[added.row_id] == added.label).all() and (labels[added.neighbour_id] == added.label).all()
+    bases, others = points[added.row_id], points[added.neighbour_id]
+    np.testing.assert_allclose(np.stack(added.features), bases + added.gap.to_numpy()[:, None] * (others - bases))
+    assert (added.distance > 0).all() and added.gap.between(0, 1).all() and added.gap.is_unique
+
+
+def test_blends_of_near_pictures_even_the_emotions(store, sample_dir):
+    training = pictures.labelled(sample_dir, "trainset")
+    place = {image_id: index for index, image_id in enumerate(training)}
+    labels = np.array([label for _, label, _ in training.values()])
+    vectors = np.stack([pictures.nearest(picture).ravel() for *_, picture in training.values()]).astype(float)
+    within_class = np.where(labels[:, None] == labels, distances(vectors, vectors), np.inf)
+    blends, is_near = jobs.oversample_pictures(Input(FACE_IMAGES.path_in(sample_dir)), store).collect(), []
+    for row in blends:
+        base, other = place[row.image_id], place[row.neighbour_id]
+        assert base != other and labels[base] == labels[other] == row.label
+        assert row.distance == pytest.approx(within_class[base, other])
+        exact = (1 - row.gap) * vectors[base] + row.gap * vectors[other]
+        assert np.abs(pictures.rgb(row.asDict()).ravel() - exact).max() <= 0.5 + 1e-9
+        is_near.append(within_class[base, other] <= np.sort(within_class[base])[5])
+    sizes = Counter(labels.tolist())
+    expected = {(label, size, max(sizes.values()) - size) for label, size in sizes.items()}
+    assert set(map(tuple, store.read("class_sizes").collect())) == expected and np.mean(is_near) >= 0.9
+
+
+def test_no_pictures_give_no_blends(spark, empty_dir):
+    assert queries.emotion_smote(spark, empty_dir).isEmpty()
