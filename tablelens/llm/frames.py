@@ -62,12 +62,19 @@ def bounded_slices(values: pa.Array, size: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(values)]))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its stage, and would keep that stage's peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def in_slices(compute: Callable[[pa.Array], list], schema: str, size: int) -> Callable[[Column], Column]:
     """A struct-valued Arrow UDF. ``compute`` gives the fields for one of the `bounded_slices` of a batch."""
     struct = StructType.fromDDL(schema)
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
+            release_memory()
             for rows in bounded_slices(batch, size):
                 yield pa.StructArray.from_arrays(compute(batch[rows]), struct.names)
 
