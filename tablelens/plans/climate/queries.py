@@ -253,3 +253,11 @@ def impact_boosting_search(
 def impact_boosting_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosting search over six small settings, to see what boosting gains before paying for the full search."""
     return impact_boosting_search(spark, data_dir, jobs.BOOSTING_SHORTLIST)
+
+
+def impact_boosting_halving(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The boosting search's twenty settings raced by successive halving, for about a tenth of its trees.
+
+    Pass the ``output`` of a search that was stopped to carry on from it.
+    """
+    return jobs.search_boosting(*_inputs(data_dir), Store(spark, output), halving_factor=5)
