@@ -96,8 +96,8 @@ def train_network(
     """Train a network on the training folders, publish it, and test the published copy on the test folders.
 
     Also publishes the training curve, the test accuracy and loss, the confusion matrix and the
-    class report. Started again at the same output location, it carries on after its last finished
-    epoch. Returns the test predictions.
+    class report. Started again at the same output location, it carries on where it stopped, even
+    within an epoch. Returns the test predictions.
     """
     rows = images.read(FACE_IMAGES, output)
     test = faces.held_out_pictures(rows)
