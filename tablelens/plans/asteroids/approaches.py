@@ -162,18 +162,20 @@ class TunedForest:
         return scored.select("row_id", "label", status, *setting, "score", "prediction")
 
     def save(self, store: Store) -> None:
-        """The trees are written last, so their presence shows that the model is whole."""
-        store.write("forest_scaling", self.scaler.to_table(store.spark))
+        """All parts are published as one, so no stream ever pairs a new scaling or setting with older trees."""
         schema = "".join(f"{name} int, " for name in asdict(self.setting)) + "is_blank boolean"
-        store.write("forest_setting", constant_table(store.spark, [(*astuple(self.setting), self.is_blank)], schema))
-        save_classifier(self.forest, store, "forest")
+        with store.write_bundle("tuned_forest") as parts:
+            parts.write("scaling", self.scaler.to_table(store.spark))
+            parts.write("setting", constant_table(store.spark, [(*astuple(self.setting), self.is_blank)], schema))
+            save_classifier(self.forest, parts, "trees")
 
     @staticmethod
     def is_saved(store: Store) -> bool:
-        return bool(store.versions("forest"))
+        return bool(store.versions("tuned_forest"))
 
     @classmethod
     def load(cls, store: Store) -> Self:
-        scaler, stored = StandardScaler.from_table(store.read("forest_scaling")), store.read("forest_setting").first()
-        setting = ForestSetting(*(stored[name] for name in asdict(ForestSetting())))
-        return cls(scaler, setting, load_classifier(store, "forest"), stored.asDict().get("is_blank", False))
+        parts = store.read_bundle("tuned_forest")
+        *setting, is_blank = parts.read("setting").first()
+        scaler = StandardScaler.from_table(parts.read("scaling"))
+        return cls(scaler, ForestSetting(*setting), load_classifier(parts, "trees"), is_blank)

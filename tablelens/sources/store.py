@@ -8,8 +8,8 @@ small pointer file names the newest folder, so a stream does not list its whole
 
 import re
 import uuid
-from collections.abc import Iterable, Mapping
-from contextlib import closing, suppress
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import closing, contextmanager, suppress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.ml.util import MLReadable, MLWritable
@@ -115,6 +115,17 @@ class Store:
         folder = self.read(name).first().folder
         return folder and model_type.load(literally(f"{self.path(name)}/{folder}"))
 
+    @contextmanager
+    def write_bundle(self, name: str) -> Iterator["Store"]:
+        """A new store for tables that only make sense together. Readers see none of them until the block has ended."""
+        folder = f"bundle-{uuid.uuid4().hex[:12]}"
+        yield Store(self.spark, f"{self.path(name)}/{folder}")
+        self.write(name, constant_table(self.spark, [(folder,)], "folder string"))
+
+    def read_bundle(self, name: str) -> "Store":
+        """The newest whole bundle. Its tables stay as they are while later ones are published."""
+        return Store(self.spark, f"{self.path(name)}/{self.read(name).first().folder}")
+
     def _read(self, schema: StructType | str, folders: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(literally, folders))
 
