@@ -11,6 +11,7 @@ any further vector must reach. The Cauchy-Schwarz inequality prunes twice:
   terms. Their partial sum plus the product of the two residual lengths bounds the score.
 
 Only the pairs that pass both bounds are scored, in integers. Rounding can thus cost time, never a result.
+No bound can tell copies of one vector apart, so a tile first sets aside those that would lose every tie.
 """
 
 import math
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.numbers import is_finite
-from tablelens.llm.arrays import LARGEST_ID, ranges
+from tablelens.llm.arrays import LARGEST_ID, group_rows, ranges
 from tablelens.operators.ranking import top_n_per_group, with_position
 from tablelens.runtime import materialize
 
@@ -121,9 +122,13 @@ class _Table:
 
 
 def _tiles(queries: DataFrame, n_lots: int, wave: DataFrame, bands: range):
-    """Cogroup every lot with every band of a wave. Tiles take turns over the tasks."""
+    """Cogroup every lot with every band of a wave. Tiles take turns over the tasks.
+
+    Queries are dealt by a hash, so that lots stay even whichever of them have finished.
+    """
     tasks = min(n_lots * len(bands), MAX_TASKS)
-    lots = queries.selectExpr("*", f"query % {n_lots} AS lot", f"explode(sequence({bands[0]}L, {bands[-1]}L)) AS band")
+    lots = queries.withColumn("lot", F.pmod(F.xxhash64("query"), F.lit(n_lots)))
+    lots = lots.selectExpr("*", f"explode(sequence({bands[0]}L, {bands[-1]}L)) AS band")
     wave = wave.selectExpr("*", f"explode(sequence(0L, {n_lots - 1}L)) AS lot")
     tile = (F.col("band") * n_lots + F.col("lot")).alias("tile")
     task = (tile % tasks).cast("int").alias("task")
@@ -174,7 +179,9 @@ class Basis:
 
 def search_tile(lot: pa.Table, band: pa.Table, basis: Basis, k: int, skip_own_id: bool) -> tuple[pa.Table, int]:
     """The best ``k`` `MATCHES` that each query has above its floor in a band, and how many pairs were scored."""
-    vectors, found, n_scored = _Vectors(band.sort_by([("length", "descending"), ("vec_id", "ascending")]), basis), [], 0
+    band = _without_surplus_copies(band, basis.width, k).sort_by([("length", "descending"), ("vec_id", "ascending")])
+    nothing = pa.table(dict.fromkeys(("query", "score", "vec_id"), np.zeros(0, np.int64)))
+    vectors, found, n_scored = _Vectors(band, basis), [nothing], 0
     for start in range(0, len(lot), QUERIES_AT_ONCE):
         rows = lot.slice(start, QUERIES_AT_ONCE)
         queries, board = _Vectors(rows, basis), _Board(k, rows["floor"].to_numpy(), rows["floor_id"].to_numpy())
@@ -189,6 +196,17 @@ def search_tile(lot: pa.Table, band: pa.Table, basis: Basis, k: int, skip_own_id
     return pa.concat_tables(found), n_scored
 
 
+def _without_surplus_copies(band: pa.Table, width: int, k: int) -> pa.Table:
+    """Of equal vectors, a query can find only the ``k`` smallest ids other than its own, and each only ``k`` times."""
+    if np.unique(band["length"].to_numpy(), return_counts=True)[1].max(initial=0) <= k:
+        return band
+    values = _matrix(band["vector"], width)
+    _, vector = np.unique(values.view(f"V{values[0].nbytes}").ravel(), return_inverse=True)
+    firsts, row = group_rows(vector, band["vec_id"].to_numpy())
+    smaller_ids, order = ranges(0, np.bincount(vector[firsts])), np.argsort(row)
+    return band.take(order[(smaller_ids[row[order]] <= k) & (ranges(0, np.bincount(row)) < k)])
+
+
 class _Vectors:
     def __init__(self, rows: pa.Table, basis: Basis):
         self.ids, self.lengths = rows["vec_id"].to_numpy(), rows["length"].to_numpy()
