@@ -17,6 +17,7 @@ A phrase's *key* is its language in hexadecimal and its words, joined by spaces.
 import re
 from collections import Counter, defaultdict, deque
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import count
@@ -101,8 +102,9 @@ def count_phrases(
 
         is_recent, progress = F.col("reached_at") > stop - shards, Observation()
         figures = {"n": F.count("key"), "recent": F.min(F.when(is_recent, F.col("n_words"))), "most": F.max("n_words")}
-        promoted = _promote(reached, cycle, stop, min_count).observe(progress, *named(figures))
-        earlier, reached = reached, ScratchTable(promoted, "phrases-reached")
+        with _counts_of_contenders(cycle, max_sieve_bytes) as counts:
+            promoted = _promote(reached, counts, stop, min_count).observe(progress, *named(figures))
+            earlier, reached = reached, ScratchTable(promoted, "phrases-reached")
         if earlier:
             earlier.discard()
         n_reached, shortest_recent, longest = map(progress.get.get, figures)
@@ -157,9 +159,7 @@ class Sieve:
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the phrases may have reached the threshold, and which of them recently."""
-        places = [(place >> 3, (place & 7).astype(np.uint8)) for place in _bit_places(hashes, len(self.reached) * 8)]
-        (one, one_bit), (other, other_bit) = places
-        return tuple(bits[one] >> one_bit & bits[other] >> other_bit & 1 == 1 for bits in (self.reached, self.recent))
+        return _may_hold(hashes, self.reached, self.recent)
 
 
 @dataclass(frozen=True)
@@ -178,11 +178,33 @@ class _Tally:
         return cls(table, table.rows.where(contends).select("key"), measured.get["size"] or 0)
 
 
-def _promote(reached: ScratchTable | None, cycle: Sequence[_Tally], stop: int, min_count: int) -> DataFrame:
-    """The phrases that have reached the threshold by now: when they did, and their highest running count."""
+@contextmanager
+def _counts_of_contenders(cycle: Sequence[_Tally], max_sieve_bytes: int) -> Iterator[DataFrame]:
+    """A cycle's tallies without the phrases that contend in none of them, which are most and need not be shuffled.
+
+    Contenders that are too many to broadcast are known by a Bloom filter. A phrase that slips
+    through it keeps all its counts, and their sum then falls short of the threshold.
+    """
     counts = reduce(DataFrame.union, (tally.table.rows for tally in cycle))
-    if sum(tally.contender_bytes for tally in cycle) <= joins.BROADCAST_BYTES:
-        counts = counts.join(F.broadcast(reduce(DataFrame.union, (tally.contenders for tally in cycle))), "key", "semi")
+    contenders = reduce(DataFrame.union, (tally.contenders for tally in cycle))
+    if (n_bytes := sum(tally.contender_bytes for tally in cycle)) <= joins.BROADCAST_BYTES:
+        yield counts.join(F.broadcast(contenders), "key", "semi")
+        return
+    sieve = Sieve.of(contenders.withColumn("is_recent", F.lit(False)), range(0), min(n_bytes, max_sieve_bytes * 4))
+    shipped = counts.sparkSession.sparkContext.broadcast(sieve.reached)
+
+    @F.arrow_udf("boolean")
+    def may_contend(keys: pa.Array) -> pa.Array:
+        return pa.array(_may_hold(_hash_keys(keys), shipped.value)[0])
+
+    try:
+        yield counts.where(may_contend(F.col("key").cast("binary")))
+    finally:
+        shipped.destroy()
+
+
+def _promote(reached: ScratchTable | None, counts: DataFrame, stop: int, min_count: int) -> DataFrame:
+    """The phrases that have reached the threshold by now: when they did, and their highest running count."""
     running = counts.groupBy("key").agg(F.sum("n").alias("frequency")).where(F.col("frequency") >= min_count)
     running = running.withColumns({"reached_at": F.lit(stop), "n_words": F.size(F.split("key", " ")) - 1})
     if reached is None:
@@ -294,6 +316,13 @@ def _hash_keys(keys: pa.Array) -> np.ndarray:
     return np.add.reduceat(terms, parts.offsets[:-1])
 
 
+def _may_hold(hashes: np.ndarray, *filters: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each of some Bloom filters of one size, which of the hashes have both their bits set in it."""
+    places = [(place >> 3, (place & 7).astype(np.uint8)) for place in _bit_places(hashes, len(filters[0]) * 8)]
+    (one, one_bit), (other, other_bit) = places
+    return tuple(bits[one] >> one_bit & bits[other] >> other_bit & 1 == 1 for bits in filters)
+
+
 def _bit_places(hashes: np.ndarray, n_bits: int) -> list[np.ndarray]:
     mixed = mix(hashes)
     return [(half * np.uint64(n_bits) >> 32).view(np.int64) for half in (mixed >> 32, mixed & 0xFFFFFFFF)]

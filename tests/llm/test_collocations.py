@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tablelens.llm import queries, tallies
+from tablelens.llm import phrase_counting, queries, tallies
 from tablelens.llm.collocations import mine_collocations, score_phrases
 from tablelens.llm.phrase_counting import PhraseCounts, count_phrases
 from tablelens.operators import joins
@@ -68,6 +68,16 @@ def test_counts_are_exact_with_small_blocks_a_clogged_sieve_and_no_broadcast(spa
     assert_same_rows(counted.phrases.select("lang", "phrase", "frequency"), expected)
 
 
+def test_rare_phrases_are_not_shuffled_even_if_the_contenders_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    keys = spark.range(20_000).selectExpr("id", "'656e phrase ' || id AS key")
+    shards = (keys.selectExpr("key", f"if(id % 100 = {shard}, 50L, 1L) AS n") for shard in range(2))
+    cycle = [phrase_counting._Tally.of(counts, share=50) for counts in shards]
+    with phrase_counting._counts_of_contenders(cycle, phrase_counting.MAX_SIEVE_BYTES) as counts:
+        totals = Counter(total for _, total in counts.groupBy("key").sum("n").collect())
+    assert totals[51] == 400 and totals[2] < 200 and set(totals) <= {51, 2}
+
+
 def test_longer_phrases_start_before_shorter_ones_finish(spark):
     docs = spark.createDataFrame([("en", "one two three four. " * 400)], SCHEMA)
     counted = count_phrases(docs, min_count=5, max_words=4, shards=4, block_bytes=500)
