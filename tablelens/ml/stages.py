@@ -8,9 +8,7 @@ stream. What a stage has learned is a table, and stays one where it can grow wit
 from abc import abstractmethod
 from dataclasses import asdict
 
-from pyspark.ml import Estimator, Model, PipelineModel, Transformer
-from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasOutputCol, HasSeed
 from pyspark.ml.util import (
@@ -26,8 +24,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.randomness import DEFAULT_SEED
 from tablelens.ml.encoding import OneHotEncoding, TargetEncoding
-from tablelens.ml.mllib import VECTOR
-from tablelens.ml.regressors import BoostingSetting, fit_boosted_regressor
+from tablelens.ml.regressors import BoostedRegressor, BoostingSetting, fit_boosted_regressor
 from tablelens.ml.scaling import MinMaxScaler, StandardScaler
 from tablelens.operators.joins import Lookup
 
@@ -148,27 +145,27 @@ class BoostedTrees(Estimator, Stage, HasLabelCol, HasSeed):
     def _fit(self, rows: DataFrame) -> PipelineModel:
         target, setting = MinMaxScaler.fit(rows, self.getLabelCol()), BoostingSetting(**self.getOrDefault("setting"))
         examples = {"features": F.concat(*self.getInputCols()), "label": target.scale(self.getLabelCol())}
-        trees = fit_boosted_regressor(rows.withColumns(examples), setting, self.getSeed()).model
-        predictor = SQLTransformer(statement=f"SELECT *, double(NULL) AS {PREDICTION} FROM __THIS__")
+        trees = fit_boosted_regressor(rows.withColumns(examples), setting, self.getSeed())
         return PipelineModel(
             [
-                ArrayAssembler(inputCols=self.getInputCols(), outputCol=VECTOR),
-                trees.setPredictionCol(PREDICTION) if trees else predictor,
+                TreesModel(trees.to_table(rows.sparkSession), inputCols=self.getInputCols(), outputCol=PREDICTION),
                 Unscaler(target.to_table(rows.sparkSession), outputCol=self.getOutputCol()),
             ]
         )
 
 
-class ArrayAssembler(Transformer, Stage):
-    """Joins arrays of standardised values into one vector. A missing value becomes 0, the mean."""
+class TreesModel(TableModel):
+    """Predicts from arrays of standardised values, taken together. A missing value counts as 0, the mean."""
+
+    decode = BoostedRegressor.from_table
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         values = F.transform(F.concat(*self.getInputCols()), lambda value: F.coalesce(value, F.lit(0.0)))
-        return rows.withColumn(self.getOutputCol(), array_to_vector(values))
+        return rows.withColumn(self.getOutputCol(), self.fitted().prediction(values))
 
 
 class Unscaler(TableModel):
     decode = MinMaxScaler.from_table
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.getOutputCol(), self.fitted().unscale(PREDICTION)).drop(VECTOR, PREDICTION)
+        return rows.withColumn(self.getOutputCol(), self.fitted().unscale(PREDICTION)).drop(PREDICTION)
