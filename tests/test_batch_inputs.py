@@ -1,7 +1,11 @@
 """Whole batches of pictures are made ready for training as each would be alone."""
 
+import gc
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tablelens.imaging import training
 from tablelens.imaging.network import Network, compact_layers, convolutional_layers
@@ -25,3 +29,53 @@ def test_a_batch_is_distorted_like_its_pictures_one_by_one():
     grey = training._inputs(batch, compact)
     assert grey.shape == (10, 75, 75, 1)
     np.testing.assert_allclose(grey[..., 0], expected.mean(axis=3), atol=1e-6)
+
+
+def random_batch(shapes, rng):
+    rows = []
+    for height, width, bands in shapes:
+        draw = {name: rng.uniform(*limits) for name, limits in AUGMENTATION_RANGES.items()}
+        picture = {"pixels": rng.bytes(height * width * len(bands)), "height": height, "width": width, "bands": bands}
+        rows.append(picture | {"augmentation": draw | {"flipped": rng.random() < 0.5}})
+    return pa.RecordBatch.from_pylist(rows)
+
+
+@pytest.mark.parametrize("distorted", [True, False])
+@pytest.mark.parametrize("kinds", [["L"], ["BGR"], ["L", "RGB", "L", "RGBA"]], ids="-".join)
+def test_grey_inputs_are_exact_at_every_picture_size(kinds, distorted):
+    rng, sides = np.random.default_rng(1), (1, 2, 24, 74, 75, 76, 301)
+    batch = random_batch([(height, width, bands) for height in sides for width in sides for bands in kinds], rng)
+    alone = list(map(resize_nearest, decode_batch(batch)))
+    if distorted:
+        alone = [warp(picture, **draw) for picture, draw in zip(alone, batch["augmentation"].to_pylist())]
+    else:
+        batch = batch.drop_columns(["augmentation"])
+    expected = [picture.astype(np.float32).mean(axis=2, keepdims=True) / 255 for picture in alone]
+    np.testing.assert_array_equal(training._inputs(batch, Network.untrained(compact_layers(), "ab", 1)), expected)
+
+
+def test_colour_pictures_are_made_grey_while_they_are_still_in_the_cache():
+    batch = random_batch([(24, 24, "RGB")] * 64, np.random.default_rng(2))
+    network = Network.untrained(compact_layers(), "ab", seed=1)
+    tracemalloc.start()
+    try:
+        grey = training._inputs(batch, network)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 5 * grey.nbytes
+
+
+def test_pictures_are_decoded_among_nulls():
+    rows = [{"pixels": bytes([7, 8]), "height": 1, "width": 2, "bands": "L"}, {}]
+    present, absent = decode_batch(pa.RecordBatch.from_pylist(rows))
+    assert present.tolist() == [[[7], [8]]] and absent is None
+
+
+def test_a_worker_exempts_its_loaded_objects_from_collection_only_once(monkeypatch):
+    calls = []
+    monkeypatch.setattr(gc, "freeze", lambda: calls.append("freeze"))
+    training._freeze_loaded_objects.cache_clear()
+    for _ in range(3):
+        training._freeze_loaded_objects()
+    assert calls == ["freeze"]
